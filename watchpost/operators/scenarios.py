@@ -1,0 +1,30 @@
+"""Evaluating saved settings, such as dashboard filters or candidate policies, many at a time."""
+
+from collections.abc import Callable, Iterable, Sequence
+from itertools import batched, chain
+
+from pyspark.sql import DataFrame
+
+from watchpost.sources.scratch import scratch_path
+
+
+def evaluate_in_pages[Setting](
+    settings: Iterable[Setting],
+    page_size: int,
+    evaluate: Callable[[Sequence[Setting]], DataFrame],
+) -> DataFrame:
+    """The rows that ``evaluate`` gives for all settings, handed to it a page at a time.
+
+    The settings of a page become expressions of one plan, which serves them all in one pass. A
+    single page, the usual case, stays lazy. With more, each is stored before the next is taken,
+    so neither memory nor any plan grows with the number of settings.
+    """
+    pages = batched(settings, page_size)
+    first = evaluate(next(pages, ()))
+    second_page = next(pages, None)
+    if second_page is None:
+        return first
+    path = scratch_path(first.sparkSession, "scenarios")
+    for rows in chain([first], map(evaluate, chain([second_page], pages))):
+        rows.write.mode("append").parquet(path)
+    return first.sparkSession.read.schema(first.schema).parquet(path)

@@ -1,0 +1,26 @@
+"""What the queries return, stated a second time in DuckDB SQL for tests to compare with.
+
+Each ``<query>.sql`` lies beside the query's function and reads the input tables by name. In it,
+``{other}`` stands for the result of ``other.sql``. SQL cannot grow a random forest, so statements
+that depend on one read its raw scores from a table ``forest_scores(employee_id, raw_score)``.
+"""
+
+import re
+from pathlib import Path
+
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
+
+
+def has_reference_sql(name: str) -> bool:
+    return name in _FILES
+
+
+def reference_sql(name: str) -> str:
+    """A complete statement for the query of that name."""
+    text = _FILES[name].read_text(encoding="utf-8")
+    return re.sub(r"\{([a-z_]+)\}", lambda other: f"(\n{reference_sql(other[1])})", text)
+
+
+def needs_forest_scores(name: str) -> bool:
+    """Whether the statement reads ``forest_scores`` besides the input tables."""
+    return "forest_scores" in reference_sql(name)
