@@ -191,4 +191,5 @@ class Forest:
         reach *= if_outside.prod(axis=2, keepdims=True) * weights * path[:, None, None]
 
         regained = np.einsum("lfp,lfp->fp", (gain + loss).transpose(0, 2, 1) @ reach, inside)
-        return regained - (reach * loss).sum(axis=(0, 1))
+        is_split_on = (share < 1).any(axis=0)[:, None]
+        return np.where(is_split_on, regained - (reach * loss).sum(axis=(0, 1)), 0.0)

@@ -29,6 +29,7 @@ def with_trailing_failures(rows: DataFrame, window: timedelta, include_now: bool
     length = window // MICROSECOND
     stretch = length * WINDOWS_PER_STRETCH
     home = f"micros div {stretch}"
+    failed_at = "if(failures > 0, timestamp, NULL)"
     # A failure near the end of its stretch is copied into the next, whose windows reach back to it.
     stretches = f"sequence({home}, (micros + if(failures > 0, {length}, 0)) div {stretch})"
 
@@ -44,9 +45,7 @@ def with_trailing_failures(rows: DataFrame, window: timedelta, include_now: bool
     }
     return (
         rows.selectExpr("*", f"{time_slot('timestamp', MICROSECOND)} AS micros")
-        .selectExpr(
-            "*", "if(failures > 0, timestamp, NULL) AS failed_at", f"explode({stretches}) AS stretch"
-        )
+        .selectExpr("*", f"{failed_at} AS failed_at", f"explode({stretches}) AS stretch")
         .withColumns(columns(next_failure=f"min(failed_at) {over('micros DESC', 1)}"))
         .withColumns(columns(**found))
         .where(f"stretch = {home}")

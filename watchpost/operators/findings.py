@@ -137,27 +137,32 @@ def employee_dossiers(
 def department_risk_drivers(events: DataFrame) -> DataFrame:
     """Per department, the account whose events, if removed, would leave the lowest mean score.
 
-    Ties go to the smallest id. An account that holds all of a department's events is no driver.
+    Ties go to the smallest id, and an account with all of a department's events never qualifies.
+    Of the accounts with equally many events only the one with most points can win, so a department
+    of ``n`` events has fewer than ``sqrt(2n)`` candidates to compare.
     """
-    shares = (
+    strongest = f"min(struct(-points, employee_id, points)) FILTER (WHERE {HAS_EMPLOYEE})"
+    outcome = (
+        "struct(try_divide(all_points - candidate.points, all_events - events) AS mean_left, "
+        "candidate.employee_id, events)"
+    )
+    return (
         events.where("department IS NOT NULL")
         .groupBy("department", "employee_id")
         .agg(*named(events="count(*)", points="sum(rule_score)"))
-    )
-    totals = shares.groupBy("department").agg(
-        *named(all_events="sum(events)", all_points="sum(points)")
-    )
-    candidate = (
-        "struct(try_divide(all_points - points, all_events - events) AS mean_left, "
-        "employee_id, events)"
-    )
-    return (
-        shares.join(totals, "department")
+        .groupBy("department", "events")
+        .agg(*named(accounts="count(*)", their_points="sum(points)", candidate=strongest))
+        .withColumns(
+            columns(
+                all_events="sum(accounts * events) OVER (PARTITION BY department)",
+                all_points="sum(their_points) OVER (PARTITION BY department)",
+            )
+        )
         .groupBy("department")
         .agg(
             *named(
-                avg_risk_score="sum(points) / sum(events)",
-                best=f"min({candidate}) FILTER (WHERE {HAS_EMPLOYEE} AND events < all_events)",
+                avg_risk_score="max(all_points / all_events)",
+                best=f"min({outcome}) FILTER (WHERE candidate IS NOT NULL AND events < all_events)",
             )
         )
         .selectExpr(

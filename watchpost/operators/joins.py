@@ -4,48 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchpost.functions.sql import named
-
-BROADCAST_LIMIT_SETTING = "spark.watchpost.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+from watchpost.sources.tables import small_table
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size for the rows, taken from their files, is within the limit."""
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= int(limit)
+    """Whether the rows' planned size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    plan = rows._jdf.queryExecution()
+    limit = plan.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    return int(plan.optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def attach(rows: DataFrame, details: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join many rows, ``inner`` or ``left``, to a table that has one row per key.
 
-    Small details are broadcast. Otherwise both sides are shuffled, and each hot key is spread
-    over several tasks; in a stream that is left to Spark's adaptive execution. Filter ``rows``
-    before the call, because Spark moves no filter through the spreading.
+    Details that are small enough are left for Spark to broadcast, and skew does not matter.
+    Otherwise the keys of ``rows`` are counted at once, and each hot key is spread over several
+    tasks. Filter ``rows`` before the call, because Spark moves no filter through the spreading.
     """
-    if fits_broadcast(details):
-        return rows.join(F.broadcast(details), key, how)
-    if rows.isStreaming:
+    hot = None if rows.isStreaming or fits_broadcast(details) else _hot_keys(rows, key)
+    if hot is None:
         return rows.join(details, key, how)
-    return _salted_join(rows, details, key, how)
-
-
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Keys with more rows than an average shuffle partition, and how many each would fill.
-
-    There are necessarily fewer such keys than partitions.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(*named(_hot_key=key)).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    return counts.select("_hot_key", F.ceil(share * partitions).alias("_ways")).where("_ways > 1")
-
-
-def _salted_join(rows: DataFrame, details: DataFrame, key: str, how: str) -> DataFrame:
-    hot = F.broadcast(_hot_keys(rows, key))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(hot, F.expr(f"{key} <=> _hot_key"), "left")
+        marked = side.join(F.broadcast(hot), F.expr(f"{key} <=> _hot_key"), "left")
         return marked.select(*side.columns, *named(_salt=salt))
 
     # The input partition separates even identical rows, and is the same when a task is rerun.
@@ -54,6 +35,19 @@ def _salted_join(rows: DataFrame, details: DataFrame, key: str, how: str) -> Dat
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The keys that would fill over half a shuffle partition, and how many halves each would.
+
+    There are necessarily fewer of them than twice the number of partitions.
+    """
+    halves = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(*named(_hot_key=key)).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    hot = counts.select("_hot_key", F.ceil(share * halves).alias("_ways")).where("_ways > 1")
+    found = hot.collect()
+    return small_table(rows.sparkSession, found, hot.schema) if found else None
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with a row of ``keys`` in all its columns. Null equals null."""
     return _filter_join(rows, keys, "left_semi")

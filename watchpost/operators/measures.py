@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 
 from watchpost.functions.calendar import EVENT_MONTH, month_label
 from watchpost.functions.measures import ACTIVITY, EVENT_MEASURES, MEASURES, event_measures
-from watchpost.functions.sql import columns, lookup, named
+from watchpost.functions.sql import lookup, named
 
 
 @dataclass(frozen=True)

@@ -114,7 +114,7 @@ def group_percentile(
 
     However large a group is, one task sees only its histogram and the distinct values of two bins.
     """
-    fraction = Fraction(str(share))
+    numerator, denominator = Fraction(str(share)).as_integer_ratio()
     binned = rows.select(group, *named(value=column, bin=_bin_number(column, *bounds, bins)))
     in_group = f"OVER (PARTITION BY {group})"
     candidates = (
@@ -124,7 +124,7 @@ def group_percentile(
             columns(
                 lowest=f"min(low) {in_group}",
                 highest=f"max(high) {in_group}",
-                place=f"(sum(size) {in_group} - 1) * {fraction.numerator}D / {fraction.denominator}",
+                place=f"(sum(size) {in_group} - 1) * {numerator}D / {denominator}D",
                 before=f"sum(size) OVER (PARTITION BY {group} ORDER BY bin) - size",
             )
         )

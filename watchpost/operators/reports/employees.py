@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchpost.functions.numeric import exact_mean, exact_ratio
-from watchpost.functions.sql import literal, named, one_of
+from watchpost.functions.sql import columns, literal, named, one_of
 from watchpost.operators.roster import WHO
 from watchpost.vocabulary import DEPARTING_STATUSES, ELEVATED_LEVELS
 
@@ -86,8 +86,12 @@ def _department_means(risk: DataFrame) -> DataFrame:
 
 def department_deviation(risk: DataFrame, n: int = 30) -> DataFrame:
     """The ``n`` employees furthest above the mean score of their department, each once."""
+    # Only a department's own top n can make the list, and Spark picks those before the shuffle.
+    ranking = "PARTITION BY department ORDER BY final_risk_score DESC, employee_id"
     return (
-        risk.join(_department_means(risk), "department")
+        risk.withColumns(columns(place=f"row_number() OVER ({ranking})"))
+        .where(f"place <= {literal(n)}")
+        .join(_department_means(risk), "department")
         .selectExpr(
             *WHO,
             "final_risk_score AS employee_risk_score",

@@ -19,7 +19,9 @@ def audit_access_log(
     return audits.violation_counts(publish(violations, output_dir, "violations"))
 
 
-def write_recertification_lists(logs: DataFrame, employees: DataFrame, output_dir: str) -> DataFrame:
+def write_recertification_lists(
+    logs: DataFrame, employees: DataFrame, output_dir: str
+) -> DataFrame:
     """Write a list for each month of the log, leaving other months alone. Returns all lists."""
     lists, path = controls.monthly_recertification(logs, employees), f"{output_dir}/recertification"
     (
@@ -45,9 +47,11 @@ def rewrite_recertification_month(
 
 def read_siem_export(spark: SparkSession, export_dir: str) -> DataFrame:
     """The exported records, with the id and score that each payload carries."""
-    lines = spark.read.schema(schema(value=TEXT, event_date=DATE)).text(export_dir)
-    return lines.selectExpr("*", "from_json(value, 'log_id STRING, rule_score INT') AS event").selectExpr(
-        "event.log_id", "event_date", "event.rule_score", "value AS payload"
+    return (
+        spark.read.schema(schema(value=TEXT, event_date=DATE))
+        .text(export_dir)
+        .selectExpr("*", "from_json(value, 'log_id STRING, rule_score INT') AS event")
+        .selectExpr("event.log_id", "event_date", "event.rule_score", "value AS payload")
     )
 
 

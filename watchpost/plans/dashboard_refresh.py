@@ -28,7 +28,7 @@ def _require_unique_employees(table: DataFrame, name: str) -> None:
         raise ValueError(f"{name} holds employee_id {repeated.employee_id!r} more than once")
 
 
-def load_published_tables(spark: SparkSession, published_dir: str) -> dict[str, DataFrame]:
+def load_model_tables(spark: SparkSession, published_dir: str) -> dict[str, DataFrame]:
     """The five published tables with their types, each parsed once.
 
     Events relate to employees many to one, and scores one to one, so a repeated ``employee_id`` in
@@ -41,7 +41,8 @@ def load_published_tables(spark: SparkSession, published_dir: str) -> dict[str,
             _require_unique_employees(table, name)
         return table
 
-    return run_together(spark, {name: partial(load, name) for name in schemas.PUBLISHED_TABLES})
+    tables = run_together(spark, *(partial(load, name) for name in schemas.PUBLISHED_TABLES))
+    return dict(zip(schemas.PUBLISHED_TABLES, tables, strict=True))
 
 
 def dashboard_pages(
@@ -91,8 +92,9 @@ def refresh_dashboard(
 
     Scores are taken as published and never refitted. A rerun replaces every dataset.
     """
-    pages = dashboard_pages(load_published_tables(spark, published_dir), slicer)
+    pages = dashboard_pages(load_model_tables(spark, published_dir), slicer)
     folders = {f"page_{page}/{name}": (page, name) for page in pages for name in pages[page]}
     datasets = {folder: pages[page][name] for folder, (page, name) in folders.items()}
-    counts = publish_all(spark, datasets, output_dir)
-    return small_table(spark, [(*folders[folder], counts[folder]) for folder in folders], _INDEX)
+    written = publish_all(spark, datasets, output_dir)
+    index = [(*folders[folder], output.row_count) for folder, output in written.items()]
+    return small_table(spark, index, _INDEX)

@@ -8,9 +8,8 @@ from watchpost.operators import findings
 from watchpost.operators.reports.employees import anomalous_employees
 from watchpost.operators.reports.overview import risk_level_distribution
 from watchpost.operators.risk import department_summary
-from watchpost.plans.outputs import run_together
+from watchpost.plans.outputs import publish_all
 from watchpost.plans.scoring import Scoring
-from watchpost.sources.tables import publish
 
 
 def run_findings_report(scoring: Scoring, employees: DataFrame, output_dir: str) -> DataFrame:
@@ -25,9 +24,4 @@ def run_findings_report(scoring: Scoring, employees: DataFrame, output_dir: str)
         "department_summary": partial(department_summary, events),
         "volume_threshold_breaches": partial(findings.volume_threshold_breaches, events),
     }
-
-    def write(name: str) -> DataFrame:
-        return publish(sections[name](), output_dir, name)
-
-    written = run_together(employees.sparkSession, {name: partial(write, name) for name in sections})
-    return written["headline"]
+    return publish_all(employees.sparkSession, sections, output_dir)["headline"].rows

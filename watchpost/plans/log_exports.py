@@ -40,12 +40,13 @@ def load_log_exports(store: Store, lines: DataFrame) -> DataFrame:
             "* EXCEPT (line)", "nvl2(reason, line, NULL) AS line"
         )
         parsed = materialize(parsed, "parsed-lines")
-        writes = [
-            (EVENTS, with_status(parsed, GOOD)),
-            (QUARANTINE, with_status(parsed, QUARANTINED)),
-            (LOADED_FILES, parsed.groupBy("file_name").agg(*named(**counts))),
-        ]
-        run_together(store.spark, {table.name: partial(batch.write, table, rows) for table, rows in writes})
+        files = parsed.groupBy("file_name").agg(*named(**counts))
+        run_together(
+            store.spark,
+            partial(batch.write, EVENTS, with_status(parsed, GOOD)),
+            partial(batch.write, QUARANTINE, with_status(parsed, QUARANTINED)),
+            partial(batch.write, LOADED_FILES, files),
+        )
 
     store.apply(load)
     return store.read(LOADED_FILES)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -12,22 +13,28 @@ from watchpost.sources.tables import publish
 CONCURRENT_ACTIONS = 6
 
 
-def run_together[Key, Result](
-    spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
-) -> dict[Key, Result]:
+class Published(NamedTuple):
+    """An output as read back."""
+
+    rows: DataFrame
+    row_count: int
+
+
+def run_together[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so one's last tasks do not leave the cluster idle."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = {key: pool.submit(inherit(action)) for key, action in actions.items()}
-        return {key: future.result() for key, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]
 
 
 def publish_all(
     spark: SparkSession, datasets: Mapping[str, Callable[[], DataFrame]], output_dir: str
-) -> dict[str, int]:
-    """Build and publish each named dataset, and return the number of rows read back from each."""
+) -> dict[str, Published]:
+    """Build and publish each named dataset."""
 
-    def publish_one(name: str) -> int:
-        return publish(datasets[name](), output_dir, name).count()
+    def publish_one(name: str) -> Published:
+        rows = publish(datasets[name](), output_dir, name)
+        return Published(rows, rows.count())
 
-    return run_together(spark, {name: partial(publish_one, name) for name in datasets})
+    published = run_together(spark, *(partial(publish_one, name) for name in datasets))
+    return dict(zip(datasets, published, strict=True))

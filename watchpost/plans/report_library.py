@@ -66,5 +66,6 @@ def run_report_library(
     """
     spark = employees.sparkSession
     register_views(scoring, employees)
-    counts = publish_all(spark, standard_reports(scoring, employees, audited_employee), output_dir)
-    return small_table(spark, [(n, *entry) for n, entry in enumerate(counts.items(), 1)], _INDEX)
+    reports = publish_all(spark, standard_reports(scoring, employees, audited_employee), output_dir)
+    index = [(number, name, reports[name].row_count) for number, name in enumerate(reports, 1)]
+    return small_table(spark, index, _INDEX)

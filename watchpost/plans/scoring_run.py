@@ -1,6 +1,5 @@
 """The scoring job: from roster and log files to the published risk tables."""
 
-import logging
 import math
 from functools import partial, reduce
 from typing import NamedTuple
@@ -10,14 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from watchpost.functions.numeric import exact_sum, known
 from watchpost.functions.sql import literal
 from watchpost.operators import risk
-from watchpost.plans.outputs import run_together
+from watchpost.plans.outputs import publish_all, run_together
 from watchpost.plans.scoring import Scoring
 from watchpost.policy import DEFAULT_POLICY, RiskPolicy
 from watchpost.sources import csv_files, schemas
 from watchpost.sources.scratch import materialize
-from watchpost.sources.tables import publish
-
-log = logging.getLogger(__name__)
 
 _SMALLEST_FILE_ROWS = 20_000
 
@@ -43,23 +39,52 @@ def export_inputs(employees: DataFrame, logs: DataFrame, input_dir: str) -> None
     spark = logs.sparkSession
     per_core = math.ceil(logs.count() / spark.sparkContext.defaultParallelism)
     per_file = min(max(per_core, _SMALLEST_FILE_ROWS), csv_files.ROWS_PER_FILE)
-    tables = {"access_logs": logs, "employees": employees}
-    write = partial(csv_files.write_csv, output_dir=input_dir, rows_per_file=per_file)
-    run_together(spark, {name: partial(write, rows, name=name) for name, rows in tables.items()})
+    run_together(
+        spark,
+        partial(csv_files.write_csv, logs, input_dir, "access_logs", per_file),
+        partial(csv_files.write_csv, employees, input_dir, "employees"),
+    )
+
+
+def load_inputs(
+    spark: SparkSession, input_dir: str, multiline: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """The roster and the log from their CSV files, each parsed in full exactly once."""
+    employees, logs = run_together(
+        spark,
+        partial(materialize, csv_files.read_employees(spark, input_dir), "employees"),
+        partial(materialize, csv_files.read_access_logs(spark, input_dir, multiline), "logs"),
+    )
+    return employees, logs
+
+
+def write_risk_scores(risk_table: DataFrame, output_dir: str, all_columns: bool = False) -> None:
+    """Write the risk table as CSV: the 19 columns that the dashboard reads, or all 30."""
+    shown = schemas.RISK_SCORES if all_columns else schemas.PUBLISHED_RISK_SCORES
+    csv_files.write_csv(risk_table.selectExpr(*shown.names), output_dir, "employee_risk_scores")
+
+
+def write_enriched_logs(enriched: DataFrame, output_dir: str) -> None:
+    """Write the events with their employees' scores as CSV."""
+    rows = enriched.selectExpr(*schemas.ENRICHED_EVENTS.names)
+    csv_files.write_csv(rows, output_dir, "access_logs_enriched")
+
+
+def write_summaries(events: DataFrame, output_dir: str) -> None:
+    """Write the monthly trend and the department summary as CSV."""
+    csv_files.write_csv(risk.monthly_trend(events), output_dir, "monthly_trend")
+    csv_files.write_csv(risk.department_summary(events), output_dir, "department_summary")
 
 
 def publish_scores(scoring: Scoring, employees: DataFrame, output_dir: str) -> None:
-    """Write the four scored tables as CSV, beside the roster that they were scored against."""
-    risk_scores = scoring.risk_table(employees).selectExpr(*schemas.PUBLISHED_RISK_SCORES.names)
-    tables = {
-        "access_logs_enriched": scoring.enriched,
-        "employee_risk_scores": risk_scores,
-        "monthly_trend": risk.monthly_trend(scoring.events),
-        "department_summary": risk.department_summary(scoring.events),
-        "employees": employees,
-    }
-    writes = {name: partial(csv_files.write_csv, tables[name], output_dir, name) for name in tables}
-    run_together(employees.sparkSession, writes)
+    """Write the four scored tables, beside the roster that they were scored against."""
+    run_together(
+        employees.sparkSession,
+        partial(write_enriched_logs, scoring.enriched, output_dir),
+        partial(write_risk_scores, scoring.risk_table(employees), output_dir),
+        partial(write_summaries, scoring.events, output_dir),
+        partial(csv_files.write_csv, employees, output_dir, "employees"),
+    )
 
 
 def control_totals(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -89,25 +114,15 @@ def run_risk_scoring(
     Both inputs are parsed in full, once, before anything is written. A malformed file therefore
     fails the run and leaves earlier outputs as they were. A rerun replaces every output.
     """
-    inputs = {
-        "access-logs": csv_files.read_access_logs(spark, input_dir, multiline),
-        "employees": csv_files.read_employees(spark, input_dir),
-    }
-    parsing = {name: partial(materialize, rows, name) for name, rows in inputs.items()}
-    logs, employees = run_together(spark, parsing).values()
+    employees, logs = load_inputs(spark, input_dir, multiline)
     scoring = Scoring(logs, policy)
     publish_scores(scoring, employees, output_dir)
 
     risk_table = scoring.risk_table(employees)
-    tables = RunSummary(
-        control_totals(spark, output_dir),
-        risk.risk_level_counts(risk_table),
-        risk.riskiest_employees(risk_table),
-    )
-    writes = {
-        name: partial(publish, rows, f"{output_dir}/summary", name)
-        for name, rows in tables._asdict().items()
+    summary = {
+        "outputs": partial(control_totals, spark, output_dir),
+        "risk_level_counts": partial(risk.risk_level_counts, risk_table),
+        "riskiest_employees": partial(risk.riskiest_employees, risk_table),
     }
-    summary = RunSummary(**run_together(spark, writes))
-    log.info("scored %d accounts into %s", scoring.fit.profile_count, output_dir)
-    return summary
+    published = publish_all(spark, summary, f"{output_dir}/summary")
+    return RunSummary(**{name: output.rows for name, output in published.items()})

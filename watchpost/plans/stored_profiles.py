@@ -75,8 +75,8 @@ def refresh_profiles(store: Store, name: str, events: DataFrame) -> bool:
 
     def refresh(batch: Batch) -> None:
         arrived = batch.write(EVENTS, collapse_repeats(events.selectExpr(*PROFILED_EVENT.names)))
-        replaced = store.read(EVENTS, matching=arrived.select("log_id"))
-        owners = materialize(replaced.where(HAS_EMPLOYEE).select("employee_id").distinct(), "owners")
+        replaced = store.read(EVENTS, matching=arrived.select("log_id")).where(HAS_EMPLOYEE)
+        owners = materialize(replaced.select("employee_id").distinct(), "owners")
         if owners.isEmpty():
             add_to_profiles(store, batch, arrived)
         else:

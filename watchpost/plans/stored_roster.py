@@ -39,7 +39,7 @@ def apply_roster_exports(store: Store, lines: DataFrame) -> None:
     """
     parsed = parse_roster_lines(lines)
     offered = with_status(parsed, GOOD).selectExpr(*_RECORDS.names, "FALSE AS is_stored")
-    stored = store.read(ROSTER, matching=offered.select("employee_id"))
+    stored = store.read(ROSTER, matching=offered.select("employee_id").distinct())
     newest_first = "ORDER BY exported_on DESC, line_id DESC, is_stored DESC"
     winners = (
         offered.unionByName(stored.selectExpr("*", "TRUE AS is_stored"))
@@ -57,7 +57,9 @@ def apply_roster_exports(store: Store, lines: DataFrame) -> None:
 def roster_changes(store: Store, baseline: DataFrame) -> DataFrame:
     """The stored roster, with each row's ``outcome`` against an earlier roster."""
     record = f"struct({', '.join(EMPLOYEES.names)})"
-    outcome = first_match({"before IS NULL": "inserted", f"before = {record}": "unchanged"}, "updated")
+    outcome = first_match(
+        {"before IS NULL": "inserted", f"before = {record}": "unchanged"}, default="updated"
+    )
     return (
         store.read(ROSTER)
         .join(baseline.selectExpr("employee_id", f"{record} AS before"), "employee_id", "left")

@@ -1,7 +1,6 @@
 WITH counts AS (
     SELECT
-        count(*) FILTER (log_id NOT IN (SELECT log_id FROM access_logs WHERE COLUMNS(*) IS NOT NULL))
-            AS missing_value,
+        count(*) - (SELECT count(*) FROM access_logs WHERE COLUMNS(*) IS NOT NULL) AS missing_value,
         count(*) - count(DISTINCT log_id) AS repeated_log_id,
         count(logs.employee_id) - count(employees.employee_id) AS unknown_employee,
         count(*) FILTER (logs.department != employees.department) AS department_mismatch,
@@ -11,7 +10,8 @@ WITH counts AS (
             OR is_after_hours = (hour(timestamp) BETWEEN 9 AND 17)
         ) AS calendar_mismatch,
         count(logs.resource_type) - count(listed.resource_type) AS unknown_resource,
-        count(*) FILTER (logs.sensitivity_level != listed.sensitivity_level) AS sensitivity_mismatch,
+        count(*) FILTER (logs.sensitivity_level != listed.sensitivity_level)
+            AS sensitivity_mismatch,
         count(*) FILTER (
             (sensitivity_points = 0 AND logs.sensitivity_level IS NOT NULL)
             OR (action_points = 0 AND action IS NOT NULL)

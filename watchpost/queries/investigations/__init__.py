@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from watchpost.operators import bursts, cases, findings, networks, sessions, sketches
+from watchpost.operators.prepare import collapse_repeats
 from watchpost.queries.inputs import Inputs
 
 
@@ -51,8 +52,8 @@ def rolling_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfers_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log's successful transfers within 30 minutes of at least three failed attempts."""
-    return bursts.transfers_after_failures(Inputs(spark, data_dir).logs)
+    """The log's successful transfers within 30 minutes of three failures, each event once."""
+    return bursts.transfers_after_failures(collapse_repeats(Inputs(spark, data_dir).logs))
 
 
 def management_chains(spark: SparkSession, data_dir: str) -> DataFrame:

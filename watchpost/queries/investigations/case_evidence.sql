@@ -8,5 +8,6 @@ SELECT
     min(timestamp) AS first_event,
     max(timestamp) AS last_event
 FROM incident_cases AS cases LEFT JOIN {events} AS events ON cases.employee_id = events.employee_id
-    AND timestamp::DATE BETWEEN coalesce(period_start, '-infinity') AND coalesce(period_end, 'infinity')
+    AND timestamp::DATE
+        BETWEEN coalesce(period_start, '-infinity') AND coalesce(period_end, 'infinity')
 GROUP BY ALL

@@ -1,2 +1,2 @@
-WITH attempts AS (SELECT * FROM access_logs)
+WITH attempts AS (SELECT DISTINCT * FROM access_logs)
 SELECT * FROM {breach_columns}

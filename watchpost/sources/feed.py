@@ -24,12 +24,12 @@ def read_feed_stream(
 def redeliver(feed: DataFrame, feed_dir: str, batches: int) -> int:
     """Copy an archived feed, rows and order unchanged, into a folder for a stream to replay.
 
-    Returns how many files make a batch, for there to be at least ``batches`` of them.
+    Returns how many files make a batch, for there to be about ``batches`` of them.
     """
     rows_per_file = max(math.ceil(feed.count() / batches), 1)
     feed.write.option("maxRecordsPerFile", rows_per_file).parquet(feed_dir)
     files = FileSystem(feed.sparkSession, feed_dir).list_names(feed_dir)
-    return max(len(files) // batches, 1)
+    return max(round(len(files) / batches), 1)
 
 
 def receipt_periods(feed: DataFrame, periods: int) -> Iterator[tuple[str, DataFrame]]:

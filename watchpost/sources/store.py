@@ -2,7 +2,7 @@
 
 A batch writes only its new and changed rows, each table's into a fresh folder, and then commits
 by creating one small file that lists the folders now in force. Readers follow the latest commit,
-so a batch that stops midway changes nothing and can simply be run again. Nothing is rewritten or
+so a batch that stops midway changes nothing and can simply be run again. Nothing is overwritten or
 removed. A store has one writer at a time.
 """
 
@@ -18,18 +18,20 @@ from pyspark.sql.types import StructType
 
 from watchpost.functions.calendar import MICROSECOND, time_slot
 from watchpost.operators import joins
-from watchpost.sources import schemas
 from watchpost.sources.files import FileSystem
+from watchpost.sources.schemas import FLAG, LONG, schema
 from watchpost.sources.tables import small_table, write_measured
 
+MAX_PARTS = 32
+
 
 @dataclass(frozen=True)
 class Table:
     """A table of a store.
 
     With a ``key``, a row replaces the earlier one with that key; otherwise rows are appended.
-    ``clock`` is an expression for a row's time, by which reads skip old batches. It must never
-    fall from one version of a key to the next.
+    ``clock`` is an expression for a row's time, by which reads skip old data. It must never fall
+    from one version of a key to the next.
     """
 
     name: str
@@ -39,19 +41,20 @@ class Table:
 
 
 class Part(NamedTuple):
-    """What one batch wrote to one table. ``latest`` is its highest clock, in microseconds."""
+    """One folder of a table. ``latest`` is the highest clock in it, in microseconds."""
 
     folder: str
     rows: int
-    latest: int | None
+    latest: int
 
 
 class Store:
     """The tables under one folder, and the names of the batches ``applied`` to them."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, max_parts: int = MAX_PARTS) -> None:
         self.spark = spark
         self.root = root
+        self.max_parts = max_parts
         self._files = FileSystem(spark, root)
         self.version, self.applied, self._parts = 0, [], {}
         if commits := self._files.list_names(f"{root}/commits"):
@@ -61,19 +64,19 @@ class Store:
                 self._parts[name] = [Part(*part) for part in parts]
 
     def parts(self, table: Table) -> list[Part]:
-        """The table's parts, the oldest first."""
+        """The table's folders that are in force, the oldest first."""
         return self._parts.get(table.name, [])
 
     def read(
         self, table: Table, since: datetime | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
         """The committed rows, or only those from ``since`` on that agree with ``matching``."""
-        parts = self.parts(table)
-        if since is None:
-            return self._current(table, parts, "TRUE", matching)
-        earliest = (since - datetime.min) // MICROSECOND
-        recent = [part for part in parts if part.latest >= earliest]
-        return self._current(table, recent, f"{table.clock} >= TIMESTAMP_NTZ '{since}'", matching)
+        earliest = (since - datetime.min) // MICROSECOND if since and table.clock else 0
+        parts = [part for part in self.parts(table) if part.latest >= earliest]
+        if not parts:
+            return small_table(self.spark, [], table.schema)
+        rows = self._newest(table, parts, earliest, matching)
+        return rows.where("NOT _removed").selectExpr(*table.schema.names)
 
     def apply(self, change: Callable[["Batch"], object], name: str | None = None) -> bool:
         """Commit what ``change`` writes, unless a batch of that name has been applied already."""
@@ -81,68 +84,69 @@ class Store:
             return False
         batch = Batch(self)
         change(batch)
-        grown = {table: [*self._parts.get(table, []), part] for table, part in batch.parts.items()}
-        self._commit(grown, name)
+        if batch.parts or name:
+            self._commit({t: [*self.parts(t), part] for t, part in batch.parts.items()}, name)
+        for table in batch.parts:
+            self.compact(table, self.max_parts)
         return True
 
-    def compact(self, table: Table, keep: int = 0) -> None:
-        """Fold all but the newest ``keep`` parts into one, so that reads have less to merge.
+    def compact(self, table: Table, max_parts: int = 1) -> None:
+        """If the table has more than ``max_parts`` parts, fold the newest ones into one.
 
-        The folders that it replaces stay in place for readers that still use them.
+        A part that outweighs all later ones together is left alone where possible, so a row is
+        rewritten only a logarithmic number of times. Replaced folders stay for ongoing reads.
         """
         parts = self.parts(table)
-        folded = parts[: max(len(parts) - keep, 0)]
-        if len(folded) > 1:
-            rows = self._current(table, folded, "TRUE", None)
-            _, part = self.write_part(table, rows.selectExpr("*", "FALSE AS _removed"), version=0)
-            self._commit({table.name: ([part] if part.rows else []) + parts[len(folded) :]}, None)
-
-    def write_part(self, table: Table, rows: DataFrame, version: int) -> tuple[DataFrame, Part]:
+        if len(parts) <= max_parts:
+            return
+        kept = 0
+        while kept < max_parts - 1 and parts[kept].rows > sum(p.rows for p in parts[kept + 1 :]):
+            kept += 1
+        rows = self._newest(table, parts[kept:])
+        _, folded = self.write_part(table, rows if kept else rows.where("NOT _removed"))
+        self._commit({table: [*parts[:kept], folded]})
+
+    def write_part(self, table: Table, rows: DataFrame) -> tuple[DataFrame, Part]:
         """Write rows to a fresh folder, which readers ignore until a commit lists it."""
         folder = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        latest = time_slot(f"max({table.clock})", MICROSECOND) if table.clock else "max(0L)"
         stored, metrics = write_measured(
-            rows.selectExpr("*", f"{version}L AS _version"),
-            f"{self.root}/{folder}",
-            rows="count(*)",
-            latest=latest,
+            rows, f"{self.root}/{folder}", rows="count(*)", latest="nvl(max(_clock), 0)"
         )
         return stored, Part(folder, **metrics)
 
-    def _commit(self, changed: dict[str, list[Part]], name: str | None) -> None:
-        version, parts = self.version + 1, self._parts | changed
-        applied = self.applied if name is None else [*self.applied, name]
+    def _commit(self, changed: dict[Table, list[Part]], name: str | None = None) -> None:
+        version = self.version + 1
+        parts = self._parts | {table.name: changed[table] for table in changed}
+        applied = [*self.applied, name] if name else self.applied
         commit = {"version": version, "applied": applied, "parts": parts}
         self._files.create_text(f"{self.root}/commits/{version:08d}.json", json.dumps(commit))
         self.version, self.applied, self._parts = version, applied, parts
 
-    def _current(
-        self, table: Table, parts: list[Part], condition: str, matching: DataFrame | None
+    def _newest(
+        self, table: Table, parts: list[Part], earliest: int = 0, keys: DataFrame | None = None
     ) -> DataFrame:
-        if not parts:
-            return small_table(self.spark, [], table.schema)
-        stored = schemas.schema(table.schema, _removed=schemas.FLAG, _version=schemas.LONG)
+        """The latest version of each key in these parts, which may be its removal."""
+        stored = schema(table.schema, _removed=FLAG, _version=LONG, _clock=LONG)
 
         def scan(some: list[Part]) -> DataFrame:
             paths = [f"{self.root}/{part.folder}" for part in some]
-            rows = self.spark.read.schema(stored).parquet(*paths).where(condition)
-            return rows if matching is None else joins.matching(rows, matching)
+            rows = self.spark.read.schema(stored).parquet(*paths)
+            rows = rows.where(f"_clock >= {earliest}") if earliest else rows
+            return rows if keys is None else joins.matching(rows, keys)
 
-        def newest(some: list[Part]) -> DataFrame:
+        def merge(some: list[Part]) -> DataFrame:
             if not table.key or len(some) == 1:
                 return scan(some)
             per_key = f"PARTITION BY {', '.join(table.key)} ORDER BY _version DESC, _removed"
-            age = f"row_number() OVER ({per_key})"
-            return scan(some).selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
+            aged = scan(some).selectExpr("*", f"row_number() OVER ({per_key}) AS _age")
+            return aged.where("_age = 1").drop("_age")
 
-        base, changes = parts[:1], parts[1:]
-        if table.key and 0 < 2 * sum(part.rows for part in changes) < base[0].rows:
+        base, *changes = parts
+        if table.key and 0 < 2 * sum(part.rows for part in changes) < base.rows:
             # A large base is only filtered by the changed keys, instead of being sorted with them.
-            untouched = joins.not_matching(scan(base), scan(changes).select(*table.key))
-            rows = untouched.unionByName(newest(changes))
-        else:
-            rows = newest(parts)
-        return rows.where("NOT _removed").selectExpr(*table.schema.names)
+            untouched = joins.not_matching(scan([base]), scan(changes).select(*table.key))
+            return untouched.unionByName(merge(changes))
+        return merge(parts)
 
 
 class Batch:
@@ -150,20 +154,23 @@ class Batch:
 
     def __init__(self, store: Store) -> None:
         self._store = store
-        self.parts: dict[str, Part] = {}
+        self.parts: dict[Table, Part] = {}
 
     def write(self, table: Table, rows: DataFrame, remove: DataFrame | None = None) -> DataFrame:
         """Append or upsert the rows, once per table and batch, and return them as stored.
 
-        The keys of the rows in ``remove`` are deleted, unless ``rows`` holds them again.
+        The keys of the rows in ``remove`` are deleted, unless ``rows`` holds them again. Besides
+        the key, ``remove`` needs only the columns of the table's clock.
         """
-        if table.name in self.parts:
+        if table in self.parts:
             raise ValueError(f"this batch has already written {table.name}")
-        changes = rows.selectExpr(*table.schema.names, "FALSE AS _removed")
+        clock = time_slot(table.clock, MICROSECOND) if table.clock else "0L"
+        stamp = (f"{self._store.version + 1}L AS _version", f"{clock} AS _clock")
+        changes = rows.selectExpr(*table.schema.names, "FALSE AS _removed", *stamp)
         if remove is not None:
-            removals = remove.selectExpr("*", "TRUE AS _removed")
+            removals = remove.selectExpr(*table.key, "TRUE AS _removed", *stamp)
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        stored, part = self._store.write_part(table, changes, self._store.version + 1)
+        stored, part = self._store.write_part(table, changes)
         if part.rows:
-            self.parts[table.name] = part
+            self.parts[table] = part
         return stored.where("NOT _removed").selectExpr(*table.schema.names)

@@ -128,9 +128,9 @@ class LiveSessions(TimelyMonitor):
 
     def update(self, batch: Batch, events: DataFrame, first_received: datetime) -> None:
         since = first_received - self.lateness - self.gap
-        in_reach = self.store.read(self.sessions, since, matching=events.select("employee_id"))
+        in_reach = self.store.read(self.sessions, since, events.select("employee_id").distinct())
         merged = merge_spans(activity_spans(events, self.gap).unionByName(in_reach), self.gap)
-        batch.write(self.sessions, merged, remove=in_reach.select(*self.sessions.key, "session_end"))
+        batch.write(self.sessions, merged, remove=in_reach)
 
     def results(self) -> DataFrame:
         return self.store.read(self.sessions)

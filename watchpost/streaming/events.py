@@ -71,12 +71,16 @@ class WatchlistActivity(Monitor):
         ),
     )
 
+    @property
+    def has_scores(self) -> bool:
+        return self.scores.name in self.store.applied
+
     def publish_scores(self, risk: DataFrame) -> bool:
         """Fix the scores that the job follows. A job that has them already keeps them."""
         return self.store.apply(lambda batch: batch.write(self.scores, risk), self.scores.name)
 
     def select(self, feed: DataFrame) -> DataFrame:
-        if self.scores.name not in self.store.applied:
+        if not self.has_scores:
             raise RuntimeError("publish the risk scores before starting the stream")
         watchlist = active_alerts(self.store.read(self.scores)).select(
             "employee_id", "final_risk_score", "risk_level", "is_anomaly"

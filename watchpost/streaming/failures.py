@@ -9,13 +9,14 @@ from watchpost.functions.calendar import EVENT_DAY
 from watchpost.functions.events import HAS_EMPLOYEE
 from watchpost.functions.sql import columns, literal
 from watchpost.operators.bursts import IS_SUCCESSFUL_TRANSFER, transfers_after_failures
-from watchpost.operators.joins import matching
 from watchpost.operators.reports.access import daily_failures
 from watchpost.sources.schemas import ACCESS_FEED, DATE, LONG, TEXT, TIME, pick, schema
 from watchpost.sources.store import Batch, Table
 from watchpost.streaming.monitor import TimelyMonitor, ledger_table
 
-_ATTEMPT = pick(ACCESS_FEED, "employee_id", "resource_type", "action", "ip_address", "access_failed")
+_ATTEMPT = pick(
+    ACCESS_FEED, "employee_id", "resource_type", "action", "ip_address", "access_failed"
+)
 
 
 @dataclass
@@ -49,10 +50,8 @@ class BruteForceAlerts(TimelyMonitor):
 
     def update(self, batch: Batch, events: DataFrame, first_received: datetime) -> None:
         midnight = datetime.combine(first_received - self.lateness, time.min)
-        day, dated = list(self.alerts.key), columns(event_date=EVENT_DAY)
-        events = events.withColumns(dated)
-        earlier = self.store.read(self.ledger, midnight).withColumns(dated)
-        failures = events.unionByName(matching(earlier, events.select(*day)))
+        failures = self.with_history(events, midnight).withColumns(columns(event_date=EVENT_DAY))
+        day = list(self.alerts.key)
         place = "row_number() OVER (PARTITION BY employee_id, event_date ORDER BY timestamp)"
         triggers = (
             failures.withColumns(columns(place=place))
@@ -95,8 +94,8 @@ class BreachAlerts(TimelyMonitor):
     def update(self, batch: Batch, events: DataFrame, first_received: datetime) -> None:
         # No transfer before the horizon can be affected, but failures before it can count.
         horizon = first_received - self.lateness
-        earlier = self.store.read(self.ledger, horizon - self.window, events.select("employee_id"))
-        alerts = transfers_after_failures(events.unionByName(earlier), self.window, self.at_least)
+        attempts = self.with_history(events, horizon - self.window)
+        alerts = transfers_after_failures(attempts, self.window, self.at_least)
         batch.write(self.alerts, alerts.where(f"timestamp >= {literal(horizon)}"))
 
     def results(self) -> DataFrame:

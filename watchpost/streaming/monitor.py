@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from watchpost.functions.sql import literal
+from watchpost.operators.joins import attach
 from watchpost.operators.prepare import collapse_repeats
 from watchpost.plans.outputs import run_together
 from watchpost.policy import DEFAULT_POLICY, RiskPolicy
@@ -97,7 +98,7 @@ class Monitor(ABC):
 
     def _apply(self, batch: Batch, delivery: DataFrame, since: datetime) -> None:
         events = self._append_unseen(batch, self.ledger, self.select(delivery), since)
-        if self.ledger.name in batch.parts:
+        if self.ledger in batch.parts:
             self.update(batch, events, since)
 
     def _append_unseen(
@@ -124,13 +125,17 @@ class TimelyMonitor(Monitor):
         """The raw events that were set aside, each once."""
         return self.store.read(LATE_EVENTS)
 
+    def with_history(self, events: DataFrame, since: datetime) -> DataFrame:
+        """New events together with their accounts' earlier ones that occurred from ``since`` on."""
+        earlier = self.store.read(self.ledger, since).where(f"timestamp >= {literal(since)}")
+        accounts = events.select("employee_id").distinct()
+        return events.unionByName(attach(earlier, accounts, "employee_id"))
+
     def _apply(self, batch: Batch, delivery: DataFrame, since: datetime) -> None:
         is_late = f"received_at > timestamp + {literal(self.lateness)}"
         late, timely = delivery.where(is_late), delivery.where(f"NOT {is_late}")
         run_together(
             self.spark,
-            {
-                "timely": partial(super()._apply, batch, timely, since),
-                "late": partial(self._append_unseen, batch, LATE_EVENTS, late, since),
-            },
+            partial(super()._apply, batch, timely, since),
+            partial(self._append_unseen, batch, LATE_EVENTS, late, since),
         )

@@ -36,7 +36,9 @@ class MonthlyVolumeAlerts(TimelyMonitor):
         "transfers", schema(employee_id=TEXT, month=TEXT, download_size_mb=DOUBLE, weight=LONG)
     )
     volumes = Table("volumes", schema(_VOLUME, total_weight=LONG), _KEY, _MONTH_START)
-    alerts = Table("alerts", schema(_VOLUME, crossing_log_id=TEXT, crossed_at=TIME), _KEY, _MONTH_START)
+    alerts = Table(
+        "alerts", schema(_VOLUME, crossing_log_id=TEXT, crossed_at=TIME), _KEY, _MONTH_START
+    )
 
     @property
     def _limit(self) -> int:
@@ -56,8 +58,9 @@ class MonthlyVolumeAlerts(TimelyMonitor):
         added = events.selectExpr(
             *_KEY, "download_size_mb AS total_mb", "1L AS transfer_count", "weight AS total_weight"
         )
+        earlier = self.store.read(self.volumes, first_month, events.select(*_KEY).distinct())
         volumes = (
-            added.unionByName(self.store.read(self.volumes, first_month, events.select(*_KEY)))
+            added.unionByName(earlier)
             .groupBy(*_KEY)
             .agg(
                 *named(
@@ -70,7 +73,8 @@ class MonthlyVolumeAlerts(TimelyMonitor):
         over = batch.write(self.volumes, volumes).where(f"total_weight > {self._limit}")
 
         # Nothing new lies before the horizon, so a crossing there is final.
-        settled = self.store.read(self.alerts, first_month).where(f"crossed_at < {literal(horizon)}")
+        raised = self.store.read(self.alerts, first_month)
+        settled = raised.where(f"crossed_at < {literal(horizon)}")
         recent = events.unionByName(self.store.read(self.ledger, horizon))
         crossings = self._crossings(recent.where(f"timestamp >= {literal(horizon)}"), over)
         crossings = crossings.unionByName(settled.select(*crossings.columns))
