@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from watchpost.queries.reference_sql import needs_forest_scores, reference_sql
 from watchpost.queries.scoring import anomaly_scores
+from watchpost.sources.publishing import current_outputs
 from watchpost.sources.schemas import INPUT_TABLES
 
 MONDAY_NOON = datetime(2025, 3, 3, 12)
@@ -48,6 +49,12 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def published(spark: SparkSession, output_dir: object, name: str) -> DataFrame:
+    """A Parquet output as it is in force. The name may go on into the output's subfolders."""
+    output, _, inside = name.partition("/")
+    return spark.read.parquet(f"{current_outputs(spark, str(output_dir))[output]}/{inside}")
+
+
 def physical_plan(rows: DataFrame) -> str:
     jvm = rows.sparkSession._jvm
     return jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

@@ -2,7 +2,7 @@ import shutil
 
 import pytest
 
-from tests.support import assert_same_rows, expected
+from tests.support import assert_same_rows, expected, published
 from watchpost.cli import main
 from watchpost.plans.scoring_run import export_inputs
 from watchpost.queries.catalog import QUERIES
@@ -32,10 +32,11 @@ def test_from_csv_files_to_scores_sql_and_a_filtered_dashboard(spark, run, sampl
     data = Inputs(spark, sample_dir)
     export_inputs(data.employees, data.logs, f"{tmp_path}/in")
     assert "final_risk_score" in run("score", tmp_path / "in", tmp_path / "published")
+    assert "monthly_trend.csv" in run("outputs", tmp_path / "published")
     statement = "SELECT count(*) AS people FROM employee_risk_scores"
     assert f"|{data.employees.count()}" in run("sql", tmp_path / "in", statement, "--csv")
     run("dashboard", tmp_path / "published", tmp_path / "pages", "--department", "Sales")
-    cards = spark.read.parquet(f"{tmp_path}/pages/page_1/kpi_cards").first()
+    cards = published(spark, tmp_path / "pages", "page_1/kpi_cards").first()
     assert cards.total_employees == data.employees.where("department = 'Sales'").count()
 
 

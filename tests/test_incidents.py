@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from tests.support import column, frame, records, tuples
+from tests.support import column, frame, published, records, tuples
 from watchpost.model.features import FEATURES
 from watchpost.model.incidents import train_incident_classifier
 from watchpost.queries.inputs import Inputs
+from watchpost.sources.publishing import current_outputs
 from watchpost.sources.schemas import DOUBLE, INCIDENT_CASES, TEXT, schema
 
 PROFILE = schema(employee_id=TEXT, **dict.fromkeys(FEATURES, DOUBLE))
@@ -34,11 +35,12 @@ def test_held_out_incidents_rank_about_as_well_as_by_rules_or_better(spark, samp
     assert classifier.test_auc >= area_under_curve(test, "avg_rule_score") - 0.05
 
     classifier.save(str(tmp_path))
-    rescored = PipelineModel.load(f"{tmp_path}/model").transform(profiles)
+    saved = current_outputs(spark, str(tmp_path))["model"]
+    rescored = PipelineModel.load(saved).transform(profiles)
     assert dict(tuples(rescored.select("employee_id", "probability"))) == dict(
         tuples(classifier.predictions, "employee_id", "probability")
     )
-    assert column(spark.read.parquet(f"{tmp_path}/evaluation"), "test_auc") == [classifier.test_auc]
+    assert column(published(spark, tmp_path, "evaluation"), "test_auc") == [classifier.test_auc]
 
 
 def test_labels_and_subsets_come_from_closed_cases(spark):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, column, expected, frame, tuples
+from tests.support import assert_same_rows, column, expected, frame, published, tuples
 from watchpost.operators.prepare import prepare_access_logs
 from watchpost.operators.profiles import employee_profiles
 from watchpost.operators.rules import score_events
@@ -40,7 +40,7 @@ def test_every_export_line_is_accounted_for_once(spark, awkward_dir, data, reope
 
 def test_bad_roster_lines_are_written_with_their_reason(spark, data, tmp_path):
     stored_roster.load_roster_exports(data.table("roster_lines"), str(tmp_path))
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantine").orderBy("line_id")
+    quarantine = published(spark, tmp_path, "quarantine").orderBy("line_id")
     assert column(quarantine, "reason") == ["wrong number of fields", "invalid hire_date"]
     assert column(quarantine, "line")[0] == "junk"
 

@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import assert_same_rows, column, expected, records, tuples
+from tests.support import assert_same_rows, column, expected, published, records, tuples
 from watchpost.operators.slicers import Slicer
 from watchpost.plans import compliance
 from watchpost.plans.dashboard_refresh import refresh_dashboard
@@ -17,10 +17,12 @@ from watchpost.plans.scoring_run import (
     publish_scores,
     run_risk_scoring,
     write_risk_scores,
+    write_summaries,
 )
 from watchpost.queries.inputs import Inputs
 from watchpost.queries.reports import AUDITED_EMPLOYEE
 from watchpost.sources import csv_files, schemas
+from watchpost.sources.publishing import current_outputs, publishing
 
 
 @pytest.fixture(scope="module")
@@ -40,20 +42,24 @@ def published_dir(data, tmp_path_factory):
     return folder
 
 
-def test_a_scoring_run_replaces_half_written_outputs(spark, data, wanted, tmp_path):
-    input_dir, output = f"{tmp_path}/in", tmp_path / "out"
+def test_a_rerun_replaces_earlier_and_half_written_outputs(spark, data, wanted, tmp_path):
+    input_dir, output_dir = f"{tmp_path}/in", f"{tmp_path}/out"
     export_inputs(data.employees, data.logs, input_dir)
-    (output / "monthly_trend.csv").mkdir(parents=True)
-    (output / "monthly_trend.csv" / "part-left-over.csv").write_text("month,total_ev")
-    (output / "notes.txt").write_text("not the job's")
-
-    summary = run_risk_scoring(spark, input_dir, str(output))
-    for name in column(summary.outputs, "output_name"):
-        table = csv_files.read_published(spark, str(output), name)
+    with publishing(spark, output_dir) as folder:
+        write_summaries(data.events.limit(5), folder)
+    earlier = current_outputs(spark, output_dir)
+    with pytest.raises(InterruptedError), publishing(spark, output_dir) as folder:
+        write_summaries(data.events.limit(9), folder)
+        raise InterruptedError
+    assert current_outputs(spark, output_dir) == earlier
+
+    summary = run_risk_scoring(spark, input_dir, output_dir)
+    tables = csv_files.read_published(spark, output_dir)
+    assert_same_rows(tables.pop("employees"), data.employees)
+    for name, table in tables.items():
         assert_same_rows(table, wanted(name).select(table.columns))
     assert_same_rows(summary.risk_level_counts, wanted("risk_level_counts"))
     assert_same_rows(summary.riskiest_employees, wanted("riskiest_employees"), ordered=True)
-    assert (output / "notes.txt").exists()
 
 
 def test_a_malformed_input_fails_the_run_before_anything_is_written(spark, data, tmp_path):
@@ -73,24 +79,25 @@ def test_all_risk_columns_can_be_exported(spark, data, wanted, tmp_path):
 
 
 def test_the_report_library_writes_every_report(spark, data, wanted, tmp_path):
-    spark.range(3).write.parquet(f"{tmp_path}/top_downloaders")
+    with publishing(spark, str(tmp_path)) as earlier_run:
+        spark.range(3).write.parquet(f"{earlier_run}/top_downloaders")
     written = run_report_library(data.scoring, data.employees, str(tmp_path), AUDITED_EMPLOYEE)
     index = tuples(written)
     assert [number for number, _, _ in index] == list(range(1, 26))
     assert (index[0][1], index[21][1]) == ("executive_summary", "audit_trail")
     for _, name, row_count in index:
         assert row_count == len(wanted(name))
-        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), wanted(name))
+        assert_same_rows(published(spark, tmp_path, name), wanted(name))
     for view in ("access_logs_enriched", "employee_risk_scores"):
         assert_same_rows(spark.sql(f"SELECT * FROM {view}"), wanted(view))
 
 
 def test_the_findings_report_writes_every_section(spark, data, wanted, tmp_path):
     run_findings_report(data.scoring, data.employees, str(tmp_path))
-    sections = {folder.name for folder in tmp_path.iterdir()} - {"headline"}
+    sections = current_outputs(spark, str(tmp_path)).keys() - {"headline"}
     assert len(sections) == 6
     for name in sections:
-        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), wanted(name))
+        assert_same_rows(published(spark, tmp_path, name), wanted(name))
 
 
 def test_the_dashboards_third_page_sees_only_elevated_risk(spark, wanted, published_dir, tmp_path):
@@ -98,7 +105,7 @@ def test_the_dashboards_third_page_sees_only_elevated_risk(spark, wanted, publis
     suspects = column(wanted("investigation_list"), "employee_id")
     assert len(index) == 13
     for page, name, row_count in index:
-        written = spark.read.parquet(f"{tmp_path}/page_{page}/{name}").toArrow()
+        written = published(spark, tmp_path, f"page_{page}/{name}").toArrow()
         assert row_count == len(written) > 0
         if page < 3:
             assert_same_rows(written, wanted(name))
@@ -111,7 +118,7 @@ def test_the_dashboards_third_page_sees_only_elevated_risk(spark, wanted, publis
 
 def test_filters_reach_the_dashboards_summaries(spark, published_dir, tmp_path):
     refresh_dashboard(spark, published_dir, str(tmp_path), Slicer(date_from=date(2025, 1, 1)))
-    assert column(spark.read.parquet(f"{tmp_path}/page_2/monthly_trend"), "month") == ["2025-01"]
+    assert column(published(spark, tmp_path, "page_2/monthly_trend"), "month") == ["2025-01"]
 
 
 def test_the_dashboard_refuses_a_repeated_employee(spark, data, tmp_path):
@@ -122,7 +129,7 @@ def test_the_dashboard_refuses_a_repeated_employee(spark, data, tmp_path):
 
 def test_the_audit_lists_each_failing_event_once(spark, data, tmp_path):
     counts = compliance.audit_access_log(data.logs, data.employees, data.catalog, str(tmp_path))
-    failing = records(spark.read.parquet(f"{tmp_path}/violations"))
+    failing = records(published(spark, tmp_path, "violations"))
     assert len({row["log_id"] for row in failing}) == len(failing)
     assert all(row["failed_checks"] for row in failing)
     short = {row["log_id"] for row in failing if "short_session" in row["failed_checks"]}
@@ -131,21 +138,17 @@ def test_the_audit_lists_each_failing_event_once(spark, data, tmp_path):
 
 
 def test_rerunning_a_month_replaces_only_that_month(spark, data, wanted, tmp_path):
-    lists = tmp_path / "recertification"
-
-    def other_months():
-        return {file for file in lists.glob("*/*.parquet") if "2024-03" not in file.parent.name}
-
-    compliance.write_recertification_lists(data.logs, data.employees, str(tmp_path))
-    before = other_months()
-    compliance.rewrite_recertification_month(
-        data.logs.limit(0), data.employees, str(tmp_path), 2024, 3
-    )
-    assert "2024-03" not in column(spark.read.parquet(str(lists)), "month")
-    compliance.rewrite_recertification_month(data.logs, data.employees, str(tmp_path), 2024, 3)
-    complete = wanted("monthly_recertification")
-    assert_same_rows(spark.read.parquet(str(lists)).select(*complete.column_names), complete)
-    assert other_months() == before
+    folder = str(tmp_path)
+    compliance.publish_recertification(data.logs, data.employees, folder)
+    before = current_outputs(spark, folder)
+    compliance.republish_recertification_month(data.logs.limit(0), data.employees, folder, 2024, 3)
+    assert "2024-03" not in column(compliance.read_recertification(spark, folder), "month")
+
+    compliance.republish_recertification_month(data.logs, data.employees, folder, 2024, 3)
+    lists = compliance.read_recertification(spark, folder)
+    assert_same_rows(lists, wanted("monthly_recertification"))
+    after = current_outputs(spark, folder)
+    assert [name for name in after if after[name] != before[name]] == ["list=2024-03"]
 
 
 def test_the_siem_export_holds_each_high_risk_event_once(spark, data, wanted, tmp_path):

@@ -17,6 +17,7 @@ from watchpost.plans.scoring_run import load_inputs, run_risk_scoring
 from watchpost.queries.catalog import QUERIES
 from watchpost.queries.inputs import Inputs
 from watchpost.session import build_session
+from watchpost.sources.publishing import current_outputs
 from watchpost.streaming.aggregates import HourlyDepartmentRisk, LiveProfiles, LiveSessions
 from watchpost.streaming.events import ExfiltrationAlerts, ScoredLog, WatchlistActivity
 from watchpost.streaming.failures import BreachAlerts, BruteForceAlerts
@@ -74,6 +75,12 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(refresh_dashboard(spark, args.published_dir, args.output_dir, slicer))
 
 
+def _outputs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show where the outputs that a job last published lie."""
+    for name, path in current_outputs(spark, args.output_dir).items():
+        print(f"{name:32}{path}")
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a statement over employees, access_logs_enriched and employee_risk_scores."""
     register_views(*_scored(spark, args))
@@ -127,6 +134,7 @@ def build_parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--level", action="append", help="a risk level; may be repeated")
     dashboard.add_argument("--name", help="text that the employee's name contains")
 
+    command(_outputs, "output_dir")
     sql = command(_sql, "data_dir", "statement")
     query = command(_query, "data_dir")
     query.add_argument("name", choices=QUERIES, metavar="name")

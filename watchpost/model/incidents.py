@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from watchpost.functions.sql import first_match, literal, named
 from watchpost.model.anomaly import AnomalyFit
 from watchpost.model.features import FEATURES, feature_values
+from watchpost.sources.publishing import publishing
 from watchpost.sources.schemas import DOUBLE, LONG, schema
 from watchpost.sources.scratch import materialize
-from watchpost.sources.tables import publish, small_table
+from watchpost.sources.tables import small_table, write_table
 
 _EVALUATION = schema(train_employees=LONG, test_employees=LONG, test_auc=DOUBLE)
 
@@ -84,11 +85,12 @@ class IncidentClassifier:
     test_auc: float | None
 
     def save(self, output_dir: str) -> None:
-        """Write ``model``, which ``PipelineModel.load`` reads, and the ``evaluation`` table."""
-        self.model.write().overwrite().save(f"{output_dir}/model")
+        """Publish ``model``, which ``PipelineModel.load`` reads, and the ``evaluation`` table."""
+        spark = self.predictions.sparkSession
         figures = [(self.train_employees, self.test_employees, self.test_auc)]
-        evaluation = small_table(self.predictions.sparkSession, figures, _EVALUATION)
-        publish(evaluation, output_dir, "evaluation")
+        with publishing(spark, output_dir) as folder:
+            self.model.save(f"{folder}/model")
+            write_table(small_table(spark, figures, _EVALUATION), f"{folder}/evaluation")
 
 
 def _logistic_pipeline(regularization: float) -> Pipeline:

@@ -1,6 +1,6 @@
 """Saving a fitted anomaly model as plain tables, and loading it again.
 
-A model folder holds ``nodes`` (the trees, with thresholds on the standard scale), ``scaling``
+A model is published as ``nodes`` (the trees, with thresholds on the standard scale), ``scaling``
 (each feature's mean and standard deviation) and ``scale`` (the raw score range and cut-off).
 """
 
@@ -13,8 +13,9 @@ from watchpost.model.anomaly import AnomalyFit, AnomalyModel, ScoreScale
 from watchpost.model.features import FEATURES, Scaling, feature_scaling
 from watchpost.model.forest import NODES
 from watchpost.model.trees import LEAF, Forest
+from watchpost.sources.publishing import current_outputs, publishing
 from watchpost.sources.schemas import DOUBLE, TEXT, schema
-from watchpost.sources.tables import publish, small_table
+from watchpost.sources.tables import small_table, write_table
 
 _SCHEMAS = {
     "nodes": schema(NODES, feature=TEXT),
@@ -31,12 +32,11 @@ def _scaling_of_node(scaling: Mapping[str, Scaling]) -> tuple[str, str]:
     )
 
 
-def save_forest(fit: AnomalyFit, model_dir: str) -> DataFrame:
-    """Save the trees and the feature scaling, and return the nodes as read back."""
+def _write_forest(fit: AnomalyFit, folder: str) -> DataFrame:
     spark = fit.profiles.sparkSession
     scaling = feature_scaling(fit.profiles)
     rows = [(name, *scaling[name]) for name in scaling]
-    publish(small_table(spark, rows, _SCHEMAS["scaling"]).coalesce(1), model_dir, "scaling")
+    write_table(small_table(spark, rows, _SCHEMAS["scaling"]).coalesce(1), f"{folder}/scaling")
 
     mean, stddev = _scaling_of_node(scaling)
     nodes = (
@@ -44,21 +44,28 @@ def save_forest(fit: AnomalyFit, model_dir: str) -> DataFrame:
         .withColumns(columns(feature=lookup("feature", dict(enumerate(FEATURES)))))
         .withColumns(columns(threshold=f"try_divide(threshold - {mean}, {stddev})"))
     )
-    return publish(nodes.coalesce(1), model_dir, "nodes")
+    return write_table(nodes.coalesce(1), f"{folder}/nodes")
+
+
+def save_forest(fit: AnomalyFit, model_dir: str) -> DataFrame:
+    """Save the trees and the feature scaling for inspection, and return the nodes as read back."""
+    with publishing(fit.profiles.sparkSession, model_dir) as folder:
+        return _write_forest(fit, folder)
 
 
 def save_model(fit: AnomalyFit, model_dir: str) -> None:
-    """Save all that ``load_model`` needs."""
-    save_forest(fit, model_dir)
-    scale = small_table(fit.profiles.sparkSession, [fit.model.scale], _SCHEMAS["scale"])
-    publish(scale, model_dir, "scale")
+    """Save all that ``load_model`` needs, in place of any earlier model."""
+    spark = fit.profiles.sparkSession
+    with publishing(spark, model_dir) as folder:
+        _write_forest(fit, folder)
+        write_table(small_table(spark, [fit.model.scale], _SCHEMAS["scale"]), f"{folder}/scale")
 
 
 def load_model(spark: SparkSession, model_dir: str) -> AnomalyModel:
     """Load a saved model. Its size is bounded by the settings that it was fitted with."""
+    paths = current_outputs(spark, model_dir)
     nodes, scaling, scale = (
-        spark.read.schema(declared).parquet(f"{model_dir}/{name}")
-        for name, declared in _SCHEMAS.items()
+        spark.read.schema(declared).parquet(paths[name]) for name, declared in _SCHEMAS.items()
     )
     position = lookup("feature", {name: index for index, name in enumerate(FEATURES)}, LEAF)
     unscaled = (

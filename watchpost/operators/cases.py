@@ -6,7 +6,7 @@ from watchpost.functions.calendar import EVENT_DAY
 from watchpost.functions.events import HIGH_RISK_EVENTS, TOTAL_MB
 from watchpost.functions.numeric import exact_sum
 from watchpost.functions.sql import columns, named
-from watchpost.operators.joins import fits_broadcast
+from watchpost.operators.joins import prefilter
 
 _EVIDENCE = {
     "total_events": "count(*)",
@@ -29,12 +29,9 @@ def _daily_evidence(events: DataFrame, cases: DataFrame) -> DataFrame:
     That turns a distinct count into a sum.
     """
     seen_before = "lag(day) OVER (PARTITION BY employee_id, ip_address ORDER BY day)"
-    investigated = cases.select("employee_id")
-    if fits_broadcast(investigated):
-        # A shortcut only: the later joins drop everyone else too, and no hot key burdens those.
-        events = events.join(investigated, "employee_id", "left_semi")
     return (
-        events.groupBy("employee_id", "ip_address", *named(day=f"unix_date({EVENT_DAY})"))
+        prefilter(events, cases, "employee_id")
+        .groupBy("employee_id", "ip_address", *named(day=f"unix_date({EVENT_DAY})"))
         .agg(*named(**_EVIDENCE))
         .withColumns(columns(seen_before=seen_before))
         .groupBy("employee_id", "day", "seen_before")

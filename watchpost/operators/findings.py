@@ -16,7 +16,7 @@ from watchpost.functions.events import (
 )
 from watchpost.functions.numeric import exact_sum, percentage
 from watchpost.functions.sql import columns, literal, named, one_of
-from watchpost.operators.joins import attach
+from watchpost.operators.joins import attach, prefilter
 from watchpost.operators.roster import WHO
 from watchpost.sources.scratch import materialize
 from watchpost.vocabulary import CRITICAL
@@ -116,10 +116,12 @@ def employee_dossiers(
         "total_download_mb",
         "foreign_ip_events",
     )
+    subjects = materialize(subjects, "dossier-subjects")
     place = "row_number() OVER (PARTITION BY employee_id ORDER BY mb DESC, resource_type)"
     in_order = "sort_array(collect_list(struct(place, resource_type))).resource_type"
     favourites = (
-        logs.where("resource_type IS NOT NULL AND download_size_mb != 0")
+        prefilter(logs, subjects, "employee_id")
+        .where("resource_type IS NOT NULL AND download_size_mb != 0")
         .groupBy("employee_id", "resource_type")
         .agg(*named(mb=TOTAL_MB))
         .where("mb > 0")

@@ -48,6 +48,15 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     return small_table(rows.sparkSession, found, hot.schema) if found else None
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop the rows of unwanted keys early if that needs no shuffle; otherwise keep them all.
+
+    This only saves work for an aggregation whose result is joined to ``wanted`` anyway.
+    """
+    keys = wanted.select(key)
+    return rows.join(keys, key, "left_semi") if fits_broadcast(keys) else rows
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with a row of ``keys`` in all its columns. Null equals null."""
     return _filter_join(rows, keys, "left_semi")

@@ -18,7 +18,7 @@ from watchpost.functions.events import (
     TOTAL_MB,
 )
 from watchpost.functions.numeric import exact_mean, exact_ratio, exact_sum, percentage
-from watchpost.functions.sql import columns, named
+from watchpost.functions.sql import columns, literal, named
 
 
 def executive_summary(events: DataFrame, employees: DataFrame) -> DataFrame:
@@ -57,7 +57,13 @@ def risk_level_distribution(risk: DataFrame) -> DataFrame:
 
 
 def daily_risk_trend(events: DataFrame, n: int = 30) -> DataFrame:
-    """Active users and risk on the ``n`` latest stored dates that have events."""
+    """Active users and risk on the ``n`` latest stored dates that have events.
+
+    A first look at the dates alone spares the rest of the log from being read and counted.
+    """
+    oldest = events.select("date").distinct().orderBy(F.desc("date")).offset(max(n - 1, 0)).first()
+    if oldest and oldest.date:
+        events = events.where(f"date >= {literal(oldest.date)}")
     return (
         events.groupBy("date")
         .agg(

@@ -7,32 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from watchpost.functions.sql import literal
 from watchpost.operators import audits, controls
 from watchpost.sources.files import FileSystem
-from watchpost.sources.schemas import DATE, TEXT, schema
-from watchpost.sources.tables import publish
+from watchpost.sources.publishing import current_outputs, publishing
+from watchpost.sources.schemas import DATE, RECERTIFICATION, TEXT, schema
+from watchpost.sources.tables import small_table, write_table
 
 
 def audit_access_log(
     logs: DataFrame, employees: DataFrame, catalog: DataFrame, output_dir: str
 ) -> DataFrame:
-    """Write each failing ``log_id`` with its failed checks, and return the count per check."""
+    """Publish each failing ``log_id`` with its failed checks, and return the count per check."""
     violations = audits.access_log_violations(logs, employees, catalog)
-    return audits.violation_counts(publish(violations, output_dir, "violations"))
+    with publishing(logs.sparkSession, output_dir) as folder:
+        return audits.violation_counts(write_table(violations, f"{folder}/violations"))
 
 
-def write_recertification_lists(
-    logs: DataFrame, employees: DataFrame, output_dir: str
-) -> DataFrame:
-    """Write a list for each month of the log, leaving other months alone. Returns all lists."""
-    lists, path = controls.monthly_recertification(logs, employees), f"{output_dir}/recertification"
-    (
-        lists.hint("rebalance", "month")
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite", partitionBy="month")
-    )
-    return logs.sparkSession.read.schema(lists.schema).parquet(path).selectExpr(*lists.columns)
+def publish_recertification(logs: DataFrame, employees: DataFrame, output_dir: str) -> None:
+    """Publish a list named ``list=<month>`` for each month of the log. Other months stay."""
+    lists = controls.monthly_recertification(logs, employees).selectExpr("*", "month AS list")
+    with publishing(logs.sparkSession, output_dir) as folder:
+        lists.hint("rebalance", "list").write.parquet(folder, partitionBy="list")
 
 
-def rewrite_recertification_month(
+def republish_recertification_month(
     logs: DataFrame, employees: DataFrame, output_dir: str, year: int, month: int
 ) -> None:
     """Replace the list of one month, reading only that month and the one before it."""
@@ -42,7 +38,15 @@ def rewrite_recertification_month(
     recent = logs.where(f"timestamp >= {literal(previous)} AND timestamp < {literal(following)}")
     label = f"{start:%Y-%m}"
     rows = controls.monthly_recertification(recent, employees).where(f"month = {literal(label)}")
-    publish(rows.drop("month"), output_dir, f"recertification/month={label}")
+    with publishing(logs.sparkSession, output_dir) as folder:
+        write_table(rows, f"{folder}/list={label}")
+
+
+def read_recertification(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The lists of all months, each as last published."""
+    if lists := current_outputs(spark, output_dir):
+        return spark.read.schema(RECERTIFICATION).parquet(*lists.values())
+    return small_table(spark, [], RECERTIFICATION)
 
 
 def read_siem_export(spark: SparkSession, export_dir: str) -> DataFrame:

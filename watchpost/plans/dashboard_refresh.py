@@ -10,9 +10,10 @@ from watchpost.operators import dashboard, risk
 from watchpost.operators.measures import DashboardTables, kpi_cards
 from watchpost.operators.reports.overview import risk_level_distribution
 from watchpost.operators.slicers import Slicer, apply_slicers
-from watchpost.plans.outputs import publish_all, run_together
+from watchpost.plans.outputs import run_together, write_all
 from watchpost.sources import schemas
 from watchpost.sources.csv_files import read_published
+from watchpost.sources.publishing import publishing
 from watchpost.sources.scratch import materialize
 from watchpost.sources.tables import small_table
 from watchpost.vocabulary import ELEVATED_LEVELS
@@ -34,9 +35,10 @@ def load_model_tables(spark: SparkSession, published_dir: str) -> dict[str, Data
     Events relate to employees many to one, and scores one to one, so a repeated ``employee_id`` in
     the roster or the scores is an error.
     """
+    files = read_published(spark, published_dir)
 
     def load(name: str) -> DataFrame:
-        table = materialize(read_published(spark, published_dir, name), name)
+        table = materialize(files[name], name)
         if name in ("employees", "employee_risk_scores"):
             _require_unique_employees(table, name)
         return table
@@ -88,13 +90,14 @@ def dashboard_pages(
 def refresh_dashboard(
     spark: SparkSession, published_dir: str, output_dir: str, slicer: Slicer = NO_FILTERS
 ) -> DataFrame:
-    """Write every dataset to ``page_<n>/<dataset>``, and return their row counts.
+    """Publish every dataset as ``page_<n>/<dataset>``, and return their row counts.
 
     Scores are taken as published and never refitted. A rerun replaces every dataset.
     """
     pages = dashboard_pages(load_model_tables(spark, published_dir), slicer)
     folders = {f"page_{page}/{name}": (page, name) for page in pages for name in pages[page]}
     datasets = {folder: pages[page][name] for folder, (page, name) in folders.items()}
-    written = publish_all(spark, datasets, output_dir)
+    with publishing(spark, output_dir) as run_folder:
+        written = write_all(spark, datasets, run_folder)
     index = [(*folders[folder], output.row_count) for folder, output in written.items()]
     return small_table(spark, index, _INDEX)

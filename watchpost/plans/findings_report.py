@@ -8,12 +8,13 @@ from watchpost.operators import findings
 from watchpost.operators.reports.employees import anomalous_employees
 from watchpost.operators.reports.overview import risk_level_distribution
 from watchpost.operators.risk import department_summary
-from watchpost.plans.outputs import publish_all
+from watchpost.plans.outputs import write_all
 from watchpost.plans.scoring import Scoring
+from watchpost.sources.publishing import publishing
 
 
 def run_findings_report(scoring: Scoring, employees: DataFrame, output_dir: str) -> DataFrame:
-    """Write each section to a folder of its name, and return the row of headline figures."""
+    """Publish each section under its name, and return the row of headline figures."""
     events, risk = scoring.events, scoring.risk_table(employees)
     sections = {
         "headline": partial(findings.period_overview, events, employees),
@@ -24,4 +25,5 @@ def run_findings_report(scoring: Scoring, employees: DataFrame, output_dir: str)
         "department_summary": partial(department_summary, events),
         "volume_threshold_breaches": partial(findings.volume_threshold_breaches, events),
     }
-    return publish_all(employees.sparkSession, sections, output_dir)["headline"].rows
+    with publishing(employees.sparkSession, output_dir) as folder:
+        return write_all(employees.sparkSession, sections, folder)["headline"].rows

@@ -8,12 +8,12 @@ from typing import NamedTuple
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from watchpost.sources.tables import publish
+from watchpost.sources.tables import write_table
 
 CONCURRENT_ACTIONS = 6
 
 
-class Published(NamedTuple):
+class Written(NamedTuple):
     """An output as read back."""
 
     rows: DataFrame
@@ -27,14 +27,14 @@ def run_together[Result](spark: SparkSession, *actions: Callable[[], Result]) ->
         return [future.result() for future in running]
 
 
-def publish_all(
-    spark: SparkSession, datasets: Mapping[str, Callable[[], DataFrame]], output_dir: str
-) -> dict[str, Published]:
-    """Build and publish each named dataset."""
+def write_all(
+    spark: SparkSession, datasets: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, Written]:
+    """Build each dataset and write it to ``<folder>/<name>``."""
 
-    def publish_one(name: str) -> Published:
-        rows = publish(datasets[name](), output_dir, name)
-        return Published(rows, rows.count())
+    def write_one(name: str) -> Written:
+        rows = write_table(datasets[name](), f"{folder}/{name}")
+        return Written(rows, rows.count())
 
-    published = run_together(spark, *(partial(publish_one, name) for name in datasets))
-    return dict(zip(datasets, published, strict=True))
+    written = run_together(spark, *(partial(write_one, name) for name in datasets))
+    return dict(zip(datasets, written, strict=True))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from watchpost.operators.reports import access, data_loss, overview
 from watchpost.operators.reports import employees as people
-from watchpost.plans.outputs import publish_all
+from watchpost.plans.outputs import write_all
 from watchpost.plans.scoring import Scoring
+from watchpost.sources.publishing import publishing
 from watchpost.sources.schemas import INT, LONG, TEXT, schema
 from watchpost.sources.tables import small_table
 
@@ -60,12 +61,13 @@ def standard_reports(
 def run_report_library(
     scoring: Scoring, employees: DataFrame, output_dir: str, audited_employee: str
 ) -> DataFrame:
-    """Write each report to a folder of its name, and return their numbers and row counts.
+    """Publish each report under its name, and return their numbers and row counts.
 
     The scored tables stay registered for ad hoc SQL. A rerun replaces every report.
     """
     spark = employees.sparkSession
     register_views(scoring, employees)
-    reports = publish_all(spark, standard_reports(scoring, employees, audited_employee), output_dir)
+    with publishing(spark, output_dir) as folder:
+        reports = write_all(spark, standard_reports(scoring, employees, audited_employee), folder)
     index = [(number, name, reports[name].row_count) for number, name in enumerate(reports, 1)]
     return small_table(spark, index, _INDEX)

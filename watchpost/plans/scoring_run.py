@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from watchpost.functions.numeric import exact_sum, known
 from watchpost.functions.sql import literal
 from watchpost.operators import risk
-from watchpost.plans.outputs import publish_all, run_together
+from watchpost.plans.outputs import run_together, write_all
 from watchpost.plans.scoring import Scoring
 from watchpost.policy import DEFAULT_POLICY, RiskPolicy
 from watchpost.sources import csv_files, schemas
+from watchpost.sources.publishing import publishing
 from watchpost.sources.scratch import materialize
 
 _SMALLEST_FILE_ROWS = 20_000
@@ -58,41 +59,47 @@ def load_inputs(
     return employees, logs
 
 
-def write_risk_scores(risk_table: DataFrame, output_dir: str, all_columns: bool = False) -> None:
+def write_risk_scores(risk_table: DataFrame, folder: str, all_columns: bool = False) -> None:
     """Write the risk table as CSV: the 19 columns that the dashboard reads, or all 30."""
     shown = schemas.RISK_SCORES if all_columns else schemas.PUBLISHED_RISK_SCORES
-    csv_files.write_csv(risk_table.selectExpr(*shown.names), output_dir, "employee_risk_scores")
+    csv_files.write_csv(risk_table.selectExpr(*shown.names), folder, "employee_risk_scores")
 
 
-def write_enriched_logs(enriched: DataFrame, output_dir: str) -> None:
+def write_enriched_logs(enriched: DataFrame, folder: str) -> None:
     """Write the events with their employees' scores as CSV."""
     rows = enriched.selectExpr(*schemas.ENRICHED_EVENTS.names)
-    csv_files.write_csv(rows, output_dir, "access_logs_enriched")
+    csv_files.write_csv(rows, folder, "access_logs_enriched")
 
 
-def write_summaries(events: DataFrame, output_dir: str) -> None:
+def write_summaries(events: DataFrame, folder: str) -> None:
     """Write the monthly trend and the department summary as CSV."""
-    csv_files.write_csv(risk.monthly_trend(events), output_dir, "monthly_trend")
-    csv_files.write_csv(risk.department_summary(events), output_dir, "department_summary")
+    csv_files.write_csv(risk.monthly_trend(events), folder, "monthly_trend")
+    csv_files.write_csv(risk.department_summary(events), folder, "department_summary")
 
 
 def publish_scores(scoring: Scoring, employees: DataFrame, output_dir: str) -> None:
-    """Write the four scored tables, beside the roster that they were scored against."""
+    """Publish the four scored tables, together with the roster that they were scored against."""
+    with publishing(employees.sparkSession, output_dir) as folder:
+        _write_scored_tables(scoring, employees, folder)
+
+
+def _write_scored_tables(scoring: Scoring, employees: DataFrame, folder: str) -> None:
     run_together(
         employees.sparkSession,
-        partial(write_enriched_logs, scoring.enriched, output_dir),
-        partial(write_risk_scores, scoring.risk_table(employees), output_dir),
-        partial(write_summaries, scoring.events, output_dir),
-        partial(csv_files.write_csv, employees, output_dir, "employees"),
+        partial(write_enriched_logs, scoring.enriched, folder),
+        partial(write_risk_scores, scoring.risk_table(employees), folder),
+        partial(write_summaries, scoring.events, folder),
+        partial(csv_files.write_csv, employees, folder, "employees"),
     )
 
 
-def control_totals(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The rows, events and volume of each scored table, measured on the published files."""
+def control_totals(spark: SparkSession, published_dir: str) -> DataFrame:
+    """The rows, events and volume of each scored table, measured on the written files."""
+    tables = csv_files.read_published(spark, published_dir)
 
     def measure(name: str) -> DataFrame:
         events, volume = _CONTROL_TOTALS[name]
-        return csv_files.read_published(spark, output_dir, name).selectExpr(
+        return tables[name].selectExpr(
             f"{literal(name)} AS output_name",
             "count(*) AS row_count",
             f"coalesce(sum({events}), 0) AS events",
@@ -111,18 +118,18 @@ def run_risk_scoring(
 ) -> RunSummary:
     """Score ``employees.csv`` and ``access_logs.csv``, and publish the results.
 
-    Both inputs are parsed in full, once, before anything is written. A malformed file therefore
-    fails the run and leaves earlier outputs as they were. A rerun replaces every output.
+    A malformed input file fails the run. A rerun replaces all outputs at once, and until it has
+    finished the earlier ones stay in force.
     """
     employees, logs = load_inputs(spark, input_dir, multiline)
     scoring = Scoring(logs, policy)
-    publish_scores(scoring, employees, output_dir)
-
     risk_table = scoring.risk_table(employees)
-    summary = {
-        "outputs": partial(control_totals, spark, output_dir),
-        "risk_level_counts": partial(risk.risk_level_counts, risk_table),
-        "riskiest_employees": partial(risk.riskiest_employees, risk_table),
-    }
-    published = publish_all(spark, summary, f"{output_dir}/summary")
-    return RunSummary(**{name: output.rows for name, output in published.items()})
+    with publishing(spark, output_dir) as folder:
+        _write_scored_tables(scoring, employees, folder)
+        summary = {
+            "outputs": partial(control_totals, spark, folder),
+            "risk_level_counts": partial(risk.risk_level_counts, risk_table),
+            "riskiest_employees": partial(risk.riskiest_employees, risk_table),
+        }
+        written = write_all(spark, summary, f"{folder}/summary")
+    return RunSummary(**{name: output.rows for name, output in written.items()})

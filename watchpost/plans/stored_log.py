@@ -2,14 +2,25 @@
 
 from pyspark.sql import DataFrame
 
-from watchpost.operators.prepare import collapse_repeats
+from watchpost.operators.prepare import collapse_repeats, prepare_access_logs
+from watchpost.sources.publishing import publishing
 from watchpost.sources.schemas import ACCESS_LOGS, TEXT, schema
+from watchpost.sources.scratch import materialize
 from watchpost.sources.store import Batch, Store, Table
+from watchpost.sources.tables import write_table
 
 # An event's origin is "kept" from the initial log, "corrected" since, or "added" later.
 LOG = Table("access_logs", schema(ACCESS_LOGS, origin=TEXT), key=("log_id",))
 
 
+def publish_prepared_feed(
+    feed: DataFrame, employees: DataFrame, catalog: DataFrame, output_dir: str
+) -> DataFrame:
+    """Publish a whole feed as the table ``access_logs``, in place of any earlier one."""
+    with publishing(feed.sparkSession, output_dir) as folder:
+        return write_table(prepare_access_logs(feed, employees, catalog), f"{folder}/access_logs")
+
+
 def initialize_log(store: Store, logs: DataFrame) -> bool:
     """Store the starting log, each event once, unless the store has one."""
     events = collapse_repeats(logs).selectExpr("*", "'kept' AS origin")
@@ -24,9 +35,11 @@ def merge_into_log(store: Store, name: str, logs: DataFrame) -> bool:
     """
 
     def upsert(batch: Batch) -> None:
-        stored = store.read(LOG, matching=logs.select("log_id"))
+        # Knowing the batch's true size lets Spark broadcast its ids and leave the log unshuffled.
+        arrived = materialize(logs, "delivery")
+        stored = store.read(LOG, matching=arrived.select("log_id"))
         initial = stored.where("origin != 'added'").selectExpr("log_id", "'corrected' AS origin")
-        merged = logs.join(initial, "log_id", "left").fillna({"origin": "added"})
+        merged = arrived.join(initial, "log_id", "left").fillna({"origin": "added"})
         batch.write(LOG, merged)
 
     return store.apply(upsert, name)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from watchpost.functions.sql import columns, first_match
 from watchpost.sources.csv_lines import GOOD, QUARANTINED, parse_roster_lines, with_status
+from watchpost.sources.publishing import publishing
 from watchpost.sources.schemas import DATE, EMPLOYEES, LONG, ROSTER_LINES, TEXT, schema
 from watchpost.sources.store import Batch, Store, Table
-from watchpost.sources.tables import publish
+from watchpost.sources.tables import write_table
 
 _RECORDS = schema(schema(line_id=LONG, exported_on=DATE), EMPLOYEES)
 
@@ -15,14 +16,16 @@ QUARANTINE = Table("quarantine", schema(ROSTER_LINES, reason=TEXT), key=("line_i
 
 
 def load_roster_exports(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Write the good lines as typed ``records`` and the bad ones to ``quarantine``.
+    """Publish the good lines as typed ``records`` and the bad ones as ``quarantine``.
 
     Returns the records, in which an employee may come several times.
     """
     parsed = parse_roster_lines(lines)
     rejected = with_status(parsed, QUARANTINED).selectExpr(*QUARANTINE.schema.names)
-    publish(rejected, output_dir, "quarantine")
-    return publish(with_status(parsed, GOOD).selectExpr(*_RECORDS.names), output_dir, "records")
+    records = with_status(parsed, GOOD).selectExpr(*_RECORDS.names)
+    with publishing(lines.sparkSession, output_dir) as folder:
+        write_table(rejected, f"{folder}/quarantine")
+        return write_table(records, f"{folder}/records")
 
 
 def initialize_roster(store: Store, employees: DataFrame) -> None:

@@ -35,7 +35,8 @@ def control_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_recertification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the monthly lists of highly confidential access for managers to review."""
     data, folder = Inputs(spark, data_dir), scratch_path(spark, "recertification")
-    return compliance.write_recertification_lists(data.logs, data.employees, folder)
+    compliance.publish_recertification(data.logs, data.employees, folder)
+    return compliance.read_recertification(spark, folder)
 
 
 def siem_event_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from watchpost.queries.inputs import Inputs
 from watchpost.sources.feed import receipt_periods
 from watchpost.sources.scratch import scratch_path
 from watchpost.sources.store import Store
-from watchpost.sources.tables import publish
 
 
 def load_access_log_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +26,8 @@ def load_roster_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed as access log rows, each event once, and return them."""
-    data = Inputs(spark, data_dir)
-    logs = prepare.prepare_access_logs(data.feed, data.employees, data.catalog)
-    return publish(logs, scratch_path(spark, "prepared"), "access_logs")
+    data, folder = Inputs(spark, data_dir), scratch_path(spark, "prepared")
+    return stored_log.publish_prepared_feed(data.feed, data.employees, data.catalog, folder)
 
 
 def merge_feed_into_logs(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from watchpost.sources import schemas
+from watchpost.sources.publishing import current_outputs
 
 # A file that may hold line breaks cannot be split, so its size decides how well it reads.
 ROWS_PER_FILE = 1_000_000
@@ -45,16 +46,13 @@ def _as_text(field: StructField) -> str:
     return column
 
 
-def write_csv(
-    rows: DataFrame, output_dir: str, name: str, rows_per_file: int = ROWS_PER_FILE
-) -> None:
-    """Write the folder ``<output_dir>/<name>.csv``, in place of any earlier version of it."""
+def write_csv(rows: DataFrame, folder: str, name: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write a table as the parts of a new folder ``<folder>/<name>.csv``."""
     (
         rows.selectExpr(*map(_as_text, rows.schema))
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", rows_per_file)
+        .write.option("maxRecordsPerFile", rows_per_file)
         .csv(
-            csv_path(output_dir, name),
+            f"{folder}/{name}.csv",
             **_DIALECT,
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
@@ -62,21 +60,22 @@ def write_csv(
     )
 
 
-def csv_path(folder: str, name: str) -> str:
-    """Where a named table lies, whether as one file or as a folder of parts."""
-    return f"{folder}/{name}.csv"
-
-
 def read_employees(spark: SparkSession, input_dir: str) -> DataFrame:
     """The roster, from ``employees.csv``."""
-    return read_csv(spark, csv_path(input_dir, "employees"), schemas.EMPLOYEES)
+    return read_csv(spark, f"{input_dir}/employees.csv", schemas.EMPLOYEES)
 
 
 def read_access_logs(spark: SparkSession, input_dir: str, multiline: bool = True) -> DataFrame:
     """The access log, from ``access_logs.csv``."""
-    return read_csv(spark, csv_path(input_dir, "access_logs"), schemas.ACCESS_LOGS, multiline)
-
-
-def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the five tables behind the dashboard, with its types."""
-    return read_csv(spark, csv_path(folder, name), schemas.PUBLISHED_TABLES[name])
+    return read_csv(spark, f"{input_dir}/access_logs.csv", schemas.ACCESS_LOGS, multiline)
+
+
+def read_published(spark: SparkSession, published_dir: str) -> dict[str, DataFrame]:
+    """The five tables behind the dashboard, with their types, all from the same run."""
+    paths = current_outputs(spark, published_dir)
+    if missing := [name for name in schemas.PUBLISHED_TABLES if f"{name}.csv" not in paths]:
+        raise FileNotFoundError(f"{published_dir} lacks the published tables {missing}")
+    return {
+        name: read_csv(spark, paths[f"{name}.csv"], declared)
+        for name, declared in schemas.PUBLISHED_TABLES.items()
+    }

@@ -1,6 +1,7 @@
 """The collector's feed as a stream, and an archived feed cut up to be processed again."""
 
 import math
+import time
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from watchpost.functions.sql import literal
 from watchpost.sources.files import FileSystem
 from watchpost.sources.schemas import ACCESS_FEED
 
+_SMALLEST_FILE_ROWS = 10_000
+
 
 def read_feed_stream(
     spark: SparkSession, feed_dir: str, files_per_batch: int | None = None
@@ -26,10 +29,17 @@ def redeliver(feed: DataFrame, feed_dir: str, batches: int) -> int:
 
     Returns how many files make a batch, for there to be about ``batches`` of them.
     """
-    rows_per_file = max(math.ceil(feed.count() / batches), 1)
-    feed.write.option("maxRecordsPerFile", rows_per_file).parquet(feed_dir)
-    files = FileSystem(feed.sparkSession, feed_dir).list_names(feed_dir)
-    return max(round(len(files) / batches), 1)
+    spark = feed.sparkSession
+    per_batch = math.ceil(feed.count() / batches)
+    tasks = min(math.ceil(per_batch / _SMALLEST_FILE_ROWS), spark.sparkContext.defaultParallelism)
+    feed.write.option("maxRecordsPerFile", math.ceil(per_batch / max(tasks, 1))).parquet(feed_dir)
+
+    # Streams take files in order of modification, which parallel writers leave to chance.
+    files, now = FileSystem(spark, feed_dir), time.time_ns() // 1_000_000
+    names = files.list_names(feed_dir)
+    for age, name in enumerate(reversed(names)):
+        files.set_modified(f"{feed_dir}/{name}", now - age)
+    return math.ceil(len(names) / batches) if len(names) >= 2 * batches else 1
 
 
 def receipt_periods(feed: DataFrame, periods: int) -> Iterator[tuple[str, DataFrame]]:

@@ -23,6 +23,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def set_modified(self, path: str, epoch_millis: int) -> None:
+        self._system.setTimes(self._path(path), epoch_millis, -1)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -167,6 +167,18 @@ DEPARTMENT_SUMMARY = schema(
     total_downloads=DOUBLE,
 )
 
+RECERTIFICATION = schema(
+    month=TEXT,
+    employee_id=TEXT,
+    resource_type=TEXT,
+    manager_id=TEXT,
+    employment_status=TEXT,
+    access_count=LONG,
+    total_mb=DOUBLE,
+    last_access=TIME,
+    is_new=FLAG,
+)
+
 PUBLISHED_TABLES = {
     "employees": EMPLOYEES,
     "employee_risk_scores": PUBLISHED_RISK_SCORES,

@@ -6,7 +6,6 @@ so a batch that stops midway changes nothing and can simply be run again. Nothin
 removed. A store has one writer at a time.
 """
 
-import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -18,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from watchpost.functions.calendar import MICROSECOND, time_slot
 from watchpost.operators import joins
-from watchpost.sources.files import FileSystem
+from watchpost.sources.commits import CommitLog
 from watchpost.sources.schemas import FLAG, LONG, schema
 from watchpost.sources.tables import small_table, write_measured
 
@@ -49,23 +48,26 @@ class Part(NamedTuple):
 
 
 class Store:
-    """The tables under one folder, and the names of the batches ``applied`` to them."""
+    """The tables under one folder. Open it anew to see what another process has committed."""
 
     def __init__(self, spark: SparkSession, root: str, max_parts: int = MAX_PARTS) -> None:
         self.spark = spark
         self.root = root
         self.max_parts = max_parts
-        self._files = FileSystem(spark, root)
-        self.version, self.applied, self._parts = 0, [], {}
-        if commits := self._files.list_names(f"{root}/commits"):
-            commit = json.loads(self._files.read_text(f"{root}/commits/{commits[-1]}"))
-            self.version, self.applied = commit["version"], commit["applied"]
-            for name, parts in commit["parts"].items():
-                self._parts[name] = [Part(*part) for part in parts]
+        self._log = CommitLog(spark, root)
+
+    @property
+    def version(self) -> int:
+        return self._log.version
+
+    @property
+    def applied(self) -> list[str]:
+        """The names of the batches applied so far, in order."""
+        return self._log.state.get("applied", [])
 
     def parts(self, table: Table) -> list[Part]:
         """The table's folders that are in force, the oldest first."""
-        return self._parts.get(table.name, [])
+        return [Part(*part) for part in self._log.state.get("parts", {}).get(table.name, [])]
 
     def read(
         self, table: Table, since: datetime | None = None, matching: DataFrame | None = None
@@ -115,12 +117,9 @@ class Store:
         return stored, Part(folder, **metrics)
 
     def _commit(self, changed: dict[Table, list[Part]], name: str | None = None) -> None:
-        version = self.version + 1
-        parts = self._parts | {table.name: changed[table] for table in changed}
+        parts = self._log.state.get("parts", {}) | {table.name: changed[table] for table in changed}
         applied = [*self.applied, name] if name else self.applied
-        commit = {"version": version, "applied": applied, "parts": parts}
-        self._files.create_text(f"{self.root}/commits/{version:08d}.json", json.dumps(commit))
-        self.version, self.applied, self._parts = version, applied, parts
+        self._log.commit({"applied": applied, "parts": parts})
 
     def _newest(
         self, table: Table, parts: list[Part], earliest: int = 0, keys: DataFrame | None = None

@@ -18,9 +18,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write the rows and return them as read back."""
-    rows.write.mode(mode).parquet(path)
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows to a new folder and return them as read back."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -33,11 +33,6 @@ def write_measured(
     return stored, observation.get
 
 
-def publish(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Write one named output of a job, in place of any earlier or half-written version."""
-    return write_table(rows, f"{output_dir}/{name}", mode="overwrite")
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows as a local relation, whose size the optimizer knows."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
