@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -89,7 +90,11 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the queries that the list command names."""
-    _show(QUERIES[args.name](spark, args.data_dir), args.output)
+    query = QUERIES[args.name]
+    if args.folder and "folder" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} writes nothing, so it takes no --folder")
+    options = {"folder": args.folder} if args.folder else {}
+    _show(query(spark, args.data_dir, **options), args.output)
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,6 +143,7 @@ def build_parser() -> argparse.ArgumentParser:
     sql = command(_sql, "data_dir", "statement")
     query = command(_query, "data_dir")
     query.add_argument("name", choices=QUERIES, metavar="name")
+    query.add_argument("--folder", help="where a job keeps its outputs and state between runs")
     for sub in (reports, findings, sql):
         sub.add_argument("--csv", action="store_true", help="the roster and log are CSV files")
     for sub in (sql, query):
@@ -156,4 +162,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name:32}{inspect.getdoc(query)}")
     else:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("watchpost").setLevel(logging.INFO)
         args.run(SparkSession.getActiveSession() or build_session(), args)

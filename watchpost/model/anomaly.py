@@ -13,6 +13,7 @@ from watchpost.functions.sql import columns, literal, named
 from watchpost.model.features import EMPLOYEE_KEY
 from watchpost.model.forest import (
     RAW_SCORE_BOUNDS,
+    cpu_bound_tasks,
     explain_scores,
     fit_isolation_forest,
     group_isolation_scores,
@@ -25,6 +26,8 @@ from watchpost.policy import DEFAULT_FOREST, ForestSettings
 from watchpost.sources.scratch import materialize, scratch_path
 from watchpost.sources.tables import write_measured
 
+_SMALLEST_TASK = 4_000
+
 
 class ScoreScale(NamedTuple):
     """The range of the raw scores at fitting, and the score below which a profile is flagged.
@@ -97,7 +100,12 @@ class AnomalyFit:
     @cached_property
     def raw_scores(self) -> DataFrame:
         """The profiles with their ``raw_score``."""
-        return materialize(isolation_scores(self.profiles, self.forest), "raw-scores")
+        # Profiles compress so well that a few files can hold enough work for many cores.
+        tasks = min(self.profile_count // _SMALLEST_TASK, cpu_bound_tasks(self.profiles))
+        profiles = self.profiles
+        if len(profiles.inputFiles()) < tasks / 2:
+            profiles = profiles.repartition(tasks, *self.key)
+        return materialize(isolation_scores(profiles, self.forest), "raw-scores")
 
     @cached_property
     def model(self) -> AnomalyModel:

@@ -61,18 +61,20 @@ def _grow_in_blocks(
             nodes = nodes.append_column(name, pa.repeat(pool[name][0], len(nodes)))
         return nodes
 
-    tasks = _cpu_bound_tasks(profiles) if group else blocks
-    return (
+    pools = (
         profiles.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
         .where(f"{lot} < {pool_size}")
         .select(*group, "block", *named(**feature_values(features)))
-        .repartition(tasks, *group, "block")
-        .groupBy(*group, "block")
-        .applyInArrow(grow_block, schema(NODES, pick(profiles.schema, *group)))
     )
+    if group:
+        pools = pools.repartition(cpu_bound_tasks(profiles), *group, "block")
+    else:
+        pools = pools.repartitionById(blocks, "block")
+    node_schema = schema(NODES, pick(profiles.schema, *group))
+    return pools.groupBy(*group, "block").applyInArrow(grow_block, node_schema)
 
 
-def _cpu_bound_tasks(rows: DataFrame) -> int:
+def cpu_bound_tasks(rows: DataFrame) -> int:
     """A task count for steps that do much work on few bytes, which Spark would coalesce."""
     return rows.sparkSession.sparkContext.defaultParallelism
 
@@ -124,7 +126,7 @@ def group_isolation_scores(
     peers = (group, "peer_count")
     kept = (*key, *peers)
     chunks = f"ceil(peer_count / {literal(profiles_per_task)})"
-    tasks = _cpu_bound_tasks(profiles)
+    tasks = cpu_bound_tasks(profiles)
 
     def score_chunk(members: pa.Table, nodes: pa.Table) -> pa.Table:
         paths = Forest(nodes).relative_path(as_matrix(members.select(features).columns))
@@ -172,7 +174,7 @@ def explain_scores(
     )
     return (
         profiles.select(*key, *named(**feature_values(features)))
-        .repartition(_cpu_bound_tasks(profiles), *key)
+        .repartition(cpu_bound_tasks(profiles), *key)
         .withColumn("explained", explain(*features))
         .selectExpr(
             *key,

@@ -1,5 +1,6 @@
 """Learning from closed investigations: calibrating the forest and predicting incidents."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -18,6 +19,8 @@ from watchpost.sources.schemas import DOUBLE, LONG, schema
 from watchpost.sources.scratch import materialize
 from watchpost.sources.tables import small_table, write_table
 
+logger = logging.getLogger(__name__)
+
 _EVALUATION = schema(train_employees=LONG, test_employees=LONG, test_auc=DOUBLE)
 
 
@@ -155,5 +158,6 @@ def train_incident_classifier(
             rawPredictionCol="probability", labelCol="outcome", numBins=0
         )
         auc = evaluator.evaluate(scored.where("subset = 'test'"))
+    logger.info("area under the ROC curve on %d held-out employees: %s", test.size, auc)
     predictions = scored.select("employee_id", "label", "subset", "probability")
     return IncidentClassifier(model, predictions, train.size, test.size, auc)

@@ -22,10 +22,8 @@ _LISTED_VALUES = {
 _MAX_LENGTHS = {"full_name": 100, "email": 150, "role": 80}
 
 # A condition that is null does not hold, so a null value fails no check but missing_value.
-LOG_CHECKS = {
+_EVENT_CHECKS = {
     "missing_value": " OR ".join(f"{name} IS NULL" for name in ACCESS_LOGS.names),
-    "unknown_employee": "employee_id IS NOT NULL AND on_roster IS NULL",
-    "department_mismatch": "department != roster_department",
     "calendar_mismatch": " OR ".join(
         f"{name} != ({derived})" for name, derived in (CALENDAR_FIELDS | off_hours_fields()).items()
     ),
@@ -41,6 +39,11 @@ LOG_CHECKS = {
     ),
     "short_session": "session_duration_min < 1",
 }
+_ACCOUNT_CHECKS = {
+    "unknown_employee": "employee_id IS NOT NULL AND on_roster IS NULL",
+    "department_mismatch": "department != roster_department",
+}
+LOG_CHECKS = _EVENT_CHECKS | _ACCOUNT_CHECKS
 REPEAT_CHECK = "repeated_log_id"
 
 ROSTER_CHECKS = {
@@ -68,13 +71,19 @@ def access_log_violations(logs: DataFrame, employees: DataFrame, catalog: DataFr
         "employee_id", "department AS roster_department", "TRUE AS on_roster"
     )
     levels = catalog.selectExpr("resource_type", "sensitivity_level AS catalog_level")
-    looked_up = attach(attach(logs, levels, "resource_type", "left"), roster, "employee_id", "left")
     # Finding repeats shuffles every id, so the verdicts travel with it as the bits of one number.
     bits = {name: 1 << position for position, name in enumerate(LOG_CHECKS)}
-    packed = " | ".join(f"if({LOG_CHECKS[name]}, {bit}, 0)" for name, bit in bits.items())
+
+    def packed(checks: Mapping[str, str]) -> str:
+        return " | ".join(f"if({condition}, {bits[name]}, 0)" for name, condition in checks.items())
+
+    checked = attach(logs, levels, "resource_type", "left").selectExpr(
+        "log_id", "employee_id", "department", f"{packed(_EVENT_CHECKS)} AS verdicts"
+    )
     unpacked = {name: f"(verdicts & {bit}) != 0" for name, bit in bits.items()}
     return (
-        looked_up.groupBy("log_id", *named(verdicts=packed))
+        attach(checked, roster, "employee_id", "left")
+        .groupBy("log_id", *named(verdicts=f"verdicts | {packed(_ACCOUNT_CHECKS)}"))
         .agg(*named(copies="count(*)"))
         .where("verdicts != 0 OR copies > 1")
         .select(

@@ -12,6 +12,7 @@ from watchpost.functions.calendar import MICROSECOND, time_slot
 from watchpost.functions.events import HAS_EMPLOYEE, IS_TRANSFER
 from watchpost.functions.sql import columns, literal, named
 from watchpost.operators.joins import attach
+from watchpost.sources.scratch import materialize
 
 # Longer stretches copy fewer rows across their borders; shorter ones split a hot account finer.
 WINDOWS_PER_STRETCH = 4
@@ -57,10 +58,14 @@ def rolling_failure_bursts(
     logs: DataFrame, window: timedelta = timedelta(minutes=10), at_least: int = 3
 ) -> DataFrame:
     """Each account's densest window of failures, the earliest on ties, if it holds enough."""
-    failures = logs.where(f"access_failed AND {HAS_EMPLOYEE}")
-    moments = failures.groupBy("employee_id", "timestamp").agg(*named(failures="count(*)"))
+    failures = (
+        logs.where(f"access_failed AND {HAS_EMPLOYEE}")
+        .groupBy("timestamp", "employee_id", "ip_address")
+        .agg(*named(failures="count(*)"))
+    )
+    failures = materialize(failures, "failures")
     peaks = (
-        with_trailing_failures(moments, window, include_now=True)
+        with_trailing_failures(failures, window, include_now=True)
         .where(f"fail_count >= {literal(at_least)}")
         .groupBy("employee_id")
         .agg(*named(peak="min(struct(-fail_count, last_failure, first_failure, fail_count))"))

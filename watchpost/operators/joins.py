@@ -1,11 +1,14 @@
-"""Joins that hold up when one key, such as an automation account, owns much of a table."""
+"""Joins and sorts that hold up when one key, such as an automation account, owns most rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchpost.functions.sql import named
 from watchpost.sources.tables import small_table
 
+# Slices land in partitions at random, so it takes several per partition to even them out.
+_SLICES_PER_PARTITION = 8
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows' planned size is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -29,25 +32,32 @@ def attach(rows: DataFrame, details: DataFrame, key: str, how: str = "inner") ->
         marked = side.join(F.broadcast(hot), F.expr(f"{key} <=> _hot_key"), "left")
         return marked.select(*side.columns, *named(_salt=salt))
 
-    # The input partition separates even identical rows, and is the same when a task is rerun.
-    spread = salted(rows, "spark_partition_id() % coalesce(_ways, 1)")
+    # A row's first other column, usually its id, tells the rows of a key apart, and the input
+    # partition separates even exact copies. Both are the same when a lost task is rerun.
+    identity = [name for name in rows.columns if name != key][:1] + ["spark_partition_id()"]
+    spread = salted(rows, f"pmod(xxhash64({', '.join(identity)}), coalesce(_ways, 1))")
     copied = salted(details, "explode(sequence(0, coalesce(_ways, 1) - 1))")
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The keys that would fill over half a shuffle partition, and how many halves each would.
+    """The keys with more rows than a slice of the table, and the number of slices that each fills.
 
-    There are necessarily fewer of them than twice the number of partitions.
+    There are necessarily fewer such keys than slices, whatever the size of the table.
     """
-    halves = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(*named(_hot_key=key)).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    hot = counts.select("_hot_key", F.ceil(share * halves).alias("_ways")).where("_ways > 1")
+    hot = counts.select("_hot_key", F.ceil(share * slices).alias("_ways")).where("_ways > 1")
     found = hot.collect()
     return small_table(rows.sparkSession, found, hot.schema) if found else None
 
 
+def sort_events(events: DataFrame, *order: Column) -> DataFrame:
+    """Sort events, then by id. Even a flood of copies of one event is split over several tasks."""
+    return events.orderBy(*order, "log_id", F.spark_partition_id())
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop the rows of unwanted keys early if that needs no shuffle; otherwise keep them all.
 

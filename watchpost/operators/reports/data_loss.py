@@ -15,6 +15,7 @@ from watchpost.functions.events import (
 )
 from watchpost.functions.numeric import exact_mean
 from watchpost.functions.sql import literal, named
+from watchpost.operators.joins import sort_events
 from watchpost.operators.roster import WHO, name_events, name_summaries
 
 
@@ -42,22 +43,19 @@ def top_downloaders(events: DataFrame, employees: DataFrame, n: int = 20) -> Dat
 
 def large_downloads(events: DataFrame, employees: DataFrame, above_mb: float = 100) -> DataFrame:
     """Every event that moved more than ``above_mb``, whatever its action, the largest first."""
-    return (
-        name_events(events.where(larger_than(above_mb)), employees)
-        .orderBy(F.desc("download_size_mb"), "log_id")
-        .selectExpr(
-            "log_id",
-            *WHO,
-            "timestamp",
-            "resource_type",
-            "sensitivity_level",
-            "action",
-            "location",
-            "round(download_size_mb, 2) AS download_size_mb",
-            "rule_score",
-            "is_after_hours",
-            "ip_address",
-        )
+    large = name_events(events.where(larger_than(above_mb)), employees)
+    return sort_events(large, F.desc("download_size_mb")).selectExpr(
+        "log_id",
+        *WHO,
+        "timestamp",
+        "resource_type",
+        "sensitivity_level",
+        "action",
+        "location",
+        "round(download_size_mb, 2) AS download_size_mb",
+        "rule_score",
+        "is_after_hours",
+        "ip_address",
     )
 
 
@@ -118,19 +116,16 @@ def after_hours_exfiltration(
     events: DataFrame, employees: DataFrame, above_mb: float = 50
 ) -> DataFrame:
     """After-hours transfers of more than ``above_mb`` of confidential data, the riskiest first."""
-    return (
-        name_events(events.where(is_exfiltration(above_mb)), employees)
-        .orderBy(F.desc("rule_score"), F.desc("download_size_mb"), "log_id")
-        .selectExpr(
-            "log_id",
-            "timestamp",
-            *WHO,
-            "resource_type",
-            "action",
-            "location",
-            "round(download_size_mb, 2) AS download_mb",
-            "rule_score",
-        )
+    transfers = name_events(events.where(is_exfiltration(above_mb)), employees)
+    return sort_events(transfers, F.desc("rule_score"), F.desc("download_size_mb")).selectExpr(
+        "log_id",
+        "timestamp",
+        *WHO,
+        "resource_type",
+        "action",
+        "location",
+        "round(download_size_mb, 2) AS download_mb",
+        "rule_score",
     )
 
 

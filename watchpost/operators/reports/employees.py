@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from watchpost.functions.numeric import exact_mean, exact_ratio
 from watchpost.functions.sql import columns, literal, named, one_of
+from watchpost.operators.joins import sort_events
 from watchpost.operators.roster import WHO
 from watchpost.vocabulary import DEPARTING_STATUSES, ELEVATED_LEVELS
 
@@ -129,24 +130,20 @@ def audit_trail(events: DataFrame, scores: DataFrame, employee_id: str) -> DataF
     """One account's complete history, the latest event first, with the account's risk level."""
     is_audited = f"employee_id = {literal(employee_id)}"
     level = scores.where(is_audited).select("risk_level").scalar()
-    return (
-        events.where(is_audited)
-        .selectExpr(
-            "log_id",
-            "timestamp",
-            "resource_type",
-            "sensitivity_level",
-            "action",
-            "location",
-            "ip_address",
-            "device_type",
-            "download_size_mb",
-            "session_duration_min",
-            "access_failed",
-            "is_after_hours",
-            "is_weekend",
-            "rule_score",
-        )
-        .withColumn("risk_level", level)
-        .orderBy(F.desc("timestamp"), "log_id")
+    trail = events.where(is_audited).selectExpr(
+        "log_id",
+        "timestamp",
+        "resource_type",
+        "sensitivity_level",
+        "action",
+        "location",
+        "ip_address",
+        "device_type",
+        "download_size_mb",
+        "session_duration_min",
+        "access_failed",
+        "is_after_hours",
+        "is_weekend",
+        "rule_score",
     )
+    return sort_events(trail.withColumn("risk_level", level), F.desc("timestamp"))

@@ -46,6 +46,7 @@ def executive_summary(events: DataFrame, employees: DataFrame) -> DataFrame:
 
 def risk_level_distribution(risk: DataFrame) -> DataFrame:
     """How the workforce divides over the risk levels. Employees without events have level null."""
+    # The window sees one row per level.
     share = percentage("employee_count", "sum(employee_count) OVER ()")
     mean_score = f"round({exact_mean('final_risk_score')}, 2)"
     return (
@@ -120,6 +121,7 @@ def monthly_escalation(events: DataFrame) -> DataFrame:
 
 def week_over_week_risk(events: DataFrame) -> DataFrame:
     """Each week's rounded mean risk, and its change from the previous week with events."""
+    # The window sees one row per calendar week.
     previous = "lag(avg_risk_score) OVER (ORDER BY week)"
     change = f"avg_risk_score - {previous}"
     return (

@@ -8,9 +8,9 @@ from watchpost.queries.inputs import Inputs
 from watchpost.sources.scratch import scratch_path
 
 
-def access_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_log_audit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the log's failing events, and count the rows that break each rule."""
-    data, folder = Inputs(spark, data_dir), scratch_path(spark, "audit")
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "audit")
     return compliance.audit_access_log(data.logs, data.employees, data.catalog, folder)
 
 
@@ -32,15 +32,17 @@ def control_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return controls.control_rule_hits(Inputs(spark, data_dir).logs)
 
 
-def monthly_recertification(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_recertification(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write and return the monthly lists of highly confidential access for managers to review."""
-    data, folder = Inputs(spark, data_dir), scratch_path(spark, "recertification")
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "recertification")
     compliance.publish_recertification(data.logs, data.employees, folder)
     return compliance.read_recertification(spark, folder)
 
 
-def siem_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def siem_event_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export every high-risk event once as a line of JSON, and return the exported records."""
-    data, folder = Inputs(spark, data_dir), scratch_path(spark, "siem")
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "siem")
     compliance.export_siem_events(data.events, data.employees, folder)
     return compliance.read_siem_export(spark, folder)

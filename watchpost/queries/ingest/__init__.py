@@ -11,28 +11,33 @@ from watchpost.sources.scratch import scratch_path
 from watchpost.sources.store import Store
 
 
-def load_access_log_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_access_log_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the access log exports, quarantining damaged lines, and return the good ones typed."""
-    store = Store(spark, scratch_path(spark, "log-exports"))
-    log_exports.load_log_exports(store, Inputs(spark, data_dir).table("access_log_lines"))
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "log-exports")
+    store = Store(spark, folder)
+    log_exports.load_log_exports(store, data.table("access_log_lines"))
     return store.read(log_exports.EVENTS).drop("file_name")
 
 
-def load_roster_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_roster_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the roster exports, quarantining damaged lines, and return the good ones typed."""
-    lines = Inputs(spark, data_dir).table("roster_lines")
-    return stored_roster.load_roster_exports(lines, scratch_path(spark, "roster-exports"))
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "roster-exports")
+    lines = data.table("roster_lines")
+    return stored_roster.load_roster_exports(lines, folder)
 
 
-def prepare_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_access_logs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the feed as access log rows, each event once, and return them."""
-    data, folder = Inputs(spark, data_dir), scratch_path(spark, "prepared")
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "prepared")
     return stored_log.publish_prepared_feed(data.feed, data.employees, data.catalog, folder)
 
 
-def merge_feed_into_logs(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def merge_feed_into_logs(
+    spark: SparkSession, data_dir: str, folder: str | None = None, batches: int = 2
+) -> DataFrame:
     """Store the log, upsert the feed batch by batch, and return the log with each row's origin."""
-    data, store = Inputs(spark, data_dir), Store(spark, scratch_path(spark, "stored-log"))
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "stored-log")
+    store = Store(spark, folder)
     stored_log.initialize_log(store, data.logs)
     for name, feed in receipt_periods(data.feed, batches):
         logs = prepare.prepare_access_logs(feed, data.employees, data.catalog)
@@ -40,17 +45,21 @@ def merge_feed_into_logs(spark: SparkSession, data_dir: str, batches: int = 2) -
     return store.read(stored_log.LOG)
 
 
-def roster_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the roster, apply the exports, and return it with what became of each employee."""
-    data, store = Inputs(spark, data_dir), Store(spark, scratch_path(spark, "stored-roster"))
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "stored-roster")
+    store = Store(spark, folder)
     stored_roster.initialize_roster(store, data.employees)
     stored_roster.apply_roster_exports(store, data.table("roster_lines"))
     return stored_roster.roster_changes(store, data.employees)
 
 
-def incremental_profile_refresh(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def incremental_profile_refresh(
+    spark: SparkSession, data_dir: str, folder: str | None = None, batches: int = 2
+) -> DataFrame:
     """Store the log's profiles, refresh them from the feed batch by batch, and return them."""
-    data, store = Inputs(spark, data_dir), Store(spark, scratch_path(spark, "stored-profiles"))
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "stored-profiles")
+    store = Store(spark, folder)
     stored_profiles.refresh_profiles(store, "initial", data.events)
     for name, feed in receipt_periods(data.feed, batches):
         events = score_events(prepare.derive_risk_factors(feed, data.catalog))

@@ -11,29 +11,34 @@ from watchpost.queries.reports import AUDITED_EMPLOYEE
 from watchpost.sources.scratch import scratch_path
 
 
-def risk_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_scoring_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Score roster and log from CSV files, and measure the four tables that the job publishes."""
-    data, folder = Inputs(spark, data_dir), scratch_path(spark, "scoring-run")
-    export_inputs(data.employees, data.logs, f"{folder}/input")
-    return run_risk_scoring(spark, f"{folder}/input", f"{folder}/published").outputs
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "scoring-run")
+    input_dir = scratch_path(spark, "scoring-input")
+    export_inputs(data.employees, data.logs, input_dir)
+    return run_risk_scoring(spark, input_dir, folder).outputs
 
 
 def report_library_run(
-    spark: SparkSession, data_dir: str, audited_employee: str = AUDITED_EMPLOYEE
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    audited_employee: str = AUDITED_EMPLOYEE,
 ) -> DataFrame:
     """Write all 25 reports from one scoring, and count the rows of each."""
-    data, folder = Inputs(spark, data_dir), scratch_path(spark, "reports")
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "reports")
     return run_report_library(data.scoring, data.employees, folder, audited_employee)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the scores, rebuild the dashboard's datasets from them, and count their rows."""
-    data, folder = Inputs(spark, data_dir), scratch_path(spark, "dashboard")
-    publish_scores(data.scoring, data.employees, f"{folder}/published")
-    return refresh_dashboard(spark, f"{folder}/published", f"{folder}/pages")
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "dashboard")
+    published_dir = scratch_path(spark, "published")
+    publish_scores(data.scoring, data.employees, published_dir)
+    return refresh_dashboard(spark, published_dir, folder)
 
 
-def findings_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def findings_report_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the sections of the findings report, and return its headline figures."""
-    data = Inputs(spark, data_dir)
-    return run_findings_report(data.scoring, data.employees, scratch_path(spark, "findings"))
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "findings")
+    return run_findings_report(data.scoring, data.employees, folder)

@@ -26,9 +26,9 @@ def monthly_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.monthly_risk_history(Inputs(spark, data_dir).logs)
 
 
-def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_scoring(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Save the log's monthly model, load it again, and score the feed's months with it."""
-    data, folder = Inputs(spark, data_dir), scratch_path(spark, "model")
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "model")
     save_model(scoring.fit_monthly(data.logs), folder)
     new_logs = derive_risk_factors(collapse_repeats(data.feed), data.catalog)
     return scoring.score_new_months(new_logs, load_model(spark, folder))
@@ -47,12 +47,12 @@ def anomaly_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_classifier(
-    spark: SparkSession, data_dir: str, test_from: date = HELD_OUT_FROM
+    spark: SparkSession, data_dir: str, folder: str | None = None, test_from: date = HELD_OUT_FROM
 ) -> DataFrame:
     """Train, evaluate and save the incident classifier, and return everybody's probability."""
-    data = Inputs(spark, data_dir)
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "classifier")
     classifier = incidents.train_incident_classifier(data.profiles, data.cases, test_from)
-    classifier.save(scratch_path(spark, "classifier"))
+    classifier.save(folder)
     return classifier.predictions
 
 

@@ -31,9 +31,12 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.standardize_features(matrix, features.feature_scaling(matrix))
 
 
-def isolation_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def isolation_forest_model(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Fit and save the forest, and return its nodes with thresholds on the standard scale."""
-    return save_forest(AnomalyFit(Inputs(spark, data_dir).profiles), scratch_path(spark, "model"))
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "model")
+    return save_forest(AnomalyFit(data.profiles), folder)
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,57 +10,73 @@ from watchpost.streaming.failures import BreachAlerts, BruteForceAlerts
 from watchpost.streaming.volumes import MonthlyVolumeAlerts
 
 
-def stream_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every event of the feed once, prepared and scored."""
-    data, folder = Inputs(spark, data_dir), scratch_path(spark, "scored-log")
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "scored-log")
     return ScoredLog(spark, folder, data.employees, data.catalog).replay(data.feed)
 
 
-def stream_employee_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_employee_profiles(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each account's behavioural profile over the feed."""
-    data, folder = Inputs(spark, data_dir), scratch_path(spark, "live-profiles")
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "live-profiles")
     return LiveProfiles(spark, folder, data.catalog).replay(data.feed)
 
 
-def stream_hourly_department_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_department_risk(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each department's event risk per hour."""
-    data, folder = Inputs(spark, data_dir), scratch_path(spark, "hourly-risk")
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "hourly-risk")
     return HourlyDepartmentRisk(spark, folder, data.employees, data.catalog).replay(data.feed)
 
 
-def stream_brute_force_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_brute_force_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """One alert per account and day with at least three failed attempts."""
-    data, folder = Inputs(spark, data_dir), scratch_path(spark, "brute-force")
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "brute-force")
     return BruteForceAlerts(spark, folder).replay(data.feed)
 
 
-def stream_exfiltration_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_exfiltration_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """One alert per large after-hours transfer of confidential data."""
-    data, folder = Inputs(spark, data_dir), scratch_path(spark, "exfiltration")
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "exfiltration")
     return ExfiltrationAlerts(spark, folder, data.employees, data.catalog).replay(data.feed)
 
 
-def stream_monthly_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_volume_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """One alert per account and month whose transfers pass 500 MB."""
-    data, folder = Inputs(spark, data_dir), scratch_path(spark, "monthly-volume")
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "monthly-volume")
     return MonthlyVolumeAlerts(spark, folder).replay(data.feed)
 
 
-def stream_access_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_access_sessions(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each account's sessions, open ones included."""
-    data, folder = Inputs(spark, data_dir), scratch_path(spark, "live-sessions")
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "live-sessions")
     return LiveSessions(spark, folder, data.catalog).replay(data.feed)
 
 
-def stream_breach_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_breach_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """One alert per successful transfer within 30 minutes of at least three failures."""
-    data, folder = Inputs(spark, data_dir), scratch_path(spark, "breaches")
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "breaches")
     return BreachAlerts(spark, folder).replay(data.feed)
 
 
-def stream_watchlist_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_watchlist_activity(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The feed's events of the employees whom the log rates Critical, High or anomalous."""
-    data = Inputs(spark, data_dir)
-    monitor = WatchlistActivity(spark, scratch_path(spark, "watchlist"), data.catalog)
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "watchlist")
+    monitor = WatchlistActivity(spark, folder, data.catalog)
     monitor.publish_scores(data.risk)
     return monitor.replay(data.feed)

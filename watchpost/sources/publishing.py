@@ -5,6 +5,7 @@ Readers therefore never see half-written outputs or a mixture of two runs, a fai
 previous outputs in force, and earlier runs stay available as evidence until retention clears them.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from pyspark.sql import SparkSession
 from watchpost.sources.commits import CommitLog
 from watchpost.sources.files import FileSystem
 
+logger = logging.getLogger(__name__)
+
 
 @contextmanager
 def publishing(spark: SparkSession, output_dir: str) -> Iterator[str]:
@@ -24,6 +27,7 @@ def publishing(spark: SparkSession, output_dir: str) -> Iterator[str]:
     names = FileSystem(spark, output_dir).list_names(f"{output_dir}/{run}")
     log = CommitLog(spark, output_dir)
     log.commit(log.state | {name: f"{run}/{name}" for name in names})
+    logger.info("published %s in %s/%s", ", ".join(names), output_dir, run)
 
 
 def current_outputs(spark: SparkSession, output_dir: str) -> dict[str, str]:

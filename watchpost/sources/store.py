@@ -6,6 +6,7 @@ so a batch that stops midway changes nothing and can simply be run again. Nothin
 removed. A store has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from watchpost.sources.commits import CommitLog
 from watchpost.sources.schemas import FLAG, LONG, schema
 from watchpost.sources.tables import small_table, write_measured
 
+logger = logging.getLogger(__name__)
+
 MAX_PARTS = 32
 
 
@@ -88,7 +91,8 @@ class Store:
         change(batch)
         if batch.parts or name:
             self._commit({t: [*self.parts(t), part] for t, part in batch.parts.items()}, name)
-        for table in batch.parts:
+        for table, part in batch.parts.items():
+            logger.info("committed %d rows to %s/%s", part.rows, self.root, table.name)
             self.compact(table, self.max_parts)
         return True
 
