@@ -80,7 +80,7 @@ def test_a_constant_feature_standardizes_to_zero(profiles):
 
 def test_trees_draw_from_the_whole_of_a_large_population(spark):
     population = spark.range(300_000).selectExpr("string(id) AS employee_id", "id AS x")
-    nodes = fit_isolation_forest(population, 300_000, features=["x"]).nodes.to_pylist()
+    nodes = records(fit_isolation_forest(population, 300_000, features=["x"]))
     roots = {node["tree"]: node for node in nodes if node["node"] == 1}
     assert sorted(roots) == list(range(200))
     assert {root["node_size"] for root in roots.values()} == {256}

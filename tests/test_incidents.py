@@ -58,7 +58,7 @@ def test_labels_and_subsets_come_from_closed_cases(spark):
     assert classifier.test_auc is None
 
 
-@pytest.mark.parametrize("events", [(1.0, 900.0), (5.0, 5.0)])
+@pytest.mark.parametrize("events", [(1.0, np.inf), (5.0, 5.0)])
 def test_two_examples_suffice_and_held_out_verdicts_have_no_influence(spark, events):
     rows = [{"employee_id": name, "total_events": n} for name, n in zip("abc", (*events, 3.0))]
 

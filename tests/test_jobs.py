@@ -153,6 +153,8 @@ def test_rerunning_a_month_replaces_only_that_month(spark, data, wanted, tmp_pat
 
 def test_the_siem_export_holds_each_high_risk_event_once(spark, data, wanted, tmp_path):
     folder = f"{tmp_path}/siem"
+    compliance.export_siem_events(data.events.where("rule_score < 60"), data.employees, folder)
+    assert compliance.read_siem_export(spark, folder).isEmpty()
     for events in (data.events.where("is_weekend"), data.events, data.events):
         compliance.export_siem_events(events, data.employees, folder)
 

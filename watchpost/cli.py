@@ -13,8 +13,7 @@ from watchpost.operators.slicers import Slicer
 from watchpost.plans.dashboard_refresh import refresh_dashboard
 from watchpost.plans.findings_report import run_findings_report
 from watchpost.plans.report_library import register_views, run_report_library
-from watchpost.plans.scoring import Scoring
-from watchpost.plans.scoring_run import load_inputs, run_risk_scoring
+from watchpost.plans.scoring_run import run_risk_scoring
 from watchpost.queries.catalog import QUERIES
 from watchpost.queries.inputs import Inputs
 from watchpost.session import build_session
@@ -46,14 +45,6 @@ def _show(rows: DataFrame, output: str | None = None) -> None:
         rows.show(SHOWN_ROWS, truncate=False)
 
 
-def _scored(spark: SparkSession, args: argparse.Namespace) -> tuple[Scoring, DataFrame]:
-    if args.csv:
-        employees, logs = load_inputs(spark, args.data_dir)
-        return Scoring(logs), employees
-    data = Inputs(spark, args.data_dir)
-    return data.scoring, data.employees
-
-
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score employees.csv and access_logs.csv, and publish the risk tables as CSV."""
     for table in run_risk_scoring(spark, args.input_dir, args.output_dir, multiline=args.multiline):
@@ -62,12 +53,14 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the 25 standard reports."""
-    _show(run_report_library(*_scored(spark, args), args.output_dir, args.employee))
+    data = Inputs(spark, args.data_dir)
+    _show(run_report_library(data.scoring, data.employees, args.output_dir, args.employee))
 
 
 def _findings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the tables of the period's findings report."""
-    _show(run_findings_report(*_scored(spark, args), args.output_dir))
+    data = Inputs(spark, args.data_dir)
+    _show(run_findings_report(data.scoring, data.employees, args.output_dir))
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,7 +77,8 @@ def _outputs(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a statement over employees, access_logs_enriched and employee_risk_scores."""
-    register_views(*_scored(spark, args))
+    data = Inputs(spark, args.data_dir)
+    register_views(data.scoring, data.employees)
     _show(spark.sql(args.statement), args.output)
 
 
@@ -130,7 +124,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     reports = command(_reports, "data_dir", "output_dir")
     reports.add_argument("--employee", required=True, help="whose audit trail to write")
-    findings = command(_findings, "data_dir", "output_dir")
+    command(_findings, "data_dir", "output_dir")
 
     dashboard = command(_dashboard, "published_dir", "output_dir")
     dashboard.add_argument("--date-from", type=date.fromisoformat)
@@ -144,8 +138,6 @@ def build_parser() -> argparse.ArgumentParser:
     query = command(_query, "data_dir")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--folder", help="where a job keeps its outputs and state between runs")
-    for sub in (reports, findings, sql):
-        sub.add_argument("--csv", action="store_true", help="the roster and log are CSV files")
     for sub in (sql, query):
         sub.add_argument("--output", help="write all rows to this new Parquet folder")
 

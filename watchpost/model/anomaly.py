@@ -13,6 +13,7 @@ from watchpost.functions.sql import columns, literal, named
 from watchpost.model.features import EMPLOYEE_KEY
 from watchpost.model.forest import (
     RAW_SCORE_BOUNDS,
+    collect_forest,
     cpu_bound_tasks,
     explain_scores,
     fit_isolation_forest,
@@ -23,8 +24,7 @@ from watchpost.model.trees import Forest
 from watchpost.operators.joins import attach
 from watchpost.operators.percentiles import group_percentile, percentiles
 from watchpost.policy import DEFAULT_FOREST, ForestSettings
-from watchpost.sources.scratch import materialize, scratch_path
-from watchpost.sources.tables import write_measured
+from watchpost.sources.scratch import materialize, materialize_measured
 
 _SMALLEST_TASK = 4_000
 
@@ -74,7 +74,7 @@ class AnomalyModel:
 
 
 class AnomalyFit:
-    """One forest fitted on a table of profiles, and their scores. Each step runs at most once.
+    """One forest fitted on a table of profiles, and their scores. Steps run on first use.
 
     The profiles are stored first, so the events behind them are read a single time.
     """
@@ -85,18 +85,21 @@ class AnomalyFit:
         key: Sequence[str] = EMPLOYEE_KEY,
         settings: ForestSettings = DEFAULT_FOREST,
     ) -> None:
-        path = scratch_path(profiles.sparkSession, "profiles")
-        self.profiles, metrics = write_measured(profiles, path, count="count(*)")
+        self.profiles, metrics = materialize_measured(profiles, "profiles", count="count(*)")
         self.profile_count = metrics["count"]
         self.key = key
         self.settings = settings
 
     @cached_property
-    def forest(self) -> Forest:
+    def nodes(self) -> DataFrame:
         return fit_isolation_forest(
             self.profiles, self.profile_count, self.key, settings=self.settings
         )
 
+    @cached_property
+    def forest(self) -> Forest:
+        return collect_forest(self.nodes)
+
     @cached_property
     def raw_scores(self) -> DataFrame:
         """The profiles with their ``raw_score``."""

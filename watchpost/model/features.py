@@ -37,8 +37,9 @@ class Scaling(NamedTuple):
 
 
 def feature_values(features: Sequence[str] = FEATURES) -> dict[str, str]:
-    """Each feature as a double, with 0 for a missing value."""
-    return {name: f"coalesce({known(f'double({name})')}, 0D)" for name in features}
+    """Each feature as a finite double, with 0 for a missing value."""
+    filled = {name: f"coalesce({known(f'double({name})')}, 0D)" for name in features}
+    return {name: f"least(greatest({value}, -1e300), 1e300)" for name, value in filled.items()}
 
 
 def feature_matrix(

@@ -85,12 +85,13 @@ def fit_isolation_forest(
     key: Sequence[str] = EMPLOYEE_KEY,
     features: Sequence[str] = FEATURES,
     settings: ForestSettings = DEFAULT_FOREST,
-) -> Forest:
-    """Fit one forest on all ``profile_count`` profiles, which ``key`` tells apart.
+) -> DataFrame:
+    """The nodes of one forest over all ``profile_count`` profiles, which ``key`` tells apart."""
+    return _grow_in_blocks(profiles, key, (), literal(profile_count), features, settings)
 
-    It has fewer than ``2 * trees * sample_size`` nodes, however many profiles there are.
-    """
-    nodes = _grow_in_blocks(profiles, key, (), literal(profile_count), features, settings)
+
+def collect_forest(nodes: DataFrame) -> Forest:
+    """Fetch a forest for broadcasting. It has fewer than ``2 * trees * sample_size`` nodes."""
     return Forest(nodes.toArrow())
 
 

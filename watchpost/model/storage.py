@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from watchpost.functions.sql import columns, lookup
 from watchpost.model.anomaly import AnomalyFit, AnomalyModel, ScoreScale
 from watchpost.model.features import FEATURES, Scaling, feature_scaling
-from watchpost.model.forest import NODES
-from watchpost.model.trees import LEAF, Forest
+from watchpost.model.forest import NODES, collect_forest
+from watchpost.model.trees import LEAF
 from watchpost.sources.publishing import current_outputs, publishing
 from watchpost.sources.schemas import DOUBLE, TEXT, schema
 from watchpost.sources.tables import small_table, write_table
@@ -39,12 +39,9 @@ def _write_forest(fit: AnomalyFit, folder: str) -> DataFrame:
     write_table(small_table(spark, rows, _SCHEMAS["scaling"]).coalesce(1), f"{folder}/scaling")
 
     mean, stddev = _scaling_of_node(scaling)
-    nodes = (
-        spark.createDataFrame(fit.forest.nodes, NODES)
-        .withColumns(columns(feature=lookup("feature", dict(enumerate(FEATURES)))))
-        .withColumns(columns(threshold=f"try_divide(threshold - {mean}, {stddev})"))
-    )
-    return write_table(nodes.coalesce(1), f"{folder}/nodes")
+    nodes = fit.nodes.withColumns(columns(feature=lookup("feature", dict(enumerate(FEATURES)))))
+    nodes = nodes.withColumns(columns(threshold=f"try_divide(threshold - {mean}, {stddev})"))
+    return write_table(nodes, f"{folder}/nodes")
 
 
 def save_forest(fit: AnomalyFit, model_dir: str) -> DataFrame:
@@ -73,4 +70,4 @@ def load_model(spark: SparkSession, model_dir: str) -> AnomalyModel:
         .withColumns(columns(threshold="threshold * stddev + mean", feature=position))
         .select(*NODES.names)
     )
-    return AnomalyModel(Forest(unscaled.toArrow()), ScoreScale(*scale.first()))
+    return AnomalyModel(collect_forest(unscaled), ScoreScale(*scale.first()))

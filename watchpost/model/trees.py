@@ -15,10 +15,13 @@ import pyarrow as pa
 
 LEAF = -1
 
+# Explaining holds a number per point, leaf and feature, so points are taken in portions.
+_EXPLAINED_AT_ONCE = 1024
+
 
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
-    """Arrow columns as a matrix of finite numbers, one row per point."""
-    return np.nan_to_num(np.column_stack([np.asarray(column) for column in columns]))
+    """Arrow columns as a matrix with one row per point."""
+    return np.column_stack([np.asarray(column) for column in columns])
 
 
 def expected_depth(size: np.ndarray) -> np.ndarray:
@@ -146,12 +149,13 @@ class Forest:
         A split on an unknown feature averages its children by size, as in Lundberg, Erion and
         Lee, "Consistent Individualized Feature Attribution for Tree Ensembles" (2018).
         """
-        by_feature = np.ascontiguousarray(points.T)
-        total = np.zeros(by_feature.shape)
-        if self.height:
+        total = np.zeros(points.shape)
+        for start in range(0, len(points) if self.height else 0, _EXPLAINED_AT_ONCE):
+            some = slice(start, start + _EXPLAINED_AT_ONCE)
+            by_feature = np.ascontiguousarray(points[some].T)
             for tree in range(self.tree_count):
-                total += self._tree_contributions(tree, by_feature)
-        return total.T / self.tree_count
+                total[some] += self._tree_contributions(tree, by_feature).T
+        return total / self.tree_count
 
     def _leaf_boxes(self, tree: int, feature_count: int) -> tuple[np.ndarray, ...]:
         """Each leaf's path length and, per feature, its range and the share that it lets pass."""

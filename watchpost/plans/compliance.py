@@ -51,12 +51,13 @@ def read_recertification(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def read_siem_export(spark: SparkSession, export_dir: str) -> DataFrame:
     """The exported records, with the id and score that each payload carries."""
-    return (
-        spark.read.schema(schema(value=TEXT, event_date=DATE))
-        .text(export_dir)
-        .selectExpr("*", "from_json(value, 'log_id STRING, rule_score INT') AS event")
-        .selectExpr("event.log_id", "event_date", "event.rule_score", "value AS payload")
-    )
+    declared = schema(value=TEXT, event_date=DATE)
+    if FileSystem(spark, export_dir).list_names(export_dir):
+        lines = spark.read.schema(declared).text(export_dir)
+    else:
+        lines = small_table(spark, [], declared)
+    parsed = lines.selectExpr("*", "from_json(value, 'log_id STRING, rule_score INT') AS event")
+    return parsed.selectExpr("event.log_id", "event_date", "event.rule_score", "value AS payload")
 
 
 def export_siem_events(events: DataFrame, employees: DataFrame, export_dir: str) -> None:

@@ -19,7 +19,7 @@ from watchpost.operators.profiles import (
 )
 from watchpost.sources import schemas
 from watchpost.sources.schemas import pick, schema
-from watchpost.sources.scratch import materialize
+from watchpost.sources.scratch import materialize_measured
 from watchpost.sources.store import Batch, Store, Table
 
 PROFILED_EVENT = pick(
@@ -76,10 +76,11 @@ def refresh_profiles(store: Store, name: str, events: DataFrame) -> bool:
     def refresh(batch: Batch) -> None:
         arrived = batch.write(EVENTS, collapse_repeats(events.selectExpr(*PROFILED_EVENT.names)))
         replaced = store.read(EVENTS, matching=arrived.select("log_id")).where(HAS_EMPLOYEE)
-        owners = materialize(replaced.select("employee_id").distinct(), "owners")
-        if owners.isEmpty():
-            add_to_profiles(store, batch, arrived)
-        else:
+        owners = replaced.select("employee_id").distinct()
+        owners, found = materialize_measured(owners, "owners", owners="count(*)")
+        if found["owners"]:
             _correct_profiles(store, batch, arrived, owners)
+        else:
+            add_to_profiles(store, batch, arrived)
 
     return store.apply(refresh, name)

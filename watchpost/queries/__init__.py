@@ -1,6 +1,6 @@
 """Every analysis and job as a function of ``(spark, data_dir)``.
 
-``data_dir`` holds the input tables as ``<name>.parquet``. Jobs that write also take a ``folder``
+``data_dir`` holds the input tables as Parquet or CSV. Jobs that write also take a ``folder``
 for their outputs and state, and resume or replace what is there. Without one they use a scratch
 folder that lasts until the application exits.
 """

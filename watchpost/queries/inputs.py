@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from watchpost.operators.profiles import model_profiles
 from watchpost.operators.rules import score_events
 from watchpost.plans.scoring import Scoring
-from watchpost.sources.tables import read_input
+from watchpost.sources.csv_files import read_csv
+from watchpost.sources.files import FileSystem
+from watchpost.sources.schemas import INPUT_TABLES
+from watchpost.sources.scratch import materialize
+from watchpost.sources.tables import standard_catalog
 
 
 @dataclass
@@ -19,7 +23,18 @@ class Inputs:
     data_dir: str
 
     def table(self, name: str) -> DataFrame:
-        return read_input(self.spark, self.data_dir, name)
+        """``<name>.parquet`` or else ``<name>.csv``, with its declared schema.
+
+        CSV is parsed in full, once. A folder without a resource catalog gets the standard one.
+        """
+        files, path = FileSystem(self.spark, self.data_dir), f"{self.data_dir}/{name}"
+        if files.exists(f"{path}.parquet"):
+            return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{path}.parquet")
+        if files.exists(f"{path}.csv"):
+            return materialize(read_csv(self.spark, f"{path}.csv", INPUT_TABLES[name]), name)
+        if name == "resource_catalog":
+            return standard_catalog(self.spark)
+        raise FileNotFoundError(f"{self.data_dir} holds neither {name}.parquet nor {name}.csv")
 
     @cached_property
     def logs(self) -> DataFrame:

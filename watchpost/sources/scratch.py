@@ -3,11 +3,12 @@
 import re
 import tempfile
 import uuid
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from watchpost.sources.files import FileSystem
-from watchpost.sources.tables import write_table
+from watchpost.sources.tables import write_measured, write_table
 
 _run_folders: dict[str, str] = {}
 
@@ -39,3 +40,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     tells the planner its true size.
     """
     return write_table(rows, scratch_path(rows.sparkSession, purpose))
+
+
+def materialize_measured(
+    rows: DataFrame, purpose: str, /, **metrics: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, also returning aggregates that are taken while the rows pass."""
+    return write_measured(rows, scratch_path(rows.sparkSession, purpose), **metrics)

@@ -13,11 +13,6 @@ from watchpost.sources import schemas
 from watchpost.vocabulary import STANDARD_RESOURCES
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``<data_dir>/<name>.parquet``, a file or a folder, as declared."""
-    return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows to a new folder and return them as read back."""
     rows.write.parquet(path)

@@ -10,8 +10,6 @@ as the batch jobs:
 - The job then updates just the keys that those events touch, from just the recent past.
 - Ledger, late events and results commit together. If Spark repeats a micro-batch after a stop,
   either none of it took effect, or none of its events is new.
-
-The cost of a micro-batch follows its own size and age, and not the length of the history.
 """
 
 import uuid
@@ -92,9 +90,13 @@ class Monitor(ABC):
 
     def process(self, delivery: DataFrame) -> None:
         """Apply one micro-batch of raw feed rows, completely or not at all."""
-        first_received = delivery.selectExpr("min(received_at)").first()[0]
-        if first_received is not None:
-            self.store.apply(partial(self._apply, delivery=delivery, since=first_received))
+        delivery.persist()
+        try:
+            first_received = delivery.selectExpr("min(received_at)").first()[0]
+            if first_received is not None:
+                self.store.apply(partial(self._apply, delivery=delivery, since=first_received))
+        finally:
+            delivery.unpersist()
 
     def _apply(self, batch: Batch, delivery: DataFrame, since: datetime) -> None:
         events = self._append_unseen(batch, self.ledger, self.select(delivery), since)
