@@ -1,9 +1,10 @@
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, column, physical_plan
-from watchpost.operators.joins import attach, matching, not_matching
-from watchpost.sources.schemas import LONG, schema
-from watchpost.sources.tables import small_table
+from watchpost.operators.joins import attach, prefilter, sort_events
 
 
 def skewed_rows(spark):
@@ -29,23 +30,39 @@ def test_spreading_hot_keys_changes_no_row(no_broadcast, how):
     assert_same_rows(joined, rows.join(lookup, "key", how))
 
 
-def test_no_task_gets_a_whole_hot_key(spark):
-    wide = spark.newSession()
-    wide.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    wide.conf.set("spark.sql.shuffle.partitions", "60")
-    wide.conf.set("spark.sql.adaptive.enabled", "false")
-    joined = attach(skewed_rows(wide), details(wide), "key", "left")
-    per_task = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
-    assert max(column(per_task, "count")) < 600
+@pytest.fixture
+def wide(spark):
+    """A session with many shuffle partitions, which Spark neither merges nor splits."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "60")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+def largest_task(rows):
+    return max(Counter(column(rows.selectExpr("spark_partition_id() AS task"), "task")).values())
+
+
+def test_no_join_task_gets_a_whole_hot_key(wide):
+    assert largest_task(attach(skewed_rows(wide), details(wide), "key", "left")) < 600
+
+
+def test_a_hot_key_that_lies_in_one_file_is_spread_too(wide):
+    rows = wide.range(6000, numPartitions=1).selectExpr("id", "if(id < 2000, 0, id) AS key")
+    assert largest_task(attach(rows, details(wide), "key", "left")) < 300
+
+
+def test_no_sort_task_gets_all_copies_of_an_event(wide):
+    events = skewed_rows(wide).selectExpr("key AS log_id", "key AS size")
+    assert largest_task(sort_events(events, F.desc("size"))) < 600
+
+
+def test_prefiltering_never_costs_a_shuffle(spark, no_broadcast):
+    assert prefilter(skewed_rows(spark), details(spark), "key").count() == 3000
+    assert prefilter(skewed_rows(no_broadcast), details(no_broadcast), "key").count() == 6000
 
 
 def test_even_keys_are_joined_plainly(no_broadcast):
     lookup = details(no_broadcast)
     assert "_salt" not in physical_plan(attach(lookup.select("key"), lookup, "key"))
-
-
-def test_matching_treats_null_as_a_value(spark):
-    rows = small_table(spark, [(1,), (2,), (None,)], schema(key=LONG))
-    keys = rows.where("key IS DISTINCT FROM 2")
-    assert set(column(matching(rows, keys), "key")) == {1, None}
-    assert column(not_matching(rows, keys), "key") == [2]

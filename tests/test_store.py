@@ -38,6 +38,12 @@ def test_the_latest_version_of_each_key_wins(store, base_size):
     assert contents(store) == base | {"a": 2, "c": 1, None: 2, "d": 3}
 
 
+def test_reading_some_keys_treats_null_as_a_key(store):
+    put(store, {"a": 1, "b": 1, None: 1})
+    keys = small_table(store.spark, [("a",), (None,)], schema(key=TEXT))
+    assert dict(tuples(store.read(VALUES, matching=keys))) == {"a": 1, None: 1}
+
+
 def test_a_named_batch_is_applied_once_even_after_a_restart(store):
     assert put(store, {"a": 1}, name="first")
     assert not put(Store(store.spark, store.root), {"a": 2}, name="first")

@@ -14,7 +14,6 @@ from watchpost.model.features import EMPLOYEE_KEY
 from watchpost.model.forest import (
     RAW_SCORE_BOUNDS,
     collect_forest,
-    cpu_bound_tasks,
     explain_scores,
     fit_isolation_forest,
     group_isolation_scores,
@@ -22,11 +21,13 @@ from watchpost.model.forest import (
 )
 from watchpost.model.trees import Forest
 from watchpost.operators.joins import attach
+from watchpost.operators.parallelism import spread_scan
 from watchpost.operators.percentiles import group_percentile, percentiles
 from watchpost.policy import DEFAULT_FOREST, ForestSettings
 from watchpost.sources.scratch import materialize, materialize_measured
 
-_SMALLEST_TASK = 4_000
+# One task scores this many profiles in less time than a shuffle takes.
+_FEW_PROFILES = 10_000
 
 
 class ScoreScale(NamedTuple):
@@ -103,11 +104,9 @@ class AnomalyFit:
     @cached_property
     def raw_scores(self) -> DataFrame:
         """The profiles with their ``raw_score``."""
-        # Profiles compress so well that a few files can hold enough work for many cores.
-        tasks = min(self.profile_count // _SMALLEST_TASK, cpu_bound_tasks(self.profiles))
         profiles = self.profiles
-        if len(profiles.inputFiles()) < tasks / 2:
-            profiles = profiles.repartition(tasks, *self.key)
+        if self.profile_count > _FEW_PROFILES:
+            profiles = spread_scan(profiles, *self.key)
         return materialize(isolation_scores(profiles, self.forest), "raw-scores")
 
     @cached_property

@@ -20,6 +20,7 @@ from watchpost.functions.sql import columns, literal, named
 from watchpost.model import trees
 from watchpost.model.features import EMPLOYEE_KEY, FEATURES, feature_values
 from watchpost.model.trees import Forest, as_matrix, grow
+from watchpost.operators.parallelism import task_count
 from watchpost.policy import DEFAULT_FOREST, ForestSettings
 from watchpost.sources.schemas import DOUBLE, INT, pick, schema
 
@@ -67,18 +68,13 @@ def _grow_in_blocks(
         .select(*group, "block", *named(**feature_values(features)))
     )
     if group:
-        pools = pools.repartition(cpu_bound_tasks(profiles), *group, "block")
+        pools = pools.repartition(task_count(profiles), *group, "block")
     else:
         pools = pools.repartitionById(blocks, "block")
     node_schema = schema(NODES, pick(profiles.schema, *group))
     return pools.groupBy(*group, "block").applyInArrow(grow_block, node_schema)
 
 
-def cpu_bound_tasks(rows: DataFrame) -> int:
-    """A task count for steps that do much work on few bytes, which Spark would coalesce."""
-    return rows.sparkSession.sparkContext.defaultParallelism
-
-
 def fit_isolation_forest(
     profiles: DataFrame,
     profile_count: int,
@@ -127,7 +123,7 @@ def group_isolation_scores(
     peers = (group, "peer_count")
     kept = (*key, *peers)
     chunks = f"ceil(peer_count / {literal(profiles_per_task)})"
-    tasks = cpu_bound_tasks(profiles)
+    tasks = task_count(profiles)
 
     def score_chunk(members: pa.Table, nodes: pa.Table) -> pa.Table:
         paths = Forest(nodes).relative_path(as_matrix(members.select(features).columns))
@@ -175,7 +171,7 @@ def explain_scores(
     )
     return (
         profiles.select(*key, *named(**feature_values(features)))
-        .repartition(cpu_bound_tasks(profiles), *key)
+        .repartition(task_count(profiles), *key)
         .withColumn("explained", explain(*features))
         .selectExpr(
             *key,

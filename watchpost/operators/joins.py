@@ -65,19 +65,3 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """
     keys = wanted.select(key)
     return rows.join(keys, key, "left_semi") if fits_broadcast(keys) else rows
-
-
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with a row of ``keys`` in all its columns. Null equals null."""
-    return _filter_join(rows, keys, "left_semi")
-
-
-def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that ``matching`` leaves out."""
-    return _filter_join(rows, keys, "left_anti")
-
-
-def _filter_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    names = keys.columns
-    agree = " AND ".join(f"{name} <=> _key_{name}" for name in names)
-    return rows.join(keys.toDF(*(f"_key_{name}" for name in names)), F.expr(agree), how)

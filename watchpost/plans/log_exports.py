@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from watchpost.functions.sql import literal, named
 from watchpost.operators.joins import attach
+from watchpost.operators.parallelism import spread_scan
 from watchpost.plans.outputs import run_together
 from watchpost.sources.csv_lines import (
     GOOD,
@@ -30,7 +31,8 @@ def load_log_exports(store: Store, lines: DataFrame) -> DataFrame:
     reason. A file is known by its name, so loading it again adds nothing.
     """
     known = store.read(LOADED_FILES).selectExpr("file_name", "TRUE AS is_loaded")
-    new_lines = attach(lines, known, "file_name", "left").where("is_loaded IS NULL")
+    marked = attach(spread_scan(lines, "line_id"), known, "file_name", "left")
+    new_lines = marked.where("is_loaded IS NULL")
     counts = {
         status: f"count_if(status = {literal(status)})" for status in (GOOD, SKIPPED, QUARANTINED)
     }

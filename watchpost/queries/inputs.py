@@ -27,7 +27,8 @@ class Inputs:
 
         CSV is parsed in full, once. A folder without a resource catalog gets the standard one.
         """
-        files, path = FileSystem(self.spark, self.data_dir), f"{self.data_dir}/{name}"
+        path = f"{self.data_dir}/{name}"
+        files = FileSystem(self.spark, path)
         if files.exists(f"{path}.parquet"):
             return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{path}.parquet")
         if files.exists(f"{path}.csv"):

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from watchpost.functions.sql import first_match, literal, named
+from watchpost.functions.sql import first_match, literal, named, one_of
 from watchpost.sources import schemas
 
 GOOD, SKIPPED, QUARANTINED = "good", "skipped", "quarantined"
@@ -56,7 +56,8 @@ def parse_lines(lines: DataFrame, schema: StructType, required: Sequence[str]) -
     texts = {field.name: f"get(_fields, {index})" for index, field in enumerate(schema)}
     values = {field.name: _typed(texts[field.name], field) for field in schema}
     first = schema.names[0]
-    is_skipped = f"""line RLIKE {literal(rf'\A(?:\z|(?:{first}|"{first}")(?:,|\z))')}"""
+    is_header = one_of("substring_index(line, ',', 1)", [first, f'"{first}"'])
+    is_skipped = f"line = '' OR {is_header}"
     defects = {
         is_skipped: None,
         "_fields IS NULL": "broken quotes",

@@ -26,13 +26,14 @@ def publishing(spark: SparkSession, output_dir: str) -> Iterator[str]:
     yield f"{output_dir}/{run}"
     names = FileSystem(spark, output_dir).list_names(f"{output_dir}/{run}")
     log = CommitLog(spark, output_dir)
-    log.commit(log.state | {name: f"{run}/{name}" for name in names})
+    outputs = log.state.get("outputs", {}) | {name: f"{run}/{name}" for name in names}
+    log.commit({"outputs": outputs})
     logger.info("published %s in %s/%s", ", ".join(names), output_dir, run)
 
 
 def current_outputs(spark: SparkSession, output_dir: str) -> dict[str, str]:
     """The path of each output in force. A folder that was filled by other means is taken as is."""
-    folders = CommitLog(spark, output_dir).state
+    folders = CommitLog(spark, output_dir).state.get("outputs")
     if not folders:
         names = FileSystem(spark, output_dir).list_names(output_dir)
         folders = {name: name for name in names if name not in ("runs", "commits")}

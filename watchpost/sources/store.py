@@ -14,10 +14,10 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchpost.functions.calendar import MICROSECOND, time_slot
-from watchpost.operators import joins
 from watchpost.sources.commits import CommitLog
 from watchpost.sources.schemas import FLAG, LONG, schema
 from watchpost.sources.tables import small_table, write_measured
@@ -50,6 +50,12 @@ class Part(NamedTuple):
     latest: int
 
 
+def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``keys``, in which null equals null."""
+    agree = " AND ".join(f"{name} <=> _key_{name}" for name in keys.columns)
+    return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), F.expr(agree), how)
+
+
 class Store:
     """The tables under one folder. Open it anew to see what another process has committed."""
 
@@ -135,7 +141,7 @@ class Store:
             paths = [f"{self.root}/{part.folder}" for part in some]
             rows = self.spark.read.schema(stored).parquet(*paths)
             rows = rows.where(f"_clock >= {earliest}") if earliest else rows
-            return rows if keys is None else joins.matching(rows, keys)
+            return rows if keys is None else _filter_by(rows, keys, "left_semi")
 
         def merge(some: list[Part]) -> DataFrame:
             if not table.key or len(some) == 1:
@@ -147,7 +153,7 @@ class Store:
         base, *changes = parts
         if table.key and 0 < 2 * sum(part.rows for part in changes) < base.rows:
             # A large base is only filtered by the changed keys, instead of being sorted with them.
-            untouched = joins.not_matching(scan([base]), scan(changes).select(*table.key))
+            untouched = _filter_by(scan([base]), scan(changes).select(*table.key), "left_anti")
             return untouched.unionByName(merge(changes))
         return merge(parts)
 

@@ -50,7 +50,8 @@ class BruteForceAlerts(TimelyMonitor):
 
     def update(self, batch: Batch, events: DataFrame, first_received: datetime) -> None:
         midnight = datetime.combine(first_received - self.lateness, time.min)
-        failures = self.with_history(events, midnight).withColumns(columns(event_date=EVENT_DAY))
+        failures = self.with_history(events, midnight, f"{EVENT_DAY} >= date(first_new)")
+        failures = failures.withColumns(columns(event_date=EVENT_DAY))
         day = list(self.alerts.key)
         place = "row_number() OVER (PARTITION BY employee_id, event_date ORDER BY timestamp)"
         triggers = (
@@ -92,11 +93,10 @@ class BreachAlerts(TimelyMonitor):
         return feed.where(f"{HAS_EMPLOYEE} AND (access_failed OR {IS_SUCCESSFUL_TRANSFER})")
 
     def update(self, batch: Batch, events: DataFrame, first_received: datetime) -> None:
-        # No transfer before the horizon can be affected, but failures before it can count.
-        horizon = first_received - self.lateness
-        attempts = self.with_history(events, horizon - self.window)
-        alerts = transfers_after_failures(attempts, self.window, self.at_least)
-        batch.write(self.alerts, alerts.where(f"timestamp >= {literal(horizon)}"))
+        # Transfers before an account's first new event are unaffected, but failures can count.
+        needed = f"timestamp >= if(access_failed, first_new - {literal(self.window)}, first_new)"
+        attempts = self.with_history(events, first_received - self.lateness - self.window, needed)
+        batch.write(self.alerts, transfers_after_failures(attempts, self.window, self.at_least))
 
     def results(self) -> DataFrame:
         return self.store.read(self.alerts)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from watchpost.functions.sql import literal
+from watchpost.functions.sql import literal, named
 from watchpost.operators.joins import attach
 from watchpost.operators.prepare import collapse_repeats
 from watchpost.plans.outputs import run_together
@@ -127,11 +127,15 @@ class TimelyMonitor(Monitor):
         """The raw events that were set aside, each once."""
         return self.store.read(LATE_EVENTS)
 
-    def with_history(self, events: DataFrame, since: datetime) -> DataFrame:
-        """New events together with their accounts' earlier ones that occurred from ``since`` on."""
-        earlier = self.store.read(self.ledger, since).where(f"timestamp >= {literal(since)}")
-        accounts = events.select("employee_id").distinct()
-        return events.unionByName(attach(earlier, accounts, "employee_id"))
+    def with_history(self, events: DataFrame, since: datetime, needed: str) -> DataFrame:
+        """New events together with the earlier ones of their accounts that are ``needed``.
+
+        That condition may refer to ``first_new``, the time of the account's earliest new event. It
+        must hold for nothing that occurred before ``since``.
+        """
+        accounts = events.groupBy("employee_id").agg(*named(first_new="min(timestamp)"))
+        earlier = attach(self.store.read(self.ledger, since), accounts, "employee_id")
+        return events.unionByName(earlier.where(needed).drop("first_new"))
 
     def _apply(self, batch: Batch, delivery: DataFrame, since: datetime) -> None:
         is_late = f"received_at > timestamp + {literal(self.lateness)}"

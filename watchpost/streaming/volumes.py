@@ -11,6 +11,7 @@ from watchpost.functions.calendar import EVENT_DAY, EVENT_HOUR, month_label
 from watchpost.functions.events import HAS_EMPLOYEE
 from watchpost.functions.numeric import exact_sum
 from watchpost.functions.sql import columns, literal, named
+from watchpost.operators.joins import prefilter
 from watchpost.operators.prepare import derive_transfer_fields
 from watchpost.sources.schemas import DOUBLE, LONG, TEXT, TIME, schema
 from watchpost.sources.store import Batch, Table
@@ -75,8 +76,9 @@ class MonthlyVolumeAlerts(TimelyMonitor):
         # Nothing new lies before the horizon, so a crossing there is final.
         raised = self.store.read(self.alerts, first_month)
         settled = raised.where(f"crossed_at < {literal(horizon)}")
-        recent = events.unionByName(self.store.read(self.ledger, horizon))
-        crossings = self._crossings(recent.where(f"timestamp >= {literal(horizon)}"), over)
+        earlier = self.store.read(self.ledger, horizon).where(f"timestamp >= {literal(horizon)}")
+        recent = prefilter(events.unionByName(earlier), over, "employee_id")
+        crossings = self._crossings(recent, over)
         crossings = crossings.unionByName(settled.select(*crossings.columns))
         batch.write(self.alerts, over.join(crossings, list(_KEY)))
 
