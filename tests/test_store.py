@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import at, tuples
+from tests.support import at, physical_plan, tuples
 from watchpost.sources.schemas import LONG, TEXT, TIME, schema
 from watchpost.sources.store import Store, Table
 from watchpost.sources.tables import small_table
@@ -44,6 +44,25 @@ def test_reading_some_keys_treats_null_as_a_key(store):
     assert dict(tuples(store.read(VALUES, matching=keys))) == {"a": 1, None: 1}
 
 
+def test_a_large_batch_of_mostly_new_keys_does_not_shuffle_the_history(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    store = Store(session, str(tmp_path))
+    history, arrived = (
+        session.range(first, end).selectExpr("string(id) AS key", f"{first}L AS value")
+        for first, end in ((100_000, 200_000), (199_990, 240_000))
+    )
+    store.apply(lambda batch: batch.write(VALUES, history))
+    replaced = store.read(VALUES, matching=arrived.select("key"))
+    store.apply(lambda batch: batch.write(VALUES, arrived))
+
+    for rows in (replaced, store.read(VALUES)):
+        assert "hashpartitioning" not in physical_plan(rows)
+    assert replaced.count() == 10
+    counts = store.read(VALUES).groupBy("value").count()
+    assert dict(tuples(counts)) == {100_000: 99_990, 199_990: 40_010}
+
+
 def test_a_named_batch_is_applied_once_even_after_a_restart(store):
     assert put(store, {"a": 1}, name="first")
     assert not put(Store(store.spark, store.root), {"a": 2}, name="first")

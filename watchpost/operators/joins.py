@@ -4,19 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchpost.functions.sql import named
-from watchpost.sources.tables import small_table
+from watchpost.sources.tables import fits_broadcast, small_table
 
 # Slices land in partitions at random, so it takes several per partition to even them out.
 _SLICES_PER_PARTITION = 8
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' planned size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    plan = rows._jdf.queryExecution()
-    limit = plan.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    return int(plan.optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def attach(rows: DataFrame, details: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join many rows, ``inner`` or ``left``, to a table that has one row per key.
 

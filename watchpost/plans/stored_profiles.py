@@ -53,10 +53,11 @@ def add_to_profiles(store: Store, batch: Batch, events: DataFrame) -> None:
     batch.write(PROFILES, profiles_from_tallies(batch.write(RESOURCE_TALLIES, tallies)))
 
 
-def _correct_profiles(store: Store, batch: Batch, events: DataFrame, owners: DataFrame) -> None:
-    """Like ``add_to_profiles``, where some events replace stored ones of these ``owners``."""
+def _correct_profiles(store: Store, batch: Batch, events: DataFrame, replaced: DataFrame) -> None:
+    """Like ``add_to_profiles``, where the events take the place of the ``replaced`` stored ones."""
+    owners = replaced.select("employee_id").distinct()
     history = attach(store.read(EVENTS), owners, "employee_id")
-    counted = events.unionByName(history.join(events, "log_id", "left_anti"))
+    counted = events.unionByName(history.join(replaced, "log_id", "left_anti"))
     others = events.select("employee_id").distinct().join(owners, "employee_id", "left_anti")
     tallies = employee_aggregates(counted, RESOURCE_GRAIN).unionByName(
         store.read(RESOURCE_TALLIES, matching=others)
@@ -76,10 +77,10 @@ def refresh_profiles(store: Store, name: str, events: DataFrame) -> bool:
     def refresh(batch: Batch) -> None:
         arrived = batch.write(EVENTS, collapse_repeats(events.selectExpr(*PROFILED_EVENT.names)))
         replaced = store.read(EVENTS, matching=arrived.select("log_id")).where(HAS_EMPLOYEE)
-        owners = replaced.select("employee_id").distinct()
-        owners, found = materialize_measured(owners, "owners", owners="count(*)")
-        if found["owners"]:
-            _correct_profiles(store, batch, arrived, owners)
+        replaced = replaced.select("log_id", "employee_id")
+        replaced, found = materialize_measured(replaced, "replaced", events="count(*)")
+        if found["events"]:
+            _correct_profiles(store, batch, arrived, replaced)
         else:
             add_to_profiles(store, batch, arrived)
 

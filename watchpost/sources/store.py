@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchpost.functions.calendar import MICROSECOND, time_slot
+from watchpost.functions.sql import literal
 from watchpost.sources.commits import CommitLog
-from watchpost.sources.schemas import FLAG, LONG, schema
-from watchpost.sources.tables import small_table, write_measured
+from watchpost.sources.schemas import FLAG, LONG, TEXT, schema
+from watchpost.sources.scratch import materialize
+from watchpost.sources.tables import fits_broadcast, small_table, write_measured
 
 logger = logging.getLogger(__name__)
 
@@ -43,11 +45,12 @@ class Table:
 
 
 class Part(NamedTuple):
-    """One folder of a table. ``latest`` is the highest clock in it, in microseconds."""
+    """One folder of a table, with the highest clock (in microseconds) and text key in it."""
 
     folder: str
     rows: int
     latest: int
+    highest_key: str | None
 
 
 def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -56,6 +59,19 @@ def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), F.expr(agree), how)
 
 
+def _possible_keys(table: Table, parts: list[Part], keys: DataFrame) -> DataFrame:
+    """If the keys are too many to broadcast, only those that these parts could hold.
+
+    Ids mostly rise with time, so of a large batch just the corrections remain. Broadcasting those
+    spares the history from being shuffled.
+    """
+    highest = [part.highest_key for part in parts if part.highest_key is not None]
+    if not highest or table.key[0] not in keys.columns or fits_broadcast(keys):
+        return keys
+    is_beyond = f"{table.key[0]} > {literal(max(highest))}"
+    return materialize(keys.where(f"({is_beyond}) IS NOT TRUE"), "keys")
+
+
 class Store:
     """The tables under one folder. Open it anew to see what another process has committed."""
 
@@ -81,12 +97,16 @@ class Store:
     def read(
         self, table: Table, since: datetime | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
-        """The committed rows, or only those from ``since`` on that agree with ``matching``."""
+        """The committed rows, or only those from ``since`` on that agree with ``matching``.
+
+        ``matching`` holds some or all of the key's columns.
+        """
         earliest = (since - datetime.min) // MICROSECOND if since and table.clock else 0
         parts = [part for part in self.parts(table) if part.latest >= earliest]
         if not parts:
             return small_table(self.spark, [], table.schema)
-        rows = self._newest(table, parts, earliest, matching)
+        keys = None if matching is None else _possible_keys(table, parts, matching)
+        rows = self._newest(table, parts, earliest, keys)
         return rows.where("NOT _removed").selectExpr(*table.schema.names)
 
     def apply(self, change: Callable[["Batch"], object], name: str | None = None) -> bool:
@@ -121,8 +141,13 @@ class Store:
     def write_part(self, table: Table, rows: DataFrame) -> tuple[DataFrame, Part]:
         """Write rows to a fresh folder, which readers ignore until a commit lists it."""
         folder = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        has_text_key = table.key and table.schema[table.key[0]].dataType == TEXT
         stored, metrics = write_measured(
-            rows, f"{self.root}/{folder}", rows="count(*)", latest="nvl(max(_clock), 0)"
+            rows,
+            f"{self.root}/{folder}",
+            rows="count(*)",
+            latest="nvl(max(_clock), 0)",
+            highest_key=f"max({table.key[0] if has_text_key else 'string(NULL)'})",
         )
         return stored, Part(folder, **metrics)
 
@@ -153,8 +178,8 @@ class Store:
         base, *changes = parts
         if table.key and 0 < 2 * sum(part.rows for part in changes) < base.rows:
             # A large base is only filtered by the changed keys, instead of being sorted with them.
-            untouched = _filter_by(scan([base]), scan(changes).select(*table.key), "left_anti")
-            return untouched.unionByName(merge(changes))
+            changed = _possible_keys(table, [base], scan(changes).select(*table.key))
+            return _filter_by(scan([base]), changed, "left_anti").unionByName(merge(changes))
         return merge(parts)
 
 

@@ -1,4 +1,4 @@
-"""Reading and writing Parquet tables."""
+"""Writing Parquet tables, sizing them, and building small ones."""
 
 from collections.abc import Iterable, Sequence
 from typing import Any
@@ -28,6 +28,13 @@ def write_measured(
     return stored, observation.get
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows' planned size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    plan = rows._jdf.queryExecution()
+    limit = plan.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    return int(plan.optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows as a local relation, whose size the optimizer knows."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
