@@ -1,4 +1,4 @@
-"""Building small tables, and comparing results with their reference SQL."""
+"""Building small tables, and comparing results with their SQL statements."""
 
 import math
 from collections.abc import Callable, Iterable
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from watchpost.queries.reference_sql import needs_forest_scores, reference_sql
+from watchpost.queries.expected_sql import needs_forest_scores, expected_sql
 from watchpost.queries.scoring import anomaly_scores
 from watchpost.sources.publishing import current_outputs
 from watchpost.sources.schemas import INPUT_TABLES
@@ -87,10 +87,10 @@ def _forest_scores(spark: SparkSession, data_dir: str) -> pa.Table:
 
 @cache
 def expected(spark: SparkSession, data_dir: str, name: str) -> pa.Table:
-    """The result of a query according to its reference SQL."""
+    """The result of a query according to its SQL statement."""
     if needs_forest_scores(name):
         database(data_dir).register("forest_scores", _forest_scores(spark, data_dir))
-    return database(data_dir).sql(reference_sql(name)).to_arrow_table()
+    return database(data_dir).sql(expected_sql(name)).to_arrow_table()
 
 
 def _same(value: object, other: object) -> bool:

@@ -142,7 +142,7 @@ def test_contributions_add_up_to_each_flagged_profiles_path(fit):
         assert total == pytest.approx(mean_path - rows[0]["base_path"])
 
 
-def test_each_role_is_judged_as_if_it_were_alone(spark):
+def test_each_role_is_scored_as_if_it_were_alone(spark):
     roles = {"clerk": workforce(60), "lead": workforce(26, "lead", 1), "": workforce(1, "", 2)}
     everyone = [row for rows in roles.values() for row in rows] + [{"employee_id": "no role"}]
     scores = records(peer_anomaly_scores(frame(spark, PROFILE, everyone), "role", SMALL_FOREST))

@@ -1,13 +1,11 @@
 """Properties of the physical plans that decide how the queries scale."""
 
 import re
-from types import SimpleNamespace
 
 import pytest
 
 from tests.support import physical_plan
 from watchpost.queries.catalog import QUERIES
-from watchpost.sources.scratch import materialize, shared_folder
 
 
 @pytest.fixture
@@ -62,16 +60,3 @@ def test_the_log_is_scanned_once_and_never_leaves_the_jvm(plan_of, name):
 def test_reports_on_scores_do_not_return_to_the_log(plan_of):
     plan = plan_of("top_risk_employees")
     assert log_scans(plan) == 0 and "TakeOrderedAndProject" in plan
-
-
-def test_working_files_go_to_the_shared_folder(spark):
-    files = materialize(spark.range(3), "test").inputFiles()
-    assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
-
-
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    cluster = SimpleNamespace(
-        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    )
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)

@@ -7,9 +7,9 @@ import pytest
 from tests.support import assert_same_rows, expected, physical_plan, side_by_side
 from watchpost.queries import reports
 from watchpost.queries.catalog import QUERIES
-from watchpost.queries.reference_sql import has_reference_sql
+from watchpost.queries.expected_sql import has_expected_sql
 
-STATED = [name for name in QUERIES if has_reference_sql(name)]
+STATED = [name for name in QUERIES if has_expected_sql(name)]
 SORTED = {name for name in STATED if QUERIES[name].__module__ == reports.__name__} | {
     "investigation_list",
     "download_ranking",

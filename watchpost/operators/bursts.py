@@ -1,7 +1,8 @@
 """Failed attempts in sliding windows of time.
 
-No event is paired with another. An account's timeline is cut into short stretches that tasks
-handle separately, and each window is read off running totals.
+No event is paired with another. Events are reduced to one row per account and moment, each
+account's moments are cut into short stretches that tasks handle separately, and every window is
+read off running totals.
 """
 
 from datetime import timedelta
@@ -17,20 +18,23 @@ from watchpost.sources.scratch import materialize
 # Longer stretches copy fewer rows across their borders; shorter ones split a hot account finer.
 WINDOWS_PER_STRETCH = 4
 
-IS_SUCCESSFUL_TRANSFER = f"({IS_TRANSFER} AND NOT access_failed)"
+ATTEMPT_COLUMNS = ("log_id", "employee_id", "timestamp", "resource_type", "action", "ip_address")
 
+# An event whose access_failed is null is neither a failure nor a success.
+IS_FAILURE_OR_TRANSFER = (
+    f"{HAS_EMPLOYEE} AND (access_failed OR ({IS_TRANSFER} AND NOT access_failed))"
+)
 
-def with_trailing_failures(rows: DataFrame, window: timedelta, include_now: bool) -> DataFrame:
-    """Add what failed on the row's account from exactly ``window`` before it until the row.
 
-    Rows hold ``employee_id``, ``timestamp`` and their number of ``failures``, which may be 0. The
-    new columns are ``fail_count`` and, where that is not 0, ``first_failure`` and ``last_failure``.
-    Failures at the row's own timestamp count only with ``include_now``.
+def trailing_failures(logs: DataFrame, window: timedelta, include_now: bool) -> DataFrame:
+    """For each account and ``timestamp`` with an event, its failures from ``window`` before on.
+
+    The result has ``fail_count`` and, where that is not 0, ``first_failure`` and ``last_failure``.
+    Failures at the timestamp itself count only with ``include_now``.
     """
     length = window // MICROSECOND
     stretch = length * WINDOWS_PER_STRETCH
     home = f"micros div {stretch}"
-    failed_at = "if(failures > 0, timestamp, NULL)"
     # A failure near the end of its stretch is copied into the next, whose windows reach back to it.
     stretches = f"sequence({home}, (micros + if(failures > 0, {length}, 0)) div {stretch})"
 
@@ -45,12 +49,15 @@ def with_trailing_failures(rows: DataFrame, window: timedelta, include_now: bool
         "last_failure": f"max(failed_at) {until_now}",
     }
     return (
-        rows.selectExpr("*", f"{time_slot('timestamp', MICROSECOND)} AS micros")
-        .selectExpr("*", f"{failed_at} AS failed_at", f"explode({stretches}) AS stretch")
+        logs.groupBy("employee_id", "timestamp")
+        .agg(*named(failures="count_if(access_failed)", micros=time_slot("timestamp", MICROSECOND)))
+        .withColumns(
+            columns(failed_at="if(failures > 0, timestamp, NULL)", stretch=f"explode({stretches})")
+        )
         .withColumns(columns(next_failure=f"min(failed_at) {over('micros DESC', 1)}"))
         .withColumns(columns(**found))
         .where(f"stretch = {home}")
-        .selectExpr(*rows.columns, *found)
+        .selectExpr("employee_id", "timestamp", *found)
     )
 
 
@@ -58,14 +65,9 @@ def rolling_failure_bursts(
     logs: DataFrame, window: timedelta = timedelta(minutes=10), at_least: int = 3
 ) -> DataFrame:
     """Each account's densest window of failures, the earliest on ties, if it holds enough."""
-    failures = (
-        logs.where(f"access_failed AND {HAS_EMPLOYEE}")
-        .groupBy("timestamp", "employee_id", "ip_address")
-        .agg(*named(failures="count(*)"))
-    )
-    failures = materialize(failures, "failures")
+    failures = logs.where(f"access_failed AND {HAS_EMPLOYEE}")
     peaks = (
-        with_trailing_failures(failures, window, include_now=True)
+        trailing_failures(failures, window, include_now=True)
         .where(f"fail_count >= {literal(at_least)}")
         .groupBy("employee_id")
         .agg(*named(peak="min(struct(-fail_count, last_failure, first_failure, fail_count))"))
@@ -76,26 +78,31 @@ def rolling_failure_bursts(
             "peak.last_failure AS window_end",
         )
     )
+    sources = failures.select("timestamp", "employee_id", "ip_address")
     return (
-        attach(failures, peaks, "employee_id")
+        attach(sources, materialize(peaks, "peaks"), "employee_id")
         .where("timestamp BETWEEN window_start AND window_end")
         .groupBy(*peaks.columns)
         .agg(*named(distinct_ips="count(DISTINCT ip_address)"))
     )
 
 
+def failures_and_transfers(logs: DataFrame) -> DataFrame:
+    """The rows and columns that ``transfers_after_failures`` looks at."""
+    return logs.where(IS_FAILURE_OR_TRANSFER).select(*ATTEMPT_COLUMNS, "access_failed")
+
+
 def transfers_after_failures(
     logs: DataFrame, window: timedelta = timedelta(minutes=30), at_least: int = 3
 ) -> DataFrame:
-    """Successful transfers that follow ``at_least`` so many failures within the window.
-
-    An event whose ``access_failed`` is null is neither a failure nor a success.
-    """
-    shown = ("log_id", "employee_id", "timestamp", "resource_type", "action", "ip_address")
-    rows = logs.where(f"{HAS_EMPLOYEE} AND (access_failed OR {IS_SUCCESSFUL_TRANSFER})")
-    rows = rows.selectExpr(*shown, "int(access_failed) AS failures")
+    """Successful transfers that follow ``at_least`` so many failures within the window."""
+    attempts = failures_and_transfers(logs)
+    suspect_moments = trailing_failures(attempts, window, include_now=False).where(
+        f"fail_count >= {literal(at_least)}"
+    )
     return (
-        with_trailing_failures(rows, window, include_now=False)
-        .where(f"failures = 0 AND fail_count >= {literal(at_least)}")
-        .selectExpr(*shown, "fail_count AS prior_failures", "first_failure", "last_failure")
+        attempts.where("NOT access_failed")
+        .join(suspect_moments, ["employee_id", "timestamp"])
+        .selectExpr(*ATTEMPT_COLUMNS, "fail_count", "first_failure", "last_failure")
+        .withColumnRenamed("fail_count", "prior_failures")
     )

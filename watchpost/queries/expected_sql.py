@@ -11,16 +11,16 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
-def has_reference_sql(name: str) -> bool:
+def has_expected_sql(name: str) -> bool:
     return name in _FILES
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """A complete statement for the query of that name."""
     text = _FILES[name].read_text(encoding="utf-8")
-    return re.sub(r"\{([a-z_]+)\}", lambda other: f"(\n{reference_sql(other[1])})", text)
+    return re.sub(r"\{([a-z_]+)\}", lambda other: f"(\n{expected_sql(other[1])})", text)
 
 
 def needs_forest_scores(name: str) -> bool:
     """Whether the statement reads ``forest_scores`` besides the input tables."""
-    return "forest_scores" in reference_sql(name)
+    return "forest_scores" in expected_sql(name)

@@ -53,7 +53,8 @@ def rolling_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfers_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's successful transfers within 30 minutes of three failures, each event once."""
-    return bursts.transfers_after_failures(collapse_repeats(Inputs(spark, data_dir).logs))
+    attempts = bursts.failures_and_transfers(Inputs(spark, data_dir).logs)
+    return bursts.transfers_after_failures(collapse_repeats(attempts))
 
 
 def management_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ WITH labels AS (
         label, count(*) OVER (ORDER BY raw_score) AS at_or_below, count(*) OVER () AS profiles,
         unnest(range(1, 21))::INT AS contamination_pct
     FROM forest_scores LEFT JOIN labels USING (employee_id)
-), judged AS (
+), verdicts AS (
     SELECT *, (at_or_below - 1) * 100 < contamination_pct * (profiles - 1) AS is_flagged FROM ranked
 )
 SELECT
@@ -18,4 +18,4 @@ SELECT
     true_positives / nullif(true_positives + false_positives, 0) AS precision_rate,
     true_positives / nullif(positives, 0) AS recall_rate
 FROM (SELECT unnest(range(1, 21))::INT AS contamination_pct)
-LEFT JOIN judged USING (contamination_pct) GROUP BY contamination_pct
+LEFT JOIN verdicts USING (contamination_pct) GROUP BY contamination_pct

@@ -1,5 +1,6 @@
 """Writing Parquet tables, sizing them, and building small ones."""
 
+import time
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -12,6 +13,8 @@ from watchpost.functions.sql import named
 from watchpost.sources import schemas
 from watchpost.vocabulary import STANDARD_RESOURCES
 
+_OBSERVATION_SECONDS = 1.0
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows to a new folder and return them as read back."""
@@ -25,6 +28,12 @@ def write_measured(
     """Like ``write_table``, also returning aggregates that are taken while the rows pass."""
     observation = Observation()
     stored = write_table(rows.observe(observation, *named(**metrics)), path)
+    # Observations travel on Spark's listener bus, which lags or drops events when it is overloaded.
+    deadline = time.monotonic() + _OBSERVATION_SECONDS
+    while not observation._jo.future().isCompleted():
+        if time.monotonic() > deadline:
+            return stored, stored.agg(*named(**metrics)).first().asDict()
+        time.sleep(0.002)
     return stored, observation.get
 
 

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame
 from watchpost.functions.calendar import EVENT_DAY
 from watchpost.functions.events import HAS_EMPLOYEE
 from watchpost.functions.sql import columns, literal
-from watchpost.operators.bursts import IS_SUCCESSFUL_TRANSFER, transfers_after_failures
+from watchpost.operators.bursts import (
+    ATTEMPT_COLUMNS,
+    IS_FAILURE_OR_TRANSFER,
+    transfers_after_failures,
+)
 from watchpost.operators.reports.access import daily_failures
 from watchpost.sources.schemas import ACCESS_FEED, DATE, LONG, TEXT, TIME, pick, schema
 from watchpost.sources.store import Batch, Table
 from watchpost.streaming.monitor import TimelyMonitor, ledger_table
 
-_ATTEMPT = pick(
-    ACCESS_FEED, "employee_id", "resource_type", "action", "ip_address", "access_failed"
-)
+_ATTEMPT = pick(ACCESS_FEED, *ATTEMPT_COLUMNS, "access_failed")
 
 
 @dataclass
@@ -90,7 +92,7 @@ class BreachAlerts(TimelyMonitor):
     )
 
     def select(self, feed: DataFrame) -> DataFrame:
-        return feed.where(f"{HAS_EMPLOYEE} AND (access_failed OR {IS_SUCCESSFUL_TRANSFER})")
+        return feed.where(IS_FAILURE_OR_TRANSFER)
 
     def update(self, batch: Batch, events: DataFrame, first_received: datetime) -> None:
         # Transfers before an account's first new event are unaffected, but failures can count.
