@@ -41,6 +41,7 @@ WITH_SKEWED_JOINS = [
     "access_logs_enriched",
     "large_downloads",
     "role_baselines",
+    "peer_outliers",
     "case_evidence",
     "rolling_failure_bursts",
     "management_chains",

@@ -24,7 +24,7 @@ from watchpost.operators.joins import attach
 from watchpost.operators.parallelism import spread_scan
 from watchpost.operators.percentiles import group_percentile, percentiles
 from watchpost.policy import DEFAULT_FOREST, ForestSettings
-from watchpost.sources.scratch import materialize, materialize_measured
+from watchpost.sources.scratch import materialize, materialize_measured, sized
 
 # One task scores this many profiles in less time than a shuffle takes.
 _FEW_PROFILES = 10_000
@@ -93,6 +93,7 @@ class AnomalyFit:
 
     @cached_property
     def nodes(self) -> DataFrame:
+        """The trees as a table, with thresholds on the features' own scale."""
         return fit_isolation_forest(
             self.profiles, self.profile_count, self.key, settings=self.settings
         )
@@ -111,6 +112,7 @@ class AnomalyFit:
 
     @cached_property
     def model(self) -> AnomalyModel:
+        """The forest with the score range and cut-off of these profiles."""
         scale = ScoreScale(*self.cutoffs([0, 1, self.settings.contamination]))
         return AnomalyModel(self.forest, scale)
 
@@ -149,7 +151,7 @@ def peer_anomaly_scores(
     Profiles without a group are left out.
     """
     members = materialize(profiles.where(f"{group} IS NOT NULL"), "peer-profiles")
-    sizes = members.groupBy(group).agg(*named(peer_count="count(*)"))
+    sizes = sized(members.groupBy(group).agg(*named(peer_count="count(*)")), "peer-counts")
     scored = group_isolation_scores(attach(members, sizes, group), group, settings=settings)
     scored = materialize(scored, "peer-scores")
     scales = group_percentile(scored, group, "raw_score", settings.contamination, RAW_SCORE_BOUNDS)

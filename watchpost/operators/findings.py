@@ -18,7 +18,7 @@ from watchpost.functions.numeric import exact_sum, percentage
 from watchpost.functions.sql import columns, literal, named, one_of
 from watchpost.operators.joins import attach, prefilter
 from watchpost.operators.roster import WHO
-from watchpost.sources.scratch import materialize
+from watchpost.sources.scratch import materialize, sized
 from watchpost.vocabulary import CRITICAL
 
 
@@ -202,6 +202,6 @@ def role_baselines(profiles: DataFrame, employees: DataFrame) -> DataFrame:
     members = with_role(profiles, employees).select("employee_id", "role", *(t[0] for t in traits))
     members = materialize(members, "role-members")
     baselines = members.groupBy("role").agg(*named(peer_count="count(*)", **means, **spreads))
-    return attach(members, baselines, "role").select(
+    return attach(members, sized(baselines, "role-baselines"), "role").select(
         "employee_id", "role", "peer_count", *means, *named(**distances)
     )

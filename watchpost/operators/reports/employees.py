@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from watchpost.functions.numeric import exact_mean, exact_ratio
 from watchpost.functions.sql import columns, literal, named, one_of
-from watchpost.operators.joins import sort_events
+from watchpost.operators.joins import attach, sort_events
 from watchpost.operators.roster import WHO
+from watchpost.sources.scratch import sized
 from watchpost.vocabulary import DEPARTING_STATUSES, ELEVATED_LEVELS
 
 
@@ -109,9 +110,9 @@ def department_deviation(risk: DataFrame, n: int = 30) -> DataFrame:
 def peer_outliers(risk: DataFrame, levels: Sequence[str] = ELEVATED_LEVELS) -> DataFrame:
     """Employees at the given levels, beside the means of everyone in their department."""
     ratio = exact_ratio("final_risk_score", "round(mean_risk, 2)")
+    means = sized(_department_means(risk), "department-means")
     return (
-        risk.where(one_of("risk_level", levels))
-        .join(_department_means(risk), "department")
+        attach(risk.where(one_of("risk_level", levels)), means, "department")
         .selectExpr(
             *WHO,
             "final_risk_score",

@@ -15,6 +15,7 @@ from watchpost.functions.sql import literal, named, one_of
 from watchpost.operators.joins import attach
 from watchpost.operators.measures import DashboardTables, activity, measure_columns
 from watchpost.operators.scenarios import evaluate_in_pages
+from watchpost.sources.scratch import sized
 
 # One bit of a bigint for each.
 SLICERS_PER_PASS = 63
@@ -73,7 +74,7 @@ def apply_slicers(tables: DashboardTables, slicer: Slicer) -> DashboardTables:
     if not slicer.filters_employees:
         return DashboardTables(tables.employees, events)
     employees = tables.employees.where(slicer.employee_condition)
-    theirs = attach(events, employees.select("employee_id"), "employee_id")
+    theirs = attach(events, sized(employees.select("employee_id"), "slice"), "employee_id")
     return DashboardTables(employees, theirs.select(*events.columns))
 
 

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from watchpost.sources.files import FileSystem
-from watchpost.sources.tables import write_measured, write_table
+from watchpost.sources.tables import fits_broadcast, write_measured, write_table
 
 _run_folders: dict[str, str] = {}
 
@@ -42,6 +42,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, purpose))
 
 
+def sized(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows, materialized only if the planner takes them for too large to broadcast.
+
+    It assumes that filters and aggregations shrink nothing, so it would shuffle a huge table to
+    join it with a tiny result.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows, purpose)
+
+
 def materialize_measured(
     rows: DataFrame, purpose: str, /, **metrics: str
 ) -> tuple[DataFrame, dict[str, Any]]:

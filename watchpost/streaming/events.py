@@ -1,6 +1,7 @@
 """Monitors that pass on single events, each exactly once, however late they arrive."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -12,9 +13,12 @@ from watchpost.operators.roster import WHO, name_events
 from watchpost.operators.rules import score_events
 from watchpost.sources import schemas
 from watchpost.sources.schemas import SCORED_EVENTS, pick, schema
+from watchpost.sources.scratch import sized
 from watchpost.sources.store import Table
 from watchpost.streaming.monitor import Monitor, ledger_table
 
+_WATCHED_SCORES = ("final_risk_score", "risk_level", "is_anomaly")
+
 
 @dataclass
 class ScoredLog(Monitor):
@@ -67,7 +71,7 @@ class WatchlistActivity(Monitor):
         schema(
             pick(SCORED_EVENTS, "log_id", "employee_id", "timestamp", "resource_type", "action"),
             pick(SCORED_EVENTS, "location", "download_size_mb", "rule_score"),
-            pick(schemas.EMPLOYEE_SCORES, "final_risk_score", "risk_level", "is_anomaly"),
+            pick(schemas.EMPLOYEE_SCORES, *_WATCHED_SCORES),
         ),
     )
 
@@ -79,11 +83,14 @@ class WatchlistActivity(Monitor):
         """Fix the scores that the job follows. A job that has them already keeps them."""
         return self.store.apply(lambda batch: batch.write(self.scores, risk), self.scores.name)
 
-    def select(self, feed: DataFrame) -> DataFrame:
+    @cached_property
+    def watchlist(self) -> DataFrame:
+        """The watched employees with their scores. Feed events never change it."""
         if not self.has_scores:
             raise RuntimeError("publish the risk scores before starting the stream")
-        watchlist = active_alerts(self.store.read(self.scores)).select(
-            "employee_id", "final_risk_score", "risk_level", "is_anomaly"
-        )
-        watched = attach(feed, watchlist, "employee_id")
+        alerts = active_alerts(self.store.read(self.scores))
+        return sized(alerts.select("employee_id", *_WATCHED_SCORES), "watchlist")
+
+    def select(self, feed: DataFrame) -> DataFrame:
+        watched = attach(feed, self.watchlist, "employee_id")
         return score_events(derive_risk_factors(watched, self.catalog), self.policy)

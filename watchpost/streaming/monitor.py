@@ -30,7 +30,7 @@ from watchpost.plans.outputs import run_together
 from watchpost.policy import DEFAULT_POLICY, RiskPolicy
 from watchpost.sources.feed import read_feed_stream, redeliver
 from watchpost.sources.schemas import ACCESS_FEED, pick, schema
-from watchpost.sources.scratch import scratch_path
+from watchpost.sources.scratch import scratch_path, sized
 from watchpost.sources.store import Batch, Store, Table
 
 ALLOWED_LATENESS = timedelta(hours=24)
@@ -134,7 +134,8 @@ class TimelyMonitor(Monitor):
         must hold for nothing that occurred before ``since``.
         """
         accounts = events.groupBy("employee_id").agg(*named(first_new="min(timestamp)"))
-        earlier = attach(self.store.read(self.ledger, since), accounts, "employee_id")
+        recent = self.store.read(self.ledger, since)
+        earlier = attach(recent, sized(accounts, "accounts"), "employee_id")
         return events.unionByName(earlier.where(needed).drop("first_new"))
 
     def _apply(self, batch: Batch, delivery: DataFrame, since: datetime) -> None:
