@@ -1,4 +1,5 @@
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -6,6 +7,7 @@ from tests.support import assert_same_rows, expected, tuples
 from watchpost.operators.controls import candidate_policies, policy_backtest
 from watchpost.operators.measures import DashboardTables, evaluate_measures
 from watchpost.operators.slicers import Slicer, apply_slicers, measures_by_slicer, saved_slicers
+from watchpost.plans.outputs import run_together
 from watchpost.queries.inputs import Inputs
 
 
@@ -22,10 +24,13 @@ def tables(data):
 def test_one_filter_state_gives_what_it_gives_among_many(spark, awkward_dir, data, tables):
     wanted = expected(spark, awkward_dir, "sliced_event_measures")
     slicers = dict(saved_slicers(data.table("slicer_states")))
-    for slicer_id, *figures in tuples(wanted):
+
+    def check(slicer_id, *figures):
         sliced = apply_slicers(tables, slicers[slicer_id])
         (found,) = tuples(evaluate_measures(sliced, wanted.column_names[1:]))
-        assert list(found) == pytest.approx(figures)
+        assert found == pytest.approx(figures)
+
+    run_together(spark, *(partial(check, *row) for row in tuples(wanted)))
 
 
 def test_more_filter_states_than_one_pass_holds(spark, awkward_dir, data, tables):
