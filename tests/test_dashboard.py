@@ -4,7 +4,6 @@ from functools import partial
 import pytest
 
 from tests.support import assert_same_rows, expected, tuples
-from watchpost.operators.controls import candidate_policies, policy_backtest
 from watchpost.operators.measures import DashboardTables, evaluate_measures
 from watchpost.operators.slicers import Slicer, apply_slicers, measures_by_slicer, saved_slicers
 from watchpost.plans.outputs import run_together
@@ -39,12 +38,6 @@ def test_more_filter_states_than_one_pass_holds(spark, awkward_dir, data, tables
     assert_same_rows(measures_by_slicer(tables, slicers, wanted.column_names[1:], 5), wanted)
 
 
-def test_more_candidate_policies_than_one_pass_holds(spark, awkward_dir, data):
-    candidates = candidate_policies(data.table("policy_weights"))
-    result = policy_backtest(data.logs, candidates, per_pass=2)
-    assert_same_rows(result, expected(spark, awkward_dir, "policy_backtest"))
-
-
 def test_without_events_rates_are_zero_or_blank_and_the_roster_stays(tables):
     nothing = apply_slicers(tables, Slicer(date_from=date(2030, 1, 1)))
     names = ["total_employees", "total_access_events", "high_risk_rate", "total_downloads_mb"]

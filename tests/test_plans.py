@@ -43,7 +43,6 @@ def test_a_breakdown_reads_one_column(plan_of):
         "employee_profiles",
         "event_measures_by_grain",
         "sliced_event_measures",
-        "policy_backtest",
         "control_rule_hits",
         "department_risk_drivers",
         "case_evidence",

@@ -8,10 +8,11 @@ import pytest
 
 from tests.support import column, frame, tuples
 from watchpost.operators import prepare
+from watchpost.operators.controls import policy_backtest
 from watchpost.operators.risk import composite_risk
 from watchpost.operators.rules import rule_score_breakdown, score_events
 from watchpost.policy import DEFAULT_POLICY, ForestSettings
-from watchpost.sources.schemas import ACCESS_FEED, ACCESS_LOGS, DOUBLE, schema
+from watchpost.sources.schemas import ACCESS_FEED, ACCESS_LOGS, DOUBLE, POLICY_WEIGHTS, schema
 from watchpost.sources.tables import small_table, standard_catalog
 
 DOWNLOAD = {"sensitivity_level": "Internal", "action": "DOWNLOAD", "location": "Office"}
@@ -59,6 +60,22 @@ def test_impossible_forest_settings_are_refused(wrong):
         ForestSettings(**wrong)
 
 
+def test_a_backtest_keeps_the_cap_but_has_no_floor(spark):
+    most = 2**31 - 1
+    weights = [
+        ("huge", "action", "DOWNLOAD", most),
+        ("huge", "location", "Office", most),
+        ("lax", "location", "Foreign_IP", -150),
+        ("slightly lax", "flag", "is_weekend", 0),
+    ]
+    logs = frame(spark, ACCESS_LOGS, [DOWNLOAD, WORST])
+    assert sorted(tuples(policy_backtest(logs, small_table(spark, weights, POLICY_WEIGHTS)))) == [
+        ("huge", None, 2, 100.0, 2, 1, 0),
+        ("lax", None, 2, 0.0, 0, 0, 1),
+        ("slightly lax", None, 2, 62.5, 1, 0, 0),
+    ]
+
+
 def test_breakdown_names_the_earliest_of_the_largest_factors(spark):
     events = [
         WORST | {"employee_id": "capped"},

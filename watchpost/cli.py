@@ -4,10 +4,12 @@ import argparse
 import dataclasses
 import inspect
 import logging
+import time
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from watchpost.operators.slicers import Slicer
 from watchpost.plans.dashboard_refresh import refresh_dashboard
@@ -99,11 +101,21 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     if isinstance(monitor, WatchlistActivity) and not monitor.has_scores:
         monitor.publish_scores(data.risk)
     if args.every:
-        monitor.start(args.feed_dir, args.files, processingTime=args.every).awaitTermination()
+        _run_until_interrupted(monitor.start(args.feed_dir, args.files, processingTime=args.every))
     else:
         _show(monitor.catch_up(args.feed_dir, args.files))
 
 
+def _run_until_interrupted(stream: StreamingQuery) -> None:
+    """Wait in Python, because PySpark cannot handle Ctrl-C while a call to the JVM is blocked."""
+    try:
+        while stream.isActive:
+            time.sleep(1)
+        stream.awaitTermination()
+    except KeyboardInterrupt:
+        stream.stop()
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("watchpost", description="Risk analytics for access logs.")
     commands = parser.add_subparsers(dest="command", required=True)

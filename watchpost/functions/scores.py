@@ -8,25 +8,31 @@ from watchpost.policy import LOWEST_LEVEL, RiskPolicy
 
 SIZE_MB = known("download_size_mb")
 
+# The event columns that earn points, and the name under which each one's points are reported.
+LABEL_FACTORS = {
+    "sensitivity_level": "sensitivity_points",
+    "action": "action_points",
+    "location": "location_points",
+}
+FLAG_FACTORS = {
+    "is_after_hours": "after_hours_points",
+    "is_weekend": "weekend_points",
+    "access_failed": "failure_points",
+}
+
 
 def factor_points(policy: RiskPolicy) -> dict[str, str]:
     """The points that each factor gives an event. Null and unlisted values earn none."""
-
-    def flag(name: str) -> str:
-        return first_match({name: policy.flag_points.get(name, 0)}, 0)
-
-    size_bands = sorted(policy.size_points.items(), reverse=True)
-    return {
-        "sensitivity_points": lookup("sensitivity_level", policy.sensitivity_points, 0),
-        "action_points": lookup("action", policy.action_points, 0),
-        "location_points": lookup("location", policy.location_points, 0),
-        "after_hours_points": flag("is_after_hours"),
-        "weekend_points": flag("is_weekend"),
-        "failure_points": flag("access_failed"),
-        "size_points": first_match(
-            {f"{SIZE_MB} > {literal(limit)}": points for limit, points in size_bands}, 0
-        ),
+    labels = {
+        name: lookup(label, getattr(policy, name), 0) for label, name in LABEL_FACTORS.items()
+    }
+    flags = {
+        name: first_match({flag: policy.flag_points.get(flag, 0)}, 0)
+        for flag, name in FLAG_FACTORS.items()
     }
+    bands = sorted(policy.size_points.items(), reverse=True)
+    size = first_match({f"{SIZE_MB} > {literal(limit)}": points for limit, points in bands}, 0)
+    return labels | flags | {"size_points": size}
 
 
 def rule_score(policy: RiskPolicy) -> str:

@@ -1,7 +1,6 @@
 """Replaying rules and controls over history, and the records that controls produce."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import groupby
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +13,14 @@ from watchpost.functions.events import (
     TOTAL_MB_OR_ZERO,
     larger_than,
 )
-from watchpost.functions.scores import SIZE_MB, rule_score
-from watchpost.functions.sql import columns, first_match, literal, named
+from watchpost.functions.scores import FLAG_FACTORS, LABEL_FACTORS, factor_points
+from watchpost.functions.sql import columns, literal, named
 from watchpost.operators.joins import attach
-from watchpost.operators.scenarios import evaluate_in_pages
-from watchpost.policy import DEFAULT_POLICY, FLAG_POINTS, RiskPolicy
+from watchpost.policy import DEFAULT_POLICY, RiskPolicy
 from watchpost.sources.schemas import SCORED_EVENTS
+from watchpost.sources.scratch import materialize
 from watchpost.vocabulary import HIGH_RISK_SCORE
 
-POLICIES_PER_PASS = 32
-
 RECOMMENDED_CONTROLS = {
     "geo_block": IS_FOREIGN,
     "large_transfer": larger_than(500),
@@ -33,59 +30,77 @@ RECOMMENDED_CONTROLS = {
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
 
-def candidate_policies(
-    weights: DataFrame, base: RiskPolicy = DEFAULT_POLICY
-) -> Iterator[tuple[str, RiskPolicy]]:
-    """Each ``policy_name`` of a table of weights, as the base policy with those points."""
-    rows = weights.repartition("policy_name").sortWithinPartitions("policy_name").toLocalIterator()
-    for name, changes in groupby(rows, key=lambda row: row.policy_name):
-        policy = base
-        for change in changes:
-            policy = policy.with_points(change.factor, change.factor_value, change.points)
-        yield name, policy
-
-
-def policy_backtest(
-    logs: DataFrame,
-    candidates: Iterable[tuple[str, RiskPolicy]],
-    current: RiskPolicy = DEFAULT_POLICY,
-    per_pass: int = POLICIES_PER_PASS,
-) -> DataFrame:
-    """Per candidate policy and department, how the load of high-risk events would change."""
-    return evaluate_in_pages(candidates, per_pass, lambda page: _backtest(logs, page, current))
+def _event_kinds(logs: DataFrame, policy: RiskPolicy) -> DataFrame:
+    """One row, with its number of ``events``, for all events that no policy can tell apart."""
+    points = factor_points(policy)
+    traits = ("department", *LABEL_FACTORS, *FLAG_FACTORS)
+    size_points = points.pop("size_points")
+    return (
+        logs.groupBy(*traits, *named(size_points=size_points))
+        .agg(*named(events="count(*)"))
+        .withColumns(columns(uncapped=" + ".join(["size_points", *points.values()])))
+    )
 
 
-def _event_kinds(logs: DataFrame, policies: Sequence[RiskPolicy]) -> DataFrame:
-    """One row, with its number of ``events``, for all events that no policy can tell apart."""
-    limits = sorted({limit for policy in policies for limit in policy.size_points}, reverse=True)
-    band = first_match({f"{SIZE_MB} > {literal(limit)}": n for n, limit in enumerate(limits)})
-    traits = ("department", "sensitivity_level", "action", "location", *FLAG_POINTS)
-    return logs.groupBy(*traits, *named(size_band=band)).agg(
-        *named(events="count(*)", download_size_mb=f"max({SIZE_MB})")
+def _shifts(kinds: DataFrame, weights: DataFrame, policy: RiskPolicy) -> DataFrame:
+    """By how many points each candidate would ``shift`` the kinds of events that it affects."""
+    points = factor_points(policy)
+    entries = [f"'{label}', {label}, {points[name]}" for label, name in LABEL_FACTORS.items()]
+    entries += [
+        f"'flag', if({flag}, '{flag}', NULL), {points[name]}" for flag, name in FLAG_FACTORS.items()
+    ]
+    unpivoted = f"stack({len(entries)}, {', '.join(entries)}) AS (factor, factor_value, given)"
+    return (
+        kinds.selectExpr("*", unpivoted)
+        .join(weights, ["factor", "factor_value"])
+        .groupBy("policy_name", *kinds.columns)
+        .agg(*named(shift="sum(points) - sum(given)"))
     )
 
 
-def _backtest(
-    logs: DataFrame, page: Sequence[tuple[str, RiskPolicy]], current: RiskPolicy
+def policy_backtest(
+    logs: DataFrame, weights: DataFrame, current: RiskPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    scores = ", ".join(f"{literal(name)}, {rule_score(policy)}" for name, policy in page)
-    is_high = f"score >= {HIGH_RISK_SCORE}"
-    return (
-        _event_kinds(logs, [current, *(policy for _, policy in page)])
-        .selectExpr(
-            "department",
-            "events",
-            f"{rule_score(current)} >= {HIGH_RISK_SCORE} AS was_high",
-            f"explode(CAST(map({scores}) AS MAP<STRING, BIGINT>)) AS (policy_name, score)",
+    """Per candidate policy and department, how the load of high-risk events would change.
+
+    A candidate is the current policy with its rows of ``weights`` replacing or adding points. The
+    log is read once, however many there are: each candidate starts from the current totals, and
+    is corrected for just the kinds of events that it affects.
+    """
+    kinds = materialize(_event_kinds(logs, current), "event-kinds")
+    cap = literal(current.score_cap)
+    before, after = f"least(uncapped, {cap})", f"least(uncapped + shift, {cap})"
+    was_high, is_high = (f"{score} >= {HIGH_RISK_SCORE}" for score in (before, after))
+    totals = (
+        kinds.groupBy("department")
+        .agg(
+            *named(
+                events="sum(events)",
+                points=f"sum({before} * events)",
+                high=f"sum(if({was_high}, events, 0))",
+            )
         )
+        .withColumn("candidates", weights.agg(F.collect_set("policy_name")).scalar())
+        .selectExpr("* EXCEPT (candidates)", "explode(candidates) AS policy_name")
+    )
+    corrections = _shifts(kinds, weights, current).selectExpr(
+        "policy_name",
+        "department",
+        f"({after} - {before}) * events AS points",
+        f"if({is_high} AND NOT {was_high}, events, 0) AS raised",
+        f"if({was_high} AND NOT {is_high}, events, 0) AS lowered",
+    )
+    return (
+        totals.unionByName(corrections, allowMissingColumns=True)
+        .fillna(0)
         .groupBy("policy_name", "department")
         .agg(
             *named(
                 total_events="sum(events)",
-                avg_score="sum(score * events) / sum(events)",
-                high_risk_events=f"sum(if({is_high}, events, 0))",
-                newly_high=f"sum(if({is_high} AND NOT was_high, events, 0))",
-                no_longer_high=f"sum(if(was_high AND NOT {is_high}, events, 0))",
+                avg_score="sum(points) / sum(events)",
+                high_risk_events="sum(high + raised - lowered)",
+                newly_high="sum(raised)",
+                no_longer_high="sum(lowered)",
             )
         )
     )

@@ -7,6 +7,7 @@ both, dates restrict only events. Scores are never refitted to a slice.
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame
 
@@ -14,8 +15,7 @@ from watchpost.functions.measures import ACTIVITY
 from watchpost.functions.sql import literal, named, one_of
 from watchpost.operators.joins import attach
 from watchpost.operators.measures import DashboardTables, activity, measure_columns
-from watchpost.operators.scenarios import evaluate_in_pages
-from watchpost.sources.scratch import sized
+from watchpost.sources.scratch import scratch_path, sized
 
 # One bit of a bigint for each.
 SLICERS_PER_PASS = 63
@@ -84,9 +84,20 @@ def measures_by_slicer(
     names: Sequence[str],
     per_pass: int = SLICERS_PER_PASS,
 ) -> DataFrame:
-    """The named measures under each filter state, one row per ``slicer_id``."""
-    per_pass = min(per_pass, SLICERS_PER_PASS)
-    return evaluate_in_pages(slicers, per_pass, lambda page: _measure_page(tables, page, names))
+    """The named measures under each filter state, one row per ``slicer_id``.
+
+    One pass over the events serves a whole page of states. If there are more, each page's result
+    is stored before the next is taken, so neither memory nor any plan grows with their number.
+    """
+    pages = batched(slicers, min(per_pass, SLICERS_PER_PASS))
+    first, second = next(pages, ()), next(pages, None)
+    if second is None:
+        return _measure_page(tables, first, names)
+    spark = tables.events.sparkSession
+    path = scratch_path(spark, "sliced-measures")
+    for page in chain([first, second], pages):
+        _measure_page(tables, page, names).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _bit_mask(conditions: Iterable[str]) -> str:

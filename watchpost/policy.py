@@ -67,14 +67,10 @@ class RiskPolicy:
     forest: ForestSettings = ForestSettings()
 
     def with_points(self, factor: str, value: str, points: int) -> Self:
-        """A copy in which one entry is replaced or added.
-
-        ``factor`` is ``sensitivity_level``, ``action``, ``location`` or ``flag``. Any other
-        factor describes nothing that an event has, and changes nothing.
-        """
-        name = _POINTS_FIELD.get(factor)
-        if name is None:
-            return self
+        """A copy in which the points for one value of a factor are replaced or added."""
+        if factor not in _POINTS_FIELD:
+            raise ValueError(f"unknown factor {factor!r}; choose from {list(_POINTS_FIELD)}")
+        name = _POINTS_FIELD[factor]
         return replace(self, **{name: {**getattr(self, name), value: points}})
 
 

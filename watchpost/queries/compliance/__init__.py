@@ -23,8 +23,7 @@ def roster_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each candidate policy would change each department's load of high-risk events."""
     data = Inputs(spark, data_dir)
-    candidates = controls.candidate_policies(data.table("policy_weights"))
-    return controls.policy_backtest(data.logs, candidates)
+    return controls.policy_backtest(data.logs, data.table("policy_weights"))
 
 
 def control_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:

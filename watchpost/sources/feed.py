@@ -43,12 +43,12 @@ def redeliver(feed: DataFrame, feed_dir: str, batches: int) -> int:
 
 
 def receipt_periods(feed: DataFrame, periods: int) -> Iterator[tuple[str, DataFrame]]:
-    """The feed in equal periods of ``received_at``, each named after the times that it covers."""
-    first, last = feed.selectExpr("min(received_at)", "max(received_at)").first()
+    """The feed in equal periods of ``received_at``, under names that change if the feed grows."""
+    first, last, rows = feed.selectExpr("min(received_at)", "max(received_at)", "count(*)").first()
     if first is None:
         return
     span = last + MICROSECOND - first
     for period in range(periods):
         start, end = first + span * period // periods, first + span * (period + 1) // periods
         received = f"received_at >= {literal(start)} AND received_at < {literal(end)}"
-        yield f"received {start.isoformat()} to {end.isoformat()}", feed.where(received)
+        yield f"{start.isoformat()} to {end.isoformat()} of {rows} rows", feed.where(received)
