@@ -8,7 +8,7 @@ from tests.support import assert_same_rows, column, database, frame, records, tu
 from watchpost.model.anomaly import AnomalyFit, peer_anomaly_scores
 from watchpost.model.features import FEATURES, feature_scaling, standardize_features
 from watchpost.model.forest import fit_isolation_forest, group_isolation_scores
-from watchpost.model.storage import load_model, save_model
+from watchpost.model.storage import load_model, save_forest, save_model
 from watchpost.policy import ForestSettings
 from watchpost.queries import models, scoring
 from watchpost.sources.schemas import DOUBLE, TEXT, schema
@@ -119,6 +119,13 @@ def test_a_loaded_model_scores_like_the_fit_and_limits_new_extremes(spark, profi
     assert tuples(model.score(extreme), "anomaly_score", "is_anomaly") == [(100, True), (0, False)]
 
 
+def test_a_new_forest_is_never_loaded_with_an_old_scale(spark, fit, tmp_path):
+    save_model(fit, str(tmp_path))
+    save_forest(fit, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="complete model"):
+        load_model(spark, str(tmp_path))
+
+
 def test_approximate_flags_cut_near_the_exact_percentile(fit):
     rows = records(fit.approximate_flags())
     (cutoff,) = {row["cutoff"] for row in rows}

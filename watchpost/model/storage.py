@@ -61,6 +61,9 @@ def save_model(fit: AnomalyFit, model_dir: str) -> None:
 def load_model(spark: SparkSession, model_dir: str) -> AnomalyModel:
     """Load a saved model. Its size is bounded by the settings that it was fitted with."""
     paths = current_outputs(spark, model_dir)
+    runs = {paths.get(name, "").removesuffix(name) for name in _SCHEMAS}
+    if len(runs) > 1 or "" in runs:
+        raise FileNotFoundError(f"the last save to {model_dir} was not a complete model")
     nodes, scaling, scale = (
         spark.read.schema(declared).parquet(paths[name]) for name, declared in _SCHEMAS.items()
     )
