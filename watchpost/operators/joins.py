@@ -10,14 +10,21 @@ from watchpost.sources.tables import fits_broadcast, small_table
 _SLICES_PER_PARTITION = 8
 
 
-def attach(rows: DataFrame, details: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, details: DataFrame, key: str, how: str = "inner", counted: str | None = None
+) -> DataFrame:
     """Join many rows, ``inner`` or ``left``, to a table that has one row per key.
 
     Details that are small enough are left for Spark to broadcast, and skew does not matter.
-    Otherwise the keys of ``rows`` are counted at once, and each hot key is spread over several
-    tasks. Filter ``rows`` before the call, because Spark moves no filter through the spreading.
+    Otherwise each hot key is spread over several tasks. To find those, the keys of ``rows`` are
+    counted at once, unless the column ``counted`` of the details already holds their counts.
+    Filter ``rows`` before the call, because Spark moves no filter through the spreading.
     """
-    hot = None if rows.isStreaming or fits_broadcast(details) else _hot_keys(rows, key)
+    if rows.isStreaming or fits_broadcast(details):
+        return rows.join(details, key, how)
+    counts = details.select(key, counted) if counted else rows.groupBy(key).count()
+    # Details say nothing about rows without a key, which a left join keeps.
+    hot = _hot_keys(counts.toDF("_hot_key", "count"), null_is_hot=bool(counted) and how == "left")
     if hot is None:
         return rows.join(details, key, how)
 
@@ -33,17 +40,17 @@ def attach(rows: DataFrame, details: DataFrame, key: str, how: str = "inner") ->
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+def _hot_keys(counts: DataFrame, null_is_hot: bool) -> DataFrame | None:
     """The keys with more rows than a slice of the table, and the number of slices that each fills.
 
     There are necessarily fewer such keys than slices, whatever the size of the table.
     """
-    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(*named(_hot_key=key)).count()
+    spark = counts.sparkSession
+    slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     hot = counts.select("_hot_key", F.ceil(share * slices).alias("_ways")).where("_ways > 1")
-    found = hot.collect()
-    return small_table(rows.sparkSession, found, hot.schema) if found else None
+    found = dict(hot.collect()) | ({None: slices} if null_is_hot else {})
+    return small_table(spark, found.items(), hot.schema.toNullable()) if found else None
 
 
 def sort_events(events: DataFrame, *order: Column) -> DataFrame:
