@@ -1,6 +1,7 @@
 """Writing Parquet tables, sizing them, and building small ones."""
 
-import time
+import queue
+import threading
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -29,12 +30,12 @@ def write_measured(
     observation = Observation()
     stored = write_table(rows.observe(observation, *named(**metrics)), path)
     # Observations travel on Spark's listener bus, which lags or drops events when it is overloaded.
-    deadline = time.monotonic() + _OBSERVATION_SECONDS
-    while not observation._jo.future().isCompleted():
-        if time.monotonic() > deadline:
-            return stored, stored.agg(*named(**metrics)).first().asDict()
-        time.sleep(0.002)
-    return stored, observation.get
+    observed = queue.SimpleQueue()
+    threading.Thread(target=lambda: observed.put(observation.get), daemon=True).start()
+    try:
+        return stored, observed.get(timeout=_OBSERVATION_SECONDS)
+    except queue.Empty:
+        return stored, stored.agg(*named(**metrics)).first().asDict()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
