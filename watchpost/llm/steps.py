@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from watchpost.functions.sql import named
 from watchpost.sources.scratch import materialize, materialize_measured
-from watchpost.sources.tables import fits_broadcast
 
 # Once a step is stored nothing reads its shuffle files again. Spark would otherwise keep them
 # until its next garbage collection, and a job would need the disk space of all its steps together.
@@ -47,8 +46,11 @@ def store_measured(
 
 
 def as_lookup(narrow: DataFrame) -> DataFrame:
-    """Mark the side of a join that is to be hashed, so that the wide side need not be sorted."""
-    return narrow if fits_broadcast(narrow) else narrow.hint("shuffle_hash")
+    """Mark the side of a join that is to be hashed, so that the wide side need not be sorted.
+
+    Such a side grows with the corpus, so it is never broadcast: small runs use the plan of large.
+    """
+    return narrow.hint("shuffle_hash")
 
 
 def lay_end_to_end(rows: DataFrame, order: Sequence[str], length: str) -> DataFrame:
