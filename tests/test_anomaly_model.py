@@ -9,6 +9,7 @@ from watchpost.model.anomaly import AnomalyFit, peer_anomaly_scores
 from watchpost.model.features import FEATURES, feature_scaling, standardize_features
 from watchpost.model.forest import fit_isolation_forest, group_isolation_scores
 from watchpost.model.storage import load_model, save_forest, save_model
+from watchpost.model.trees import grow
 from watchpost.policy import ForestSettings
 from watchpost.queries import models, scoring
 from watchpost.sources.schemas import DOUBLE, TEXT, schema
@@ -93,6 +94,33 @@ def test_trees_draw_from_the_whole_of_a_large_population(spark):
     assert abs(np.mean(errors)) < 0.01 and np.std(errors) < 0.035
 
 
+def test_each_tree_grows_on_its_own_smallest_lots(spark):
+    population = spark.range(100_000).selectExpr("string(id) AS employee_id", "double(id) AS x")
+    lots = population.selectExpr(*(f"xxhash64(42, {tree}, employee_id)" for tree in range(30)))
+    samples = np.array([np.argsort(own)[:256] for own in lots.toArrow().columns], float)
+    wanted = grow(samples[:, :, None], range(30), seed=42)
+    for profiles in (population, population.repartition(7)):
+        nodes = fit_isolation_forest(profiles, 100_000, features=["x"], settings=SMALL_FOREST)
+        assert sorted(tuples(nodes)) == sorted(tuples(wanted))
+
+
+def test_the_largest_finite_features_are_not_clipped(spark):
+    values = [-1.5e308, 0.0, 1e308, 1.5e308]
+    extremes = frame(spark, PROFILE, ({FEATURES[0]: value} for value in values))
+    standardized = standardize_features(extremes, feature_scaling(extremes))
+    plain = np.array(values) / 1e308
+    assert column(standardized, FEATURES[0]) == pytest.approx((plain - plain.mean()) / plain.std())
+
+
+def test_one_huge_size_costs_a_saved_model_no_digit(spark, tmp_path):
+    rows = workforce(150)
+    rows[7]["total_download_mb"] = 1e18
+    fit = AnomalyFit(frame(spark, PROFILE, rows), settings=SMALL_FOREST)
+    save_model(fit, str(tmp_path))
+    loaded = load_model(spark, str(tmp_path)).score(fit.profiles)
+    assert sorted(tuples(loaded)) == sorted(tuples(fit.scores))
+
+
 def test_the_saved_nodes_reproduce_the_scores_from_standardized_features(spark, awkward_dir):
     saved = records(scoring.isolation_forest_model(spark, awkward_dir))
     nodes = {(node["tree"], node["node"]): node for node in saved}

@@ -19,6 +19,13 @@ POOLS = arrays(
 )
 
 
+def grow_on(pool, numbers, sample_size, seed):
+    """Trees on samples that hold the same points in whichever order the pool has them."""
+    by_value, size = np.lexsort(pool.T), min(sample_size, len(pool))
+    draws = (np.random.default_rng(n).choice(by_value, size, replace=False) for n in numbers)
+    return grow(np.array([pool[np.sort(drawn)] for drawn in draws]), numbers, seed)
+
+
 def nodes_by_place(nodes):
     return {(node["tree"], node["node"]): node for node in nodes.to_pylist()}
 
@@ -44,7 +51,7 @@ def test_expected_depth():
 @given(POOLS)
 @settings(deadline=None, database=None)
 def test_every_node_describes_the_points_that_reach_it(pool):
-    nodes = nodes_by_place(grow(pool, [4], sample_size=64, seed=1))
+    nodes = nodes_by_place(grow_on(pool, [4], sample_size=64, seed=1))
     height = math.ceil(math.log2(max(len(pool), 2)))
 
     def check(number, points):
@@ -62,15 +69,15 @@ def test_every_node_describes_the_points_that_reach_it(pool):
 
 def test_a_tree_depends_on_neither_the_order_of_the_pool_nor_the_other_trees():
     pool = np.random.default_rng(0).normal(size=(500, 4))
-    together = nodes_by_place(grow(pool, [0, 1, 2], 32, seed=5))
-    alone = nodes_by_place(grow(pool[::-1], [1], 32, seed=5))
+    together = nodes_by_place(grow_on(pool, [0, 1, 2], 32, seed=5))
+    alone = nodes_by_place(grow_on(pool[::-1], [1], 32, seed=5))
     assert alone == {place: node for place, node in together.items() if place[0] == 1}
-    assert alone != nodes_by_place(grow(pool, [1], 32, seed=6))
+    assert alone != nodes_by_place(grow_on(pool, [1], 32, seed=6))
 
 
 def test_splits_are_uniform_over_the_varying_features_and_their_range():
     pool = np.array([[0.0, 5.0, 0.0, 0.0], [1.0, 5.0, 1.0, 1.0]])
-    roots = [node for node in grow(pool, range(3000), 2, seed=3).to_pylist() if node["node"] == 1]
+    roots = [node for node in grow_on(pool, range(3000), 2, seed=3).to_pylist() if node["node"] == 1]
     chosen = Counter(root["feature"] for root in roots)
     assert chosen == pytest.approx({0: 1000, 2: 1000, 3: 1000}, rel=0.1)
     quartiles = np.quantile([root["threshold"] for root in roots], [0.25, 0.5, 0.75])
@@ -81,7 +88,7 @@ def test_splits_are_uniform_over_the_varying_features_and_their_range():
 def test_paths_and_shapley_values_match_their_definitions(sample_size, feature_count):
     pool = np.random.default_rng(2).lognormal(size=(300, feature_count)).round(1)
     pool[:, 1] = 3.0
-    table = grow(pool, range(3), sample_size, seed=9)
+    table = grow_on(pool, range(3), sample_size, seed=9)
     nodes, forest, point = nodes_by_place(table), Forest(table), pool[17]
     features = range(feature_count)
     worth = {

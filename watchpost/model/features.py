@@ -1,6 +1,7 @@
 """The profile columns that models read, and their common scale."""
 
 import math
+import sys
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -37,9 +38,15 @@ class Scaling(NamedTuple):
 
 
 def feature_values(features: Sequence[str] = FEATURES) -> dict[str, str]:
-    """Each feature as a finite double, with 0 for a missing value."""
+    """Each feature as a double. A missing value is 0, and an infinity the nearest finite value."""
+    largest = literal(sys.float_info.max)
     filled = {name: f"coalesce({known(f'double({name})')}, 0D)" for name in features}
-    return {name: f"least(greatest({value}, -1e300), 1e300)" for name, value in filled.items()}
+    return {name: f"least(greatest({filled[name]}, -{largest}), {largest})" for name in features}
+
+
+def standard_score(value: str, mean: str, stddev: str) -> str:
+    """A value in standard deviations from the mean. Halving is exact, and rules out overflow."""
+    return f"try_divide({value} / 2 - {mean} / 2, {stddev} / 2)"
 
 
 def feature_matrix(
@@ -56,13 +63,12 @@ def feature_scaling(profiles: DataFrame, features: Sequence[str] = FEATURES) ->
     squares fit decimals, whose addition does not depend on order.
     """
     matrix = feature_matrix(profiles, (), features)
-    ranges = matrix.agg(
-        *named(**{name: f"array(min({name}), max({name}) - min({name}))" for name in features})
-    ).first()
+    halved = {x: f"array(min({x}) / 2, max({x}) / 2 - min({x}) / 2)" for x in features}
+    ranges = matrix.agg(*named(**halved)).first()
 
     def power_sums(name: str) -> str:
         low, span = map(literal, ranges[name])
-        unit = f"coalesce(try_divide({name} - {low}, {span}), 0D)"
+        unit = f"coalesce(try_divide({name} / 2 - {low}, {span}), 0D)"
         sums = [f"sum(try_cast(power({unit}, {power}) AS DECIMAL(25, 24)))" for power in (1, 2)]
         return f"struct(count(*), {', '.join(sums)})"
 
@@ -73,7 +79,8 @@ def feature_scaling(profiles: DataFrame, features: Sequence[str] = FEATURES) ->
         if total is None:
             return Scaling(0.0, 0.0)
         variance = squares / count - (total / count) ** 2
-        return Scaling(low + span * float(total / count), span * math.sqrt(max(variance, 0)))
+        mean, stddev = low + span * float(total / count), span * math.sqrt(max(variance, 0))
+        return Scaling(2 * mean, 2 * stddev)
 
     return {name: scaling(name) for name in features}
 
@@ -84,7 +91,7 @@ def standardize_features(
     """Each feature in standard deviations from its mean. A constant feature gives 0."""
     values = feature_values(list(scaling))
     standardized = {
-        name: f"({values[name]} - {literal(mean)}) / {literal(stddev)}" if stddev else "0D"
+        name: standard_score(values[name], literal(mean), literal(stddev)) if stddev else "0D"
         for name, (mean, stddev) in scaling.items()
     }
     return profiles.select(*keep, *named(**standardized))

@@ -36,6 +36,13 @@ PROFILES_PER_TASK = 50_000
 _RAW_SCORE = "-power(2, -relative_path)"
 
 
+def _highest_useful_lot(sample_size: int, population: str) -> str:
+    """A bound on a tree's ``sample_size`` smallest lots, which fails with a chance below 1e-30."""
+    expected = sample_size + 12 * math.sqrt(sample_size) + 60
+    share = f"{literal(expected)} / greatest({population}, 1)"
+    return f"coalesce(try_cast(({share} - 0.5D) * power(2, 64) AS BIGINT), {2**63 - 1})"
+
+
 def _grow_in_blocks(
     profiles: DataFrame,
     key: Sequence[str],
@@ -46,33 +53,47 @@ def _grow_in_blocks(
 ) -> DataFrame:
     """The nodes of one forest per group, where ``population`` gives a row's group size.
 
-    A task grows a block of trees. Each block gets its own uniform pool of the group, about as
-    large as its trees' samples together, and its trees draw from that. Every profile is equally
-    likely to be drawn, yet neither the shuffle nor any task grows with the population.
+    Every profile has a lot for every tree, ``xxhash64(seed, tree, key)``, and a tree's sample is
+    the profiles with its smallest lots. A task grows a block of trees. Profiles whose lots are too
+    high for all of them stay out of the shuffle, so no task grows with the population; the task
+    checks that this has cost no tree any of its sample.
     """
     tree_count, sample_size, seed = settings.trees, settings.sample_size, settings.seed
     blocks = math.ceil(tree_count / TREES_PER_TASK)
-    pool_size = TREES_PER_TASK * max(sample_size, 256)
-    lot = f"pmod(xxhash64({literal(seed)}, block, {', '.join(key)}), greatest({population}, 1))"
+    lots = ", ".join(
+        f"xxhash64({literal(seed)}, block + {offset}, {', '.join(key)})"
+        for offset in range(0, tree_count, blocks)
+    )
 
-    def grow_block(pool: pa.Table) -> pa.Table:
-        numbers = range(pool["block"][0].as_py(), tree_count, blocks)
-        nodes = grow(as_matrix(pool.select(features).columns), numbers, sample_size, seed)
+    def grow_block(drawn: pa.Table) -> pa.Table:
+        numbers = range(drawn["block"][0].as_py(), tree_count, blocks)
+        size = min(sample_size, drawn["population"][0].as_py())
+        by_tree = drawn["lots"].combine_chunks().flatten().to_numpy().reshape(len(drawn), -1).T
+        by_tree = by_tree[: len(numbers)]
+        if ((by_tree <= drawn["highest_lot"][0].as_py()).sum(axis=1) < size).any():
+            raise RuntimeError("there are fewer profiles than were counted")
+        points = as_matrix(drawn.select(features).columns)
+        nodes = grow(points[by_tree.argsort(axis=1)[:, :size]], numbers, seed)
         for name in group:
-            nodes = nodes.append_column(name, pa.repeat(pool[name][0], len(nodes)))
+            nodes = nodes.append_column(name, pa.repeat(drawn[name][0], len(nodes)))
         return nodes
 
-    pools = (
+    draw = {
+        "lots": f"array({lots})",
+        "population": population,
+        "highest_lot": _highest_useful_lot(sample_size, population),
+    }
+    drawn = (
         profiles.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
-        .where(f"{lot} < {pool_size}")
-        .select(*group, "block", *named(**feature_values(features)))
+        .select(*group, "block", *named(**draw, **feature_values(features)))
+        .where("array_min(lots) <= highest_lot")
     )
     if group:
-        pools = pools.repartition(task_count(profiles), *group, "block")
+        drawn = drawn.repartition(task_count(profiles), *group, "block")
     else:
-        pools = pools.repartitionById(blocks, "block")
+        drawn = drawn.repartitionById(blocks, "block")
     node_schema = schema(NODES, pick(profiles.schema, *group))
-    return pools.groupBy(*group, "block").applyInArrow(grow_block, node_schema)
+    return drawn.groupBy(*group, "block").applyInArrow(grow_block, node_schema)
 
 
 def fit_isolation_forest(

@@ -1,7 +1,8 @@
 """Saving a fitted anomaly model as plain tables, and loading it again.
 
-A model is published as ``nodes`` (the trees, with thresholds on the standard scale), ``scaling``
-(each feature's mean and standard deviation) and ``scale`` (the raw score range and cut-off).
+A model is published as ``nodes`` (the trees), ``scaling`` (each feature's mean and standard
+deviation) and ``scale`` (the raw score range and cut-off). A node has its ``threshold`` on the
+standard scale, for people to read. Scaling loses digits, so scores use its ``raw_threshold``.
 """
 
 from collections.abc import Mapping
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchpost.functions.sql import columns, lookup
 from watchpost.model.anomaly import AnomalyFit, AnomalyModel, ScoreScale
-from watchpost.model.features import FEATURES, Scaling, feature_scaling
+from watchpost.model.features import FEATURES, Scaling, feature_scaling, standard_score
 from watchpost.model.forest import NODES, collect_forest
 from watchpost.model.trees import LEAF
 from watchpost.sources.publishing import current_outputs, publishing
@@ -18,7 +19,7 @@ from watchpost.sources.schemas import DOUBLE, TEXT, schema
 from watchpost.sources.tables import small_table, write_table
 
 _SCHEMAS = {
-    "nodes": schema(NODES, feature=TEXT),
+    "nodes": schema(NODES, feature=TEXT, raw_threshold=DOUBLE),
     "scaling": schema(feature=TEXT, mean=DOUBLE, stddev=DOUBLE),
     "scale": schema(lowest=DOUBLE, highest=DOUBLE, cutoff=DOUBLE),
 }
@@ -40,8 +41,9 @@ def _write_forest(fit: AnomalyFit, folder: str) -> DataFrame:
 
     mean, stddev = _scaling_of_node(scaling)
     nodes = fit.nodes.withColumns(columns(feature=lookup("feature", dict(enumerate(FEATURES)))))
-    nodes = nodes.withColumns(columns(threshold=f"try_divide(threshold - {mean}, {stddev})"))
-    return write_table(nodes, f"{folder}/nodes")
+    standard = standard_score("threshold", mean, stddev)
+    nodes = nodes.withColumns(columns(threshold=standard, raw_threshold="threshold"))
+    return write_table(nodes, f"{folder}/nodes").drop("raw_threshold")
 
 
 def save_forest(fit: AnomalyFit, model_dir: str) -> DataFrame:
@@ -64,13 +66,11 @@ def load_model(spark: SparkSession, model_dir: str) -> AnomalyModel:
     runs = {paths.get(name, "").removesuffix(name) for name in _SCHEMAS}
     if len(runs) > 1 or "" in runs:
         raise FileNotFoundError(f"the last save to {model_dir} was not a complete model")
-    nodes, scaling, scale = (
-        spark.read.schema(declared).parquet(paths[name]) for name, declared in _SCHEMAS.items()
+    nodes, scale = (
+        spark.read.schema(_SCHEMAS[name]).parquet(paths[name]) for name in ("nodes", "scale")
     )
+    if not nodes.where("feature IS NOT NULL AND raw_threshold IS NULL").isEmpty():
+        raise ValueError(f"the model in {model_dir} lacks raw thresholds; fit and save it again")
     position = lookup("feature", {name: index for index, name in enumerate(FEATURES)}, LEAF)
-    unscaled = (
-        nodes.join(scaling, "feature", "left")
-        .withColumns(columns(threshold="threshold * stddev + mean", feature=position))
-        .select(*NODES.names)
-    )
-    return AnomalyModel(collect_forest(unscaled), ScoreScale(*scale.first()))
+    unscaled = nodes.withColumns(columns(threshold="raw_threshold", feature=position))
+    return AnomalyModel(collect_forest(unscaled.select(*NODES.names)), ScoreScale(*scale.first()))

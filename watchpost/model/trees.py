@@ -31,19 +31,17 @@ def expected_depth(size: np.ndarray) -> np.ndarray:
     return np.where(size > 2, estimate, size == 2)
 
 
-def grow(pool: np.ndarray, numbers: Sequence[int], sample_size: int, seed: int) -> pa.Table:
-    """Grow the trees with these numbers, each on its own sample of the pool.
+def grow(samples: np.ndarray, numbers: Sequence[int], seed: int) -> pa.Table:
+    """Grow the trees with these numbers, each on its own matrix of ``samples``.
 
     All of them advance one level at a time. The result has a row per node, and does not depend
-    on the order of the pool. ``feature`` is a column number, or ``LEAF``.
+    on the order within a sample. ``feature`` is a column number, or ``LEAF``.
     """
-    pool = pool[np.lexsort(pool.T)]
-    drawn = min(sample_size, len(pool))
+    drawn = samples.shape[1]
     height = math.ceil(math.log2(max(drawn, 2)))
     width = 2 ** (height + 1)
-    generators = [np.random.default_rng([seed, number]) for number in numbers]
-    points = pool[np.concatenate([g.choice(len(pool), drawn, replace=False) for g in generators])]
-    draws = np.concatenate([g.random((width, 2)) for g in generators])
+    points = np.concatenate(samples)
+    draws = np.concatenate([np.random.default_rng([seed, n]).random((width, 2)) for n in numbers])
 
     # A place is a node of one tree: tree index * width + node number.
     place = np.repeat(np.arange(len(numbers)) * width + 1, drawn)
