@@ -43,6 +43,13 @@ def test_exact_sum_is_the_decimal_sum_under_any_partitioning(spark):
         assert tuples(total) == [(10_000.0,)]
 
 
+def test_a_total_near_a_trillion_does_not_depend_on_partitioning(spark):
+    rows = numbers(spark, [333_333_333.33, 0.07] * 3000)
+    totals = {tuples(rows.repartition(n).selectExpr(numeric.exact_sum("x")))[0] for n in (1, 3, 7)}
+    assert totals == {(1_000_000_000_200.0,)}
+    assert tuples(numbers(spark, [1e303]).selectExpr(numeric.exact_sum("x"))) == [(1e303,)]
+
+
 @pytest.mark.parametrize(
     ("values", "total"),
     [([], None), ([1e-9, 2e-9], 3e-9), ([1e30, 1e30], 2e30), ([1.0, math.inf], math.inf)],

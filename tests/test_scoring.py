@@ -129,3 +129,9 @@ def test_an_unlisted_resource_stays_without_a_sensitivity(spark):
     classified = prepare.classify_sensitivity(feed, standard_catalog(spark))
     levels = dict(tuples(classified, "resource_type", "sensitivity_level"))
     assert levels == {"Salary_Data": "Highly Confidential", "salary_data": None, None: None}
+
+
+def test_decimal_halves_of_a_size_go_to_the_even_digit(spark):
+    sizes = {0.545: 0.54, 0.575: 0.58, 1.015: 1.02, 0.025: 0.02, 0.5451: 0.55}
+    feed = frame(spark, ACCESS_FEED, ({"action": "COPY", "size_mb": size} for size in sizes))
+    assert column(prepare.derive_transfer_fields(feed), "download_size_mb") == list(sizes.values())

@@ -2,11 +2,15 @@
 
 Sizes and scores are decimal quantities stored as doubles. A plain sum of them depends on the
 order of the rows, which would let partitioning decide ties, limits and roundings. Here they are
-added as whole millionths, which a double holds exactly, so the sum is exact and still runs at the
-speed of a double. Anything finer is added separately, and very large sums lose precision like any
-double instead of overflowing.
+added in two parts, whole units and whole millionths. Both sums are exact, for totals up to 9e15
+and for more than 1e13 rows, and run at the speed of the processor's own arithmetic. Anything finer
+is added separately, and larger totals lose precision like any double instead of overflowing.
 """
 
+# Millionths are scaled down by a power of two. That changes no digit, and no total can overflow.
+_ONE_MILLIONTH = f"{2**-20!r}D"
+_ONE_UNIT = f"{1e6 * 2**-20!r}D"
+
 
 def known(value: str) -> str:
     """The value, with NaN as null. Spark would rank NaN above every number."""
@@ -18,19 +22,22 @@ def millionths(value: str) -> str:
     return f"rint(({value}) * 1e6)"
 
 
-def _summed_millionths(value: str) -> str:
-    whole = millionths(value)
-    return f"(sum({whole}) + sum(nanvl({value} - {whole} / 1e6, 0D)) * 1e6)"
+def _scaled_sum(value: str) -> str:
+    units = f"rint({value})"
+    fraction = f"nanvl({millionths(f'{value} - {units}')}, 0D)"
+    finer = f"if(abs({value}) < 9e9, {value} - ({units} * 1e6 + {fraction}) / 1e6, 0D)"
+    exact = f"sum({units}) * {_ONE_UNIT} + sum(bigint({fraction})) * {_ONE_MILLIONTH}"
+    return f"({exact} + sum({finer}) * {_ONE_UNIT})"
 
 
 def exact_sum(value: str) -> str:
     """The sum, whatever the order of the rows. Null without values."""
-    return f"({_summed_millionths(value)} / 1e6)"
+    return f"({_scaled_sum(value)} / {_ONE_UNIT})"
 
 
 def exact_mean(value: str) -> str:
     """The mean from a single division, so that an exact half stays one. Null without values."""
-    return f"try_divide({_summed_millionths(value)}, count({value}) * 1e6)"
+    return f"try_divide({_scaled_sum(value)}, count({value}) * {_ONE_UNIT})"
 
 
 def exact_ratio(dividend: str, divisor: str) -> str:
@@ -44,5 +51,5 @@ def percentage(part: str, whole: str) -> str:
 
 
 def round_half_even(value: str) -> str:
-    """The value to 2 places, halves to even. Reports use ``round``: halves away from zero."""
+    """A computed score to 2 places, halves to even. Decimal inputs need ``bround`` instead."""
     return f"(rint(({value}) * 100) / 100)"

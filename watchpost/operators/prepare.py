@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from watchpost.functions.calendar import EVENT_DAY, day_name
 from watchpost.functions.events import IS_TRANSFER
-from watchpost.functions.numeric import known, round_half_even
+from watchpost.functions.numeric import known
 from watchpost.functions.sql import columns, literal
 from watchpost.operators.joins import attach
 from watchpost.sources.schemas import ACCESS_LOGS
@@ -40,7 +40,7 @@ def flag_off_hours(
 
 def derive_transfer_fields(feed: DataFrame) -> DataFrame:
     """Add ``download_size_mb``, which is 0 unless the action moves data, and ``vpn_used``."""
-    size = f"if({IS_TRANSFER}, {round_half_even(known('size_mb'))}, 0D)"
+    size = f"if({IS_TRANSFER}, bround({known('size_mb')}, 2), 0D)"
     return feed.withColumns(columns(download_size_mb=size, vpn_used="location <=> 'VPN'"))
 
 

@@ -9,7 +9,8 @@ SELECT DISTINCT ON (log_id)
     resource_type, sensitivity_level, action, location,
     CASE
         WHEN action IN ('DOWNLOAD', 'COPY', 'SHARE')
-        THEN if(isnan(size_mb), NULL, round_even(size_mb * 100, 0) / 100) ELSE 0
+        THEN round_even((TRY_CAST(size_mb::VARCHAR AS DECIMAL(34, 18)) * 100)::DOUBLE, 0) / 100
+        ELSE 0
     END AS download_size_mb,
     session_duration_min, access_failed, ip_address, device_type,
     coalesce(location = 'VPN', FALSE) AS vpn_used,
