@@ -53,6 +53,25 @@ def test_a_malformed_file_fails_the_read(spark, tmp_path, text):
         csv_files.read_csv(spark, f"{tmp_path}/bad.csv", schema(a=INT, b=INT)).collect()
 
 
+def test_a_large_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path):
+    def read():
+        return csv_files.read_csv(spark, str(tmp_path), schema(a=INT, b=TEXT))
+
+    text = 'a,"b" ' + "x" * 200
+    lines = "a,b\n" + '1,"{}"\n'.format(text.replace('"', '""')) * 50_000
+    (tmp_path / "plain lines.csv").write_text(lines)
+    assert read().selectExpr("spark_partition_id()").distinct().count() == 3
+
+    (tmp_path / "broken lines.csv").write_text(f'{lines}2,"two\n3,lines"\n')
+    (tmp_path / "small.csv").write_text('a,b\n4,"\n"\n')
+    counts = sorted(tuples(read().groupBy("a", "b").count()))
+    assert counts == [(1, text, 100_000), (2, "two\n3,lines", 1), (4, "\n", 1)]
+
+    (tmp_path / "malformed.csv").write_text(f"{lines}5\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read().groupBy("a", "b").count().collect()
+
+
 def test_a_good_line_is_typed_and_its_text_untouched(spark):
     long_name = 'x,""' * 20_000
     line = GOOD_LOG_LINE.replace("IT", f'"{long_name}"').replace("E1", '""').replace("VPN", " VPN ")

@@ -5,18 +5,35 @@ Text keeps its commas, quotes, line breaks and padding. Null is an empty field a
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from watchpost.sources import schemas
 from watchpost.sources.publishing import current_outputs
 
-# A file that may hold line breaks cannot be split, so its size decides how well it reads.
+# A file with a line break inside a field cannot be split, so its size decides how well it reads.
 ROWS_PER_FILE = 1_000_000
+# By default Spark gives a task at least this much, so smaller files need no examining.
+SMALLEST_SPLIT_BYTES = 4 << 20
 
 _DIALECT = {"header": True, "escape": '"'}
 # Spark turns "" into null unless null is given some other spelling. These are Unicode
 # noncharacters, which are reserved for just such internal use.
 _UNUSED_TEXT = "\ufdd0\uffff\ufdd0"
+_FIELD = '(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
+
+def _splittable_files(spark: SparkSession, path: str) -> list[str]:
+    """The large files in which every line is a whole record, found by many tasks at once."""
+    line = F.col("value")
+    files = (
+        spark.read.text(path)
+        .where(F.col("_metadata.file_size") > SMALLEST_SPLIT_BYTES)
+        .groupBy("_metadata.file_path")
+        .agg(F.bool_and(~line.contains('"') | line.rlike(_WHOLE_RECORD)))
+    )
+    return [name for name, is_splittable in files.collect() if is_splittable]
 
 
 def read_csv(
@@ -24,16 +41,25 @@ def read_csv(
 ) -> DataFrame:
     """A CSV file or a folder of them. A wrong header or a malformed row fails the read.
 
-    Turn ``multiline`` off if no field holds a line break; Spark can then split large files.
+    A large file is parsed by many tasks, unless a first look finds a line break inside a field.
+    Turn ``multiline`` off to promise that there is none, and to skip that look.
     """
-    return spark.read.schema(schema).csv(
-        path,
-        **_DIALECT,
-        nullValue=_UNUSED_TEXT,
-        multiLine=multiline,
-        enforceSchema=False,
-        mode="FAILFAST",
-    )
+
+    def parse(whole_files: bool) -> DataFrame:
+        return spark.read.schema(schema).csv(
+            path,
+            **_DIALECT,
+            nullValue=_UNUSED_TEXT,
+            multiLine=whole_files,
+            enforceSchema=False,
+            mode="FAILFAST",
+        )
+
+    splittable = _splittable_files(spark, path) if multiline else []
+    if not splittable:
+        return parse(multiline)
+    is_split = F.col("_metadata.file_path").isin(splittable)
+    return parse(False).where(is_split).union(parse(True).where(~is_split))
 
 
 def _as_text(field: StructField) -> str:
