@@ -1,6 +1,7 @@
 """The monitors under restarts, repeats and every order of delivery."""
 
 from itertools import batched
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,6 +21,7 @@ from tests.support import (
 )
 from watchpost.queries.inputs import Inputs
 from watchpost.sources.schemas import ACCESS_FEED
+from watchpost.sources.scratch import scratch_path
 from watchpost.sources.store import Store
 from watchpost.sources.tables import standard_catalog
 from watchpost.streaming.aggregates import HourlyDepartmentRisk, LiveProfiles, LiveSessions
@@ -147,6 +149,32 @@ def test_an_event_that_bridges_two_sessions_leaves_no_fragment(spark, state_dir)
     ]
 
 
+def test_a_stale_repeat_widens_no_look_back_and_rewrites_no_session(spark, state_dir):
+    horizons = []
+
+    class Watched(LiveSessions):
+        def update(self, batch, events, earliest):
+            horizons.append(earliest)
+            super().update(batch, events, earliest)
+
+    history = [event(str(hour), at(hours=hour)) for hour in range(0, 100, 2)]
+    monitor = Watched(spark, state_dir, standard_catalog(spark))
+    sessions = feed_in(monitor, history, [history[0], event("new", at(hours=91), at(hours=99))])
+    assert sessions.count() == 51 and horizons == [at(), at(hours=91)]
+    assert [part.rows for part in monitor.store.parts(monitor.sessions)] == [50, 1]
+
+
+def test_a_batch_leaves_no_working_files_and_replaced_folders_are_named(no_broadcast, state_dir):
+    scratch = Path(scratch_path(no_broadcast, "probe").removeprefix("file:")).parent
+    before, monitor = set(scratch.iterdir()), BruteForceAlerts(no_broadcast, state_dir)
+    feed_in(monitor, *([event(str(n), at(minutes=n), access_failed=True)] for n in range(2)))
+    assert set(scratch.iterdir()) == before
+    replaced = [f"{state_dir}/{part.folder}" for part in monitor.store.parts(monitor.ledger)]
+    assert monitor.store.unused_paths() == []
+    monitor.store.compact(monitor.ledger)
+    assert monitor.store.unused_paths() == replaced
+
+
 def test_failures_that_arrive_after_the_transfer_still_raise_its_alert(spark, state_dir):
     transfer = event("T", at(), action="COPY", access_failed=False)
     minutes = [-30.001, -30, -1, 0, -5]

@@ -36,15 +36,19 @@ def activity_spans(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
     )
 
 
-def merge_spans(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Merge an account's spans of separate events wherever they overlap or lie within the gap."""
+def chain_spans(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Give an account's spans one ``session`` wherever they overlap or lie within the gap."""
     in_order = "PARTITION BY employee_id ORDER BY session_start"
     earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     opens = f"session_start > max(session_end) OVER ({earlier}) + {literal(gap)}"
+    session = f"count_if(opens) OVER ({in_order})"
+    return spans.withColumns(columns(opens=opens)).withColumns(columns(session=session))
+
+
+def sum_sessions(chained: DataFrame) -> DataFrame:
+    """One row per session, from chained spans of separate events."""
     return (
-        spans.withColumns(columns(opens=opens))
-        .withColumns(columns(session=f"count_if(opens) OVER ({in_order})"))
-        .groupBy("employee_id", "session")
+        chained.groupBy("employee_id", "session")
         .agg(
             *named(
                 session_start="min(session_start)",
@@ -61,4 +65,4 @@ def merge_spans(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 def access_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """One row per session. An event more than ``gap`` after the previous one starts a new one."""
-    return merge_spans(activity_spans(events, gap), gap)
+    return sum_sessions(chain_spans(activity_spans(events, gap), gap))

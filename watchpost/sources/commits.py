@@ -16,11 +16,30 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._files, self._folder = FileSystem(spark, root), f"{root}/commits"
-        self.version, self.state = 0, {}
-        if names := self._files.list_names(self._folder):
-            self.version = int(names[-1].removesuffix(".json"))
-            self.state = json.loads(self._files.read_text(f"{self._folder}/{names[-1]}"))
+        self.version, _ = self._search()
+        self.state = {}
+        if self.version:
+            self.state = json.loads(self._files.read_text(self._path(self.version)))
 
     def commit(self, state: dict) -> None:
-        self._files.create_text(f"{self._folder}/{self.version + 1:08d}.json", json.dumps(state))
+        self._files.create_text(self._path(self.version + 1), json.dumps(state))
         self.version, self.state = self.version + 1, state
+
+    def superseded(self) -> list[str]:
+        """The commits that no search for the current or any later version will look at."""
+        latest, visited = self._search()
+        paths = {f"{self._folder}/{name}" for name in self._files.list_names(self._folder)}
+        return sorted(path for path in paths - visited if path < self._path(latest))
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/{version:08d}.json"
+
+    def _search(self) -> tuple[int, set[str]]:
+        """The highest version, found bit by bit without a listing, and the commits on the way."""
+        found = [0]
+        while self._files.exists(self._path(doubled := max(2 * found[-1], 1))):
+            found.append(doubled)
+        for bit in reversed(range(found[-1].bit_length() - 1)):
+            if self._files.exists(self._path(higher := found[-1] | 1 << bit)):
+                found.append(higher)
+        return found[-1], set(map(self._path, found))

@@ -1,6 +1,8 @@
 """Small files and folders on whichever file system a Spark path names."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +53,13 @@ class FileSystem:
         self._system.mkdirs(self._path(folder))
         self._system.deleteOnExit(self._path(folder))
         return folder
+
+    @contextmanager
+    def folder_for_block(self, parent: str) -> Iterator[str]:
+        """Create a uniquely named folder, which is removed when the block ends."""
+        folder = f"{parent}/step-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)

@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,7 @@ from watchpost.sources.files import FileSystem
 from watchpost.sources.tables import fits_broadcast, write_measured, write_table
 
 _run_folders: dict[str, str] = {}
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,16 +25,31 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="watchpost-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the run exits."""
+def _run_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _run_folders:
         _run_folders[shared] = FileSystem(spark, shared).create_temporary_folder(shared)
-    return f"{_run_folders[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return _run_folders[shared]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder, which lasts until the run or ``scratch_step`` ends."""
+    return f"{_step_folder.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Working files that are made within the block are removed when it ends."""
+    parent = _run_folder(spark)
+    with FileSystem(spark, parent).folder_for_block(parent) as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from watchpost.functions.calendar import MICROSECOND, time_slot
 from watchpost.functions.sql import literal
 from watchpost.sources.commits import CommitLog
+from watchpost.sources.files import FileSystem
 from watchpost.sources.schemas import FLAG, LONG, TEXT, schema
 from watchpost.sources.scratch import materialize
 from watchpost.sources.tables import fits_broadcast, small_table, write_measured
@@ -109,6 +110,23 @@ class Store:
         rows = self._newest(table, parts, earliest, keys)
         return rows.where("NOT _removed").selectExpr(*table.schema.names)
 
+    def changed(self, table: Table, rows: DataFrame, since: datetime | None = None) -> DataFrame:
+        """Those of the rows that the table does not hold already, from ``since`` on."""
+        return rows.selectExpr(*table.schema.names).subtract(self.read(table, since))
+
+    def unused_paths(self) -> list[str]:
+        """The replaced folders and old commits, which retention may clear once reads are over."""
+        files = FileSystem(self.spark, self.root)
+        in_force = self._log.state.get("parts", {})
+        folders = {
+            f"{table}/{name}"
+            for table in in_force
+            for name in files.list_names(f"{self.root}/{table}")
+            if int(name.partition("-")[0]) <= self.version
+        }
+        folders -= {Part(*part).folder for parts in in_force.values() for part in parts}
+        return [f"{self.root}/{folder}" for folder in sorted(folders)] + self._log.superseded()
+
     def apply(self, change: Callable[["Batch"], object], name: str | None = None) -> bool:
         """Commit what ``change`` writes, unless a batch of that name has been applied already."""
         if name in self.applied:

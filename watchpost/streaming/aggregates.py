@@ -11,7 +11,7 @@ from watchpost.functions.numeric import exact_sum
 from watchpost.functions.sql import named
 from watchpost.operators.prepare import attach_department, derive_risk_factors
 from watchpost.operators.rules import score_events
-from watchpost.operators.sessions import SESSION_GAP, activity_spans, merge_spans
+from watchpost.operators.sessions import SESSION_GAP, activity_spans, chain_spans, sum_sessions
 from watchpost.plans.stored_profiles import PROFILED_EVENT, PROFILES, add_to_profiles
 from watchpost.sources.schemas import DOUBLE, INT, LONG, SCORED_EVENTS, TEXT, TIME, pick, schema
 from watchpost.sources.store import Batch, Table
@@ -30,7 +30,7 @@ class LiveProfiles(Monitor):
         logs = derive_risk_factors(feed.where(HAS_EMPLOYEE), self.catalog)
         return score_events(logs, self.policy)
 
-    def update(self, batch: Batch, events: DataFrame, first_received: datetime) -> None:
+    def update(self, batch: Batch, events: DataFrame, earliest: datetime) -> None:
         add_to_profiles(self.store, batch, events)
 
     def results(self) -> DataFrame:
@@ -66,7 +66,7 @@ class HourlyDepartmentRisk(TimelyMonitor):
         logs = derive_risk_factors(attach_department(feed, self.employees), self.catalog)
         return score_events(logs, self.policy)
 
-    def update(self, batch: Batch, events: DataFrame, first_received: datetime) -> None:
+    def update(self, batch: Batch, events: DataFrame, earliest: datetime) -> None:
         added = events.groupBy(*named(hour_start=EVENT_HOUR), "department").agg(
             *named(
                 total_events="count(*)",
@@ -75,7 +75,7 @@ class HourlyDepartmentRisk(TimelyMonitor):
                 points="sum(rule_score)",
             )
         )
-        since = first_received - self.lateness - timedelta(hours=1)
+        since = earliest - timedelta(hours=1)
         earlier = self.store.read(self.hours, since, matching=added.select(*self.hours.key))
         merged = (
             added.unionByName(earlier.drop("avg_risk_score"))
@@ -126,11 +126,16 @@ class LiveSessions(TimelyMonitor):
         logs = derive_risk_factors(feed.where(HAS_EMPLOYEE), self.catalog)
         return score_events(logs, self.policy)
 
-    def update(self, batch: Batch, events: DataFrame, first_received: datetime) -> None:
-        since = first_received - self.lateness - self.gap
-        in_reach = self.store.read(self.sessions, since, events.select("employee_id").distinct())
-        merged = merge_spans(activity_spans(events, self.gap).unionByName(in_reach), self.gap)
-        batch.write(self.sessions, merged, remove=in_reach)
+    def update(self, batch: Batch, events: DataFrame, earliest: datetime) -> None:
+        accounts = events.select("employee_id").distinct()
+        in_reach = self.store.read(self.sessions, earliest - self.gap, accounts)
+        spans = activity_spans(events, self.gap).selectExpr("*", "TRUE AS is_new")
+        touched = (
+            chain_spans(spans.unionByName(in_reach.selectExpr("*", "FALSE AS is_new")), self.gap)
+            .selectExpr("*", "bool_or(is_new) OVER (PARTITION BY employee_id, session) AS touched")
+            .where("touched")
+        )
+        batch.write(self.sessions, sum_sessions(touched), remove=touched.where("NOT is_new"))
 
     def results(self) -> DataFrame:
         return self.store.read(self.sessions)

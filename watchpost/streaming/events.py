@@ -1,7 +1,6 @@
 """Monitors that pass on single events, each exactly once, however late they arrive."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -83,7 +82,7 @@ class WatchlistActivity(Monitor):
         """Fix the scores that the job follows. A job that has them already keeps them."""
         return self.store.apply(lambda batch: batch.write(self.scores, risk), self.scores.name)
 
-    @cached_property
+    @property
     def watchlist(self) -> DataFrame:
         """The watched employees with their scores. Feed events never change it."""
         if not self.has_scores:

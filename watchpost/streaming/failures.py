@@ -50,8 +50,8 @@ class BruteForceAlerts(TimelyMonitor):
     def select(self, feed: DataFrame) -> DataFrame:
         return feed.where(f"access_failed AND {HAS_EMPLOYEE}")
 
-    def update(self, batch: Batch, events: DataFrame, first_received: datetime) -> None:
-        midnight = datetime.combine(first_received - self.lateness, time.min)
+    def update(self, batch: Batch, events: DataFrame, earliest: datetime) -> None:
+        midnight = datetime.combine(earliest, time.min)
         failures = self.with_history(events, midnight, f"{EVENT_DAY} >= date(first_new)")
         failures = failures.withColumns(columns(event_date=EVENT_DAY))
         day = list(self.alerts.key)
@@ -61,7 +61,8 @@ class BruteForceAlerts(TimelyMonitor):
             .where(f"place = {literal(self.at_least)}")
             .selectExpr(*day, "timestamp AS triggered_at")
         )
-        batch.write(self.alerts, daily_failures(failures, self.at_least).join(triggers, day))
+        alerts = daily_failures(failures, self.at_least).join(triggers, day)
+        batch.write(self.alerts, self.store.changed(self.alerts, alerts, midnight))
 
     def results(self) -> DataFrame:
         return self.store.read(self.alerts)
@@ -94,11 +95,12 @@ class BreachAlerts(TimelyMonitor):
     def select(self, feed: DataFrame) -> DataFrame:
         return feed.where(IS_FAILURE_OR_TRANSFER)
 
-    def update(self, batch: Batch, events: DataFrame, first_received: datetime) -> None:
+    def update(self, batch: Batch, events: DataFrame, earliest: datetime) -> None:
         # Transfers before an account's first new event are unaffected, but failures can count.
         needed = f"timestamp >= if(access_failed, first_new - {literal(self.window)}, first_new)"
-        attempts = self.with_history(events, first_received - self.lateness - self.window, needed)
-        batch.write(self.alerts, transfers_after_failures(attempts, self.window, self.at_least))
+        attempts = self.with_history(events, earliest - self.window, needed)
+        alerts = transfers_after_failures(attempts, self.window, self.at_least)
+        batch.write(self.alerts, self.store.changed(self.alerts, alerts, earliest))
 
     def results(self) -> DataFrame:
         return self.store.read(self.alerts)

@@ -7,7 +7,8 @@ as the batch jobs:
 
 - Each micro-batch first appends the events that it has not seen to a ledger. Copies of an event
   share its ``received_at``, so only ledger batches from that time on are searched.
-- The job then updates just the keys that those events touch, from just the recent past.
+- The job then updates just the keys that those events touch. It looks back from the earliest of
+  them, so a stale repeat costs it nothing.
 - Ledger, late events and results commit together. If Spark repeats a micro-batch after a stop,
   either none of it took effect, or none of its events is new.
 """
@@ -30,7 +31,7 @@ from watchpost.plans.outputs import run_together
 from watchpost.policy import DEFAULT_POLICY, RiskPolicy
 from watchpost.sources.feed import read_feed_stream, redeliver
 from watchpost.sources.schemas import ACCESS_FEED, pick, schema
-from watchpost.sources.scratch import scratch_path, sized
+from watchpost.sources.scratch import scratch_path, scratch_step, sized
 from watchpost.sources.store import Batch, Store, Table
 
 ALLOWED_LATENESS = timedelta(hours=24)
@@ -61,8 +62,11 @@ class Monitor(ABC):
     def select(self, feed: DataFrame) -> DataFrame:
         """The feed's events that matter to this job, with the ledger's columns."""
 
-    def update(self, batch: Batch, events: DataFrame, first_received: datetime) -> None:
-        """Bring the results up to date with new events. By default the ledger is the result."""
+    def update(self, batch: Batch, events: DataFrame, earliest: datetime) -> None:
+        """Bring the results up to date with new events, none of which occurred before ``earliest``.
+
+        By default the ledger is the result.
+        """
 
     def results(self) -> DataFrame:
         """The job's result table as committed so far."""
@@ -94,14 +98,15 @@ class Monitor(ABC):
         try:
             first_received = delivery.selectExpr("min(received_at)").first()[0]
             if first_received is not None:
-                self.store.apply(partial(self._apply, delivery=delivery, since=first_received))
+                with scratch_step(self.spark):
+                    self.store.apply(partial(self._apply, delivery=delivery, since=first_received))
         finally:
             delivery.unpersist()
 
     def _apply(self, batch: Batch, delivery: DataFrame, since: datetime) -> None:
         events = self._append_unseen(batch, self.ledger, self.select(delivery), since)
         if self.ledger in batch.parts:
-            self.update(batch, events, since)
+            self.update(batch, events, events.selectExpr("min(timestamp)").first()[0])
 
     def _append_unseen(
         self, batch: Batch, table: Table, events: DataFrame, since: datetime

@@ -53,9 +53,8 @@ class MonthlyVolumeAlerts(TimelyMonitor):
             .withColumns(columns(month=month_label(EVENT_DAY), weight=weight))
         )
 
-    def update(self, batch: Batch, events: DataFrame, first_received: datetime) -> None:
-        horizon = first_received - self.lateness
-        first_month = datetime(horizon.year, horizon.month, 1)
+    def update(self, batch: Batch, events: DataFrame, earliest: datetime) -> None:
+        first_month = datetime(earliest.year, earliest.month, 1)
         added = events.selectExpr(
             *_KEY, "download_size_mb AS total_mb", "1L AS transfer_count", "weight AS total_weight"
         )
@@ -73,10 +72,10 @@ class MonthlyVolumeAlerts(TimelyMonitor):
         )
         over = batch.write(self.volumes, volumes).where(f"total_weight > {self._limit}")
 
-        # Nothing new lies before the horizon, so a crossing there is final.
+        # A crossing before the earliest new transfer stays as it is.
         raised = self.store.read(self.alerts, first_month)
-        settled = raised.where(f"crossed_at < {literal(horizon)}")
-        earlier = self.store.read(self.ledger, horizon).where(f"timestamp >= {literal(horizon)}")
+        settled = raised.where(f"crossed_at < {literal(earliest)}")
+        earlier = self.store.read(self.ledger, earliest).where(f"timestamp >= {literal(earliest)}")
         recent = prefilter(events.unionByName(earlier), over, "employee_id")
         crossings = self._crossings(recent, over)
         crossings = crossings.unionByName(settled.select(*crossings.columns))
