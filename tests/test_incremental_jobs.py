@@ -2,11 +2,13 @@
 
 import pytest
 
+from tests import awkward_data
 from tests.support import assert_same_rows, column, expected, frame, published, tuples
 from watchpost.operators.prepare import prepare_access_logs
 from watchpost.operators.profiles import employee_profiles
 from watchpost.operators.rules import score_events
 from watchpost.plans import log_exports, stored_log, stored_profiles, stored_roster
+from watchpost.queries import ingest
 from watchpost.queries.inputs import Inputs
 from watchpost.sources.feed import receipt_periods
 from watchpost.sources.schemas import ACCESS_LOGS
@@ -38,6 +40,37 @@ def test_every_export_line_is_accounted_for_once(spark, awkward_dir, data, reope
     assert quarantine.drop("reason").subtract(lines).isEmpty()
 
 
+def test_an_export_that_comes_in_pieces_equals_the_whole(spark, awkward_dir, data, reopen):
+    lines = data.table("access_log_lines")
+    log_exports.load_log_exports(reopen(), lines.where("line_id % 2 = 1"))
+    counts = log_exports.load_log_exports(reopen(), lines)
+    assert sorted(tuples(counts)) == [("0.csv", 3, 2, 2), ("1.csv", 1, 0, 5)]
+    log_exports.load_log_exports(reopen(), lines)
+    assert reopen().version == 2
+    loaded = reopen().read(log_exports.EVENTS).drop("file_name")
+    assert_same_rows(loaded, expected(spark, awkward_dir, "load_access_log_csv"))
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (ingest.merge_feed_into_logs, [stored_log.LOG]),
+        (ingest.incremental_profile_refresh, [stored_profiles.EVENTS, stored_profiles.PROFILES]),
+    ],
+)
+def test_one_more_event_writes_one_row(spark, awkward_dir, reopen, tmp_path_factory, job, tables):
+    contents = awkward_data.tables()
+    feed = contents["access_feed"]
+    longer = [*feed, feed[0] | {"log_id": "one more", "employee_id": awkward_data.BUSY_ACCOUNT}]
+    folder = tmp_path_factory.mktemp("grown")
+    grown = awkward_data.write_tables(folder, contents | {"access_feed": longer})
+    job(spark, awkward_dir, reopen().root)
+    before = reopen()
+    assert_same_rows(job(spark, grown, before.root), expected(spark, grown, job.__name__))
+    for table in tables:
+        assert [part.rows for part in reopen().parts(table)[len(before.parts(table)) :]] == [1]
+
+
 def test_bad_roster_lines_are_written_with_their_reason(spark, data, tmp_path):
     stored_roster.load_roster_exports(data.table("roster_lines"), str(tmp_path))
     quarantine = published(spark, tmp_path, "quarantine").orderBy("line_id")

@@ -1,11 +1,10 @@
 """Loading access log CSV exports into a typed table, setting damaged lines aside."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from watchpost.functions.sql import literal, named
-from watchpost.operators.joins import attach
 from watchpost.operators.parallelism import spread_scan
 from watchpost.plans.outputs import run_together
 from watchpost.sources.csv_lines import (
@@ -21,6 +20,7 @@ from watchpost.sources.store import Batch, Store, Table
 
 EVENTS = Table("events", schema(schema(line_id=LONG), ACCESS_LOGS, file_name=TEXT))
 QUARANTINE = Table("quarantine", schema(ACCESS_LOG_LINES, reason=TEXT))
+SKIPPED_LINES = Table("skipped", schema(line_id=LONG))
 LOADED_FILES = Table("files", schema(file_name=TEXT, good=LONG, skipped=LONG, quarantined=LONG))
 
 
@@ -28,11 +28,12 @@ def load_log_exports(store: Store, lines: DataFrame) -> DataFrame:
     """Load the lines of export files, and return the line counts of all files loaded so far.
 
     Good lines go to ``EVENTS``, repeated events included, and bad ones to ``QUARANTINE`` with a
-    reason. A file is known by its name, so loading it again adds nothing.
+    reason. A line is known by its id, so a file may come in pieces, in any order, and loading it
+    again adds nothing.
     """
-    known = store.read(LOADED_FILES).selectExpr("file_name", "TRUE AS is_loaded")
-    marked = attach(spread_scan(lines, "line_id"), known, "file_name", "left")
-    new_lines = marked.where("is_loaded IS NULL")
+    loaded = (store.read(table).select("line_id") for table in (EVENTS, QUARANTINE, SKIPPED_LINES))
+    known = reduce(DataFrame.union, loaded)
+    new_lines = spread_scan(lines, "line_id").join(known, "line_id", "left_anti")
     counts = {
         status: f"count_if(status = {literal(status)})" for status in (GOOD, SKIPPED, QUARANTINED)
     }
@@ -47,8 +48,10 @@ def load_log_exports(store: Store, lines: DataFrame) -> DataFrame:
             store.spark,
             partial(batch.write, EVENTS, with_status(parsed, GOOD)),
             partial(batch.write, QUARANTINE, with_status(parsed, QUARANTINED)),
+            partial(batch.write, SKIPPED_LINES, with_status(parsed, SKIPPED)),
             partial(batch.write, LOADED_FILES, files),
         )
 
     store.apply(load)
-    return store.read(LOADED_FILES)
+    totals = {status: f"sum({status})" for status in counts}
+    return store.read(LOADED_FILES).groupBy("file_name").agg(*named(**totals))

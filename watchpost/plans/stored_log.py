@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from watchpost.operators.prepare import collapse_repeats, prepare_access_logs
 from watchpost.sources.publishing import publishing
 from watchpost.sources.schemas import ACCESS_LOGS, TEXT, schema
-from watchpost.sources.scratch import materialize
+from watchpost.sources.scratch import materialize, materialize_measured
 from watchpost.sources.store import Batch, Store, Table
 from watchpost.sources.tables import write_table
 
@@ -30,16 +30,20 @@ def initialize_log(store: Store, logs: DataFrame) -> bool:
 def merge_into_log(store: Store, name: str, logs: DataFrame) -> bool:
     """Upsert a named batch of prepared events, one per ``log_id``. False if already applied.
 
-    An event replaces the stored one with its id in every column, however old that is. Only the
-    batch's rows are written, and only ids and origins are read.
+    An event replaces the stored one with its id in every column, however old that is. Only new and
+    changed events are written. Unless some were delivered before, only ids and origins are read.
     """
 
     def upsert(batch: Batch) -> None:
         # Knowing the batch's true size lets Spark broadcast its ids and leave the log unshuffled.
         arrived = materialize(logs, "delivery")
         stored = store.read(LOG, matching=arrived.select("log_id"))
-        initial = stored.where("origin != 'added'").selectExpr("log_id", "'corrected' AS origin")
+        known, found = materialize_measured(
+            stored.select("log_id", "origin"), "known", redelivered="count_if(origin != 'kept')"
+        )
+        initial = known.where("origin != 'added'").selectExpr("log_id", "'corrected' AS origin")
         merged = arrived.join(initial, "log_id", "left").fillna({"origin": "added"})
-        batch.write(LOG, merged)
+        merged = merged.select(*stored.columns)
+        batch.write(LOG, merged.subtract(stored) if found["redelivered"] else merged)
 
     return store.apply(upsert, name)

@@ -19,7 +19,7 @@ from watchpost.operators.profiles import (
 )
 from watchpost.sources import schemas
 from watchpost.sources.schemas import pick, schema
-from watchpost.sources.scratch import materialize_measured
+from watchpost.sources.scratch import materialize, materialize_measured
 from watchpost.sources.store import Batch, Store, Table
 
 PROFILED_EVENT = pick(
@@ -71,12 +71,19 @@ def refresh_profiles(store: Store, name: str, events: DataFrame) -> bool:
     """Apply a named batch of scored events to ``PROFILES``. False if it was already applied.
 
     Each ``log_id`` counts once, and an event replaces any stored one with its id. The first batch
-    is simply the history that the profiles start from.
+    is simply the history that the profiles start from. An event that equals the stored one is
+    dropped before anything is written.
     """
 
     def refresh(batch: Batch) -> None:
-        arrived = batch.write(EVENTS, collapse_repeats(events.selectExpr(*PROFILED_EVENT.names)))
-        replaced = store.read(EVENTS, matching=arrived.select("log_id")).where(HAS_EMPLOYEE)
+        arrived = collapse_repeats(events.selectExpr(*PROFILED_EVENT.names))
+        if not store.parts(EVENTS):
+            add_to_profiles(store, batch, batch.write(EVENTS, arrived))
+            return
+        arrived = materialize(arrived, "delivery")
+        stored = materialize(store.read(EVENTS, matching=arrived.select("log_id")), "known")
+        arrived = batch.write(EVENTS, arrived.subtract(stored))
+        replaced = stored.where(HAS_EMPLOYEE).join(arrived, "log_id", "left_semi")
         replaced = replaced.select("log_id", "employee_id")
         replaced, found = materialize_measured(replaced, "replaced", events="count(*)")
         if found["events"]:

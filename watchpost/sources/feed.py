@@ -3,15 +3,18 @@
 import math
 import time
 from collections.abc import Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchpost.functions.calendar import MICROSECOND
-from watchpost.functions.sql import literal
+from watchpost.functions.calendar import MICROSECOND, time_slot
+from watchpost.functions.sql import literal, named
 from watchpost.sources.files import FileSystem
 from watchpost.sources.schemas import ACCESS_FEED
 
 _SMALLEST_FILE_ROWS = 10_000
+# About seven weeks.
+_LONGEST_PERIOD = 2**42 * MICROSECOND
 
 
 def read_feed_stream(
@@ -43,12 +46,22 @@ def redeliver(feed: DataFrame, feed_dir: str, batches: int) -> int:
 
 
 def receipt_periods(feed: DataFrame, periods: int) -> Iterator[tuple[str, DataFrame]]:
-    """The feed in equal periods of ``received_at``, under names that change if the feed grows."""
-    first, last, rows = feed.selectExpr("min(received_at)", "max(received_at)", "count(*)").first()
+    """The feed in fixed periods of ``received_at``, each named for its time and its content.
+
+    More rows therefore rename only the periods that they fall into. Only while a feed is too short
+    to span so many ``periods`` are they halved until it does.
+    """
+    first, last = feed.selectExpr("min(received_at)", "max(received_at)").first()
     if first is None:
         return
-    span = last + MICROSECOND - first
-    for period in range(periods):
-        start, end = first + span * period // periods, first + span * (period + 1) // periods
-        received = f"received_at >= {literal(start)} AND received_at < {literal(end)}"
-        yield f"{start.isoformat()} to {end.isoformat()} of {rows} rows", feed.where(received)
+    first, last, length = first - datetime.min, last - datetime.min, _LONGEST_PERIOD
+    while length > MICROSECOND and last // length - first // length + 1 < periods:
+        length //= 2
+    contents = feed.groupBy(*named(slot=time_slot("received_at", length))).agg(
+        *named(rows="count(*)", checksum="sum(decimal(hash(*)))")
+    )
+    for slot, rows, checksum in sorted(contents.collect()):
+        start = datetime.min + slot * length
+        end = start + min(length - MICROSECOND, datetime.max - start)
+        received = feed.where(f"received_at BETWEEN {literal(start)} AND {literal(end)}")
+        yield f"{start.isoformat()} to {end.isoformat()}: {rows} rows, sum {checksum}", received
