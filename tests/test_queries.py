@@ -23,6 +23,7 @@ ON_EMPTY_TABLES = [
     "merge_feed_into_logs",
     "incremental_profile_refresh",
     "standardized_features",
+    "personal_baselines",
     "executive_summary",
     "kpi_cards",
     "event_measures_by_grain",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchpost.operators import bursts, cases, findings, networks, sessions, sketches
+from watchpost.operators import baselines, bursts, cases, findings, networks, sessions, sketches
 from watchpost.operators.prepare import collapse_repeats
 from watchpost.queries.inputs import Inputs
 
@@ -81,3 +81,8 @@ def approx_active_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_transfer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated transfer size percentiles per department and sensitivity."""
     return sketches.approx_transfer_percentiles(Inputs(spark, data_dir).logs)
+
+
+def personal_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's days against its own preceding 30, to expose sudden changes of behaviour."""
+    return baselines.personal_baselines(Inputs(spark, data_dir).events)
