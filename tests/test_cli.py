@@ -35,6 +35,8 @@ def test_from_csv_files_to_scores_sql_and_a_filtered_dashboard(spark, run, sampl
     assert "monthly_trend.csv" in run("outputs", tmp_path / "published")
     statement = "SELECT count(*) AS people FROM employee_risk_scores"
     assert f"|{data.employees.count()}" in run("sql", tmp_path / "in", statement)
+    shown = run("sql", tmp_path / "published", statement, "--published")
+    assert f"|{data.employees.count()}" in shown
     run("dashboard", tmp_path / "published", tmp_path / "pages", "--department", "Sales")
     cards = published(spark, tmp_path / "pages", "page_1/kpi_cards").first()
     assert cards.total_employees == data.employees.where("department = 'Sales'").count()

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import physical_plan
 from watchpost.queries.catalog import QUERIES
@@ -59,3 +60,20 @@ def test_the_log_is_scanned_once_and_never_leaves_the_jvm(plan_of, name):
 def test_reports_on_scores_do_not_return_to_the_log(plan_of):
     plan = plan_of("top_risk_employees")
     assert log_scans(plan) == 0 and "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "passes"),
+    [("report_library_run", 9), ("dashboard_refresh", 6), ("findings_report_run", 4)],
+)
+def test_a_jobs_outputs_share_their_passes(spark, sample_dir, monkeypatch, name, passes):
+    plans, create = [], DataFrameWriter.__init__
+
+    def watched(writer, rows):
+        plans.append(physical_plan(rows))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", watched)
+    QUERIES[name](spark, sample_dir)
+    # The pattern also finds the published log and its parsed copy.
+    assert len(re.findall(r"Location: .*access_logs", "\n".join(plans))) == passes

@@ -7,17 +7,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, at, column, frame
+from watchpost.cli import main
 from watchpost.queries.inputs import Inputs
+from watchpost.sources.commits import CommitLog
 from watchpost.sources.csv_files import read_published, write_csv
 from watchpost.sources.feed import receipt_periods, redeliver
 from watchpost.sources.schemas import ACCESS_FEED
 from watchpost.sources.scratch import materialize, materialize_measured, shared_folder
 
 
-def test_a_data_folder_may_hold_csv_and_lack_a_catalog(spark, sample_dir, tmp_path):
+def test_a_data_folder_may_hold_csv_and_ask_for_a_catalog(spark, sample_dir, tmp_path):
     sample, own = Inputs(spark, sample_dir), Inputs(spark, str(tmp_path))
     write_csv(sample.employees, str(tmp_path), "employees")
     assert_same_rows(own.employees, sample.employees)
+    with pytest.raises(FileNotFoundError, match="resource_catalog"):
+        own.table("resource_catalog")
+    main(["catalog", str(tmp_path)])
     assert_same_rows(own.catalog, sample.catalog)
     with pytest.raises(FileNotFoundError, match="access_logs"):
         own.table("access_logs")
@@ -60,3 +65,22 @@ def test_receipt_periods_hold_every_event_once(spark, microseconds):
     feed = frame(spark, ACCESS_FEED, ({"received_at": time} for time in times))
     periods = dict(receipt_periods(feed, 3))
     assert [time for rows in periods.values() for time in column(rows, "received_at")] == times
+
+
+def test_a_growing_feed_renames_only_the_period_that_grew(spark):
+    def names(days):
+        feed = frame(spark, ACCESS_FEED, ({"received_at": at(days=day)} for day in days))
+        return [name for name, _ in receipt_periods(feed, 2)]
+
+    before, after = names([0, 100, 200]), names([0, 100, 200, 200, 900])
+    assert before[:2] == after[:2] and before[2] not in after
+
+
+def test_the_latest_commit_is_found_among_logarithmically_few(spark, tmp_path):
+    for version in range(1, 71):
+        log = CommitLog(spark, str(tmp_path))
+        assert (log.version, log.state.get("number", 0)) == (version - 1, version - 1)
+        log.commit({"number": version})
+        for path in log.superseded():
+            Path(path).unlink()
+    assert len(list(tmp_path.glob("commits/*.json"))) == 9

@@ -14,12 +14,19 @@ from pyspark.sql.streaming import StreamingQuery
 from watchpost.operators.slicers import Slicer
 from watchpost.plans.dashboard_refresh import refresh_dashboard
 from watchpost.plans.findings_report import run_findings_report
+from watchpost.plans.published import PublishedScoring
+from watchpost.plans.published_reports import run_published_reports
+from watchpost.plans.report_inputs import AnyScoring
 from watchpost.plans.report_library import register_views, run_report_library
 from watchpost.plans.scoring_run import run_risk_scoring
+from watchpost.plans.sql_script import run_sql_script
 from watchpost.queries.catalog import QUERIES
 from watchpost.queries.inputs import Inputs
 from watchpost.session import build_session
+from watchpost.sources.csv_files import write_csv
 from watchpost.sources.publishing import current_outputs
+from watchpost.sources.store import Store
+from watchpost.sources.tables import standard_catalog
 from watchpost.streaming.aggregates import HourlyDepartmentRisk, LiveProfiles, LiveSessions
 from watchpost.streaming.events import ExfiltrationAlerts, ScoredLog, WatchlistActivity
 from watchpost.streaming.failures import BreachAlerts, BruteForceAlerts
@@ -47,6 +54,15 @@ def _show(rows: DataFrame, output: str | None = None) -> None:
         rows.show(SHOWN_ROWS, truncate=False)
 
 
+def _scoring(spark: SparkSession, args: argparse.Namespace) -> tuple[AnyScoring, DataFrame]:
+    """The scoring and the roster that a command is to work on."""
+    if args.published:
+        published = PublishedScoring(spark, args.data_dir)
+        return published, published.employees
+    data = Inputs(spark, args.data_dir)
+    return data.scoring, data.employees
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score employees.csv and access_logs.csv, and publish the risk tables as CSV."""
     for table in run_risk_scoring(spark, args.input_dir, args.output_dir, multiline=args.multiline):
@@ -55,14 +71,35 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the 25 standard reports."""
-    data = Inputs(spark, args.data_dir)
-    _show(run_report_library(data.scoring, data.employees, args.output_dir, args.employee))
+    _show(run_report_library(*_scoring(spark, args), args.output_dir, args.employee))
 
 
 def _findings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the tables of the period's findings report."""
-    data = Inputs(spark, args.data_dir)
-    _show(run_findings_report(data.scoring, data.employees, args.output_dir))
+    _show(run_findings_report(*_scoring(spark, args), args.output_dir))
+
+
+def _review(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write all reports and findings, or only some, from the published risk tables."""
+    folders = (args.published_dir, args.output_dir)
+    _show(run_published_reports(spark, *folders, args.employee, args.only))
+
+
+def _script(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a file of SQL statements on the published risk tables, and keep every result."""
+    for result in run_sql_script(spark, args.script_file, args.published_dir, args.output_dir):
+        _show(result)
+
+
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give a data folder the standard resource catalog."""
+    write_csv(standard_catalog(spark).coalesce(1), args.data_dir, "resource_catalog")
+
+
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List what a monitor or an incremental job no longer needs of its state folder."""
+    for path in Store(spark, args.state_dir).unused_paths():
+        print(path)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,8 +116,7 @@ def _outputs(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a statement over employees, access_logs_enriched and employee_risk_scores."""
-    data = Inputs(spark, args.data_dir)
-    register_views(data.scoring, data.employees)
+    register_views(*_scoring(spark, args))
     _show(spark.sql(args.statement), args.output)
 
 
@@ -132,11 +168,15 @@ def build_parser() -> argparse.ArgumentParser:
         "--single-line",
         dest="multiline",
         action="store_false",
-        help="no field of the log holds a line break, so large files may be split",
+        help="no field of the log holds a line break, so files need not be searched for one",
     )
     reports = command(_reports, "data_dir", "output_dir")
-    reports.add_argument("--employee", required=True, help="whose audit trail to write")
-    command(_findings, "data_dir", "output_dir")
+    review = command(_review, "published_dir", "output_dir")
+    review.add_argument("--only", action="append", default=[], help="a report; may be repeated")
+    for sub in (reports, review):
+        sub.add_argument("--employee", required=True, help="whose audit trail to write")
+    findings = command(_findings, "data_dir", "output_dir")
+    command(_script, "script_file", "published_dir", "output_dir")
 
     dashboard = command(_dashboard, "published_dir", "output_dir")
     dashboard.add_argument("--date-from", type=date.fromisoformat)
@@ -146,7 +186,13 @@ def build_parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--name", help="text that the employee's name contains")
 
     command(_outputs, "output_dir")
+    command(_unused, "state_dir")
+    command(_catalog, "data_dir")
     sql = command(_sql, "data_dir", "statement")
+    for sub in (reports, findings, sql):
+        sub.add_argument(
+            "--published", action="store_true", help="data_dir holds a published scoring to reuse"
+        )
     query = command(_query, "data_dir")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--folder", help="where a job keeps its outputs and state between runs")

@@ -1,7 +1,7 @@
 """Safe building blocks for Spark SQL expressions."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from numbers import Integral, Real
 
@@ -53,6 +53,11 @@ def lookup(column: str, table: Mapping[object, object], default: object = None)
     return first_match({f"{column} = {literal(key)}": table[key] for key in table}, default)
 
 
+def within(groups: Sequence[str]) -> str:
+    """The clause that confines a window to each group. Without groups it spans all rows."""
+    return f"PARTITION BY {', '.join(groups)}" if groups else ""
+
+
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, for ``agg`` and ``select``."""
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]

@@ -1,63 +1,74 @@
-"""The datasets behind the dashboard's charts and tables."""
+"""The datasets behind the dashboard's charts and tables.
+
+Given columns to go ``by``, a dataset is built for each of their values on its own.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchpost.functions import colors
 from watchpost.functions.events import FROM_HIGH_RISK_LOCATION, TOTAL_MB
-from watchpost.functions.sql import columns, literal, lookup, named, one_of
+from watchpost.functions.sql import columns, literal, lookup, named, one_of, within
 from watchpost.operators.roster import WHO, name_summaries
+from watchpost.operators.totals import totals_of
 from watchpost.vocabulary import ELEVATED_LEVELS, SENSITIVITY_LEVELS
 
 _IS_ELEVATED = one_of("risk_level", ELEVATED_LEVELS)
 
 
-def _event_counts(events: DataFrame, label: str) -> DataFrame:
-    return events.groupBy(label).agg(*named(event_count="count(*)"))
+def _event_counts(events: DataFrame, *labels: str) -> DataFrame:
+    return events.groupBy(*labels).agg(*named(event_count=totals_of(events).events))
 
 
-def _percent_of_all(count: Column, counts: DataFrame) -> Column:
-    """A count as a percentage of all events. The total reuses the shuffle behind ``counts``."""
-    return count * 100.0 / counts.agg(F.sum("event_count")).scalar()
+def _overall(count: str, counts: DataFrame, by: Sequence[str]) -> Column:
+    """The sum over all labels. Without groups it reuses the shuffle behind ``counts``."""
+    if by:
+        return F.expr(f"sum({count}) OVER ({within(by)})")
+    return counts.agg(F.expr(f"sum({count})")).scalar()
 
 
-def event_breakdown(events: DataFrame, label: str) -> DataFrame:
+def event_breakdown(events: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Events and their percentage for each value of a column, null included."""
-    counts = _event_counts(events, label)
-    return counts.withColumn("pct_of_events", _percent_of_all(F.col("event_count"), counts))
+    counts = _event_counts(events, *by, label)
+    share = F.col("event_count") * 100.0 / _overall("event_count", counts, by)
+    return counts.withColumn("pct_of_events", share)
 
 
-def location_breakdown(events: DataFrame) -> DataFrame:
+def location_breakdown(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Events and their percentage per access location."""
-    return event_breakdown(events, "location")
+    return event_breakdown(events, "location", by)
 
 
-def action_distribution(events: DataFrame) -> DataFrame:
+def action_distribution(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Events and their percentage per kind of action."""
-    return event_breakdown(events, "action")
+    return event_breakdown(events, "action", by)
 
 
-def sensitivity_breakdown(events: DataFrame) -> DataFrame:
+def sensitivity_breakdown(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Events per sensitivity, and for listed levels the percentage at that level or above."""
-    counts = _event_counts(events, "sensitivity_level")
+    counts = _event_counts(events, *by, "sensitivity_level")
     severity = lookup("sensitivity_level", {level: n for n, level in enumerate(SENSITIVITY_LEVELS)})
-    at_or_above = ", ".join(
-        f"sum(if({severity} <= {n}, event_count, 0))" for n in range(len(SENSITIVITY_LEVELS))
-    )
-    running = F.get(counts.agg(F.expr(f"array({at_or_above})")).scalar(), F.expr(severity))
+    at_or_above = [
+        _overall(f"if({severity} <= {n}, event_count, 0)", counts, by)
+        for n in range(len(SENSITIVITY_LEVELS))
+    ]
+    all_events = _overall("event_count", counts, by)
     return counts.withColumns(
         {
-            "pct_of_events": _percent_of_all(F.col("event_count"), counts),
-            "cumulative_pct": _percent_of_all(running, counts),
+            "pct_of_events": F.col("event_count") * 100.0 / all_events,
+            "cumulative_pct": F.get(F.array(at_or_above), F.expr(severity)) * 100.0 / all_events,
         }
     )
 
 
-def active_alerts(risk: DataFrame) -> DataFrame:
+def active_alerts(risk: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Employees who need attention now, because of their level, an anomaly or both."""
     level = f"if({_IS_ELEVATED}, risk_level || ' risk level', NULL)"
     anomaly = "if(is_anomaly, 'behavioural anomaly', NULL)"
     return risk.where(f"{_IS_ELEVATED} OR is_anomaly").selectExpr(
+        *by,
         *WHO,
         "final_risk_score",
         "risk_level",
@@ -66,30 +77,35 @@ def active_alerts(risk: DataFrame) -> DataFrame:
     )
 
 
-def investigation_list(risk: DataFrame) -> DataFrame:
+def investigation_list(risk: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All Critical and High employees, the highest score first."""
     return (
         risk.where(_IS_ELEVATED)
-        .selectExpr(*WHO, "role", "employment_status", "final_risk_score", "risk_level")
+        .selectExpr(*by, *WHO, "role", "employment_status", "final_risk_score", "risk_level")
         .orderBy(F.desc("final_risk_score"), "employee_id")
     )
 
 
-def download_ranking(events: DataFrame, employees: DataFrame, n: int = 20) -> DataFrame:
+def download_ranking(
+    events: DataFrame, employees: DataFrame, n: int = 20, by: Sequence[str] = ()
+) -> DataFrame:
     """The ``n`` largest volumes by roster employee and location, flagging risky locations."""
-    volumes = events.groupBy("employee_id", "location").agg(*named(total_mb=TOTAL_MB))
-    rank = "row_number() OVER (ORDER BY total_mb DESC, employee_id, location NULLS LAST)"
+    volumes = events.groupBy(*by, "employee_id", "location").agg(*named(total_mb=TOTAL_MB))
+    # Spark keeps only each task's own top n before it shuffles for the ranking.
+    largest_first = f"{within(by)} ORDER BY total_mb DESC, employee_id, location NULLS LAST"
+    rank = f"row_number() OVER ({largest_first})"
     return (
         name_summaries(volumes, employees)
-        .orderBy(F.desc("total_mb"), "employee_id", F.asc_nulls_last("location"))
-        .limit(n)
         .withColumns(columns(volume_rank=rank, is_flagged=f"({FROM_HIGH_RISK_LOCATION}) IS TRUE"))
+        .where(f"volume_rank <= {literal(n)}")
+        .orderBy(*by, "volume_rank")
     )
 
 
-def suspicious_records(events: DataFrame, at_least: int = 70) -> DataFrame:
+def suspicious_records(events: DataFrame, at_least: int = 70, by: Sequence[str] = ()) -> DataFrame:
     """Every event whose own rule score is ``at_least`` so high."""
     return events.where(f"rule_score >= {literal(at_least)}").selectExpr(
+        *by,
         "log_id",
         "timestamp",
         "employee_id",
@@ -104,9 +120,11 @@ def suspicious_records(events: DataFrame, at_least: int = 70) -> DataFrame:
     )
 
 
-def after_hours_pattern(events: DataFrame, employees: DataFrame) -> DataFrame:
+def after_hours_pattern(
+    events: DataFrame, employees: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """Each active roster employee's share of access outside working hours, from 0 to 1."""
-    habits = events.groupBy("employee_id").agg(
+    habits = events.groupBy(*by, "employee_id").agg(
         *named(
             total_events="count(*)",
             after_hours_events="count_if(is_after_hours)",

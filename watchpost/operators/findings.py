@@ -9,15 +9,14 @@ from watchpost.functions.calendar import EVENT_MONTH
 from watchpost.functions.events import (
     FROM_SUSPICIOUS_LOCATION,
     HAS_EMPLOYEE,
-    IS_FOREIGN,
     IS_SENSITIVE,
     TOTAL_MB,
-    TOTAL_MB_OR_ZERO,
 )
 from watchpost.functions.numeric import exact_sum, percentage
 from watchpost.functions.sql import columns, literal, named, one_of
 from watchpost.operators.joins import attach, prefilter
 from watchpost.operators.roster import WHO
+from watchpost.operators.totals import totals_of
 from watchpost.sources.scratch import materialize, sized
 from watchpost.vocabulary import CRITICAL
 
@@ -52,11 +51,13 @@ def volume_threshold_breaches(
     logs: DataFrame, total_mb: float = 10_000, monthly_mb: float = 500
 ) -> DataFrame:
     """Accounts above a total volume, or above a monthly mean over all months of the log."""
-    months = logs.selectExpr(f"count(DISTINCT {EVENT_MONTH})").scalar()
+    by_month = logs.groupBy("employee_id", *named(month=EVENT_MONTH))
+    volumes = materialize(by_month.agg(*named(mb=totals_of(logs).mb)), "monthly-volumes")
+    months = volumes.selectExpr("count(DISTINCT month)").scalar()
     return (
-        logs.where(HAS_EMPLOYEE)
+        volumes.where(HAS_EMPLOYEE)
         .groupBy("employee_id")
-        .agg(*named(total_mb=TOTAL_MB))
+        .agg(*named(total_mb=exact_sum("mb")))
         .withColumn("monthly_avg_mb", F.col("total_mb") / months)
         .withColumns(
             columns(
@@ -74,13 +75,9 @@ def risk_concentration(logs: DataFrame, scores: DataFrame) -> DataFrame:
     The profiles already hold every account's totals, so only the events without an employee,
     which form the null level, are read from the log.
     """
-    anonymous = (
-        logs.where("employee_id IS NULL")
-        .groupBy("employee_id")
-        .agg(
-            *named(foreign_ip_events=f"count_if({IS_FOREIGN})", total_download_mb=TOTAL_MB_OR_ZERO)
-        )
-    )
+    total = totals_of(logs)
+    tallies = named(foreign_ip_events=total.from_abroad, total_download_mb=f"nvl({total.mb}, 0D)")
+    anonymous = logs.where("employee_id IS NULL").groupBy("employee_id").agg(*tallies)
     return (
         scores.unionByName(anonymous, allowMissingColumns=True)
         .groupBy("risk_level")

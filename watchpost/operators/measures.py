@@ -9,6 +9,8 @@ from watchpost.functions.calendar import EVENT_MONTH, month_label
 from watchpost.functions.measures import ACTIVITY, EVENT_MEASURES, MEASURES, event_measures
 from watchpost.functions.sql import lookup, named
 
+KPI_CARDS = ("total_employees", "total_access_events", "high_risk_events", "avg_risk_score")
+
 
 @dataclass(frozen=True)
 class DashboardTables:
@@ -70,8 +72,7 @@ def evaluate_measures(
 
 def kpi_cards(tables: DashboardTables) -> DataFrame:
     """The four headline cards. The roster counts whole, and so do events of unknown employees."""
-    cards = ("total_employees", "total_access_events", "high_risk_events", "avg_risk_score")
-    return evaluate_measures(tables, cards)
+    return evaluate_measures(tables, KPI_CARDS)
 
 
 def workforce_measures(tables: DashboardTables) -> DataFrame:

@@ -17,20 +17,21 @@ from watchpost.functions.events import (
 from watchpost.functions.numeric import percentage
 from watchpost.functions.sql import literal, lookup, named, one_of
 from watchpost.operators.roster import name_summaries
+from watchpost.operators.totals import totals_of
 from watchpost.vocabulary import UNUSUAL_RESOURCES
 
 
 def after_hours_by_department(events: DataFrame) -> DataFrame:
     """The percentage of after-hours access in each department named on the events."""
-    after_hours = "count_if(is_after_hours)"
+    total = totals_of(events)
     return (
         events.groupBy("department")
         .agg(
             *named(
-                total_events="count(*)",
-                after_hours_events=after_hours,
-                after_hours_pct=f"round({percentage(after_hours, 'count(*)')}, 1)",
-                avg_risk_score=ROUNDED_MEAN_SCORE,
+                total_events=total.events,
+                after_hours_events=total.after_hours,
+                after_hours_pct=f"round({percentage(total.after_hours, total.events)}, 1)",
+                avg_risk_score=total.rounded_mean_score,
             )
         )
         .orderBy(F.desc("after_hours_pct"), F.asc_nulls_last("department"))

@@ -18,6 +18,10 @@ from watchpost.functions.sql import literal, named
 from watchpost.operators.joins import sort_events
 from watchpost.operators.roster import WHO, name_events, name_summaries
 
+LARGE_MB = 100
+EXFILTRATION_MB = 50
+MOVES_OR_DELETES_SECRETS = f"{IS_HIGHLY_CONFIDENTIAL} AND ({IS_TRANSFER} OR action = 'DELETE')"
+
 
 def top_downloaders(events: DataFrame, employees: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` employees who transferred the most data."""
@@ -41,7 +45,9 @@ def top_downloaders(events: DataFrame, employees: DataFrame, n: int = 20) -> Dat
     )
 
 
-def large_downloads(events: DataFrame, employees: DataFrame, above_mb: float = 100) -> DataFrame:
+def large_downloads(
+    events: DataFrame, employees: DataFrame, above_mb: float = LARGE_MB
+) -> DataFrame:
     """Every event that moved more than ``above_mb``, whatever its action, the largest first."""
     large = name_events(events.where(larger_than(above_mb)), employees)
     return sort_events(large, F.desc("download_size_mb")).selectExpr(
@@ -87,7 +93,7 @@ def highly_confidential_access(
     ``risk_level`` is the employee's, and is looked up only for the events that make the list.
     """
     order = (F.desc("rule_score"), F.desc("timestamp"), "log_id")
-    touched = events.where(f"{IS_HIGHLY_CONFIDENTIAL} AND ({IS_TRANSFER} OR action = 'DELETE')")
+    touched = events.where(MOVES_OR_DELETES_SECRETS)
     return (
         name_events(touched, employees, "role")
         .orderBy(*order)
@@ -113,7 +119,7 @@ def highly_confidential_access(
 
 
 def after_hours_exfiltration(
-    events: DataFrame, employees: DataFrame, above_mb: float = 50
+    events: DataFrame, employees: DataFrame, above_mb: float = EXFILTRATION_MB
 ) -> DataFrame:
     """After-hours transfers of more than ``above_mb`` of confidential data, the riskiest first."""
     transfers = name_events(events.where(is_exfiltration(above_mb)), employees)

@@ -1,4 +1,9 @@
-"""Reports for leadership: headline figures, trends and departments."""
+"""Reports for leadership: headline figures, trends and departments.
+
+Those that read events also accept their roll-up by employee, department, stored date and day.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,47 +15,35 @@ from watchpost.functions.calendar import (
     week_label,
     week_start,
 )
-from watchpost.functions.events import (
-    FROM_HIGH_RISK_LOCATION,
-    HIGH_RISK_EVENTS,
-    ROUNDED_MEAN_SCORE,
-    ROUNDED_TOTAL_MB,
-    TOTAL_MB,
-)
-from watchpost.functions.numeric import exact_mean, exact_ratio, exact_sum, percentage
-from watchpost.functions.sql import columns, literal, named
+from watchpost.functions.numeric import exact_mean, exact_ratio, percentage
+from watchpost.functions.sql import columns, literal, named, within
+from watchpost.operators.totals import roll_up, totals_of
 
 
 def executive_summary(events: DataFrame, employees: DataFrame) -> DataFrame:
     """One row of headline figures over the events of roster employees."""
-    per_employee = events.groupBy("employee_id").agg(
+    per_employee = roll_up(events, "employee_id")
+    total = totals_of(per_employee)
+    return per_employee.join(employees.select("employee_id"), "employee_id").agg(
         *named(
-            events="count(*)",
-            high_risk=HIGH_RISK_EVENTS,
-            points="sum(rule_score)",
-            total_mb=TOTAL_MB,
-            failed="count_if(access_failed)",
-            after_hours="count_if(is_after_hours)",
+            total_employees="count(*)",
+            total_access_events=total.events,
+            high_risk_events=total.high_risk,
+            avg_risk_score=total.rounded_mean_score,
+            total_data_downloaded_mb=total.mb,
+            total_failed_attempts=total.failed,
+            after_hours_events=total.after_hours,
         )
     )
-    return per_employee.join(employees, "employee_id").selectExpr(
-        "count(*) AS total_employees",
-        "coalesce(sum(events), 0) AS total_access_events",
-        "coalesce(sum(high_risk), 0) AS high_risk_events",
-        "round(sum(points) / sum(events), 2) AS avg_risk_score",
-        f"{exact_sum('total_mb')} AS total_data_downloaded_mb",
-        "coalesce(sum(failed), 0) AS total_failed_attempts",
-        "coalesce(sum(after_hours), 0) AS after_hours_events",
-    )
 
 
-def risk_level_distribution(risk: DataFrame) -> DataFrame:
-    """How the workforce divides over the risk levels. Employees without events have level null."""
+def risk_level_distribution(risk: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """How the workforce, or each group, divides over the levels. No events give the level null."""
     # The window sees one row per level.
-    share = percentage("employee_count", "sum(employee_count) OVER ()")
+    share = percentage("employee_count", f"sum(employee_count) OVER ({within(by)})")
     mean_score = f"round({exact_mean('final_risk_score')}, 2)"
     return (
-        risk.groupBy("risk_level")
+        risk.groupBy(*by, "risk_level")
         .agg(*named(employee_count="count(*)", avg_score=mean_score))
         .withColumns(columns(pct_of_workforce=f"round({share}, 1)"))
         .orderBy(F.desc("avg_score"), F.asc_nulls_last("risk_level"))
@@ -65,15 +58,16 @@ def daily_risk_trend(events: DataFrame, n: int = 30) -> DataFrame:
     oldest = events.select("date").distinct().orderBy(F.desc("date")).offset(max(n - 1, 0)).first()
     if oldest and oldest.date:
         events = events.where(f"date >= {literal(oldest.date)}")
+    total = totals_of(events)
     return (
         events.groupBy("date")
         .agg(
             *named(
                 active_users="count(DISTINCT employee_id)",
-                total_events="count(*)",
-                high_risk_events=HIGH_RISK_EVENTS,
-                avg_risk_score=ROUNDED_MEAN_SCORE,
-                total_mb_downloaded=ROUNDED_TOTAL_MB,
+                total_events=total.events,
+                high_risk_events=total.high_risk,
+                avg_risk_score=total.rounded_mean_score,
+                total_mb_downloaded=total.rounded_mb,
             )
         )
         .orderBy(F.desc("date"))
@@ -83,17 +77,18 @@ def daily_risk_trend(events: DataFrame, n: int = 30) -> DataFrame:
 
 def department_leaderboard(events: DataFrame) -> DataFrame:
     """Departments by mean event risk. Only foreign and proxy access counts as suspicious here."""
+    total = totals_of(events)
     return (
         events.groupBy("department")
         .agg(
             *named(
                 employees="count(DISTINCT employee_id)",
-                total_events="count(*)",
-                avg_risk_score=ROUNDED_MEAN_SCORE,
-                high_risk_events=HIGH_RISK_EVENTS,
-                total_downloads_mb=ROUNDED_TOTAL_MB,
-                after_hours_events="count_if(is_after_hours)",
-                suspicious_location_events=f"count_if({FROM_HIGH_RISK_LOCATION})",
+                total_events=total.events,
+                avg_risk_score=total.rounded_mean_score,
+                high_risk_events=total.high_risk,
+                total_downloads_mb=total.rounded_mb,
+                after_hours_events=total.after_hours,
+                suspicious_location_events=total.from_high_risk_location,
             )
         )
         .orderBy(F.desc("avg_risk_score"), F.asc_nulls_last("department"))
@@ -102,16 +97,17 @@ def department_leaderboard(events: DataFrame) -> DataFrame:
 
 def monthly_escalation(events: DataFrame) -> DataFrame:
     """Risk, volume, active employees and failures for each month of the events' timestamps."""
+    total = totals_of(events)
     return (
         events.groupBy(*named(month=EVENT_MONTH))
         .agg(
             *named(
-                total_events="count(*)",
-                high_risk_events=HIGH_RISK_EVENTS,
-                avg_risk_score=ROUNDED_MEAN_SCORE,
-                total_downloads_mb=ROUNDED_TOTAL_MB,
+                total_events=total.events,
+                high_risk_events=total.high_risk,
+                avg_risk_score=total.rounded_mean_score,
+                total_downloads_mb=total.rounded_mb,
                 active_employees="count(DISTINCT employee_id)",
-                failed_attempts="count_if(access_failed)",
+                failed_attempts=total.failed,
             )
         )
         .withColumns(columns(month=month_label("month")))
@@ -124,13 +120,14 @@ def week_over_week_risk(events: DataFrame) -> DataFrame:
     # The window sees one row per calendar week.
     previous = "lag(avg_risk_score) OVER (ORDER BY week)"
     change = f"avg_risk_score - {previous}"
+    total = totals_of(events)
     return (
         events.groupBy(*named(week=week_start(EVENT_DAY)))
         .agg(
             *named(
-                avg_risk_score=ROUNDED_MEAN_SCORE,
-                total_events="count(*)",
-                high_risk_events=HIGH_RISK_EVENTS,
+                avg_risk_score=total.rounded_mean_score,
+                total_events=total.events,
+                high_risk_events=total.high_risk,
             )
         )
         .withColumns(columns(week=week_label("week")))

@@ -1,22 +1,19 @@
 """Employee risk scores and the tables that are published with them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchpost.functions.calendar import month_label
-from watchpost.functions.events import HIGH_RISK_EVENTS, TOTAL_MB_OR_ZERO
 from watchpost.functions.scores import blended_risk
-from watchpost.functions.sql import columns, named
+from watchpost.functions.sql import columns, first_match, lookup, named
 from watchpost.operators.joins import attach
-from watchpost.policy import DEFAULT_POLICY, RiskPolicy
+from watchpost.operators.totals import roll_up, totals_of
+from watchpost.policy import DEFAULT_POLICY, LOWEST_LEVEL, RiskPolicy
 from watchpost.sources import schemas
 
-_SUMMARY = {
-    "total_events": "count(*)",
-    "high_risk_events": HIGH_RISK_EVENTS,
-    "avg_risk_score": "avg(rule_score)",
-    "total_downloads": TOTAL_MB_OR_ZERO,
-}
+_STORED_MONTH = "trunc(date, 'MONTH')"
 
 
 def composite_risk(profiles: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -33,7 +30,8 @@ def employee_risk_table(employees: DataFrame, scores: DataFrame) -> DataFrame:
 def enrich_events(events: DataFrame, scores: DataFrame) -> DataFrame:
     """Add to every event the overall scores and level of its employee."""
     added = schemas.EMPLOYEE_SCORES.names
-    enriched = attach(events, scores.select("employee_id", *added), "employee_id", "left")
+    details = scores.select("employee_id", "total_events", *added)
+    enriched = attach(events, details, "employee_id", "left", counted="total_events")
     return enriched.select(*events.columns, *added)
 
 
@@ -44,23 +42,70 @@ def with_score_change(monthly_scores: DataFrame) -> DataFrame:
     return monthly_scores.withColumns(columns(score_change=change))
 
 
-def monthly_trend(events: DataFrame) -> DataFrame:
+def level_movements(
+    risk: DataFrame, previous: DataFrame, policy: RiskPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Each employee's scores beside those of an earlier risk table, and how their level moved."""
+    rising = [LOWEST_LEVEL, *sorted(policy.level_floors, key=policy.level_floors.get)]
+    ranks = {level: rank for rank, level in enumerate(rising)}
+    rise = f"{lookup('risk_level', ranks)} - {lookup('previous_level', ranks)}"
+    movements = {
+        "risk_level IS NULL": "unscored",
+        "previous_level IS NULL": "new",
+        f"{rise} > 0": "up",
+        f"{rise} < 0": "down",
+    }
+    before = previous.selectExpr(
+        "employee_id", "final_risk_score AS previous_score", "risk_level AS previous_level"
+    )
+    return risk.join(before, "employee_id", "left").selectExpr(
+        "employee_id",
+        "department",
+        "employment_status",
+        "total_events",
+        "avg_rule_score",
+        "anomaly_score",
+        "is_anomaly",
+        "final_risk_score",
+        "risk_level",
+        "previous_score",
+        "previous_level",
+        f"{first_match(movements, default='same')} AS movement",
+    )
+
+
+def summary_totals(events: DataFrame, *by: str) -> DataFrame:
+    """A roll-up that can stand in for the events in both of the summaries below."""
+    return roll_up(events, *by, "department", *named(date=_STORED_MONTH))
+
+
+def _summary(events: DataFrame) -> list[Column]:
+    total = totals_of(events)
+    return named(
+        total_events=total.events,
+        high_risk_events=total.high_risk,
+        avg_risk_score=total.mean_score,
+        total_downloads=f"coalesce({total.mb}, 0D)",
+    )
+
+
+def monthly_trend(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Events, risk and volume per month of the stored ``date``. Undated events are left out."""
     return (
         events.where("date IS NOT NULL")
-        .groupBy(*named(month="trunc(date, 'MONTH')"))
-        .agg(*named(**_SUMMARY))
+        .groupBy(*by, *named(month=_STORED_MONTH))
+        .agg(*_summary(events))
         .withColumns(columns(month=month_label("month")))
     )
 
 
-def department_summary(events: DataFrame) -> DataFrame:
+def department_summary(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Events, risk and volume per department named on the events."""
     return (
         events.where("department IS NOT NULL")
-        .groupBy("department")
-        .agg(*named(**_SUMMARY))
-        .selectExpr(*schemas.DEPARTMENT_SUMMARY.names)
+        .groupBy(*by, "department")
+        .agg(*_summary(events))
+        .selectExpr(*by, *schemas.DEPARTMENT_SUMMARY.names)
     )
 
 

@@ -4,7 +4,7 @@ Filters flow from employees to their events and never back: department, level an
 both, dates restrict only events. Scores are never refitted to a slice.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time
 from itertools import batched, chain
@@ -106,6 +106,53 @@ def _bit_mask(conditions: Iterable[str]) -> str:
     return " | ".join(["0L", *bits])
 
 
+def _masks(slicers: Sequence[Slicer]) -> tuple[str, str, str]:
+    """The states that an employee passes, that an event's time passes, and that strangers pass."""
+    return (
+        _bit_mask(slicer.employee_condition for slicer in slicers),
+        _bit_mask(slicer.date_condition for slicer in slicers),
+        _bit_mask(literal(not slicer.filters_employees) for slicer in slicers),
+    )
+
+
+def mark_passing(tables: DashboardTables, slicers: Sequence[Slicer]) -> DashboardTables:
+    """Add to both tables ``passes``, whose n-th bit tells whether a row passes the n-th state."""
+    if len(slicers) > SLICERS_PER_PASS:
+        raise ValueError(f"one pass takes at most {SLICERS_PER_PASS} states")
+    by_employee, by_date, if_unknown = _masks(slicers)
+    people = tables.employees.selectExpr("*", f"{by_employee} AS passes")
+    # Only the employees who pass more than a stranger does need to be looked up.
+    special = people.where(f"passes != ({if_unknown})").select("employee_id", "passes")
+    events = attach(tables.events, sized(special, "slices"), "employee_id", "left").selectExpr(
+        *tables.events.columns, f"({by_date}) & coalesce(passes, {if_unknown}) AS passes"
+    )
+    return DashboardTables(people, events)
+
+
+def for_each_state(rows: DataFrame, ids: Mapping[int, int]) -> DataFrame:
+    """Marked rows, once for each of these bits that they pass, with that bit's ``slicer_id``."""
+    passed = ", ".join(
+        f"if(getbit(passes, {bit}) = 1, {literal(slicer_id)}, NULL)"
+        for bit, slicer_id in ids.items()
+    )
+    each = f"explode(CAST(array({passed}) AS ARRAY<BIGINT>)) AS slicer_id"
+    return rows.selectExpr("*", each).where("slicer_id IS NOT NULL")
+
+
+def measure_states(
+    people: DataFrame, totals: DataFrame, ids: Mapping[int, int], names: Sequence[str]
+) -> DataFrame:
+    """The named measures for each state, from marked employees and marked totals of events."""
+    # A blank row that passes everywhere gives a result to the states that nothing else passes.
+    blank = people.sparkSession.range(1, numPartitions=1).selectExpr("-1L AS passes")
+    rows = (
+        people.selectExpr("*", "TRUE AS on_roster")
+        .unionByName(totals, allowMissingColumns=True)
+        .unionByName(blank, allowMissingColumns=True)
+    )
+    return for_each_state(rows, ids).groupBy("slicer_id").agg(*measure_columns(names))
+
+
 def _measure_page(
     tables: DashboardTables, page: Sequence[tuple[int, Slicer]], names: Sequence[str]
 ) -> DataFrame:
@@ -114,25 +161,12 @@ def _measure_page(
     Rows carry a mask of the states that they pass. Events are reduced to totals per employee and
     mask, so no event is joined, or repeated for each state.
     """
-    slicers = [slicer for _, slicer in page]
-    by_employee = _bit_mask(slicer.employee_condition for slicer in slicers)
-    by_date = _bit_mask(slicer.date_condition for slicer in slicers)
-    if_unknown = _bit_mask(literal(not slicer.filters_employees) for slicer in slicers)
-
-    people = tables.employees.selectExpr("*", "TRUE AS on_roster", f"{by_employee} AS passes")
+    by_employee, by_date, if_unknown = _masks([slicer for _, slicer in page])
+    people = tables.employees.selectExpr("*", f"{by_employee} AS passes")
     totals = (
         activity(tables.events, "employee_id", *named(in_period=by_date))
         .join(people.select("employee_id", "passes"), "employee_id", "left")
         .selectExpr(*ACTIVITY, f"in_period & coalesce(passes, {if_unknown}) AS passes")
     )
-    # A blank row that passes everywhere gives a result to the states that nothing else passes.
-    blank = tables.events.sparkSession.range(1, numPartitions=1).selectExpr("-1L AS passes")
-    ids = ", ".join(literal(slicer_id) for slicer_id, _ in page)
-    return (
-        people.unionByName(totals, allowMissingColumns=True)
-        .unionByName(blank, allowMissingColumns=True)
-        .selectExpr("*", f"posexplode(CAST(array({ids}) AS ARRAY<BIGINT>)) AS (bit, slicer_id)")
-        .where("getbit(passes, bit) = 1")
-        .groupBy("slicer_id")
-        .agg(*measure_columns(names))
-    )
+    ids = dict(enumerate(slicer_id for slicer_id, _ in page))
+    return measure_states(people, totals, ids, names)

@@ -1,103 +1,180 @@
-"""The job that rebuilds the data behind the dashboard's three pages from the published tables."""
+"""The jobs that rebuild the data behind the dashboard's three pages from the published tables.
 
-from collections.abc import Callable
+Each page has its own filters. Whatever their states, up to 63 of them share two passes over the
+events: one roll-up for the charts of pages 1 and 2, and one extract for the lists of page 3.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
+from itertools import batched, chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchpost.operators import dashboard, risk
-from watchpost.operators.measures import DashboardTables, kpi_cards
+from watchpost.functions.sql import literal, named
+from watchpost.operators import dashboard, risk, slicers
+from watchpost.operators.measures import KPI_CARDS, DashboardTables
 from watchpost.operators.reports.overview import risk_level_distribution
-from watchpost.operators.slicers import Slicer, apply_slicers
+from watchpost.operators.slicers import Slicer
 from watchpost.plans.outputs import run_together, write_all
+from watchpost.plans.published import PublishedScoring
 from watchpost.sources import schemas
-from watchpost.sources.csv_files import read_published
 from watchpost.sources.publishing import publishing
 from watchpost.sources.scratch import materialize
 from watchpost.sources.tables import small_table
 from watchpost.vocabulary import ELEVATED_LEVELS
 
+PAGES = (1, 2, 3)
 NO_FILTERS = Slicer()
 
 _INDEX = schemas.schema(page=schemas.INT, dataset=schemas.TEXT, row_count=schemas.LONG)
+_EVENT_COUNTS = ("total_access_events", "total_events", "event_count")
 
 
-def _require_unique_employees(table: DataFrame, name: str) -> None:
-    repeated = table.groupBy("employee_id").count().where("count > 1").first()
-    if repeated:
-        raise ValueError(f"{name} holds employee_id {repeated.employee_id!r} more than once")
+class PageState(NamedTuple):
+    """One state of one page's filters."""
 
+    page: int
+    slicer_id: int
+    slicer: Slicer
 
-def load_model_tables(spark: SparkSession, published_dir: str) -> dict[str, DataFrame]:
-    """The five published tables with their types, each parsed once.
+    @property
+    def heeded(self) -> Slicer:
+        """Page 1 heeds dates and departments, page 2 also levels, and page 3 also the name search.
 
-    Events relate to employees many to one, and scores one to one, so a repeated ``employee_id`` in
-    the roster or the scores is an error.
-    """
-    files = read_published(spark, published_dir)
+        Page 3 shows Critical and High employees unless the state selects levels itself.
+        """
+        return {
+            1: replace(self.slicer, risk_levels=None, name_contains=None),
+            2: replace(self.slicer, name_contains=None),
+            3: replace(self.slicer, risk_levels=self.slicer.risk_levels or ELEVATED_LEVELS),
+        }[self.page]
+
+
+class Dataset(NamedTuple):
+    """The table behind one visual."""
+
+    page: int
+    name: str
 
-    def load(name: str) -> DataFrame:
-        table = materialize(files[name], name)
-        if name in ("employees", "employee_risk_scores"):
-            _require_unique_employees(table, name)
-        return table
+    @property
+    def folder(self) -> str:
+        return f"page_{self.page}/{self.name}"
 
-    tables = run_together(spark, *(partial(load, name) for name in schemas.PUBLISHED_TABLES))
-    return dict(zip(schemas.PUBLISHED_TABLES, tables, strict=True))
+
+def dashboard_tables(spark: SparkSession, published_dir: str) -> DashboardTables:
+    """The published events, and the roster with its published scores."""
+    scoring = PublishedScoring(spark, published_dir)
+    people = materialize(scoring.scored_roster(scoring.employees), "people")
+    return DashboardTables(people, scoring.events)
 
 
 def dashboard_pages(
-    published: dict[str, DataFrame], slicer: Slicer = NO_FILTERS
-) -> dict[int, dict[str, Callable[[], DataFrame]]]:
-    """The datasets of each page under a filter state, ready to be built.
+    tables: DashboardTables, states: Sequence[PageState]
+) -> dict[Dataset, Callable[[], DataFrame]]:
+    """Each dataset under all states of its page, told apart by ``slicer_id``, ready to be built."""
+    marked = slicers.mark_passing(tables, [state.heeded for state in states])
+    ids = {
+        page: {bit: state.slicer_id for bit, state in enumerate(states) if state.page == page}
+        for page in PAGES
+    }
 
-    Page 3 shows Critical and High employees unless the filters select levels themselves.
-    """
-    roster, scores = published["employees"], published["employee_risk_scores"]
-    people = roster.join(scores.drop(*roster.columns[1:]), "employee_id", "left")
-    everything = DashboardTables(materialize(people, "people"), published["access_logs_enriched"])
-    shown = apply_slicers(everything, slicer)
-    levels = slicer.risk_levels or ELEVATED_LEVELS
-    suspects = apply_slicers(everything, replace(slicer, risk_levels=levels))
-
-    def summary(build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return published[build.__name__] if slicer == NO_FILTERS else build(shown.events)
-
-    return {
-        1: {
-            "kpi_cards": partial(kpi_cards, shown),
-            "monthly_trend": partial(summary, risk.monthly_trend),
-            "risk_level_distribution": partial(risk_level_distribution, shown.employees),
-            "location_breakdown": partial(dashboard.location_breakdown, shown.events),
-            "active_alerts": partial(dashboard.active_alerts, shown.employees),
-        },
-        2: {
-            "department_summary": partial(summary, risk.department_summary),
-            "monthly_trend": partial(summary, risk.monthly_trend),
-            "action_distribution": partial(dashboard.action_distribution, shown.events),
-            "sensitivity_breakdown": partial(dashboard.sensitivity_breakdown, shown.events),
-        },
-        3: {
-            "investigation_list": partial(dashboard.investigation_list, suspects.employees),
-            "download_ranking": partial(dashboard.download_ranking, suspects.events, roster),
-            "suspicious_records": partial(dashboard.suspicious_records, suspects.events),
-            "after_hours_pattern": partial(dashboard.after_hours_pattern, suspects.events, roster),
-        },
+    def events_on(*pages: int) -> DataFrame:
+        bits = sum(1 << bit for page in pages for bit in ids[page])
+        events = marked.events.selectExpr("* EXCEPT (passes)", f"passes & {bits}L AS passes")
+        return events.where("passes != 0")
+
+    charted = ("passes", "location", "action", "sensitivity_level")
+    totals, listed = run_together(
+        tables.events.sparkSession,
+        partial(materialize, risk.summary_totals(events_on(1, 2), *charted), "chart-totals"),
+        partial(materialize, events_on(3), "listed-events"),
+    )
+    people, roster = marked.employees, tables.employees
+    visuals = [
+        (1, risk.monthly_trend, totals),
+        (1, risk_level_distribution, people),
+        (1, dashboard.location_breakdown, totals),
+        (1, dashboard.active_alerts, people),
+        (2, risk.department_summary, totals),
+        (2, risk.monthly_trend, totals),
+        (2, dashboard.action_distribution, totals),
+        (2, dashboard.sensitivity_breakdown, totals),
+        (3, dashboard.investigation_list, people),
+        (3, dashboard.download_ranking, listed, roster),
+        (3, dashboard.suspicious_records, listed),
+        (3, dashboard.after_hours_pattern, listed, roster),
+    ]
+    cards = partial(slicers.measure_states, people, totals, ids[1], KPI_CARDS)
+    return {Dataset(1, "kpi_cards"): cards} | {
+        Dataset(page, build.__name__): partial(
+            build, slicers.for_each_state(rows, ids[page]), *others, by=["slicer_id"]
+        )
+        for page, build, rows, *others in visuals
     }
 
 
 def refresh_dashboard(
-    spark: SparkSession, published_dir: str, output_dir: str, slicer: Slicer = NO_FILTERS
+    spark: SparkSession,
+    published_dir: str,
+    output_dir: str,
+    filters: Slicer | Mapping[int, Slicer] = NO_FILTERS,
 ) -> DataFrame:
     """Publish every dataset as ``page_<n>/<dataset>``, and return their row counts.
 
-    Scores are taken as published and never refitted. A rerun replaces every dataset.
+    ``filters`` is a state for each page, or one of which each page heeds its own part. Scores are
+    taken as published and never refitted. A rerun replaces every dataset.
     """
-    pages = dashboard_pages(load_model_tables(spark, published_dir), slicer)
-    folders = {f"page_{page}/{name}": (page, name) for page in pages for name in pages[page]}
-    datasets = {folder: pages[page][name] for folder, (page, name) in folders.items()}
-    with publishing(spark, output_dir) as run_folder:
-        written = write_all(spark, datasets, run_folder)
-    index = [(*folders[folder], output.row_count) for folder, output in written.items()]
+    by_page = dict.fromkeys(PAGES, filters) if isinstance(filters, Slicer) else filters
+    states = [PageState(page, 0, by_page.get(page, NO_FILTERS)) for page in PAGES]
+    datasets = dashboard_pages(dashboard_tables(spark, published_dir), states)
+
+    def build(dataset: Dataset) -> DataFrame:
+        return datasets[dataset]().drop("slicer_id")
+
+    with publishing(spark, output_dir) as folder:
+        written = write_all(spark, {each.folder: partial(build, each) for each in datasets}, folder)
+    index = [(*dataset, written[dataset.folder].row_count) for dataset in datasets]
     return small_table(spark, index, _INDEX)
+
+
+def _tally(dataset: Dataset, rows: DataFrame, saved: DataFrame) -> DataFrame:
+    """What each row adds to the index, and a blank for each saved state."""
+    events = next((name for name in _EVENT_COUNTS if name in rows.columns), None)
+    counted = rows.selectExpr("slicer_id", "1L AS rows", f"bigint({events or 'NULL'}) AS events")
+    blanks = saved.selectExpr("slicer_id", "0L", "0L" if events else "NULL")
+    return counted.union(blanks).selectExpr(
+        "*", f"{dataset.page} AS page", f"{literal(dataset.name)} AS dataset"
+    )
+
+
+def refresh_saved_views(
+    spark: SparkSession, published_dir: str, output_dir: str, saved: Mapping[int, DataFrame]
+) -> DataFrame:
+    """Like ``refresh_dashboard``, under every state in each page's table of ``saved`` states.
+
+    Returns the rows and the events of each state in each dataset, as read back.
+    """
+    tables = dashboard_tables(spark, published_dir)
+    states = (
+        PageState(page, *state) for page in PAGES for state in slicers.saved_slicers(saved[page])
+    )
+    passes = batched(states, slicers.SLICERS_PER_PASS)
+
+    def add_to(path: str, build: Callable[[], DataFrame]) -> DataFrame:
+        rows = build()
+        rows.write.mode("append").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    with publishing(spark, output_dir) as folder:
+        for some in chain([next(passes, ())], passes):
+            datasets = dashboard_pages(tables, some)
+            writes = (partial(add_to, f"{folder}/{d.folder}", datasets[d]) for d in datasets)
+            written = run_together(spark, *writes)
+    tallies = (_tally(each, rows, saved[each.page]) for each, rows in zip(datasets, written))
+    return (
+        reduce(DataFrame.union, tallies)
+        .groupBy("slicer_id", "page", "dataset")
+        .agg(*named(row_count="sum(rows)", events="sum(events)"))
+    )

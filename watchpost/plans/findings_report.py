@@ -1,5 +1,6 @@
 """The job that produces the tables of a period's findings report."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,21 +10,26 @@ from watchpost.operators.reports.employees import anomalous_employees
 from watchpost.operators.reports.overview import risk_level_distribution
 from watchpost.operators.risk import department_summary
 from watchpost.plans.outputs import write_all
-from watchpost.plans.scoring import Scoring
+from watchpost.plans.report_inputs import AnyScoring, ReportInputs
 from watchpost.sources.publishing import publishing
 
 
-def run_findings_report(scoring: Scoring, employees: DataFrame, output_dir: str) -> DataFrame:
-    """Publish each section under its name, and return the row of headline figures."""
-    events, risk = scoring.events, scoring.risk_table(employees)
-    sections = {
-        "headline": partial(findings.period_overview, events, employees),
+def findings_sections(inputs: ReportInputs) -> dict[str, Callable[[], DataFrame]]:
+    """Each section by name, ready to be built."""
+    events, daily, risk = inputs.events, inputs.daily, inputs.risk
+    return {
+        "headline": partial(findings.period_overview, events, inputs.employees),
         "risk_level_distribution": partial(risk_level_distribution, risk),
         "anomalous_employees": partial(anomalous_employees, risk),
         "employee_dossiers": partial(findings.employee_dossiers, events, risk),
-        "risk_concentration": partial(findings.risk_concentration, events, scoring.scores),
-        "department_summary": partial(department_summary, events),
-        "volume_threshold_breaches": partial(findings.volume_threshold_breaches, events),
+        "risk_concentration": partial(findings.risk_concentration, daily, inputs.scores),
+        "department_summary": partial(department_summary, daily),
+        "volume_threshold_breaches": partial(findings.volume_threshold_breaches, daily),
     }
+
+
+def run_findings_report(scoring: AnyScoring, employees: DataFrame, output_dir: str) -> DataFrame:
+    """Publish each section under its name, and return the row of headline figures."""
+    sections = findings_sections(ReportInputs.of(scoring, employees).storing("risk", "daily"))
     with publishing(employees.sparkSession, output_dir) as folder:
         return write_all(employees.sparkSession, sections, folder)["headline"].rows

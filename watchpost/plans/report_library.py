@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from watchpost.operators.reports import access, data_loss, overview
 from watchpost.operators.reports import employees as people
 from watchpost.plans.outputs import write_all
-from watchpost.plans.scoring import Scoring
+from watchpost.plans.report_inputs import AnyScoring, ReportInputs
 from watchpost.sources.publishing import publishing
 from watchpost.sources.schemas import INT, LONG, TEXT, schema
 from watchpost.sources.tables import small_table
@@ -16,7 +16,7 @@ from watchpost.sources.tables import small_table
 _INDEX = schema(report_no=INT, report_name=TEXT, row_count=LONG)
 
 
-def register_views(scoring: Scoring, employees: DataFrame) -> None:
+def register_views(scoring: AnyScoring, employees: DataFrame) -> None:
     """Expose ``employees``, ``access_logs_enriched`` and ``employee_risk_scores`` to SQL."""
     employees.createOrReplaceTempView("employees")
     scoring.enriched.createOrReplaceTempView("access_logs_enriched")
@@ -24,42 +24,43 @@ def register_views(scoring: Scoring, employees: DataFrame) -> None:
 
 
 def standard_reports(
-    scoring: Scoring, employees: DataFrame, audited_employee: str
+    inputs: ReportInputs, audited_employee: str
 ) -> dict[str, Callable[[], DataFrame]]:
     """Each report by name, in the library's order, ready to be built."""
-    events, scores, risk = scoring.events, scoring.scores, scoring.risk_table(employees)
+    employees, scores, risk = inputs.employees, inputs.scores, inputs.risk
+    events, daily, notable = inputs.events, inputs.daily, inputs.notable
     reports = [
-        partial(overview.executive_summary, events, employees),
+        partial(overview.executive_summary, daily, employees),
         partial(overview.risk_level_distribution, risk),
-        partial(overview.daily_risk_trend, events),
+        partial(overview.daily_risk_trend, daily),
         partial(people.top_risk_employees, risk),
         partial(people.anomalous_employees, risk),
         partial(people.department_deviation, risk),
         partial(people.departing_high_risk, risk),
-        partial(access.after_hours_by_department, events),
+        partial(access.after_hours_by_department, daily),
         partial(access.hourly_heatmap, events),
-        partial(access.suspicious_location_access, events, employees),
+        partial(access.suspicious_location_access, notable, employees),
         partial(access.weekend_activity, events, employees),
         partial(data_loss.top_downloaders, events, employees),
-        partial(data_loss.large_downloads, events, employees),
+        partial(data_loss.large_downloads, notable, employees),
         partial(data_loss.share_copy_cascades, events, employees),
-        partial(data_loss.highly_confidential_access, events, employees, scores),
+        partial(data_loss.highly_confidential_access, notable, employees, scores),
         partial(access.cross_department_access, events, employees),
-        partial(access.repeated_failures, events, employees),
-        partial(access.brute_force_days, events),
-        partial(overview.department_leaderboard, events),
-        partial(overview.monthly_escalation, events),
-        partial(overview.week_over_week_risk, events),
+        partial(access.repeated_failures, notable, employees),
+        partial(access.brute_force_days, notable),
+        partial(overview.department_leaderboard, daily),
+        partial(overview.monthly_escalation, daily),
+        partial(overview.week_over_week_risk, daily),
         partial(people.audit_trail, events, scores, audited_employee),
         partial(people.peer_outliers, risk),
-        partial(data_loss.after_hours_exfiltration, events, employees),
-        partial(data_loss.delete_activity, events, employees),
+        partial(data_loss.after_hours_exfiltration, notable, employees),
+        partial(data_loss.delete_activity, notable, employees),
     ]
     return {report.func.__name__: report for report in reports}
 
 
 def run_report_library(
-    scoring: Scoring, employees: DataFrame, output_dir: str, audited_employee: str
+    scoring: AnyScoring, employees: DataFrame, output_dir: str, audited_employee: str
 ) -> DataFrame:
     """Publish each report under its name, and return their numbers and row counts.
 
@@ -67,7 +68,8 @@ def run_report_library(
     """
     spark = employees.sparkSession
     register_views(scoring, employees)
+    inputs = ReportInputs.of(scoring, employees).storing("risk", "daily", "notable")
     with publishing(spark, output_dir) as folder:
-        reports = write_all(spark, standard_reports(scoring, employees, audited_employee), folder)
+        reports = write_all(spark, standard_reports(inputs, audited_employee), folder)
     index = [(number, name, reports[name].row_count) for number, name in enumerate(reports, 1)]
     return small_table(spark, index, _INDEX)

@@ -1,6 +1,5 @@
 """The scoring job: from roster and log files to the published risk tables."""
 
-import math
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -16,8 +15,6 @@ from watchpost.sources import csv_files, schemas
 from watchpost.sources.publishing import publishing
 from watchpost.sources.scratch import materialize
 
-_SMALLEST_FILE_ROWS = 20_000
-
 # For each output, the events that one of its rows stands for, and its volume column.
 _CONTROL_TOTALS = {
     "employee_risk_scores": ("total_events", "total_download_mb"),
@@ -36,13 +33,10 @@ class RunSummary(NamedTuple):
 
 
 def export_inputs(employees: DataFrame, logs: DataFrame, input_dir: str) -> None:
-    """Write two tables unchanged as the job's CSV input, in enough files to occupy the cluster."""
-    spark = logs.sparkSession
-    per_core = math.ceil(logs.count() / spark.sparkContext.defaultParallelism)
-    per_file = min(max(per_core, _SMALLEST_FILE_ROWS), csv_files.ROWS_PER_FILE)
+    """Write two tables unchanged as the job's CSV input."""
     run_together(
-        spark,
-        partial(csv_files.write_csv, logs, input_dir, "access_logs", per_file),
+        logs.sparkSession,
+        partial(csv_files.write_csv, logs, input_dir, "access_logs"),
         partial(csv_files.write_csv, employees, input_dir, "employees"),
     )
 
@@ -72,18 +66,20 @@ def write_enriched_logs(enriched: DataFrame, folder: str) -> None:
 
 
 def write_summaries(events: DataFrame, folder: str) -> None:
-    """Write the monthly trend and the department summary as CSV."""
-    csv_files.write_csv(risk.monthly_trend(events), folder, "monthly_trend")
-    csv_files.write_csv(risk.department_summary(events), folder, "department_summary")
+    """Write the monthly trend and the department summary as CSV, from one pass over the events."""
+    totals = materialize(risk.summary_totals(events), "summary-totals")
+    csv_files.write_csv(risk.monthly_trend(totals), folder, "monthly_trend")
+    csv_files.write_csv(risk.department_summary(totals), folder, "department_summary")
 
 
 def publish_scores(scoring: Scoring, employees: DataFrame, output_dir: str) -> None:
     """Publish the four scored tables, together with the roster that they were scored against."""
     with publishing(employees.sparkSession, output_dir) as folder:
-        _write_scored_tables(scoring, employees, folder)
+        write_scored_tables(scoring, employees, folder)
 
 
-def _write_scored_tables(scoring: Scoring, employees: DataFrame, folder: str) -> None:
+def write_scored_tables(scoring: Scoring, employees: DataFrame, folder: str) -> None:
+    """Write the five tables of ``publish_scores`` into a run's folder."""
     run_together(
         employees.sparkSession,
         partial(write_enriched_logs, scoring.enriched, folder),
@@ -125,7 +121,7 @@ def run_risk_scoring(
     scoring = Scoring(logs, policy)
     risk_table = scoring.risk_table(employees)
     with publishing(spark, output_dir) as folder:
-        _write_scored_tables(scoring, employees, folder)
+        write_scored_tables(scoring, employees, folder)
         summary = {
             "outputs": partial(control_totals, spark, folder),
             "risk_level_counts": partial(risk.risk_level_counts, risk_table),

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from watchpost.operators.profiles import model_profiles
 from watchpost.operators.rules import score_events
 from watchpost.plans.scoring import Scoring
+from watchpost.plans.scoring_run import publish_scores
 from watchpost.sources.csv_files import read_csv
 from watchpost.sources.files import FileSystem
 from watchpost.sources.schemas import INPUT_TABLES
-from watchpost.sources.scratch import materialize
-from watchpost.sources.tables import standard_catalog
+from watchpost.sources.scratch import materialize, scratch_path
 
 
 @dataclass
@@ -23,18 +23,13 @@ class Inputs:
     data_dir: str
 
     def table(self, name: str) -> DataFrame:
-        """``<name>.parquet`` or else ``<name>.csv``, with its declared schema.
-
-        CSV is parsed in full, once. A folder without a resource catalog gets the standard one.
-        """
+        """``<name>.parquet`` or else ``<name>.csv``, which is parsed once, with its schema."""
         path = f"{self.data_dir}/{name}"
         files = FileSystem(self.spark, path)
         if files.exists(f"{path}.parquet"):
             return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{path}.parquet")
         if files.exists(f"{path}.csv"):
             return materialize(read_csv(self.spark, f"{path}.csv", INPUT_TABLES[name]), name)
-        if name == "resource_catalog":
-            return standard_catalog(self.spark)
         raise FileNotFoundError(f"{self.data_dir} holds neither {name}.parquet nor {name}.csv")
 
     @cached_property
@@ -72,3 +67,9 @@ class Inputs:
     @cached_property
     def risk(self) -> DataFrame:
         return self.scoring.risk_table(self.employees)
+
+    def publish(self, folder: str | None = None) -> str:
+        """Publish the scoring of the log, by default to a scratch folder, and return the folder."""
+        folder = folder or scratch_path(self.spark, "published")
+        publish_scores(self.scoring, self.employees, folder)
+        return folder

@@ -1,14 +1,23 @@
-"""The four jobs that run from end to end."""
+"""The jobs that run from end to end."""
+
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchpost.plans.dashboard_refresh import refresh_dashboard
+from watchpost.plans.dashboard_refresh import PAGES, refresh_dashboard, refresh_saved_views
 from watchpost.plans.findings_report import run_findings_report
+from watchpost.plans.published_reports import run_published_reports
 from watchpost.plans.report_library import run_report_library
-from watchpost.plans.scoring_run import export_inputs, publish_scores, run_risk_scoring
+from watchpost.plans.rescoring import Deliveries, StoredTables, run_rescoring_cycle
+from watchpost.plans.scoring_run import export_inputs, run_risk_scoring
+from watchpost.plans.sql_script import as_records, run_sql_script
+from watchpost.plans.stored_log import initialize_log
+from watchpost.plans.stored_roster import initialize_roster
 from watchpost.queries.inputs import Inputs
 from watchpost.queries.reports import AUDITED_EMPLOYEE
+from watchpost.sources.publishing import current_outputs
 from watchpost.sources.scratch import scratch_path
+from watchpost.sources.store import Store
 
 
 def risk_scoring_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -33,12 +42,49 @@ def report_library_run(
 def dashboard_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the scores, rebuild the dashboard's datasets from them, and count their rows."""
     data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "dashboard")
-    published_dir = scratch_path(spark, "published")
-    publish_scores(data.scoring, data.employees, published_dir)
-    return refresh_dashboard(spark, published_dir, folder)
+    return refresh_dashboard(spark, data.publish(), folder)
 
 
 def findings_report_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the sections of the findings report, and return its headline figures."""
     data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "findings")
     return run_findings_report(data.scoring, data.employees, folder)
+
+
+def published_scoring_reports(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    audited_employee: str = AUDITED_EMPLOYEE,
+) -> DataFrame:
+    """Publish the scores, write all reports and findings from them alone, and measure each."""
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "published-reports")
+    return run_published_reports(spark, data.publish(), folder, audited_employee)
+
+
+def sql_script_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the scores, run a file of six key analyses on them, and return every result row."""
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "statements")
+    with resources.as_file(resources.files("watchpost.plans") / "key_analyses.sql") as script:
+        return as_records(run_sql_script(spark, f"file:{script}", data.publish(), folder), spark)
+
+
+def dashboard_page_filters(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Publish the scores, build each page under every saved filter, and measure the datasets."""
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "saved-views")
+    saved = dict.fromkeys(PAGES, data.table("slicer_states"))
+    return refresh_saved_views(spark, data.publish(), folder, saved)
+
+
+def rescoring_cycle(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Take in the feed and the roster exports, score again, and show whose risk level moved."""
+    data, folder = Inputs(spark, data_dir), folder or scratch_path(spark, "rescoring")
+    stored = StoredTables(Store(spark, f"{folder}/roster"), Store(spark, f"{folder}/log"))
+    initialize_roster(stored.roster, data.employees)
+    initialize_log(stored.log, data.logs)
+    if not current_outputs(spark, f"{folder}/published"):
+        data.publish(f"{folder}/published")
+    deliveries = Deliveries(data.table("roster_lines"), data.feed, data.catalog)
+    return run_rescoring_cycle(stored, deliveries, f"{folder}/published")
