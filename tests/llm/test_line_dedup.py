@@ -31,9 +31,9 @@ def test_lines_stay_only_in_their_first_document(no_broadcast):
 def test_the_index_compacts_resumes_and_ignores_replays(no_broadcast, tmp_path, monkeypatch):
     plans, write = [], LineIndex._write
 
-    def watched_write(index, rows):
+    def watched_write(index, rows, path):
         plans.append(physical_plan(rows))
-        return write(index, rows)
+        write(index, rows, path)
 
     def feed(batch):
         text = f"a line for everybody\nborn in batch {batch}\nborn in batch {batch // 2}"
@@ -51,6 +51,7 @@ def test_the_index_compacts_resumes_and_ignores_replays(no_broadcast, tmp_path,
         ("born in batch 4", [2, 0]),
     ]
     assert "SortMergeJoin LeftAnti" in plans[-1] and "Bucketed: true" in plans[-1]
+    assert "Exchange" not in plans[-1]
     assert feed(0) == (first, [2, 0])
     with pytest.raises(ValueError):
         feed(6)

@@ -90,12 +90,15 @@ class LineIndex:
         if batch == self.next_batch:
             self._compact()
             new = lines.groupBy("line_hash").agg(*named(doc_id="min(doc_id)", batch=str(batch)))
-            new = new.repartition(self._buckets, "line_hash")
+            # Sorted and bucketed like a run, the batch merges with the runs bucket by bucket.
+            draft = scratch_path(self._spark, "batch")
+            self._write(new.repartition(self._buckets, "line_hash"), draft)
+            new = self._read(draft)
             for run in self.runs:
-                new = new.join(self._read(run).hint("merge"), "line_hash", "left_anti")
-            self._commit([*self.runs, Run(self._write(new), 0, batch, batch)])
+                new = new.join(self._open(run).hint("merge"), "line_hash", "left_anti")
+            self._append(self.runs, Run(uuid.uuid4().hex, 0, batch, batch), new)
         holder = next(run for run in self.runs if batch <= run.last_batch)
-        return self._read(holder).where(f"batch = {batch}").drop("batch")
+        return self._open(holder).where(f"batch = {batch}").drop("batch")
 
     def drop_seen_lines(
         self, batch: int, docs: DataFrame, min_length: int = MIN_LENGTH
@@ -109,26 +112,29 @@ class LineIndex:
         while len(full := self.runs[-self._fanout :]) == self._fanout:
             if full[0].level != full[-1].level:
                 return
-            name = self._write(reduce(DataFrame.union, map(self._read, full)))
-            merged = Run(name, full[0].level + 1, full[0].first_batch, full[-1].last_batch)
-            self._commit([*self.runs[: -self._fanout], merged])
+            rows = reduce(DataFrame.union, map(self._open, full))
+            rows = rows.repartition(self._buckets, "line_hash")
+            run = Run(uuid.uuid4().hex, full[0].level + 1, full[0].first_batch, full[-1].last_batch)
+            self._append(self.runs[: -self._fanout], run, rows)
 
-    def _commit(self, runs: list[Run]) -> None:
-        self._log.commit({"buckets": self._buckets, "runs": [asdict(run) for run in runs]})
+    def _append(self, earlier: list[Run], run: Run, rows: DataFrame) -> None:
+        """Write a run, and then put it in force after the earlier ones."""
+        self._write(rows, f"{self._folder}/runs/{run.name}")
+        self._log.commit({"buckets": self._buckets, "runs": list(map(asdict, [*earlier, run]))})
 
-    def _write(self, rows: DataFrame) -> str:
-        """Write a new run with one sorted file for each bucket, and return its name."""
-        name = f"lines_{uuid.uuid4().hex}"
-        writer = rows.repartition(self._buckets, "line_hash").write.format("parquet")
+    def _open(self, run: Run) -> DataFrame:
+        return self._read(f"{self._folder}/runs/{run.name}")
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        """Write rows that are partitioned by bucket as one sorted file for each."""
+        table = f"lines_{uuid.uuid4().hex}"
+        writer = rows.write.bucketBy(self._buckets, "line_hash").sortBy("line_hash")
         with settings(self._spark, _MERGING):
-            writer.bucketBy(self._buckets, "line_hash").sortBy("line_hash").saveAsTable(
-                name, path=f"{self._folder}/runs/{name}"
-            )
-        self._spark.sql(f"DROP TABLE {name}")
-        return name
+            writer.saveAsTable(table, format="parquet", path=path)
+        self._spark.sql(f"DROP TABLE {table}")
 
-    def _read(self, run: Run) -> DataFrame:
-        """Open a run with its bucketing, which Spark takes only from a catalog.
+    def _read(self, path: str) -> DataFrame:
+        """Open such files with their bucketing, which Spark takes only from a catalog.
 
         The table is external, so dropping its entry again leaves the files alone.
         """
@@ -136,7 +142,7 @@ class LineIndex:
         self._spark.sql(
             f"CREATE TABLE {table} ({_RUN_COLUMNS}) USING parquet OPTIONS (path :path) "
             f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {self._buckets} BUCKETS",
-            {"path": f"{self._folder}/runs/{run.name}"},
+            {"path": path},
         )
         try:
             return self._spark.table(table)
