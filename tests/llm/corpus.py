@@ -1,9 +1,11 @@
 """Small corpora for the tests. All their texts are made up."""
 
+import os
 import random
 import re
 from collections.abc import Iterable
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +16,8 @@ from tests.support import frame
 CLASHING = ("id", "kept", "size", "position", "doc", "note", "text_sha256", "copy", "a.b c")
 ODD_TEXTS = [None, "", " \t\r\n", "one", "Über ÜBER über", "a\x0bb\x0cc\xa0d\x1ce\0f 😀", "\n\n"]
 
+needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no TOKENIZER_DIR")
+
 
 def prose(count: int, seed: int, vocabulary: int = 5000) -> list[str]:
     draw = random.Random(seed)

@@ -9,6 +9,7 @@ from watchpost.llm.html_extraction import extract_main_text
 from watchpost.llm.html_outline import Outline
 
 # All pages here are made up, and some are broken on purpose.
+FRAGMENTS = [*"< > </ / div p li a nav ' \" = ! -- & ; x script".split(), " "]
 CLUTTER = "Words that do not belong to the article at all. " * 5
 FURNISHED = f"""<!DOCTYPE html><html><head><title>Site</title><style>p{{}}</style></head>
 <body class="single sidebar-left"><header>{CLUTTER}</header><div id="cookieBar">{CLUTTER}</div>
@@ -42,7 +43,7 @@ def test_a_page_on_its_own(html, blocks):
     assert own_text(html) == "\n\n".join(blocks)
 
 
-@given(st.lists(st.sampled_from("< > </ / div p li a nav ' \" = ! -- & ; x script".split() + [" "])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_is_accepted(parts):
     assert all(block == " ".join(block.split()) for block in own_text("".join(parts)).split("\n\n"))
 

@@ -40,7 +40,8 @@ def crowded_texts():
     draw, base, passage, long = random.Random(1), prose(120, 1), prose(40, 2), prose(30_000, 3)
     texts = [base, [word.upper() for word in base], long, long[:-500], ["ONE"], ["one", "two"]]
     # A group whose members lie on both sides of the limit, and a chain whose ends are far apart.
-    texts += [[w if draw.random() > 0.025 else f"x{draw.random()}" for w in base] for _ in range(80)]
+    for _ in range(80):
+        texts.append([word if draw.random() > 0.025 else f"x{draw.random()}" for word in base])
     texts += [prose(400, 4)[start : start + 100] for start in draw.sample(range(0, 200, 10), 20)]
     # Boilerplate alone makes no duplicates, though two of these are copies.
     texts += [passage + prose(8, 100 + number % 39) for number in range(40)]
@@ -61,7 +62,8 @@ def test_sketches_fill_every_bin_and_estimate_the_similarity(size):
     pairs = 40
     firsts = np.arange(pairs).repeat(2) * 10 * size + np.tile([0, size], pairs)
     elements = scramble((firsts[:, None] + np.arange(3 * size)).ravel())
-    sketches = similarity_sketches(np.arange(2 * pairs).repeat(3 * size), elements, 2 * pairs, 128, 0)
+    owners = np.arange(2 * pairs).repeat(3 * size)
+    sketches = similarity_sketches(owners, elements, 2 * pairs, 128, 0)
     assert (sketches != np.iinfo(np.uint64).max).all()
     assert (sketches[0::2] == sketches[1::2]).mean() == pytest.approx(0.5, abs=0.03)
 

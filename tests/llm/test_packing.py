@@ -1,4 +1,3 @@
-import os
 import random
 from itertools import product
 
@@ -7,13 +6,13 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import ODD_TEXTS, documents, identified, with_odd_rows
+from tests.llm.corpus import ODD_TEXTS, documents, identified, needs_tokenizer, with_odd_rows
 from tests.support import records
 from watchpost.llm.hilbert import hilbert_keys
 from watchpost.llm.packing import assemble_sequences, pack_documents, read_tokenizer
 from watchpost.llm.tokenizing import BatchTokenizer
 
-pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs TOKENIZER_DIR")
+pytestmark = needs_tokenizer
 
 FRAGMENTS = ["it", "'s", "'", "The", "ΟΔΟΣ", "İ", "e", "́", "12", "~", ".", ",", "!", "#", "*"]
 FRAGMENTS += [" ", " ", "\n", "\x0b", "\x1c", "\x85", "\xa0", "😀", "字", "<|endoftext|>", "\0"]

@@ -1,6 +1,5 @@
 """The queries and the pipeline over whole folders of tables."""
 
-import os
 from collections import Counter
 
 import duckdb
@@ -8,14 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import documents, words_of
+from tests.llm.corpus import documents, needs_tokenizer, words_of
 from tests.support import assert_same_rows, column, side_by_side, tuples
 from watchpost.llm import queries
 from watchpost.llm.queries import expected_sql
 from watchpost.llm.steps import store
 
-needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs TOKENIZER_DIR")
-
 STATEMENTS = {
     "minhash_near_dedup": expected_sql.NEAR_DUPLICATE_GROUPS,
     "substring_dedup": expected_sql.REPEATED_WINDOWS,
@@ -81,7 +78,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     assert dict(tuples(unrepeated, "doc_id", "text")) == texts
     assert set(column(distinct, "doc_id")) == texts.keys() - {102}
     assert set(tuples(mixed)) <= set(tuples(distinct))
-    words = [sum(len(words_of(row[1])) for row in t) for t in (set(tuples(distinct)), tuples(mixed))]
+    corpora = (set(tuples(distinct)), tuples(mixed))
+    words = [sum(len(words_of(row[1])) for row in corpus) for corpus in corpora]
     assert words[1] == pytest.approx(1.5 * words[0], rel=0.1)
     openings = [doc_id for doc_id, start in tuples(packed, "doc_id", "start") if start == 0]
     assert Counter(openings) == Counter(column(mixed, "doc_id"))

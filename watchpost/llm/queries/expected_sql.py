@@ -35,7 +35,8 @@ windows AS (
         PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS passage
     FROM words),
 judged AS (
-    SELECT *, i + 19 <= n AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, i) > 1 AS seen
+    SELECT *,
+        i + 19 <= n AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, i) > 1 AS seen
     FROM windows),
 covered AS (
     SELECT doc_id, i, word,

@@ -69,7 +69,7 @@ def cut_stretches(part: pa.RecordBatch, k: int, minimizer_words: int) -> pa.Reco
 
 
 def list_edges(part: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    """The ``doc_id``, ``start``, ``minimizer`` and hashed ``path`` of each edge in ``stretches``."""
+    """The ``doc_id``, ``start``, ``minimizer`` and ``path`` of each edge in ``stretches``."""
     words = Words(part["text"])
     stretches = part["stretches"].flatten()
     starts, counts = (stretches.field(name).to_numpy() for name in ("start", "edges"))
