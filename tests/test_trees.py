@@ -77,7 +77,8 @@ def test_a_tree_depends_on_neither_the_order_of_the_pool_nor_the_other_trees():
 
 def test_splits_are_uniform_over_the_varying_features_and_their_range():
     pool = np.array([[0.0, 5.0, 0.0, 0.0], [1.0, 5.0, 1.0, 1.0]])
-    roots = [node for node in grow_on(pool, range(3000), 2, seed=3).to_pylist() if node["node"] == 1]
+    nodes = grow_on(pool, range(3000), 2, seed=3).to_pylist()
+    roots = [node for node in nodes if node["node"] == 1]
     chosen = Counter(root["feature"] for root in roots)
     assert chosen == pytest.approx({0: 1000, 2: 1000, 3: 1000}, rel=0.1)
     quartiles = np.quantile([root["threshold"] for root in roots], [0.25, 0.5, 0.75])
