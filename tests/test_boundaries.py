@@ -1,5 +1,6 @@
 """Cut-offs, ties and exact halves in the analyses, on cases worked out by hand."""
 
+import random
 from datetime import date, datetime
 
 from tests.support import MONDAY_NOON, at, column, frame, tuples
@@ -113,6 +114,23 @@ def test_an_address_counts_once_in_each_period_that_sees_it(spark):
     assert counts == [(5, 2), (4, 2), (2, 1), (0, 0)]
 
 
+def test_overlapping_cases_over_ten_years_equal_brute_force(no_broadcast):
+    draw = random.Random(1)
+    visits = [(draw.randrange(3650), draw.choice([None, *"abcdefghijkl"])) for _ in range(4000)]
+    periods = [(day, day + draw.choice([-1, 0, 9, 40, 3000])) for day in range(0, 3650, 11)] * 2
+    rows = [{"timestamp": at(days=day), "ip_address": address} for day, address in visits]
+    cases = [
+        {"case_id": number, "employee_id": "ann"}
+        | {"period_start": at(days=first).date(), "period_end": at(days=last).date()}
+        for number, (first, last) in enumerate(periods)
+    ]
+    cases = frame(no_broadcast, INCIDENT_CASES, cases)
+    evidence = case_evidence(cases, events(no_broadcast, *rows)).orderBy("case_id")
+    seen = [[address for day, address in visits if first <= day <= last] for first, last in periods]
+    wanted = [(len(addresses), len(set(addresses) - {None})) for addresses in seen]
+    assert tuples(evidence, "total_events", "distinct_ips") == wanted
+
+
 def test_one_unscored_member_leaves_a_team_without_a_level(spark):
     high = {"risk_level": "High", "final_risk_score": 70.0}
     teams = risk(spark, ann=high | {"manager_id": "x"}, bo=high, cy={})

@@ -23,12 +23,12 @@ _MERGED["total_mb"] = exact_sum("total_mb")
 
 
 def _daily_evidence(events: DataFrame, cases: DataFrame) -> DataFrame:
-    """Totals per employee and ``day``, split by when their address was last seen before that.
+    """Totals per employee and ``day``.
 
-    An address counts once in a period: on the day whose ``seen_before`` lies before the period.
-    That turns a distinct count into a sum.
+    ``returns`` says how many of the day's addresses were last seen on each earlier day.
     """
     seen_before = "lag(day) OVER (PARTITION BY employee_id, ip_address ORDER BY day)"
+    returns = "collect_list(struct(seen_before AS since, distinct_ips AS addresses))"
     return (
         prefilter(events, cases, "employee_id")
         .groupBy("employee_id", "ip_address", *named(day=f"unix_date({EVENT_DAY})"))
@@ -36,6 +36,35 @@ def _daily_evidence(events: DataFrame, cases: DataFrame) -> DataFrame:
         .withColumns(columns(seen_before=seen_before))
         .groupBy("employee_id", "day", "seen_before")
         .agg(*named(**_MERGED))
+        .groupBy("employee_id", "day")
+        .agg(*named(**_MERGED, returns=returns))
+    )
+
+
+def _since_starts(daily: DataFrame, cases: DataFrame) -> DataFrame:
+    """The daily totals, once for each ``first_day`` of the periods that cover the day.
+
+    An address counts only if it has not been seen since ``first_day``, which turns a distinct count
+    into a sum. One sweep back through a day's returns finds that number for all starts at once.
+    """
+    starts = (
+        cases.groupBy("employee_id", "first_day")
+        .agg(*named(until="max(last_day)"))
+        .groupBy("employee_id")
+        .agg(*named(starts="collect_list(struct(first_day, until))"))
+    )
+    covering = "filter(starts, start -> day >= start.first_day AND day <= start.until).first_day"
+    stops = "transform(covering, since -> struct(since AS since, bigint(NULL) AS addresses))"
+    returned = "sum(addresses) OVER (PARTITION BY employee_id, day ORDER BY since DESC NULLS LAST)"
+    return (
+        daily.join(starts, "employee_id")
+        .selectExpr(*daily.columns, f"{covering} AS covering")
+        .where("size(covering) > 0")
+        .repartition("employee_id", "day")
+        .selectExpr("employee_id", "day", *_EVIDENCE, f"inline(returns || {stops})")
+        .withColumns(columns(distinct_ips=f"distinct_ips - nvl({returned}, 0)"))
+        .where("addresses IS NULL")
+        .selectExpr("employee_id", "since AS first_day", "day", *_EVIDENCE)
     )
 
 
@@ -43,8 +72,8 @@ def case_evidence(cases: DataFrame, events: DataFrame) -> DataFrame:
     """One row per case, summarising its employee's events during its review period.
 
     Both days of a period are included, a null end is open, and a reversed period holds nothing.
-    Cases never meet events, only daily totals, so the work for one employee is bounded by the
-    calendar however many cases and events they have.
+    Cases never meet events: a period adds up one row for each of its days, and a busy account's
+    days and periods are spread over the tasks.
     """
     cases = cases.selectExpr(
         "case_id",
@@ -53,16 +82,9 @@ def case_evidence(cases: DataFrame, events: DataFrame) -> DataFrame:
         f"nvl(unix_date(period_end), {2**31 - 1}) AS last_day",
     )
     start, period = ["employee_id", "first_day"], ["employee_id", "first_day", "last_day"]
-    new_ips = "sum(if(seen_before >= first_day, 0, distinct_ips))"
-    since_start = (
-        _daily_evidence(events, cases)
-        .join(cases.groupBy(*start).agg(*named(until="max(last_day)")), "employee_id")
-        .where("day BETWEEN first_day AND until")
-        .groupBy(*start, "day")
-        .agg(*named(**_MERGED | {"distinct_ips": new_ips}))
-    )
     per_period = (
-        since_start.join(cases.select(*period).distinct(), start)
+        _since_starts(_daily_evidence(events, cases), cases)
+        .join(cases.select(*period).distinct(), start)
         .where("day <= last_day")
         .groupBy(*period)
         .agg(*named(**_MERGED))
