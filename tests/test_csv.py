@@ -55,8 +55,10 @@ def test_a_malformed_file_fails_the_read(spark, tmp_path, text):
 
 def test_a_large_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path):
     def read():
-        return csv_files.read_csv(spark, str(tmp_path), schema(a=INT, b=TEXT))
+        return csv_files.read_csv(session, str(tmp_path), schema(a=INT, b=TEXT))
 
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
     text = 'a,"b" ' + "x" * 200
     lines = "a,b\n" + '1,"{}"\n'.format(text.replace('"', '""')) * 50_000
     (tmp_path / "plain lines.csv").write_text(lines)
@@ -72,6 +74,16 @@ def test_a_large_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path
         read().groupBy("a", "b").count().collect()
 
 
+def test_parts_of_about_a_tasks_size_are_read_only_once(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(csv_files, "_unsplittable_files")
+    for part in range(4):
+        lines = "a,b\n" + f"1,{'x' * 200}\n" * 25_000 + '2,"two\n3,lines"\n'
+        (tmp_path / f"{part}.csv").write_text(lines)
+    rows = csv_files.read_csv(spark, str(tmp_path), schema(a=INT, b=TEXT))
+    counts = sorted(tuples(rows.groupBy("a", "b").count()))
+    assert counts == [(1, "x" * 200, 100_000), (2, "two\n3,lines", 4)]
+
+
 def test_a_good_line_is_typed_and_its_text_untouched(spark):
     long_name = 'x,""' * 20_000
     line = GOOD_LOG_LINE.replace("IT", f'"{long_name}"').replace("E1", '""').replace("VPN", " VPN ")

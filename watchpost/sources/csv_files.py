@@ -10,11 +10,12 @@ from pyspark.sql.types import StructField, StructType
 
 from watchpost.sources import schemas
 from watchpost.sources.publishing import current_outputs
+from watchpost.sources.tables import split_bytes
 
 # A file with a line break inside a field cannot be split, so its size decides how well it reads.
 ROWS_PER_FILE = 1_000_000
-# By default Spark gives a task at least this much, so smaller files need no examining.
-SMALLEST_SPLIT_BYTES = 4 << 20
+# Splitting a file takes a first pass over it, which pays only if it fills more tasks than this.
+_SPLITS_WORTH_A_LOOK = 2
 
 _DIALECT = {"header": True, "escape": '"'}
 # Spark turns "" into null unless null is given some other spelling. These are Unicode
@@ -24,16 +25,11 @@ _FIELD = '(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?'
 _WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def _splittable_files(spark: SparkSession, path: str) -> list[str]:
-    """The large files in which every line is a whole record, found by many tasks at once."""
+def _unsplittable_files(lines: DataFrame) -> list[str]:
+    """The files in which some line is not a whole record, found by many tasks at once."""
     line = F.col("value")
-    files = (
-        spark.read.text(path)
-        .where(F.col("_metadata.file_size") > SMALLEST_SPLIT_BYTES)
-        .groupBy("_metadata.file_path")
-        .agg(F.bool_and(~line.contains('"') | line.rlike(_WHOLE_RECORD)))
-    )
-    return [name for name, is_splittable in files.collect() if is_splittable]
+    broken = lines.where(line.contains('"') & ~line.rlike(_WHOLE_RECORD))
+    return [name for (name,) in broken.select("_metadata.file_path").distinct().collect()]
 
 
 def read_csv(
@@ -42,7 +38,8 @@ def read_csv(
     """A CSV file or a folder of them. A wrong header or a malformed row fails the read.
 
     A large file is parsed by many tasks, unless a first look finds a line break inside a field.
-    Turn ``multiline`` off to promise that there is none, and to skip that look.
+    Turn ``multiline`` off to promise that there is none, and to skip that look. Files of about a
+    task's size never need it.
     """
 
     def parse(whole_files: bool) -> DataFrame:
@@ -55,10 +52,14 @@ def read_csv(
             mode="FAILFAST",
         )
 
-    splittable = _splittable_files(spark, path) if multiline else []
-    if not splittable:
-        return parse(multiline)
-    is_split = F.col("_metadata.file_path").isin(splittable)
+    if not multiline:
+        return parse(False)
+    lines = spark.read.text(path)
+    is_large = F.col("_metadata.file_size") > _SPLITS_WORTH_A_LOOK * split_bytes(lines)
+    if lines.where(is_large).isEmpty():
+        return parse(True)
+    unsplittable = _unsplittable_files(lines.where(is_large))
+    is_split = is_large & ~F.col("_metadata.file_path").isin(unsplittable)
     return parse(False).where(is_split).union(parse(True).where(~is_split))
 
 

@@ -45,6 +45,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(plan.optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def split_bytes(scan: DataFrame) -> int:
+    """About how much of a file scan Spark gives to one task."""
+    plan = scan._jdf.queryExecution()
+    settings = plan.sparkSession().sessionState().conf()
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    per_core = int(plan.optimizedPlan().stats().sizeInBytes()) // cores
+    return min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), per_core))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows as a local relation, whose size the optimizer knows."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
