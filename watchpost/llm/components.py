@@ -41,8 +41,12 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _contract(forest: DataFrame, links_per_chunk: int) -> DataFrame:
-    """Replace each chunk of links by one link from each of its nodes to their smallest."""
+def contract_chunks(forest: DataFrame, links_per_chunk: int, by: str) -> DataFrame:
+    """Replace each chunk of links by one link from each of its nodes to their smallest.
+
+    A task sorts its links first, ``by`` one end. They reach it in any order, and if it is rerun it
+    must cut the same chunks: half of one contraction and half of another can lose a connection.
+    """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, links_per_chunk):
@@ -51,7 +55,7 @@ def _contract(forest: DataFrame, links_per_chunk: int) -> DataFrame:
             stars = pa.record_batch({"node": nodes, "root": roots, "moved": moved})
             yield stars.filter(nodes != roots)
 
-    return forest.mapInArrow(contract, _FOREST)
+    return forest.sortWithinPartitions(by, *forest.drop(by).columns).mapInArrow(contract, _FOREST)
 
 
 def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
@@ -64,9 +68,9 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     """
     links = links.selectExpr("a AS node", "b AS root", "TRUE AS moved")
     while True:
-        by_node = _contract(links, links_per_chunk).repartition("node").sortWithinPartitions("node")
+        by_node = contract_chunks(links, links_per_chunk, "root").repartition("node")
         forest, found = store_measured(
-            _contract(by_node, links_per_chunk), "forest", moved="bool_or(moved)"
+            contract_chunks(by_node, links_per_chunk, "node"), "forest", moved="bool_or(moved)"
         )
         if not found["moved"]:
             return forest.groupBy("node").agg(*named(component_id="min(root)"))
