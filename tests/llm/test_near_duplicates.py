@@ -14,8 +14,9 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.support import tuples
+from watchpost.llm import near_duplicates
 from watchpost.llm.candidates import TILE, tiles_of
-from watchpost.llm.components import connected_components
+from watchpost.llm.components import connected_components, contract_chunks
 from watchpost.llm.near_duplicates import Similarity, near_duplicate_groups
 from watchpost.llm.shingles import similarity_sketches
 from watchpost.llm.words import scramble
@@ -57,6 +58,23 @@ def test_groups_equal_brute_force_when_stars_are_cut_into_tiles(no_broadcast):
     assert sorted(tuples(groups)) == brute_force(rows, 4)
 
 
+def test_large_groups_of_copies_that_just_miss_each_other_meet_once(no_broadcast, monkeypatch):
+    compared = []
+
+    def counted_tiles(members, block_load):
+        tiles = tiles_of(members, block_load)
+        compared.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "tiles_of", counted_tiles)
+    versions = [" ".join(prose(90, 1) + prose(14, seed)) for seed in (2, 3)]
+    versions += [text.upper().replace(" ", "\t\n") for text in versions]
+    docs = documents(no_broadcast, enumerate(versions * 500))
+    groups = near_duplicate_groups(docs, Similarity(block_shingles=30_000))
+    assert sorted(tuples(groups, "doc_id", "component_id")) == [(n, n % 2) for n in range(2000)]
+    assert sum(compared) == 2
+
+
 @pytest.mark.parametrize("size", [1, 3, 30, 3000])
 def test_sketches_fill_every_bin_and_estimate_the_similarity(size):
     pairs = 40
@@ -78,6 +96,17 @@ def test_tiles_are_bounded_and_bring_all_outsiders_together_with_everybody(spark
     assert max(map(len, tiles.values())) < 60 and len(tiles) < 70
 
 
+def test_a_rerun_task_contracts_its_links_alike_in_whatever_order_they_come(spark):
+    def contracted(seed):
+        chain = random.Random(seed).sample([(node + 1, node, True) for node in range(50)], 50)
+        links = session.createDataFrame(chain, "node long, root long, moved boolean").coalesce(1)
+        return sorted(tuples(contract_chunks(links, 10, "root")))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    assert contracted(1) == contracted(2)
+
+
 def test_components_of_a_shuffled_chain_and_a_hub(spark):
     chain = random.Random(2).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((2000, spoke) for spoke in range(1000, 1200)), (7000, 7000)]

@@ -1,6 +1,7 @@
 """Groups of near-duplicate documents: similarity sketches, banding and exact verification.
 
 1. Every document gets a sketch of its shingle set, and a bucket for each band of the sketch.
+   Of documents with the very same words only the first goes on, and the others share its result.
 2. Buckets are merged into stars, and each block of a star is compared with itself and the pivot.
    That takes linear work, settles every small star and connects most of any group of copies.
 3. Members of a large star that are still in different components are compared as well, so no link
@@ -10,6 +11,7 @@
 Comparisons use the full shingle sets, run in tiles of bounded size and return spanning trees.
 """
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -64,8 +66,14 @@ class Similarity:
 DEFAULT_SIMILARITY = Similarity()
 
 
+def _word_digests(texts: pa.Array) -> pa.Array:
+    """The SHA-256 of each text's lower-cased words, which fix its set of shingles."""
+    words = (b" ".join(text.lower().split()) for text in texts.cast(pa.large_binary()).to_pylist())
+    return pa.array([hashlib.sha256(each).digest() for each in words], pa.binary())
+
+
 def sketch_documents(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
-    """Each row's ``doc_id``, its ``n_shingles`` and the ``buckets`` of its sketch's bands."""
+    """Per row: ``doc_id``, its words' ``digest``, ``n_shingles`` and its bands' ``buckets``."""
     size = similarity.bands * similarity.band_rows
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,12 +83,13 @@ def sketch_documents(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARIT
             yield pa.record_batch(
                 {
                     "doc_id": part["doc_id"],
+                    "digest": _word_digests(part["text"]),
                     "n_shingles": np.bincount(owners, minlength=len(part)),
                     "buckets": as_lists(band_keys(sketches, similarity.bands)),
                 }
             )
 
-    columns = "doc_id bigint, n_shingles bigint, buckets array<bigint>"
+    columns = "doc_id bigint, digest binary, n_shingles bigint, buckets array<bigint>"
     return texts_of(docs).mapInArrow(sketch, columns)
 
 
@@ -153,9 +162,10 @@ def near_duplicate_groups(
     table gives an empty result.
     """
     sketches = store(sketch_documents(docs, similarity), "sketches")
-    hashed = sketches.where("n_shingles > 0").selectExpr("doc_id AS id", "n_shingles", "buckets")
-    sizes = hashed.groupBy("id").agg(*named(n_shingles="max(n_shingles)"))
-    members = stars_of(hashed).join(sizes, "id")
+    alike = sketches.groupBy("digest", "n_shingles", "buckets")
+    originals = store(alike.agg(*named(id="min(doc_id)", copies="count(*)")), "originals")
+    sizes = as_lookup(originals.select("id", "n_shingles"))
+    members = stars_of(originals.where("n_shingles > 0")).join(sizes, "id")
     load = f"greatest(n_shingles, {_LEAST_LOAD}) AS load"
     members = store(members.selectExpr("pivot", "id", "n_shingles", load), "stars")
     texts = with_notes(texts_of(docs), members.selectExpr("id AS doc_id"), "left_semi")
@@ -168,8 +178,12 @@ def near_duplicate_groups(
     if not further.isEmpty():
         components = connected_components(further.union(components))
 
+    outcomes = originals.join(as_lookup(components.withColumnRenamed("node", "id")), "id", "left")
+    outcomes = outcomes.where("copies > 1 OR component_id IS NOT NULL").selectExpr(
+        "digest", "copies", "if(n_shingles > 0, coalesce(component_id, id), NULL) AS component_id"
+    )
     return (
-        sketches.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        attach(sketches.drop("buckets"), store(outcomes, "outcomes"), "digest", "left", "copies")
         .selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id")
         .selectExpr("*", "doc_id = component_id AS kept")
     )
