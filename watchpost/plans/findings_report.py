@@ -30,6 +30,6 @@ def findings_sections(inputs: ReportInputs) -> dict[str, Callable[[], DataFrame]
 
 def run_findings_report(scoring: AnyScoring, employees: DataFrame, output_dir: str) -> DataFrame:
     """Publish each section under its name, and return the row of headline figures."""
-    sections = findings_sections(ReportInputs.of(scoring, employees).storing("risk", "daily"))
+    sections = findings_sections(ReportInputs.of(scoring, employees, stored=("risk", "daily")))
     with publishing(employees.sparkSession, output_dir) as folder:
         return write_all(employees.sparkSession, sections, folder)["headline"].rows

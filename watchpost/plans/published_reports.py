@@ -34,9 +34,8 @@ def run_published_reports(
     as read back. A rerun replaces the outputs that it writes.
     """
     scoring = PublishedScoring(spark, published_dir)
-    inputs = ReportInputs.of(scoring, scoring.employees)
-    if not only:
-        inputs = inputs.storing("risk", "daily", "notable")
+    shared = () if only else ("risk", "daily", "notable")
+    inputs = ReportInputs.of(scoring, scoring.employees, stored=shared)
     outputs = standard_reports(inputs, audited_employee) | findings_sections(inputs)
     outputs["findings_report_run"] = outputs.pop("headline")
     if unknown := set(only) - outputs.keys():

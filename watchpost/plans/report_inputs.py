@@ -1,6 +1,7 @@
 """What the reports of one job read, so that they share their passes over the log."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Collection
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -44,19 +45,24 @@ class ReportInputs:
     notable: DataFrame
 
     @classmethod
-    def of(cls, scoring: AnyScoring, employees: DataFrame) -> "ReportInputs":
-        """Nothing is stored yet, which suits a single report."""
-        events = scoring.events
-        return cls(
-            employees,
-            events,
-            scoring.scores,
-            risk=scoring.risk_table(employees).drop("unique_resources"),
-            daily=roll_up(events, "employee_id", "department", "date", *named(day=EVENT_DAY)),
-            notable=events.where(" OR ".join(f"({test})" for test in _NOTABLE)).drop(*_UNREPORTED),
-        )
-
-    def storing(self, *names: str) -> "ReportInputs":
-        """The same inputs, with the named tables computed once for all the reports."""
-        writes = (partial(materialize, getattr(self, name), name) for name in names)
-        return replace(self, **dict(zip(names, run_together(self.events.sparkSession, *writes))))
+    def of(
+        cls, scoring: AnyScoring, employees: DataFrame, stored: Collection[str] = ()
+    ) -> "ReportInputs":
+        """The inputs, of which the ``stored`` ones are computed once for all the reports.
+
+        Those that need no scores are written while the forest is being fitted.
+        """
+        events, is_notable = scoring.events, " OR ".join(f"({test})" for test in _NOTABLE)
+        grain = ("employee_id", "department", "date", *named(day=EVENT_DAY))
+        tables = {
+            "risk": lambda: scoring.risk_table(employees).drop("unique_resources"),
+            "daily": lambda: roll_up(events, *grain),
+            "notable": lambda: events.where(is_notable).drop(*_UNREPORTED),
+        }
+
+        def build(name: str) -> DataFrame:
+            rows = tables[name]()
+            return materialize(rows, name) if name in stored else rows
+
+        built = run_together(events.sparkSession, *(partial(build, name) for name in tables))
+        return cls(employees, events, scoring.scores, **dict(zip(tables, built, strict=True)))

@@ -67,8 +67,8 @@ def run_report_library(
     The scored tables stay registered for ad hoc SQL. A rerun replaces every report.
     """
     spark = employees.sparkSession
+    inputs = ReportInputs.of(scoring, employees, stored=("risk", "daily", "notable"))
     register_views(scoring, employees)
-    inputs = ReportInputs.of(scoring, employees).storing("risk", "daily", "notable")
     with publishing(spark, output_dir) as folder:
         reports = write_all(spark, standard_reports(inputs, audited_employee), folder)
     index = [(number, name, reports[name].row_count) for number, name in enumerate(reports, 1)]

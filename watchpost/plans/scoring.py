@@ -25,14 +25,19 @@ _MONTHLY_SCORES = (
 class Scoring:
     """Rules, profiles, the anomaly model and the blend, applied to one access log.
 
-    Creating it reads the log once and fits the forest. ``events`` are the scored log rows and
-    ``scores`` has a row for every account with events. All tables taken from it agree.
+    ``events`` are the scored log rows, and need no model. The first use of any other table reads
+    the log once and fits the forest. All tables taken from it agree.
     """
 
     def __init__(self, logs: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> None:
         self.events = score_events(logs, policy)
-        self.fit = AnomalyFit(profiles.model_profiles(self.events), settings=policy.forest)
-        self.scores = risk.composite_risk(self.fit.scores, policy)
+        self._policy = policy
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        """The profile and scores of every account with events."""
+        fit = AnomalyFit(profiles.model_profiles(self.events), settings=self._policy.forest)
+        return risk.composite_risk(fit.scores, self._policy)
 
     @cached_property
     def enriched(self) -> DataFrame:

@@ -79,11 +79,18 @@ def publish_scores(scoring: Scoring, employees: DataFrame, output_dir: str) -> N
 
 
 def write_scored_tables(scoring: Scoring, employees: DataFrame, folder: str) -> None:
-    """Write the five tables of ``publish_scores`` into a run's folder."""
+    """Write the five tables of ``publish_scores`` into a run's folder. Two wait for the forest."""
+
+    def fit_and_write() -> None:
+        run_together(
+            employees.sparkSession,
+            partial(write_risk_scores, scoring.risk_table(employees), folder),
+            partial(write_enriched_logs, scoring.enriched, folder),
+        )
+
     run_together(
         employees.sparkSession,
-        partial(write_enriched_logs, scoring.enriched, folder),
-        partial(write_risk_scores, scoring.risk_table(employees), folder),
+        fit_and_write,
         partial(write_summaries, scoring.events, folder),
         partial(csv_files.write_csv, employees, folder, "employees"),
     )
@@ -119,9 +126,9 @@ def run_risk_scoring(
     """
     employees, logs = load_inputs(spark, input_dir, multiline)
     scoring = Scoring(logs, policy)
-    risk_table = scoring.risk_table(employees)
     with publishing(spark, output_dir) as folder:
         write_scored_tables(scoring, employees, folder)
+        risk_table = scoring.risk_table(employees)
         summary = {
             "outputs": partial(control_totals, spark, folder),
             "risk_level_counts": partial(risk.risk_level_counts, risk_table),
