@@ -5,7 +5,9 @@ import numpy as np
 
 from tests.llm.corpus import identified, smallest_reachable, table_of
 from tests.support import tuples
-from watchpost.llm.embedding_dedup import SignHashing, near_duplicate_vectors
+from watchpost.llm import embedding_dedup
+from watchpost.llm.candidates import tiles_of
+from watchpost.llm.embedding_dedup import SignHashing, find_cliques, near_duplicate_vectors
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>, label int, id string"
 
@@ -35,8 +37,9 @@ def brute_force(rows):
 def test_links_and_groups_equal_brute_force(no_broadcast):
     random = np.random.default_rng(5)
     centre = random.standard_normal(16)
-    # A cloud with pairs on both sides of the limit, an arc, copies and unrelated vectors.
+    # A cloud with pairs on both sides of the limit, its core, an arc, copies and unrelated vectors.
     vectors = (centre + 0.14 * random.standard_normal((150, 16))).tolist()
+    vectors += (centre + 0.02 * random.standard_normal((40, 16))).tolist() * 2
     vectors += [[math.cos(turn), math.sin(turn)] + [0.0] * 14 for turn in np.arange(0, 3, 0.19)]
     vectors += [vectors[0]] * 40 + [(centre * scale).tolist() for scale in (1e300, 1e-300, 3, -1)]
     vectors += random.standard_normal((50, 16)).tolist() + [[1.0, 0.0], [1.0, 0.01], [1.0]]
@@ -49,6 +52,30 @@ def test_links_and_groups_equal_brute_force(no_broadcast):
     assert sorted(tuples(found)) == brute_force(rows)
 
 
+def test_a_tight_cloud_is_counted_without_comparing_its_pairs(no_broadcast, monkeypatch):
+    dealt = []
+
+    def watched_tiles(members, block_load):
+        dealt.append(tiles_of(members, block_load))
+        return dealt[-1]
+
+    monkeypatch.setattr(embedding_dedup, "tiles_of", watched_tiles)
+    random = np.random.default_rng(1)
+    cloud = random.standard_normal(32) + 0.03 * random.standard_normal((3000, 32))
+    rows = [(id_, vector, 1) for id_, vector in enumerate(cloud.tolist())]
+    found = near_duplicate_vectors(table_of(no_broadcast, EMBEDDINGS, rows), block_vectors=100)
+    assert sorted(tuples(found)) == [(id_, 2999, 0, id_ == 0) for id_ in range(3000)]
+    assert [tiles.count() for tiles in dealt] == [0]
+
+
+def test_a_clique_reaches_half_the_angle_from_its_centre(spark):
+    turns = math.acos(0.98) * np.array([0.501, -0.501, 0.499, -0.499, 0])
+    rows = [(id_, "a", [math.cos(turn), math.sin(turn)], id_) for id_, turn in enumerate(turns)]
+    vectors = table_of(spark, "id bigint, label string, vector array<double>, copies bigint", rows)
+    cliques = find_cliques(vectors, vectors.selectExpr("id", "0 AS pivot"), 0.98)
+    assert sorted(tuples(cliques)) == [(2, 2, 7), (3, 2, 6), (4, 2, 5)]
+
+
 def test_a_larger_table_gets_finer_buckets_and_more_tables():
     small, large = (SignHashing.sized_for(rows, 0.98, 1e-6) for rows in (1000, 10**10))
     assert small.bits < large.bits and small.tables < large.tables

@@ -2,8 +2,9 @@
 
 Each of several tables hashes a vector to the sides on which it lies of some random hyperplanes
 (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002). Equal vectors are
-compared once, with their number as a weight. Vectors that share a bucket meet in tiles of bounded
-size, which return link counts and spanning trees instead of pairs.
+compared once, with their number as a weight. The core of a tight cloud is a *clique*, whose links
+are counted from each member's cosine to the centre. All other vectors that share a bucket meet in
+tiles of bounded size, which return link counts and spanning trees instead of pairs.
 """
 
 import hashlib
@@ -26,6 +27,8 @@ from watchpost.operators.joins import attach
 # Beyond one bucket for each vector, so that unrelated vectors seldom collide.
 _SPARE_BITS = 6
 _VECTORS_PER_PRODUCT = 1024
+# Far above the rounding error of a cosine, so that no clique holds a pair below the limit.
+_MARGIN = 1e-9
 
 _USABLE = (
     "label IS NOT NULL AND exists(vector, x -> x != 0) "
@@ -68,20 +71,25 @@ def _as_vectors(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _of_equal_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in small parts, each of which has vectors of one length."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["vector"]).to_numpy()
+        for length in np.unique(lengths):
+            alike = batch.filter(lengths == length)
+            for start in range(0, len(alike), _VECTORS_PER_PRODUCT):
+                yield alike.slice(start, _VECTORS_PER_PRODUCT)
+
+
 def _hash_vectors(usable: DataFrame, hashing: SignHashing) -> DataFrame:
     """Add the ``digest`` of each vector and its ``buckets``, which also depend on its label."""
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = pc.list_value_length(batch["vector"]).to_numpy()
-            for length in np.unique(lengths):
-                alike = batch.filter(lengths == length)
-                for start in range(0, len(alike), _VECTORS_PER_PRODUCT):
-                    part = alike.slice(start, _VECTORS_PER_PRODUCT)
-                    vectors = _as_vectors(part["vector"])
-                    digests = pa.array([hashlib.sha256(vector).digest() for vector in vectors])
-                    buckets = as_lists(hashing.buckets(vectors, part["scope"].to_numpy()))
-                    yield part.append_column("digest", digests).append_column("buckets", buckets)
+        for part in _of_equal_length(batches):
+            vectors = _as_vectors(part["vector"])
+            digests = pa.array([hashlib.sha256(vector).digest() for vector in vectors])
+            buckets = as_lists(hashing.buckets(vectors, part["scope"].to_numpy()))
+            yield part.append_column("digest", digests).append_column("buckets", buckets)
 
     scoped = usable.selectExpr("*", "xxhash64(label, size(vector)) AS scope")
     columns = f"{scoped.schema.toDDL()}, digest binary, buckets array<bigint>"
@@ -90,10 +98,53 @@ def _hash_vectors(usable: DataFrame, hashing: SignHashing) -> DataFrame:
     )
 
 
+def _centres(clouds: DataFrame) -> DataFrame:
+    """Per ``cloud``: its number of ``members``, and a ``centre`` in their mean direction."""
+    scale = "array_max(transform(vector, x -> abs(double(x)))) AS scale"
+    in_order = "array_sort(collect_list(struct(axis, total))).total"
+    return (
+        clouds.selectExpr("cloud", "vector", scale)
+        .selectExpr("cloud", "scale", "posexplode(vector) AS (axis, x)")
+        .groupBy("cloud", "axis")
+        .agg(*named(total="sum(x / scale)", members="count(*)"))
+        .groupBy("cloud")
+        .agg(*named(centre=in_order, members="max(members)"))
+    )
+
+
+def find_cliques(vectors: DataFrame, stars: DataFrame, min_cosine: float) -> DataFrame:
+    """Per ``id`` in a clique: the clique's smallest id as ``root``, and its ``links`` within it.
+
+    ``vectors`` has an ``id``, a ``label``, a ``vector`` and its number of ``copies``. Those with
+    the same smallest pivot in ``stars`` form a cloud. Its members within half the limit's angle of
+    its centre are all linked, by the triangle inequality, wherever that centre lies.
+    """
+    least = math.sqrt((1 + min_cosine) / 2) + _MARGIN
+
+    def near_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _of_equal_length(batches):
+            own, centres = _as_vectors(part["vector"]), _as_vectors(part["centre"])
+            norms = np.linalg.norm(own, axis=1) * np.linalg.norm(centres, axis=1)
+            is_near = (own * centres).sum(axis=1) > least * norms
+            yield part.select(["id", "cloud", "copies"]).filter(is_near)
+
+    homes = stars.groupBy("id").agg(*named(home="min(pivot)"))
+    clouds = vectors.join(as_lookup(homes), "id").selectExpr(
+        "id", "vector", "copies", "concat_ws(' ', home, size(vector), label) AS cloud"
+    )
+    clouds = store(clouds, "clouds")
+    centred = attach(clouds, store(_centres(clouds), "centres"), "cloud", counted="members")
+    cores = store(centred.mapInArrow(near_centre, "id long, cloud string, copies long"), "cores")
+    sizes = named(root="min(id)", members="count(*)", weight="sum(copies)")
+    cliques = attach(cores, cores.groupBy("cloud").agg(*sizes), "cloud", counted="members")
+    return cliques.where("members > 1").selectExpr("id", "root", "weight - copies AS links")
+
+
 def _compare_tiles(tiles: DataFrame, min_cosine: float) -> DataFrame:
     """Per tile and linked ``id``: its ``links`` there, and the ``root`` that they connect it to.
 
-    A pair may meet in several stars. It counts in the one that holds its first shared bucket.
+    A pair may meet in several stars. It counts in the one that holds its first shared bucket, and
+    not at all if both are of one ``side``, whose links are known already.
     """
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -107,9 +158,9 @@ def _compare_tiles(tiles: DataFrame, min_cosine: float) -> DataFrame:
         norms = np.linalg.norm(vectors, axis=1)
         close = vectors[low] @ vectors[high].T / np.outer(norms[low], norms[high]) >= min_cosine
         left, right = np.nonzero(np.triu(close, 1) if np.array_equal(low, high) else close)
-        left, right = low[left], high[right]
+        left, right, sides = low[left], high[right], tile["side"].to_numpy()
 
-        counts_here, apart = np.zeros(len(left), bool), np.arange(len(left))
+        counts_here, apart = np.zeros(len(left), bool), np.flatnonzero(sides[left] != sides[right])
         for table in range(buckets.shape[1]):
             if not len(apart):
                 break
@@ -127,6 +178,17 @@ def _compare_tiles(tiles: DataFrame, min_cosine: float) -> DataFrame:
     return comparable.applyInArrow(compare, "id bigint, root bigint, links bigint")
 
 
+def _links(originals: DataFrame, min_cosine: float, block_vectors: int) -> DataFrame:
+    """Rows of ``id``, ``root`` and ``links`` that count each link once at either end."""
+    stars = store(stars_of(originals), "stars")
+    cliques = store(find_cliques(originals, stars, min_cosine), "cliques")
+    members = stars.join(as_lookup(cliques), "id", "left").selectExpr(
+        *stars.columns, "coalesce(root, id) AS side", "1 AS load"
+    )
+    tiles = originals.join(as_lookup(tiles_of(members, block_vectors)), "id")
+    return _compare_tiles(tiles, min_cosine).unionByName(cliques)
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     min_cosine: float = 0.98,
@@ -162,9 +224,7 @@ def near_duplicate_vectors(
     originals = hashed.join(as_lookup(classes.selectExpr("class_id AS id", "copies")), "id")
     originals = store(originals.drop("digest").dropDuplicates(["id"]), "originals")
 
-    members = store(stars_of(originals), "stars").selectExpr("*", "id AS side", "1 AS load")
-    tiles = originals.join(as_lookup(tiles_of(members, block_vectors)), "id")
-    found = store(_compare_tiles(tiles, min_cosine), "links")
+    found = store(_links(originals, min_cosine, block_vectors), "links")
     components = connected_components(found.selectExpr("id AS a", "root AS b"))
     degrees = found.groupBy(*named(class_id="id")).agg(*named(links="sum(links)"))
     outcomes = (
