@@ -57,3 +57,11 @@ def no_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
+
+
+@pytest.fixture(scope="session")
+def all_large(spark):
+    """A session that allows broadcasts, but whose planner takes every table for too large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    return session

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from watchpost.operators.prepare import collapse_repeats, prepare_access_logs
 from watchpost.sources.publishing import publishing
+from watchpost.sources.repeats import settle_repeats
 from watchpost.sources.schemas import ACCESS_LOGS, TEXT, schema
 from watchpost.sources.scratch import materialize, materialize_measured
 from watchpost.sources.store import Batch, Store, Table
@@ -11,6 +12,7 @@ from watchpost.sources.tables import write_table
 
 # An event's origin is "kept" from the initial log, "corrected" since, or "added" later.
 LOG = Table("access_logs", schema(ACCESS_LOGS, origin=TEXT), key=("log_id",))
+_WAS_DELIVERED = "origin != 'kept'"
 
 
 def publish_prepared_feed(
@@ -23,15 +25,28 @@ def publish_prepared_feed(
 
 def initialize_log(store: Store, logs: DataFrame) -> bool:
     """Store the starting log, each event once, unless the store has one."""
-    events = collapse_repeats(logs).selectExpr("*", "'kept' AS origin")
-    return store.apply(lambda batch: batch.write(LOG, events), name="initial")
+
+    def fill(batch: Batch) -> None:
+        events = settle_repeats(logs, LOG.key, collapse_repeats)
+        batch.write(LOG, events.selectExpr("*", "'kept' AS origin"))
+
+    return store.apply(fill, name="initial")
+
+
+def _unless_stored(store: Store, events: DataFrame, redelivered: DataFrame) -> DataFrame:
+    """The events, less those of the ``redelivered`` ids that equal the stored one throughout."""
+    stored = store.read(LOG, matching=materialize(redelivered, "redelivered"))
+    stored = materialize(stored.where(_WAS_DELIVERED), "delivered-before")
+    equal = [events[name].eqNullSafe(stored[name]) for name in LOG.schema.names]
+    return events.join(stored, equal, "left_anti")
 
 
 def merge_into_log(store: Store, name: str, logs: DataFrame) -> bool:
     """Upsert a named batch of prepared events, one per ``log_id``. False if already applied.
 
     An event replaces the stored one with its id in every column, however old that is. Only new and
-    changed events are written. Unless some were delivered before, only ids and origins are read.
+    changed events are written. Of the stored events only ids and origins are read, except for those
+    that are being delivered again.
     """
 
     def upsert(batch: Batch) -> None:
@@ -39,11 +54,12 @@ def merge_into_log(store: Store, name: str, logs: DataFrame) -> bool:
         arrived = materialize(logs, "delivery")
         stored = store.read(LOG, matching=arrived.select("log_id"))
         known, found = materialize_measured(
-            stored.select("log_id", "origin"), "known", redelivered="count_if(origin != 'kept')"
+            stored.select("log_id", "origin"), "known", redelivered=f"count_if({_WAS_DELIVERED})"
         )
         initial = known.where("origin != 'added'").selectExpr("log_id", "'corrected' AS origin")
         merged = arrived.join(initial, "log_id", "left").fillna({"origin": "added"})
-        merged = merged.select(*stored.columns)
-        batch.write(LOG, merged.subtract(stored) if found["redelivered"] else merged)
+        if found["redelivered"]:
+            merged = _unless_stored(store, merged, known.where(_WAS_DELIVERED).select("log_id"))
+        batch.write(LOG, merged)
 
     return store.apply(upsert, name)

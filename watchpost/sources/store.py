@@ -21,9 +21,10 @@ from watchpost.functions.calendar import MICROSECOND, time_slot
 from watchpost.functions.sql import literal
 from watchpost.sources.commits import CommitLog
 from watchpost.sources.files import FileSystem
+from watchpost.sources.repeats import settle_repeats
 from watchpost.sources.schemas import FLAG, LONG, TEXT, schema
 from watchpost.sources.scratch import materialize
-from watchpost.sources.tables import fits_broadcast, small_table, write_measured
+from watchpost.sources.tables import broadcast_room, fits_broadcast, small_table, write_measured
 
 logger = logging.getLogger(__name__)
 
@@ -186,18 +187,23 @@ class Store:
             rows = rows.where(f"_clock >= {earliest}") if earliest else rows
             return rows if keys is None else _filter_by(rows, keys, "left_semi")
 
-        def merge(some: list[Part]) -> DataFrame:
-            if not table.key or len(some) == 1:
-                return scan(some)
+        def latest(rows: DataFrame) -> DataFrame:
             per_key = f"PARTITION BY {', '.join(table.key)} ORDER BY _version DESC, _removed"
-            aged = scan(some).selectExpr("*", f"row_number() OVER ({per_key}) AS _age")
+            aged = rows.selectExpr("*", f"row_number() OVER ({per_key}) AS _age")
             return aged.where("_age = 1").drop("_age")
 
+        def merge(some: list[Part]) -> DataFrame:
+            rows = scan(some)
+            if not table.key or len(some) == 1:
+                return rows
+            return settle_repeats(rows, table.key, latest) if keys is None else latest(rows)
+
         base, *changes = parts
         if table.key and 0 < 2 * sum(part.rows for part in changes) < base.rows:
             # A large base is only filtered by the changed keys, instead of being sorted with them.
             changed = _possible_keys(table, [base], scan(changes).select(*table.key))
-            return _filter_by(scan([base]), changed, "left_anti").unionByName(merge(changes))
+            if keys is not None or fits_broadcast(changed) or not broadcast_room(self.spark):
+                return _filter_by(scan([base]), changed, "left_anti").unionByName(merge(changes))
         return merge(parts)
 
 
