@@ -1,5 +1,6 @@
 """What the batch jobs write, and that running them again is safe."""
 
+import gzip
 import json
 import math
 from datetime import date, datetime
@@ -177,3 +178,16 @@ def test_the_siem_export_holds_each_high_risk_event_once(spark, data, wanted, tm
             payload["date"] = date.fromisoformat(payload["date"])
         assert payload == {name: value for name, value in values.items() if value is not None}
         assert record["event_date"] == event["timestamp"].date()
+
+
+def test_a_large_log_goes_in_and_out_as_gzipped_csv(spark, data, wanted, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_TABLE_BYTES", 0)
+    export_inputs(data.employees, data.logs, f"{tmp_path}/in")
+    summary = run_risk_scoring(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+
+    parts = list(tmp_path.glob("**/access_logs*.csv/part-*"))
+    assert {part.parent.name for part in parts} == {"access_logs.csv", "access_logs_enriched.csv"}
+    assert all(gzip.decompress(part.read_bytes()).startswith(b"log_id,") for part in parts)
+    enriched = csv_files.read_published(spark, f"{tmp_path}/out")["access_logs_enriched"]
+    assert_same_rows(enriched, wanted("access_logs_enriched").select(enriched.columns))
+    assert_same_rows(summary.outputs, wanted("risk_scoring_run"))
