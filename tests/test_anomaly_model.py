@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, column, database, frame, records, tuples
+from watchpost.model import forest as forest_module
 from watchpost.model.anomaly import AnomalyFit, peer_anomaly_scores
 from watchpost.model.features import FEATURES, feature_scaling, standardize_features
 from watchpost.model.forest import fit_isolation_forest, group_isolation_scores
@@ -253,3 +254,15 @@ def test_the_saved_model_scores_each_month_of_the_feed(spark, awkward_dir):
 )
 def test_no_events_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_saving_a_model_grows_each_tree_once(spark, profiles, tmp_path, monkeypatch):
+    grown = spark.sparkContext.accumulator(0)
+
+    def counted(samples, numbers, seed):
+        grown.add(len(numbers))
+        return grow(samples, numbers, seed)
+
+    monkeypatch.setattr(forest_module, "grow", counted)
+    save_model(AnomalyFit(profiles, settings=SMALL_FOREST), str(tmp_path))
+    assert grown.value == SMALL_FOREST.trees

@@ -40,7 +40,8 @@ def _write_forest(fit: AnomalyFit, folder: str) -> DataFrame:
     write_table(small_table(spark, rows, _SCHEMAS["scaling"]).coalesce(1), f"{folder}/scaling")
 
     mean, stddev = _scaling_of_node(scaling)
-    nodes = fit.nodes.withColumns(columns(feature=lookup("feature", dict(enumerate(FEATURES)))))
+    nodes = spark.createDataFrame(fit.forest.nodes, NODES)
+    nodes = nodes.withColumns(columns(feature=lookup("feature", dict(enumerate(FEATURES)))))
     standard = standard_score("threshold", mean, stddev)
     nodes = nodes.withColumns(columns(threshold=standard, raw_threshold="threshold"))
     return write_table(nodes, f"{folder}/nodes").drop("raw_threshold")
