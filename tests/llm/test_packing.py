@@ -70,3 +70,16 @@ def test_pieces_rebuild_every_document_and_fill_the_sequences(no_broadcast):
     padding = 0 if (position % 64).bit_count() <= 1 else -position % 64
     stream = b"".join(piece["ids"] for piece in pieces) + b"\7\0\0\0" * padding
     assert b"".join(sequence["ids"] for sequence in sequences) == stream
+
+
+def test_words_of_letters_go_to_the_model_once_whatever_their_case(monkeypatch):
+    tokenizer, calls = BatchTokenizer(read_tokenizer("word_bpe_49k.json")), []
+    together = tokenizer._together
+
+    def watched(words, *more):
+        calls.append(words)
+        return together(words, *more)
+
+    monkeypatch.setattr(tokenizer, "_together", watched)
+    list(tokenizer.encode([pa.array(["The cat THE Cat it's the end"])]))
+    assert calls == [["the", "cat", "end"], ["it's"]]

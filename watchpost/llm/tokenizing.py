@@ -1,13 +1,14 @@
 """Token ids for a batch of texts inside a task, from a ``tokenizers`` definition."""
 
-import json
 import os
 from collections.abc import Iterator, Sequence
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 _WORDS_PER_CALL = 256
 _SEPARATOR = "~"
@@ -26,6 +27,7 @@ class BatchTokenizer:
 
     A tokenizer that marks word ends and drops white space gives a word the same ids wherever it
     stands. Each distinct word of a batch is then encoded just once, which is several times faster.
+    If all it does to a word of ASCII letters is to lower-case it, those go straight to its model.
     """
 
     def __init__(self, definition: str) -> None:
@@ -36,9 +38,10 @@ class BatchTokenizer:
         self._tokenizer.no_padding()
         self.vocabulary = self._tokenizer.get_vocab_size()
         by_word = [id_ for word in _cut_words([_PROBE])[0].as_py() for id_ in self._ids(word)]
-        marks_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
+        marks_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
         self._separator = self._ids(_SEPARATOR)
         self._by_word = marks_ends and len(self._separator) == 1 and by_word == self._ids(_PROBE)
+        self._for_letters = self._bare_model() if self._by_word else None
 
     def encode(self, parts: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each part of a batch, the ids of all its texts and how many each text has."""
@@ -50,26 +53,51 @@ class BatchTokenizer:
         words = [_cut_words(texts) for texts in parts]
         bounds = [part.offsets.to_numpy().copy() for part in words]
         words = pa.chunked_array([part.values for part in words]).dictionary_encode()
-        distinct = words.chunk(0).dictionary
-        spellings = pa.concat_arrays(
-            [
-                self._together(distinct.slice(start, _WORDS_PER_CALL).to_pylist())
-                for start in range(0, len(distinct), _WORDS_PER_CALL)
-            ]
-        )
+        spellings = self._spell(words.chunk(0).dictionary)
         for coded, texts in zip(words.chunks, bounds, strict=True):
             ids = spellings.take(coded.indices)
             yield ids.values.to_numpy(), np.diff(ids.offsets.to_numpy()[texts])
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _bare_model(self) -> Tokenizer | None:
+        """The model without the steps before it, if those only lower-case a word of letters."""
+        full = self._tokenizer
+        added = (token.content for token in full.get_added_tokens_decoder().values())
+        if full.normalizer is None or full.pre_tokenizer is None or any(map(str.isalpha, added)):
+            return None
+        pieces = full.pre_tokenizer.pre_tokenize_str(full.normalizer.normalize_str(ascii_letters))
+        bare = Tokenizer(full.model)
+        bare.pre_tokenizer = CharDelimiterSplit(" ")
+        only_lowers = [piece for piece, _ in pieces] == [ascii_letters.lower()]
+        return bare if only_lowers and self._ids(_SEPARATOR, bare) == self._separator else None
+
+    def _spell(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of a batch's distinct words."""
+        if self._for_letters is None:
+            return pa.concat_arrays(self._in_calls(words))
+        is_letters = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
+        lowered = pc.ascii_lower(words.filter(is_letters)).dictionary_encode()
+        spelled = self._in_calls(lowered.dictionary, self._for_letters)
+        spelled += self._in_calls(words.filter(~is_letters))
+        places = len(lowered.dictionary) + np.cumsum(~is_letters) - 1
+        places[is_letters] = lowered.indices.to_numpy()
+        return pa.concat_arrays(spelled).take(places)
+
+    def _in_calls(self, words: pa.Array, tokenizer: Tokenizer | None = None) -> list[pa.ListArray]:
+        return [
+            self._together(words.slice(start, _WORDS_PER_CALL).to_pylist(), tokenizer)
+            for start in range(0, len(words), _WORDS_PER_CALL)
+        ]
+
+    def _ids(self, text: str, tokenizer: Tokenizer | None = None) -> list[int]:
+        tokenizer = tokenizer or self._tokenizer
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _one_by_one(self, texts: list[str]) -> pa.ListArray:
         return pa.array([self._ids(text) for text in texts], pa.list_(pa.int32()))
 
-    def _together(self, words: list[str]) -> pa.ListArray:
+    def _together(self, words: list[str], tokenizer: Tokenizer | None) -> pa.ListArray:
         """The ids of each word, from a single call unless a word holds the separator."""
-        ids = np.array(self._ids(f" {_SEPARATOR} ".join([*words, ""])), np.int32)
+        ids = np.array(self._ids(f" {_SEPARATOR} ".join([*words, ""]), tokenizer), np.int32)
         ends = np.flatnonzero(ids == self._separator[0])
         if len(ends) != len(words):
             return self._one_by_one(words)
