@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, identified, needs_tokenizer, with_odd_rows
 from tests.support import records
+from watchpost.llm import packing
 from watchpost.llm.hilbert import hilbert_keys
 from watchpost.llm.packing import assemble_sequences, pack_documents, read_tokenizer
 from watchpost.llm.tokenizing import BatchTokenizer
@@ -83,3 +84,17 @@ def test_words_of_letters_go_to_the_model_once_whatever_their_case(monkeypatch):
     monkeypatch.setattr(tokenizer, "_together", watched)
     list(tokenizer.encode([pa.array(["The cat THE Cat it's the end"])]))
     assert calls == [["the", "cat", "end"], ["it's"]]
+
+
+def test_a_worker_keeps_its_tokenizer_from_task_to_task(spark, monkeypatch):
+    reused = spark.sparkContext.accumulator(0)
+
+    def watched(tokenizer):
+        reused.add(int(hasattr(tokenizer, "was_used")))
+        tokenizer.was_used = True
+        return BatchTokenizer(tokenizer)
+
+    monkeypatch.setattr(packing, "BatchTokenizer", watched)
+    docs = spark.range(60, numPartitions=60).selectExpr("id AS doc_id", "'a few words' AS text")
+    pack_documents(docs, read_tokenizer("word_bpe_49k.json"), 1)
+    assert reused.value >= 30

@@ -94,7 +94,11 @@ def sketch_documents(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARIT
 
 
 def _confirmed_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``a``, ``b`` that connect the ``node`` of any two similar members that share a tile."""
+    """Links ``a``, ``b`` that connect the ``node`` of any two similar members that share a tile.
+
+    They are stored, because a task that went straight on to contract them would need a second
+    Python worker, and executors keep every worker and its memory for the rest of the session.
+    """
 
     def link_tile(tile: pa.Table) -> pa.Table:
         nodes = tile["node"].to_numpy()
@@ -109,7 +113,7 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, similarity: Similarit
 
     tiles = tiles_of(members, similarity.block_shingles).select(*TILE, "id", "node")
     filled = texts.select("id", "text").join(as_lookup(tiles), "id")
-    return filled.groupBy(*TILE).applyInArrow(link_tile, "a bigint, b bigint")
+    return store(filled.groupBy(*TILE).applyInArrow(link_tile, "a bigint, b bigint"), "links")
 
 
 def _shared_shingle_counts(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -174,7 +178,7 @@ def near_duplicate_groups(
     around_pivots = members.selectExpr("*", "id AS node", "id = pivot AS side")
     components = connected_components(_confirmed_links(around_pivots, texts, similarity))
     undecided = _undecided(members, components, texts, similarity).selectExpr("*", "side AS node")
-    further = store(_confirmed_links(undecided, texts, similarity), "links")
+    further = _confirmed_links(undecided, texts, similarity)
     if not further.isEmpty():
         components = connected_components(further.union(components))
 

@@ -12,6 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from watchpost.functions.sql import named
 from watchpost.llm.documents import texts_of
@@ -41,12 +42,14 @@ def _tokenize(
     docs: DataFrame, tokenizer: str, end_id: int, dimensions: int, seed: int
 ) -> DataFrame:
     """Each row's ``curve_key``, ``doc_tokens`` and ``ids``, which take two bytes where they fit."""
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    # A worker loads a broadcast once for all its tasks. Each tokenizer that it loaded anew would
+    # leave its word cache behind in the worker's memory.
+    shared = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_str(tokenizer))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in slices(batches, _BATCH_BYTES):
-            encoder = encoder or BatchTokenizer(definition.value)
+            encoder = encoder or BatchTokenizer(shared.value)
             curve = Curve(encoder.vocabulary, dimensions, seed)
             narrow = "<u2" if max(encoder.vocabulary - 1, end_id) < 1 << 16 else "<u4"
             parts = list(slices([batch]))

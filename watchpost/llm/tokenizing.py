@@ -1,4 +1,4 @@
-"""Token ids for a batch of texts inside a task, from a ``tokenizers`` definition."""
+"""Token ids for a batch of texts inside a task, from a tokenizer or its definition."""
 
 import os
 from collections.abc import Iterator, Sequence
@@ -30,10 +30,10 @@ class BatchTokenizer:
     If all it does to a word of ASCII letters is to lower-case it, those go straight to its model.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, tokenizer: Tokenizer | str) -> None:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = Tokenizer.from_str(tokenizer) if isinstance(tokenizer, str) else tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary = self._tokenizer.get_vocab_size()
