@@ -84,6 +84,22 @@ def test_parts_of_about_a_tasks_size_are_read_only_once(spark, tmp_path, monkeyp
     assert counts == [(1, "x" * 200, 100_000), (2, "two\n3,lines", 4)]
 
 
+def test_what_one_task_gzipped_is_parsed_by_several(spark, tmp_path):
+    numbers = spark.range(0, 300_000, 1, 1).selectExpr("int(id) AS a")
+    csv_files.write_csv(numbers, str(tmp_path), "numbers", compress=True)
+    rows = csv_files.read_csv(spark, f"{tmp_path}/numbers.csv", schema(a=INT))
+    per_task = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert column(per_task, "count") == [100_000] * 3
+    assert sorted(column(rows, "a")) == list(range(300_000))
+
+
+@pytest.mark.parametrize("day", ["2023-02-29", "2024-13-01", "10.03.2024", "soon"])
+def test_an_impossible_date_fails_the_read(spark, tmp_path, day):
+    (tmp_path / "bad.csv").write_text(f"day\n{day}\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        csv_files.read_csv(spark, f"{tmp_path}/bad.csv", schema(day=DATE)).collect()
+
+
 def test_a_good_line_is_typed_and_its_text_untouched(spark):
     long_name = 'x,""' * 20_000
     line = GOOD_LOG_LINE.replace("IT", f'"{long_name}"').replace("E1", '""').replace("VPN", " VPN ")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from watchpost.functions.calendar import DAY_NAMES, EVENT_DAY
 from watchpost.functions.events import (
     FROM_SUSPICIOUS_LOCATION,
-    HIGH_RISK_EVENTS,
     IS_HIGHLY_CONFIDENTIAL,
     ROUNDED_MEAN_SCORE,
     ROUNDED_TOTAL_MB,
@@ -41,13 +40,14 @@ def after_hours_by_department(events: DataFrame) -> DataFrame:
 def hourly_heatmap(events: DataFrame) -> DataFrame:
     """Activity and risk for each stored hour and weekday that has events."""
     day_number = lookup("day_of_week", {day: n for n, day in enumerate(DAY_NAMES)}, len(DAY_NAMES))
+    total = totals_of(events)
     return (
         events.groupBy("hour", "day_of_week")
         .agg(
             *named(
-                event_count="count(*)",
-                avg_risk_score=ROUNDED_MEAN_SCORE,
-                high_risk_count=HIGH_RISK_EVENTS,
+                event_count=total.events,
+                avg_risk_score=f"round(try_divide({total.points}, {total.scored}), 2)",
+                high_risk_count=total.high_risk,
             )
         )
         .orderBy(F.asc_nulls_last("hour"), F.expr(day_number), F.asc_nulls_last("day_of_week"))

@@ -16,7 +16,7 @@ from watchpost.functions.events import (
 from watchpost.functions.numeric import exact_mean
 from watchpost.functions.sql import literal, named
 from watchpost.operators.joins import sort_events
-from watchpost.operators.roster import WHO, name_events, name_summaries
+from watchpost.operators.roster import WHO, name_events, name_first_events, name_summaries
 
 LARGE_MB = 100
 EXFILTRATION_MB = 50
@@ -95,9 +95,7 @@ def highly_confidential_access(
     order = (F.desc("rule_score"), F.desc("timestamp"), "log_id")
     touched = events.where(MOVES_OR_DELETES_SECRETS)
     return (
-        name_events(touched, employees, "role")
-        .orderBy(*order)
-        .limit(n)
+        name_first_events(touched, employees, order, n, "role")
         .drop("risk_level")
         .join(scores.select("employee_id", "risk_level"), "employee_id")
         .selectExpr(

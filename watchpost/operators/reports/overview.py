@@ -1,9 +1,10 @@
 """Reports for leadership: headline figures, trends and departments.
 
-Those that read events also accept their roll-up by employee, department, stored date and day.
+Those that read events also accept a roll-up of them that keeps apart what they group by or count.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from watchpost.functions.numeric import exact_mean, exact_ratio, percentage
 from watchpost.functions.sql import columns, literal, named, within
 from watchpost.operators.totals import roll_up, totals_of
 
+TREND_DAYS = 30
+
 
 def executive_summary(events: DataFrame, employees: DataFrame) -> DataFrame:
     """One row of headline figures over the events of roster employees."""
@@ -50,14 +53,19 @@ def risk_level_distribution(risk: DataFrame, by: Sequence[str] = ()) -> DataFram
     )
 
 
-def daily_risk_trend(events: DataFrame, n: int = 30) -> DataFrame:
+def trend_start(events: DataFrame, n: int = TREND_DAYS) -> date | None:
+    """The earliest of the ``n`` latest stored dates, or None if there are fewer."""
+    oldest = events.select("date").distinct().orderBy(F.desc("date")).offset(max(n - 1, 0)).first()
+    return oldest.date if oldest else None
+
+
+def daily_risk_trend(events: DataFrame, n: int = TREND_DAYS) -> DataFrame:
     """Active users and risk on the ``n`` latest stored dates that have events.
 
     A first look at the dates alone spares the rest of the log from being read and counted.
     """
-    oldest = events.select("date").distinct().orderBy(F.desc("date")).offset(max(n - 1, 0)).first()
-    if oldest and oldest.date:
-        events = events.where(f"date >= {literal(oldest.date)}")
+    if start := trend_start(events, n):
+        events = events.where(f"date >= {literal(start)}")
     total = totals_of(events)
     return (
         events.groupBy("date")

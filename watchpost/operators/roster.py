@@ -1,11 +1,17 @@
 """Naming the employees behind events and per-employee results."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 
 from watchpost.operators.joins import attach
+from watchpost.sources.scratch import materialize
+from watchpost.sources.tables import fits_broadcast
 
 WHO = ("employee_id", "full_name", "department")
 
+_SPARE_EVENTS = 1_000
+
 
 def name_summaries(summaries: DataFrame, employees: DataFrame, *extra: str) -> DataFrame:
     """Put roster columns in front of per-employee results, and drop accounts off the roster.
@@ -18,3 +24,20 @@ def name_summaries(summaries: DataFrame, employees: DataFrame, *extra: str) -> D
 def name_events(events: DataFrame, employees: DataFrame, *extra: str) -> DataFrame:
     """The events of roster employees, with the roster's name and department."""
     return attach(events.drop("department"), employees.select(*WHO, *extra), "employee_id")
+
+
+def name_first_events(
+    events: DataFrame, employees: DataFrame, order: Sequence[Column | str], n: int, *extra: str
+) -> DataFrame:
+    """The first ``n`` rows of ``name_events``, in an ``order`` of the events' own columns.
+
+    A large roster is first joined to the leading events alone. All events are shuffled to it only
+    if fewer than ``n`` of those belong to roster employees.
+    """
+    names = employees.select(*WHO, *extra)
+    if not fits_broadcast(names):
+        leading = materialize(events.orderBy(*order).limit(n + _SPARE_EVENTS), "leading-events")
+        on_roster = leading.drop("department").join(names, "employee_id")
+        if on_roster.count() >= n:
+            return on_roster.orderBy(*order).limit(n)
+    return name_events(events, employees, *extra).orderBy(*order).limit(n)

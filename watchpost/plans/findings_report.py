@@ -16,20 +16,20 @@ from watchpost.sources.publishing import publishing
 
 def findings_sections(inputs: ReportInputs) -> dict[str, Callable[[], DataFrame]]:
     """Each section by name, ready to be built."""
-    events, daily, risk = inputs.events, inputs.daily, inputs.risk
+    events, monthly, risk = inputs.events, inputs.monthly, inputs.risk
     return {
         "headline": partial(findings.period_overview, events, inputs.employees),
         "risk_level_distribution": partial(risk_level_distribution, risk),
         "anomalous_employees": partial(anomalous_employees, risk),
         "employee_dossiers": partial(findings.employee_dossiers, events, risk),
-        "risk_concentration": partial(findings.risk_concentration, daily, inputs.scores),
-        "department_summary": partial(department_summary, daily),
-        "volume_threshold_breaches": partial(findings.volume_threshold_breaches, daily),
+        "risk_concentration": partial(findings.risk_concentration, monthly, inputs.scores),
+        "department_summary": partial(department_summary, monthly),
+        "volume_threshold_breaches": partial(findings.volume_threshold_breaches, monthly),
     }
 
 
 def run_findings_report(scoring: AnyScoring, employees: DataFrame, output_dir: str) -> DataFrame:
     """Publish each section under its name, and return the row of headline figures."""
-    sections = findings_sections(ReportInputs.of(scoring, employees, stored=("risk", "daily")))
+    sections = findings_sections(ReportInputs.of(scoring, employees, stored=("risk", "monthly")))
     with publishing(employees.sparkSession, output_dir) as folder:
         return write_all(employees.sparkSession, sections, folder)["headline"].rows

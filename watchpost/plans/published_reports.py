@@ -10,7 +10,7 @@ from watchpost.functions.sql import literal, named
 from watchpost.plans.findings_report import findings_sections
 from watchpost.plans.outputs import write_all
 from watchpost.plans.published import PublishedScoring
-from watchpost.plans.report_inputs import ReportInputs
+from watchpost.plans.report_inputs import SHARED_TABLES, ReportInputs
 from watchpost.plans.report_library import standard_reports
 from watchpost.sources.publishing import publishing
 
@@ -34,7 +34,7 @@ def run_published_reports(
     as read back. A rerun replaces the outputs that it writes.
     """
     scoring = PublishedScoring(spark, published_dir)
-    shared = () if only else ("risk", "daily", "notable")
+    shared = () if only else SHARED_TABLES
     inputs = ReportInputs.of(scoring, scoring.employees, stored=shared)
     outputs = standard_reports(inputs, audited_employee) | findings_sections(inputs)
     outputs["findings_report_run"] = outputs.pop("headline")

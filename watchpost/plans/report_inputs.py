@@ -6,11 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from watchpost.functions.calendar import EVENT_DAY
+from watchpost.functions.calendar import EVENT_DAY, EVENT_MONTH
 from watchpost.functions.events import FROM_SUSPICIOUS_LOCATION, is_exfiltration, larger_than
-from watchpost.functions.sql import named
-from watchpost.operators.reports import data_loss
-from watchpost.operators.totals import roll_up
+from watchpost.functions.sql import literal, named
+from watchpost.operators.reports import data_loss, overview
+from watchpost.operators.totals import SCORE_TOTALS, roll_up
 from watchpost.plans.outputs import run_together
 from watchpost.plans.published import PublishedScoring
 from watchpost.plans.scoring import Scoring
@@ -18,6 +18,8 @@ from watchpost.sources.scratch import materialize
 
 type AnyScoring = Scoring | PublishedScoring
 
+SHARED_TABLES = ("risk", "monthly", "hourly", "notable")
+
 _NOTABLE = (
     "access_failed",
     "action = 'DELETE'",
@@ -29,19 +31,35 @@ _NOTABLE = (
 _UNREPORTED = ("date", "hour", "day_of_week", "session_duration_min", "device_type", "vpn_used")
 
 
+def _by_month(events: DataFrame) -> DataFrame:
+    start = overview.trend_start(events)
+    shown = f"if(date >= {literal(start)}, date, NULL)" if start else "date"
+    totals = roll_up(events, "employee_id", "department", *named(month=EVENT_MONTH, date=shown))
+    # With an account's few rows in one file, each report adds them up before its own shuffle.
+    return totals.repartition("employee_id")
+
+
+def _by_hour(events: DataFrame) -> DataFrame:
+    totals = roll_up(events, "hour", "day_of_week", *named(day=EVENT_DAY))
+    return totals.select("hour", "day_of_week", "timestamp", *SCORE_TOTALS)
+
+
 @dataclass(frozen=True)
 class ReportInputs:
     """The tables of one scoring.
 
-    ``daily`` rolls the events up by employee, department, stored date and day. ``notable`` holds
-    the failures, deletions, suspicious visits and large or secret transfers.
+    ``monthly`` rolls the events up by employee, department and month. It keeps the stored dates
+    of the daily trend apart; all earlier events count under a null ``date``. ``hourly`` rolls up
+    their scores by day, stored hour and stored weekday. ``notable`` holds the failures, deletions,
+    suspicious visits and large or secret transfers.
     """
 
     employees: DataFrame
     events: DataFrame
     scores: DataFrame
     risk: DataFrame
-    daily: DataFrame
+    monthly: DataFrame
+    hourly: DataFrame
     notable: DataFrame
 
     @classmethod
@@ -53,10 +71,10 @@ class ReportInputs:
         Those that need no scores are written while the forest is being fitted.
         """
         events, is_notable = scoring.events, " OR ".join(f"({test})" for test in _NOTABLE)
-        grain = ("employee_id", "department", "date", *named(day=EVENT_DAY))
         tables = {
             "risk": lambda: scoring.risk_table(employees).drop("unique_resources"),
-            "daily": lambda: roll_up(events, *grain),
+            "monthly": lambda: _by_month(events),
+            "hourly": lambda: _by_hour(events),
             "notable": lambda: events.where(is_notable).drop(*_UNREPORTED),
         }
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from watchpost.operators.reports import access, data_loss, overview
 from watchpost.operators.reports import employees as people
 from watchpost.plans.outputs import write_all
-from watchpost.plans.report_inputs import AnyScoring, ReportInputs
+from watchpost.plans.report_inputs import SHARED_TABLES, AnyScoring, ReportInputs
 from watchpost.sources.publishing import publishing
 from watchpost.sources.schemas import INT, LONG, TEXT, schema
 from watchpost.sources.tables import small_table
@@ -28,17 +28,17 @@ def standard_reports(
 ) -> dict[str, Callable[[], DataFrame]]:
     """Each report by name, in the library's order, ready to be built."""
     employees, scores, risk = inputs.employees, inputs.scores, inputs.risk
-    events, daily, notable = inputs.events, inputs.daily, inputs.notable
+    events, monthly, hourly, notable = inputs.events, inputs.monthly, inputs.hourly, inputs.notable
     reports = [
-        partial(overview.executive_summary, daily, employees),
+        partial(overview.executive_summary, monthly, employees),
         partial(overview.risk_level_distribution, risk),
-        partial(overview.daily_risk_trend, daily),
+        partial(overview.daily_risk_trend, monthly),
         partial(people.top_risk_employees, risk),
         partial(people.anomalous_employees, risk),
         partial(people.department_deviation, risk),
         partial(people.departing_high_risk, risk),
-        partial(access.after_hours_by_department, daily),
-        partial(access.hourly_heatmap, events),
+        partial(access.after_hours_by_department, monthly),
+        partial(access.hourly_heatmap, hourly),
         partial(access.suspicious_location_access, notable, employees),
         partial(access.weekend_activity, events, employees),
         partial(data_loss.top_downloaders, events, employees),
@@ -48,9 +48,9 @@ def standard_reports(
         partial(access.cross_department_access, events, employees),
         partial(access.repeated_failures, notable, employees),
         partial(access.brute_force_days, notable),
-        partial(overview.department_leaderboard, daily),
-        partial(overview.monthly_escalation, daily),
-        partial(overview.week_over_week_risk, daily),
+        partial(overview.department_leaderboard, monthly),
+        partial(overview.monthly_escalation, monthly),
+        partial(overview.week_over_week_risk, hourly),
         partial(people.audit_trail, events, scores, audited_employee),
         partial(people.peer_outliers, risk),
         partial(data_loss.after_hours_exfiltration, notable, employees),
@@ -67,7 +67,7 @@ def run_report_library(
     The scored tables stay registered for ad hoc SQL. A rerun replaces every report.
     """
     spark = employees.sparkSession
-    inputs = ReportInputs.of(scoring, employees, stored=("risk", "daily", "notable"))
+    inputs = ReportInputs.of(scoring, employees, stored=SHARED_TABLES)
     register_views(scoring, employees)
     with publishing(spark, output_dir) as folder:
         reports = write_all(spark, standard_reports(inputs, audited_employee), folder)
